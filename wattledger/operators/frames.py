@@ -1,0 +1,43 @@
+"""Small helpers for filtering rows and assembling reports out of several results."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def having(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows with a value in all ``columns``. Unlike ``dropna``, this reaches the scan."""
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its name."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def record(**fields: object) -> Column:
+    """A struct of named columns or literals."""
+    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, by column name; a column that a frame lacks is null."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def side_by_side(*frames: DataFrame) -> DataFrame:
+    """One row with the columns of several results that have at most one row each."""
+    stacked = stack(frames)
+    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+
+
+def aggregate_to_rows(rows: DataFrame, records: Iterable[Column]) -> DataFrame:
+    """Evaluate several :func:`record` values of aggregates in one pass and give each a row."""
+    return rows.agg(F.array(*records).alias("records")).select(F.inline("records"))
+
+
+def labels(spark: SparkSession, name: str, values: Sequence[object]) -> DataFrame:
+    """A row per value, for reports that list a label even when no data falls under it."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
