@@ -5,11 +5,35 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.plans import billing, consumption, efficiency, extracts, findings, quality
+from wattledger.plans import (
+    billing,
+    consumption,
+    detection,
+    efficiency,
+    extracts,
+    findings,
+    forecasting,
+    loading,
+    quality,
+    reporting,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (quality, extracts, consumption, efficiency, billing, findings)
+MODULES = (
+    loading,
+    quality,
+    extracts,
+    consumption,
+    efficiency,
+    billing,
+    findings,
+    detection,
+    forecasting,
+    reporting,
+    streams,
+)
 
 QUERIES: dict[str, Query] = {
     name: member
