@@ -133,3 +133,9 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     """The order counts too when the statement ends in an ORDER BY."""
     in_order = statement.strip().splitlines()[-1].startswith("ORDER BY")
     assert_same_rows(result.toArrow(), run_sql(statement, data_dir), in_order)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The text that ``explain("formatted")`` prints."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")

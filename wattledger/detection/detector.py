@@ -16,7 +16,7 @@ from wattledger.detection import forest
 from wattledger.detection.features import FEATURES, is_complete, scaling, with_calendar, z_score
 from wattledger.functions import exact
 from wattledger.operators.findings import label_logged
-from wattledger.operators.frames import having
+from wattledger.operators.frames import cogroup, having
 from wattledger.scaling.lookup import join_lookup
 from wattledger.scaling.quantiles import exact_quantiles
 from wattledger.sources.checkpoints import pin
@@ -169,10 +169,9 @@ def _score(points: DataFrame, forests: DataFrame, carried: tuple[str, ...] = CAR
     shard = F.pmod(F.xxhash64("reading_id"), "shards").alias("shard")
     every_shard = F.explode(F.expr("sequence(0, shards - 1)")).alias("shard")
     shards = points.select(*carried, shard, *STANDARDIZED)
-    copies = forests.select(F.col("building_id").alias("owner"), every_shard, "forest")
+    copies = forests.select("building_id", every_shard, "forest")
     schema = points.select(*carried, F.lit(None).cast("double").alias("score")).schema
-    grouped = shards.groupBy("building_id", "shard").cogroup(copies.groupBy("owner", "shard"))
-    return grouped.applyInArrow(score_shard, schema)
+    return cogroup(shards, copies, ["building_id", "shard"]).applyInArrow(score_shard, schema)
 
 
 def _thresholds(scored: DataFrame, spec: DetectorSpec) -> DataFrame:

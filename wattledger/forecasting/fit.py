@@ -18,7 +18,7 @@ from wattledger.forecasting.equations import block_products, solve
 from wattledger.forecasting.spec import DEFAULT_SPEC, SEASON_NAMES, ModelSpec
 from wattledger.forecasting.training import training_summary
 from wattledger.functions import clock, exact
-from wattledger.operators.frames import having
+from wattledger.operators.frames import cogroup, having
 from wattledger.sources.checkpoints import pin
 
 BLOCK_DAYS = 64
@@ -76,8 +76,8 @@ def fit_models(readings: DataFrame, days: DataFrame, spec: ModelSpec = DEFAULT_S
             model |= {"status": "fitted", **solve(square, model, spec)}
         return pa.Table.from_pylist([model], arrow_schema)
 
-    blocks = _block_products(readings, days, summaries, spec).groupBy("building_id")
-    return blocks.cogroup(summaries.groupBy("building_id")).applyInArrow(to_model, schema)
+    blocks = _block_products(readings, days, summaries, spec)
+    return cogroup(blocks, summaries, ["building_id"]).applyInArrow(to_model, schema)
 
 
 def _block_products(
@@ -112,5 +112,4 @@ def _block_products(
         keys = block_days.select(["building_id", "block"]).slice(0, 1)
         return keys.append_column("products", pa.array([products]))
 
-    grouped = points.groupBy("building_id", "block").cogroup(context.groupBy("building_id", "block"))
-    return grouped.applyInArrow(to_products, schema)
+    return cogroup(points, context, ["building_id", "block"]).applyInArrow(to_products, schema)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -38,6 +38,15 @@ def aggregate_to_rows(rows: DataFrame, records: Iterable[Column]) -> DataFrame:
     return rows.agg(F.array(*records).alias("records")).select(F.inline("records"))
 
 
+def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
+    """Pair up the groups of two frames, even where both descend from the same table.
+
+    Spark takes such a pair for an ambiguous self-join unless one side's keys are new columns.
+    """
+    renewed = right.withColumns({key: F.col(key).alias(key) for key in keys})
+    return left.groupBy(*keys).cogroup(renewed.groupBy(*keys))
+
+
 def labels(spark: SparkSession, name: str, values: Sequence[object]) -> DataFrame:
     """A row per value, for reports that list a label even when no data falls under it."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))

@@ -54,7 +54,7 @@ def leading_bands(
         )
     )
     limited = join_lookup(rows, limits, keys, spread_by=spread_by)
-    return limited.where(band <= F.col("_last_band")).drop("_last_band")
+    return limited.where(band <= F.col("_last_band")).select(*rows.columns, "group_rows")
 
 
 def number_rows(

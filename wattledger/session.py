@@ -27,12 +27,21 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
 
 
-def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int, settings: Mapping[str, str] | None = None, memory: str = "6g"
+) -> SparkSession:
     """Start or reuse a session on ``cores`` threads of this machine."""
     local = {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions "
+        "-XX:+UseTransparentHugePages -XX:InitialRAMPercentage=10 -XX:MetaspaceSize=512m "
+        "-XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "1m",
+        # With one class loader and a larger cache, generated code is compiled only once.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session("wattledger", {**local, **(settings or {})})

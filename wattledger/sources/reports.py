@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CONCURRENT_JOBS = 8
 
@@ -29,11 +30,19 @@ def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Itera
         return [future.result() for future in running]
 
 
+def read_report(
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
+) -> DataFrame:
+    """A report that :func:`write_report` wrote."""
+    # With a null marker that never occurs, an empty CSV field is null but a quoted one is text.
+    reader = spark.read.option("nullValue", "\0").options(**FORMAT_OPTIONS[file_format])
+    return reader.load(path, file_format, schema)
+
+
 def write_report(report: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Write ``report`` in place of an earlier one, and return it as read back from there."""
-    options = FORMAT_OPTIONS[file_format]
-    report.write.save(path, file_format, "overwrite", **options)
-    return report.sparkSession.read.load(path, file_format, report.schema, **options)
+    report.write.save(path, file_format, "overwrite", **FORMAT_OPTIONS[file_format])
+    return read_report(report.sparkSession, path, report.schema, file_format)
 
 
 def write_reports(

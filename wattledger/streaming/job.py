@@ -1,12 +1,14 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wattledger.sources.commits import MergeTable
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -42,3 +44,11 @@ def each_batch(stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> Da
     """Call ``apply`` with each batch's new or changed rows and a label that is the batch's own."""
     writer = stream.writeStream.outputMode("update")
     return writer.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
+
+
+def mirror(aggregate: DataFrame, table: MergeTable, keys: Sequence[str]) -> DataStreamWriter:
+    """Keep ``table`` equal to a streaming aggregate by upserting the rows that each batch changes.
+
+    A repeated batch is upserted again, not skipped: Spark only saves a batch's state if it is read.
+    """
+    return each_batch(aggregate, lambda changed, _: table.upsert(changed, keys))

@@ -15,7 +15,7 @@ from wattledger.operators.billing import FLAT_RATES
 from wattledger.operators.frames import having
 from wattledger.sources.commits import MergeTable
 from wattledger.sources.schemas import METER
-from wattledger.streaming.job import StreamJob, each_batch
+from wattledger.streaming.job import StreamJob, each_batch, mirror
 
 WINDOW_DAYS = 7
 SILENT_AFTER = clock.DAY
@@ -41,10 +41,7 @@ class SilentMeters(StreamJob):
             F.col("energy_kwh").alias("last_kwh"),
         )
         meters = having(readings, "building_id").groupBy(*METER).agg(F.max(reading).alias("latest"))
-        return each_batch(
-            meters.select(*METER, "latest.*"),
-            lambda changed, label: self.table.upsert(changed, METER, label),
-        )
+        return mirror(meters.select(*METER, "latest.*"), self.table, METER)
 
     def result(self) -> DataFrame:
         """Silence is judged on reading, as it changes without the meter doing anything.
@@ -79,7 +76,7 @@ class DemandCharges(StreamJob):
             )
             .withColumn("demand_charge_eur", FLAT_RATES.demand_charge("peak_kw"))
         )
-        return each_batch(peaks, lambda changed, label: self.table.upsert(changed, self.KEY, label))
+        return mirror(peaks, self.table, self.KEY)
 
     def result(self) -> DataFrame:
         return self.table.read()
