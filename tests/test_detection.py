@@ -1,6 +1,5 @@
 """The isolation forests: planted faults, exact thresholds, and independence from the layout."""
 
-import io
 from dataclasses import replace
 
 import numpy as np
@@ -98,11 +97,10 @@ def test_features_are_scaled_by_the_population_deviation(spark):
 
 
 @pytest.mark.parametrize("size", [2, 5, 64])
-def test_scores_equal_a_plain_walk_through_the_samples(size):
+def test_depths_equal_a_plain_walk_through_the_samples(size):
     rng = np.random.default_rng(size)
     samples = rng.integers(0, 4, (6, size, 3)).astype(np.float32)
-    grown = forest.grow(samples, rng)
-    arrays = dict(np.load(io.BytesIO(grown)))
+    arrays = forest.grow(samples, rng)
 
     def path_length(point, tree):
         peers, node, level, splits = samples[tree], tree, 0, 0
@@ -116,8 +114,8 @@ def test_scores_equal_a_plain_walk_through_the_samples(size):
 
     points = rng.uniform(-1, 5, (20, 3)).astype(np.float32)
     lengths = np.array([[path_length(point, tree) for tree in range(6)] for point in points])
-    expected = 2 ** -(lengths.mean(axis=1) / forest.expected_depth(np.array(size)))
-    assert forest.score(points, grown) == pytest.approx(expected, rel=1e-5)
+    expected = lengths.mean(axis=1) / forest.expected_depth(np.array(size))
+    assert forest.walk(points, **arrays) == pytest.approx(expected, rel=1e-5)
 
 
 def test_expected_depths_are_the_published_ones():

@@ -63,6 +63,13 @@ def test_first_rows_equal_a_window_with_or_without_bands(skewed, n):
     assert banded.count() < rows.count()
 
 
+@pytest.mark.parametrize("n", [1, 3, 500, 7000])
+def test_lowest_rows_are_found_among_far_flung_keys(spark, skewed, n):
+    extremes = spark.sql(f"SELECT explode(array({-(2**63)}, -5, {2**40}, {2**63 - 1})) AS id")
+    rows = skewed.select("id").union(extremes)
+    assert ranking.lowest_rows(rows, "id", n).collect() == sorted(rows.collect())[:n]
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_row_numbers_run_on_across_partitions(as_if_large, skewed, keys):
     rows, order = skewed.dropna(), [F.desc("value"), "id"]

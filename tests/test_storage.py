@@ -40,7 +40,7 @@ def test_a_change_rewrites_only_the_parts_that_it_touches(spark, table):
 
 def test_an_unfinished_change_is_invisible_and_can_be_repeated(spark, table):
     table.upsert(pairs(spark, "(1, 'half')"), ["key"], "day 1/2")
-    Path(table.committed()[-1], folders.COMPLETE_MARKER).unlink()
+    Path(table.path, table.commits()[-1], folders.COMPLETE_MARKER).unlink()
     assert sorted(tuples(table.read())) == [(1, "a"), (2, "b"), (3, "c")]
     table.upsert(pairs(spark, "(1, 'whole')"), ["key"], "day 1/2")
     table.upsert(pairs(spark, "(1, 'again')"), ["key"], "day 1/2")

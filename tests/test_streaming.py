@@ -44,8 +44,8 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, odd_dir, tmp_pa
 def test_hourly_energy_recovers_from_a_stop_between_its_two_tables(spark, odd_dir, tmp_path):
     job = monitors.HourlyEnergy(spark, str(tmp_path))
     stream = replay(Tables(spark, odd_dir), READINGS, str(tmp_path), batches=2)
-    job.catch_up(stream)
-    Path(job.table.committed()[-1], "_SUCCESS").unlink()
+    job.start(stream, availableNow=True).awaitTermination()
+    Path(job.table.log.path, job.table.log.commits()[-1], "_SUCCESS").unlink()
     forget_last_batch(tmp_path)
     assert_matches_sql(job.catch_up(stream), sql_for("stream_hourly_energy"), odd_dir)
 

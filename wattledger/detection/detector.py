@@ -1,45 +1,57 @@
 """Train and apply the per-building isolation forests across the cluster.
 
-No task holds a large building. A forest is grown from a random pool of bounded size, readings are
-scored in shards that each get a copy of their forest, and the threshold is an exact quantile.
+A forest is grown from a random pool about as large as all its trees' samples together, or from the
+whole building if that is smaller. Drawing evenly from an even pool is drawing evenly from all.
+
+Readings are dealt into shards of bounded size. Most buildings fit into one, and are learned,
+scored and labelled after a single shuffle. For a larger one, only the pool is gathered, each shard
+is scored by a copy of the forest, and the threshold is an exact quantile across the shards.
 """
 
+import math
 from dataclasses import dataclass
 from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wattledger.detection import forest
-from wattledger.detection.features import FEATURES, is_complete, scaling, with_calendar, z_score
+from wattledger.detection.features import FEATURES, is_complete, with_calendar
 from wattledger.functions import exact
 from wattledger.operators.findings import label_logged
-from wattledger.operators.frames import cogroup, having
+from wattledger.frames import cogroup, having
 from wattledger.scaling.lookup import join_lookup
 from wattledger.scaling.quantiles import exact_quantiles
 from wattledger.sources.checkpoints import pin
+from wattledger.sources.schemas import READING_ESSENTIALS, READINGS
 
-CARRIED = ("reading_id", "building_id", "reading_ts", "energy_kwh")
-STANDARDIZED = tuple(f"{name}_z" for name in FEATURES)
+INPUTS = tuple(f"_{name}" for name in FEATURES)
+MODEL_SCHEMA = "building_id bigint, forest binary, threshold double"
+SCORED_SCHEMA = f"{READINGS.schema_of(READING_ESSENTIALS)}, score double, threshold double"
 
 # Scores have single precision, so a bucket this wide holds a bounded number of distinct ones.
-SCORE_BUCKET_WIDTH = 0.005
+SCORE_BUCKET_WIDTH = 0.001
 
 
 @dataclass(frozen=True)
 class DetectorSpec:
     """``contamination`` is the share of a building's readings that is to be flagged.
 
-    ``shard_rows`` only sets how many readings one call scores; results do not depend on it.
+    ``shard_rows`` is about the most readings that a Python worker holds at once. Results do not
+    depend on it.
     """
 
     trees: int = 100
     sample_size: int = 256
     contamination: Decimal = Decimal("0.01")
     seed: int = 42
-    shard_rows: int = 20_000
+    shard_rows: int = 80_000
+
+    def in_pool(self, ticket, complete_rows):
+        """Whether a ticket from (0, 1] admits a reading to the pool; takes columns or arrays."""
+        return ticket * complete_rows <= self.trees * self.sample_size
 
 
 DEFAULT_SPEC = DetectorSpec()
@@ -50,30 +62,50 @@ def detect(readings: DataFrame, spec: DetectorSpec = DEFAULT_SPEC) -> DataFrame:
 
     Readings that lack a feature are not learned from, and get null for both.
     """
-    points, _ = _training_points(readings, spec)
-    scored = pin(_score(points, _grow(points, spec)))
-    labelled = join_lookup(
+
+    def learn_and_score(building: pa.Table) -> pa.Table:
+        scores = _scores(building, _fit(building, spec))
+        return _scored(building, scores, _threshold(scores, spec))
+
+    shards = _shards(readings, _sizes(readings, spec))
+    small, large = shards.where("shards = 1"), shards.where("shards > 1")
+    scored = pin(_score_shards(large, _fit_from_pools(large, spec)).drop("threshold"))
+    judged = join_lookup(
         scored, _thresholds(scored, spec), ["building_id"], spread_by="reading_id", how="left"
     )
-    return labelled.select(*CARRIED, "score", _verdict())
+    return (
+        _by_building(small.select(*READING_ESSENTIALS, *INPUTS), spec)
+        .applyInArrow(learn_and_score, SCORED_SCHEMA)
+        .unionByName(judged)
+        .select(*READING_ESSENTIALS, "score", _verdict())
+    )
 
 
 def train(readings: DataFrame, spec: DetectorSpec = DEFAULT_SPEC) -> DataFrame:
-    """A storable model, with scales, forest and ``threshold``, per building with a full sample."""
-    points, scales = _training_points(readings, spec)
-    points = points.where(F.col("complete_rows") >= spec.sample_size)
-    forests = pin(_grow(points, spec))
-    thresholds = _thresholds(pin(_score(points, forests)), spec)
-    return forests.drop("shards").join(scales.drop("shards").join(thresholds, "building_id"), "building_id")
+    """A ``forest`` and ``threshold`` to store, for each building that can fill a tree's sample."""
+
+    def learn(building: pa.Table) -> pa.Table:
+        fitted = _fit(building, spec) if len(building) >= spec.sample_size else None
+        return _model(building, fitted, _threshold(_scores(building, fitted), spec))
+
+    complete = readings.where(is_complete())
+    shards = _shards(complete, _sizes(complete, spec))
+    small = shards.where("shards = 1").select("building_id", "reading_id", *INPUTS)
+    large = shards.where(f"shards > 1 AND complete_rows >= {spec.sample_size}")
+    forests = pin(_fit_from_pools(large, spec))
+    thresholds = _thresholds(pin(_score_shards(large, forests)), spec)
+    return (
+        _by_building(small, spec)
+        .applyInArrow(learn, MODEL_SCHEMA)
+        .where("forest IS NOT NULL")
+        .unionByName(forests.select("building_id", "forest").join(thresholds, "building_id"))
+    )
 
 
 def apply(readings: DataFrame, models: DataFrame, spec: DetectorSpec = DEFAULT_SPEC) -> DataFrame:
     """Score new readings with the ``models`` of :func:`train`; ``is_scored`` tells which could be."""
-    rows = with_calendar(readings)
-    sizes = rows.groupBy("building_id").agg(_shards(spec))
-    scales = sizes.join(models.drop("forest"), "building_id", "left")
-    forests = sizes.join(models.select("building_id", "forest"), "building_id")
-    scored = _score(_points(rows, scales), forests, (*CARRIED, "threshold"))
+    sizes = pin(_sizes(readings, spec))
+    scored = _score_shards(_shards(readings, sizes), models.join(sizes, "building_id"))
     is_scored = F.col("score").isNotNull()
     return scored.select(
         "reading_id",
@@ -103,78 +135,114 @@ def agreement(detected: DataFrame, findings: DataFrame) -> DataFrame:
     )
 
 
-def _shards(spec: DetectorSpec) -> Column:
-    return F.ceil(F.count("*") / spec.shard_rows).alias("shards")
-
-
-def _verdict() -> Column:
-    above = F.col("score") > F.col("threshold")
-    return F.when(above, -1).when(~above, 1).alias("anomaly")
-
-
-def _points(rows: DataFrame, scales: DataFrame) -> DataFrame:
-    standardized = {z: z_score(name).cast("float") for name, z in zip(FEATURES, STANDARDIZED)}
-    scaled = join_lookup(rows, scales, ["building_id"], spread_by="reading_id")
-    return scaled.withColumns(standardized)
+def _sizes(readings: DataFrame, spec: DetectorSpec) -> DataFrame:
+    return readings.groupBy("building_id").agg(
+        F.ceil(F.count("*") / spec.shard_rows).alias("shards"),
+        F.count_if(is_complete()).alias("complete_rows"),
+    )
 
 
-def _training_points(readings: DataFrame, spec: DetectorSpec) -> tuple[DataFrame, DataFrame]:
-    rows = with_calendar(readings)
-    scales = rows.groupBy("building_id").agg(
-        _shards(spec),
-        F.count_if(is_complete()).alias("complete_rows"),
-        *scaling(FEATURES, among=is_complete()),
+def _shards(readings: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The readings' features and ``shard``. Only the few large buildings need looking up."""
+    inputs = [F.col(name).cast("double").alias(as_input) for name, as_input in zip(FEATURES, INPUTS)]
+    rows = with_calendar(readings).select(*READING_ESSENTIALS, *inputs)
+    large = sizes.where("shards > 1")
+    return (
+        join_lookup(rows, large, ["building_id"], spread_by="reading_id", how="left")
+        .fillna({"shards": 1})
+        .withColumn("shard", F.pmod(F.xxhash64("reading_id"), "shards"))
     )
-    return _points(rows, scales), scales
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return np.column_stack([rows[name].to_numpy() for name in STANDARDIZED])
+def _ticket(spec: DetectorSpec) -> Column:
+    return exact.unit_hash("reading_id", seed=spec.seed)
 
 
-def _grow(points: DataFrame, spec: DetectorSpec) -> DataFrame:
-    """Grow the forests.
+def _by_building(rows: DataFrame, spec: DetectorSpec) -> GroupedData:
+    """Tickets are drawn after the shuffle, because random numbers do not compress."""
+    gathered = rows.repartition("building_id")
+    return gathered.withColumn("ticket", _ticket(spec)).groupBy("building_id")
 
-    A building's pool is about as large as all its trees' samples together, or the whole building
-    if that is smaller. Drawing evenly from an even pool is drawing evenly from the building.
-    """
 
-    def grow_one(pool: pa.Table) -> pa.Table:
-        building = pool.select(["building_id", "shards"]).slice(0, 1)
-        rng = np.random.default_rng(spec.seed)
-        matrix = _matrix(pool.sort_by("reading_id"))
-        size = min(spec.sample_size, len(matrix))
-        draws = [rng.choice(len(matrix), size, replace=False) for _ in range(spec.trees)]
-        return building.append_column("forest", pa.array([forest.grow(matrix[draws], rng)]))
+def _fit_from_pools(shards: DataFrame, spec: DetectorSpec) -> DataFrame:
+    """The forests of large buildings, as yet without thresholds."""
 
-    ticket = exact.unit_hash("reading_id", seed=spec.seed)
-    in_pool = ticket * F.col("complete_rows") <= spec.trees * spec.sample_size
-    return (
-        points.where(is_complete() & in_pool)
-        .select("building_id", "shards", "reading_id", *STANDARDIZED)
-        .groupBy("building_id")
-        .applyInArrow(grow_one, "building_id bigint, shards bigint, forest binary")
-    )
+    def fit_one(pool: pa.Table) -> pa.Table:
+        return _model(pool, _fit(pool, spec), None).append_column("shards", pool["shards"][:1])
+
+    pools = shards.where(is_complete(INPUTS) & spec.in_pool(_ticket(spec), F.col("complete_rows")))
+    return _by_building(pools, spec).applyInArrow(fit_one, f"{MODEL_SCHEMA}, shards bigint")
 
 
-def _score(points: DataFrame, forests: DataFrame, carried: tuple[str, ...] = CARRIED) -> DataFrame:
-    def score_shard(rows: pa.Table, model: pa.Table) -> pa.Table:
-        scores = np.full(len(rows), np.nan)
-        if model:
-            matrix = _matrix(rows)
-            complete = ~np.isnan(matrix).any(axis=1)
-            scores[complete] = forest.score(matrix[complete], model["forest"][0].as_py())
-        return rows.select(carried).append_column("score", pa.array(scores, from_pandas=True))
+def _score_shards(shards: DataFrame, models: DataFrame) -> DataFrame:
+    def score_one(shard: pa.Table, model_row: pa.Table) -> pa.Table:
+        model = model_row.to_pylist()[0] if model_row else {}
+        return _scored(shard, _scores(shard, model.get("forest")), model.get("threshold"))
 
-    shard = F.pmod(F.xxhash64("reading_id"), "shards").alias("shard")
     every_shard = F.explode(F.expr("sequence(0, shards - 1)")).alias("shard")
-    shards = points.select(*carried, shard, *STANDARDIZED)
-    copies = forests.select("building_id", every_shard, "forest")
-    schema = points.select(*carried, F.lit(None).cast("double").alias("score")).schema
-    return cogroup(shards, copies, ["building_id", "shard"]).applyInArrow(score_shard, schema)
+    return cogroup(
+        shards.select(*READING_ESSENTIALS, "shard", *INPUTS),
+        models.select("building_id", every_shard, "forest", "threshold"),
+        ["building_id", "shard"],
+    ).applyInArrow(score_one, SCORED_SCHEMA)
 
 
 def _thresholds(scored: DataFrame, spec: DetectorSpec) -> DataFrame:
     values = having(scored, "score").withColumns({"value": F.col("score"), "frequency": F.lit(1)})
     fractions = {"threshold": 1 - spec.contamination}
     return exact_quantiles(values, ["building_id"], fractions, SCORE_BUCKET_WIDTH, "reading_id")
+
+
+def _verdict() -> Column:
+    above = F.col("score") > F.col("threshold")
+    return F.when(above, -1).when(~above, 1).alias("anomaly")
+
+
+# The functions below run in Python workers, on one shard or pool at a time.
+
+
+def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The features of the complete rows, and which rows those are."""
+    matrix = np.column_stack([rows[name].to_numpy() for name in INPUTS])
+    complete = ~np.isnan(matrix).any(axis=1)
+    return matrix[complete], complete
+
+
+def _fit(rows: pa.Table, spec: DetectorSpec) -> bytes | None:
+    rows = rows.sort_by("reading_id")
+    points, complete = _matrix(rows)
+    pool = points[spec.in_pool(rows["ticket"].to_numpy()[complete], len(points))]
+    return forest.fit(pool, spec.trees, spec.sample_size, spec.seed) if len(pool) else None
+
+
+def _scores(rows: pa.Table, fitted: bytes | None) -> pa.Array:
+    scores = np.full(len(rows), np.nan)
+    if fitted:
+        points, complete = _matrix(rows)
+        scores[complete] = forest.score(points, fitted)
+    return pa.array(scores, from_pandas=True)
+
+
+def _threshold(scores: pa.Array, spec: DetectorSpec) -> float | None:
+    ordered = np.sort(scores.drop_null())
+    if not len(ordered):
+        return None
+    position = (len(ordered) - 1) * (1 - spec.contamination)
+    low, high = ordered[math.floor(position)], ordered[math.ceil(position)]
+    return low + (high - low) * float(position % 1)
+
+
+def _scored(rows: pa.Table, scores: pa.Array, threshold: float | None) -> pa.Table:
+    thresholds = pa.repeat(pa.scalar(threshold, pa.float64()), len(rows))
+    scored = rows.select(READING_ESSENTIALS).append_column("score", scores)
+    return scored.append_column("threshold", thresholds)
+
+
+def _model(rows: pa.Table, fitted: bytes | None, threshold: float | None) -> pa.Table:
+    return pa.table(
+        {
+            "building_id": rows["building_id"][:1],
+            "forest": pa.array([fitted], pa.binary()),
+            "threshold": pa.array([threshold], pa.float64()),
+        }
+    )

@@ -1,4 +1,4 @@
-"""The detector's six features, standardized within each building."""
+"""The detector's six features."""
 
 import operator
 from collections.abc import Sequence
@@ -7,8 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions import exact
-from wattledger.operators.frames import having
+from wattledger.frames import having, named
 from wattledger.scaling.lookup import join_lookup
 from wattledger.sources.schemas import MEASURES
 
@@ -16,37 +15,28 @@ FEATURES = (*MEASURES, "hour", "day_of_week")
 
 
 def with_calendar(readings: DataFrame) -> DataFrame:
-    """The readings that name a building, with ``hour``, ``day_of_week`` (Monday is 0) and ``month``."""
+    """The readings that name a building, with ``hour``, ``day_of_week`` (from 0) and ``month``."""
     time = F.col("reading_ts")
     calendar = {"hour": F.hour(time), "day_of_week": F.weekday(time), "month": F.month(time)}
     return having(readings, "building_id").withColumns(calendar)
 
 
-def is_complete() -> Column:
+def is_complete(columns: Sequence[str] = (*MEASURES, "reading_ts")) -> Column:
     """Whether a reading has all the features."""
-    return reduce(operator.and_, [F.col(name).isNotNull() for name in (*MEASURES, "reading_ts")])
-
-
-def scaling(features: Sequence[str], among: Column | None = None) -> list[Column]:
-    """Aggregates: each feature's ``_mean`` and population ``_std``, over the rows ``among``."""
-    aggregates = []
-    for name in features:
-        value = F.col(name) if among is None else F.when(among, F.col(name))
-        count = F.count(value)
-        deviations = exact.squared_deviations(count, exact.total(value), F.sum(value * value))
-        aggregates.append(exact.mean(value).alias(f"{name}_mean"))
-        aggregates.append(F.sqrt(F.try_divide(deviations, count)).alias(f"{name}_std"))
-    return aggregates
-
-
-def z_score(name: str) -> Column:
-    """A feature in standard deviations from its mean, by :func:`scaling`; 0 if it never varies."""
-    return (F.col(name) - F.col(f"{name}_mean")) / F.coalesce(F.nullifzero(f"{name}_std"), F.lit(1))
+    return reduce(operator.and_, [F.isnotnull(name) for name in columns])
 
 
 def standardize(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Add a ``_z`` column per feature, scaled by all of that feature's values in the building."""
-    scales = rows.groupBy("building_id").agg(*scaling(features))
-    return join_lookup(rows, scales, ["building_id"], spread_by="reading_id").select(
-        *rows.columns, *[z_score(name).alias(f"{name}_z") for name in features]
-    )
+    """Add a ``_z`` column per feature: its distance from the building's mean, in deviations.
+
+    The deviation is the population's. A feature that never varies in the building gives 0.
+    """
+    statistics, scores = {}, {}
+    for name in features:
+        value = F.col(name).cast("double")
+        statistics |= {f"_{name}_mean": F.avg(value), f"_{name}_std": F.stddev_pop(value)}
+        z = F.try_divide(value - F.col(f"_{name}_mean"), f"_{name}_std")
+        scores[f"{name}_z"] = F.when(value.isNotNull(), F.zeroifnull(z))
+    scales = rows.groupBy("building_id").agg(*named(statistics))
+    scaled = join_lookup(rows, scales, ["building_id"], spread_by="reading_id")
+    return scaled.select(*rows.columns, *named(scores))

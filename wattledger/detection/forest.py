@@ -13,55 +13,70 @@ import numpy as np
 CHUNK_ROWS = 512
 
 
+def fit(points: np.ndarray, trees: int, sample_size: int, seed: int) -> bytes:
+    """Standardize one building's ``points`` and grow a forest on them, as a NumPy archive."""
+    rng = np.random.default_rng(seed)
+    size = min(sample_size, len(points))
+    draws = [rng.choice(len(points), size, replace=False) for _ in range(trees)]
+    mean, std = points.mean(axis=0), np.where(np.ptp(points, axis=0) > 0, points.std(axis=0), 1)
+    samples = np.float32((points - mean) / std).take(draws, axis=0)
+    archive = io.BytesIO()
+    np.savez(archive, mean=mean, std=std, **grow(samples, rng))
+    return archive.getvalue()
+
+
+def score(points: np.ndarray, fitted: bytes) -> np.ndarray:
+    """Scores in (0, 1] under a forest from :func:`fit`: the sooner isolated, the higher."""
+    model = dict(np.load(io.BytesIO(fitted)))
+    standardized = np.float32((points - model.pop("mean")) / model.pop("std"))
+    return np.float32(np.exp2(-walk(standardized, **model)))
+
+
 def expected_depth(sizes: np.ndarray) -> np.ndarray:
     """The mean number of splits that it takes to isolate one of ``sizes`` random points."""
     n = np.maximum(sizes, 3)
     return np.where(sizes > 2, 2 * (np.log(n - 1) + np.euler_gamma - (n - 1) / n), sizes == 2)
 
 
-def grow(samples: np.ndarray, rng: np.random.Generator) -> bytes:
+def grow(samples: np.ndarray, rng: np.random.Generator) -> dict[str, np.ndarray]:
     """Grow a tree on each of ``samples``, an array of trees by rows by features.
 
-    Returns a NumPy archive of the ``feature`` and ``threshold`` of all nodes, level after level,
-    and each leaf's ``depth`` relative to the depth expected of a random point.
+    Returns the ``feature`` and ``threshold`` of all nodes, level after level, and each leaf's
+    ``depth`` relative to the depth expected of a random point.
     """
     trees, size, width = samples.shape
-    points, node = samples.reshape(-1, width), np.repeat(np.arange(trees), size)
+    columns, node = samples.reshape(-1, width).T, np.repeat(np.arange(trees), size)
     features, thresholds, depth = [], [], np.zeros(trees)
     for _ in range(max(1, (size - 1).bit_length())):
+        order = np.argsort(node.astype(np.min_scalar_type(len(depth))), kind="stable")
+        columns, node = columns.take(order, axis=1), node[order]
         starts = np.flatnonzero(np.diff(node, prepend=-1))
-        low, high = np.minimum.reduceat(points, starts), np.maximum.reduceat(points, starts)
-        chosen = np.arange(len(starts)), np.argmax(rng.random(low.shape) * (low < high), axis=1)
-        low, high = low[chosen], high[chosen]
-        cut = np.minimum(rng.uniform(low, high).astype(np.float32), np.nextafter(high, low))
+        low, high = (limit.reduceat(columns, starts, axis=1) for limit in (np.minimum, np.maximum))
+        chosen = np.argmax(rng.random((len(starts), width)) * (low < high).T, axis=1)
+        low, high = (limits[chosen, np.arange(len(starts))] for limits in (low, high))
+        cut = np.minimum(np.float32(rng.uniform(low, high)), np.nextafter(high, low))
 
         feature, threshold = np.zeros(len(depth), np.int8), np.full(len(depth), np.inf, np.float32)
-        feature[node[starts]], threshold[node[starts]] = chosen[1], np.where(low < high, cut, np.inf)
+        feature[node[starts]], threshold[node[starts]] = chosen, np.where(low < high, cut, np.inf)
         features.append(feature)
         thresholds.append(threshold)
-
-        node = 2 * node + (points[np.arange(len(node)), feature[node]] > threshold[node])
-        order = np.argsort(node, kind="stable")
-        points, node = points.take(order, axis=0), node[order]
+        node = 2 * node + (columns[feature[node], np.arange(len(node))] > threshold[node])
         depth = np.repeat(depth + np.isfinite(threshold), 2)
 
     depth += expected_depth(np.bincount(node, minlength=len(depth)))
     relative = depth / expected_depth(np.array(size)) if size > 1 else np.ones(len(depth))
-    archive = io.BytesIO()
-    np.savez(
-        archive,
-        feature=np.concatenate(features),
-        threshold=np.concatenate(thresholds),
-        depth=relative.astype(np.float32),
-    )
-    return archive.getvalue()
+    return {
+        "feature": np.concatenate(features),
+        "threshold": np.concatenate(thresholds),
+        "depth": np.float32(relative),
+    }
 
 
-def score(points: np.ndarray, forest: bytes) -> np.ndarray:
-    """Scores in (0, 1] under a grown forest: the sooner a point is isolated, the higher."""
-    arrays = np.load(io.BytesIO(forest))
-    feature, threshold, depth = arrays["feature"].astype(int), arrays["threshold"], arrays["depth"]
-    trees, mean_depth = len(depth) - len(feature), np.empty(len(points))
+def walk(
+    points: np.ndarray, feature: np.ndarray, threshold: np.ndarray, depth: np.ndarray
+) -> np.ndarray:
+    """Each point's relative depth in the trees of :func:`grow`, averaged over them."""
+    trees, feature, means = len(depth) - len(feature), feature.astype(int), np.empty(len(points))
     for start in range(0, len(points), CHUNK_ROWS):
         chunk = points[start : start + CHUNK_ROWS]
         values, row_start = chunk.ravel(), np.arange(len(chunk)) * chunk.shape[1]
@@ -71,8 +86,8 @@ def score(points: np.ndarray, forest: bytes) -> np.ndarray:
             place = feature[level:].take(node, mode="wrap")
             place += row_start
             goes_right = values.take(place, mode="wrap") > threshold[level:].take(node, mode="wrap")
-            node *= 2
+            node += node
             node += goes_right
             level = 2 * level + trees
-        mean_depth[start : start + CHUNK_ROWS] = depth.take(node).mean(axis=0, dtype=np.float64)
-    return np.exp2(-mean_depth).astype(np.float32)
+        means[start : start + CHUNK_ROWS] = depth.take(node).mean(axis=0, dtype=np.float64)
+    return means

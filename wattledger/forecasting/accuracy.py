@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import clock, exact, ratings
-from wattledger.operators.frames import having, named
+from wattledger.frames import having, named
 from wattledger.scaling.lookup import join_lookup
 from wattledger.scaling.ranking import first_rows
 

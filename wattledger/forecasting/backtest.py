@@ -1,14 +1,14 @@
 """Test the load model on hours that it has not seen."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.forecasting import predict, training
 from wattledger.forecasting.fit import fit_models
 from wattledger.forecasting.spec import DEFAULT_SPEC, HORIZON_HOURS, ModelSpec
-from wattledger.functions import clock, ratings
-from wattledger.operators.frames import having
-from wattledger.operators.weather import daily_temperatures, weather_join
+from wattledger.frames import having
+from wattledger.functions import clock
+from wattledger.operators.weather import daily_temperatures
 from wattledger.scaling.lookup import join_lookup
 from wattledger.sources.checkpoints import pin
 
@@ -25,7 +25,7 @@ def backtest(
     the share of held-out rows inside the 80% band.
     """
     temperatures = daily_temperatures(weather)
-    cutoffs = (
+    cutoffs = pin(
         training.training_days(readings, temperatures)
         .groupBy("building_id")
         .agg((F.max("last_ds") - clock.duration(hours * clock.HOUR)).alias("cutoff"))
@@ -35,20 +35,35 @@ def backtest(
     seen, unseen = marked.where("reading_ts <= cutoff"), marked.where("reading_ts > cutoff")
     models = fit_models(seen, pin(training.training_days(seen, temperatures)), spec)
 
-    test_rows = weather_join(unseen, having(weather, "temperature_avg"))
-    modelled = join_lookup(test_rows, predict.fitted(models), ["building_id"], spread_by="reading_id")
-    actual = F.col("y").cast("double")
-    errors = ratings.forecast_errors(actual, F.col("yhat"))
+    # A day's equal weather entries are predicted once, and counted as often as they were entered.
+    test_days = (
+        having(weather, "temperature_avg")
+        .withColumnsRenamed({"weather_date": "day", "temperature_avg": "temperature"})
+        .groupBy(*training.DAY_KEY, "temperature")
+        .agg(F.count("*").alias("entries"))
+        .join(predict.fitted(models).join(cutoffs, "building_id"), "building_id")
+        .where(F.col("day") >= clock.day_of("cutoff"))
+    )
+    test_rows = unseen.drop("cutoff").withColumns(
+        {"ds": F.col("reading_ts"), "day": clock.day_of("reading_ts")}
+    )
+    modelled = join_lookup(test_rows, test_days, training.DAY_KEY, spread_by="reading_id")
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("entries")) / F.sum("entries")
+
+    actual = F.col("energy_kwh").cast("double")
+    error = actual - F.col("yhat")
     in_band = actual.between(F.col("yhat_lower"), F.col("yhat_upper"))
     return (
         predict.evaluate(modelled)
-        .groupBy("building_id")
+        .groupBy("building_id", "cutoff", "training_rows")
         .agg(
-            (F.max("ds") - clock.duration(hours * clock.HOUR)).alias("cutoff"),
-            F.max("training_rows").alias("training_rows"),
-            F.count("*").alias("test_rows"),
-            F.avg(F.abs(actual - F.col("energy_mean"))).alias("baseline_mae"),
-            *[errors[name].alias(name) for name in ("mae", "rmse", "mbe")],
-            F.avg(in_band.cast("int")).alias("band_coverage"),
+            F.sum("entries").alias("test_rows"),
+            mean(F.abs(actual - F.col("energy_mean"))).alias("baseline_mae"),
+            mean(F.abs(error)).alias("mae"),
+            F.sqrt(mean(error * error)).alias("rmse"),
+            mean(error).alias("mbe"),
+            mean(in_band.cast("int")).alias("band_coverage"),
         )
     )

@@ -4,21 +4,23 @@ The columns are, in order: level, slope, one per bend, a sine and a cosine per h
 temperature, and last the energy that they are to explain.
 """
 
+from statistics import NormalDist
+
 import numpy as np
 import pyarrow as pa
 
-from wattledger.forecasting.spec import SEASON_NAMES, ModelSpec
+from wattledger.forecasting.spec import BAND_COVERAGE, SEASON_NAMES, ModelSpec
 from wattledger.functions.clock import DAY
 
 MAX_ITERATIONS = 500
 # Refining stops when the log posterior gains less than this.
 TOLERANCE = 1e-4
-# Keeps the equations solvable for a perfect fit, and for columns that a short history can't tell apart.
+# Keeps the equations solvable when the fit is perfect, or a short history makes columns alike.
 JITTER = 1e-10
 
 
-def block_products(points: pa.Table, days: pa.Table, spec: ModelSpec) -> np.ndarray:
-    """The weighted products of all columns with each other, over one block of one building.
+def block_share(points: pa.Table, days: pa.Table, spec: ModelSpec) -> tuple[np.ndarray, float]:
+    """One block's weighted products of all columns with each other, and its :func:`_spike_error`.
 
     ``points`` has the number and mean energy of the readings at each second. ``days`` has the
     block's training days, each with its weather and the building's training summary.
@@ -27,7 +29,8 @@ def block_products(points: pa.Table, days: pa.Table, spec: ModelSpec) -> np.ndar
     points, days = points.sort_by("second"), days.sort_by("day_number")
     second, known_days = points["second"].to_numpy(), days["day_number"].to_numpy()
     day = np.searchsorted(known_days, second // DAY).clip(max=len(known_days) - 1)
-    weather_rows = np.where(known_days[day] == second // DAY, days["weather_rows"].to_numpy()[day], 0)
+    weather_rows = days["weather_rows"].to_numpy()[day] * (known_days[day] == second // DAY)
+    weights = points["readings"].to_numpy() * weather_rows
 
     starts = [summary["first_second"], *(DAY * day for day in summary["bend_days"])]
     columns = [np.ones(len(second))]
@@ -38,12 +41,25 @@ def block_products(points: pa.Table, days: pa.Table, spec: ModelSpec) -> np.ndar
     columns.append(days["temperature_z"].to_numpy()[day])
     columns.append((points["energy"].to_numpy() - summary["energy_mean"]) / summary["energy_unit"])
 
-    design = np.array(columns) * np.sqrt(points["readings"].to_numpy() * weather_rows)
-    return design @ design.T
+    design = np.array(columns)
+    products = (design * weights) @ design.T
+    return products, _spike_error(design, weights, products)
+
+
+def _spike_error(design: np.ndarray, weights: np.ndarray, products: np.ndarray) -> float:
+    """The part of a block's squared error that does not show in the typical size of its errors.
+
+    A few spikes make up most of a meter's squared error, and a band drawn from all of it would be
+    far too wide. The errors here are those of the block's own best fit, which needs no second pass.
+    """
+    system = products[:-1, :-1] + JITTER * weights.sum() * np.eye(len(design) - 1)
+    errors = np.abs(design[-1] - np.linalg.solve(system, products[:-1, -1]) @ design[:-1])
+    reach = np.quantile(errors, BAND_COVERAGE, weights=weights, method="inverted_cdf")
+    return weights @ (errors**2 - (reach / NormalDist().inv_cdf((1 + BAND_COVERAGE) / 2)) ** 2)
 
 
-def solve(products: np.ndarray, summary: dict, spec: ModelSpec) -> dict:
-    """A building's model, in kWh, days and degrees, from its summed :func:`block_products`."""
+def solve(products: np.ndarray, spike_error: float, summary: dict, spec: ModelSpec) -> dict:
+    """A building's model, in kWh, days and degrees, from the sums of its blocks' shares."""
     rows, unit = summary["training_rows"], summary["energy_unit"]
     # Blocks see a mean where several rows share a time or a day. That is exact for every product
     # but these two squares, which the training summary knows.
@@ -65,6 +81,7 @@ def solve(products: np.ndarray, summary: dict, spec: ModelSpec) -> dict:
         **waves,
         "temperature_coef": coefficients[-1] / (summary["temperature_std"] or 1.0),
         "rmse": unit * np.sqrt(squared_error / rows),
+        "noise": unit * np.sqrt(max(squared_error - spike_error, 0) / rows),
         "iterations": iterations,
     }
 
@@ -73,25 +90,26 @@ def _posterior_mode(products: np.ndarray, bends: slice, spec: ModelSpec) -> tupl
     """Coefficients, their sum of squared errors, and the iterations it took to find them.
 
     Each iteration is a ridge solve in which a bend's Laplace prior is replaced by the normal one
-    that touches it at the current estimate, followed by an update of the noise variance.
+    that touches it at the current estimate, followed by an update of the error variance.
     """
     rows, target, total = products[0, 0], products[:-1, -1], products[-1, -1]
     system, identity = products[:-1, :-1], np.eye(len(target))
     prior = np.full(len(target), spec.wave_prior)
     prior[:2], prior[bends], prior[-1] = spec.trend_prior, spec.bend_prior, spec.temperature_prior
-    noise, cost = max(total / rows, JITTER), np.inf
+    precision = prior**-2
+    precision[bends] = 0
+    variance, cost = max(total / rows, JITTER), np.inf
     for iteration in range(1, MAX_ITERATIONS + 1):
-        scaled = np.outer(prior, prior) * (system + JITTER * rows * identity)
-        coefficients = prior * np.linalg.solve(scaled + noise * identity, prior * target)
-        squared_error = max(total - coefficients @ (2 * target - system @ coefficients), 0.0)
-        noise = 2 * squared_error / (rows + np.hypot(rows, 2 * squared_error**0.5 / spec.noise_prior))
-        noise = max(noise, JITTER)
-        prior[bends] = np.sqrt(spec.bend_prior * np.abs(coefficients[bends]))
-
-        penalties = np.square(np.delete(coefficients, bends) / np.delete(prior, bends)).sum() / 2
-        penalties += np.abs(coefficients[bends]).sum() / spec.bend_prior
-        misfit = squared_error / noise + rows * np.log(noise) + noise / spec.noise_prior**2
-        cost, earlier_cost = penalties + misfit / 2, cost
+        scaled = np.outer(prior, prior) * system + (variance + JITTER * rows * prior**2) * identity
+        coefficients = prior * np.linalg.solve(scaled, prior * target)
+        error = max(total - coefficients @ (2 * target - system @ coefficients), 0.0)
+        variance = max(2 * error / (rows + np.hypot(rows, 2 * error**0.5 / spec.noise_prior)), JITTER)
+        changes = np.abs(coefficients[bends])
+        prior[bends] = np.sqrt(spec.bend_prior * changes)
+
+        misfit = error / variance + rows * np.log(variance) + variance / spec.noise_prior**2
+        earlier_cost = cost
+        cost = (misfit + precision @ coefficients**2) / 2 + changes.sum() / spec.bend_prior
         if earlier_cost - cost < TOLERANCE:
             break
-    return coefficients, squared_error, iteration
+    return coefficients, error, iteration

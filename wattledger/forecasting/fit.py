@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wattledger.forecasting.equations import block_products, solve
+from wattledger.forecasting.equations import block_share, solve
 from wattledger.forecasting.spec import DEFAULT_SPEC, SEASON_NAMES, ModelSpec
 from wattledger.forecasting.training import training_summary
 from wattledger.functions import clock, exact
-from wattledger.operators.frames import cogroup, having
+from wattledger.frames import cogroup, having
 from wattledger.sources.checkpoints import pin
 
 BLOCK_DAYS = 64
+SHARE_SCHEMA = "building_id bigint, block bigint, products binary, spike_error double"
 
 _WAVES = "array<struct<period: bigint, harmonic: int, amplitude: double, phase: double>>"
 
@@ -33,7 +34,7 @@ MODEL_SCHEMA = f"""
     temperature_mean double, level double, slope double,
     bends array<struct<second: bigint, change: double>>,
     {", ".join(f"{name} {_WAVES}" for name in SEASON_NAMES)},
-    temperature_coef double, rmse double, iterations int
+    temperature_coef double, rmse double, noise double, iterations int
 """
 
 FIT_REPORT = (
@@ -70,17 +71,17 @@ def fit_models(readings: DataFrame, days: DataFrame, spec: ModelSpec = DEFAULT_S
     def to_model(blocks: pa.Table, summary_row: pa.Table) -> pa.Table:
         model = summary_row.to_pylist()[0] | {"status": "too_few_rows"}
         if model["first_ds"] < model["last_ds"]:
-            shares = blocks.sort_by("block")["products"].to_pylist()
-            products = sum(np.frombuffer(share) for share in shares)
+            shares = blocks.sort_by("block").to_pydict()
+            products = sum(np.frombuffer(share) for share in shares["products"])
             square = products.reshape(round(len(products) ** 0.5), -1)
-            model |= {"status": "fitted", **solve(square, model, spec)}
+            model |= {"status": "fitted", **solve(square, sum(shares["spike_error"]), model, spec)}
         return pa.Table.from_pylist([model], arrow_schema)
 
-    blocks = _block_products(readings, days, summaries, spec)
+    blocks = _block_shares(readings, days, summaries, spec)
     return cogroup(blocks, summaries, ["building_id"]).applyInArrow(to_model, schema)
 
 
-def _block_products(
+def _block_shares(
     readings: DataFrame, days: DataFrame, summaries: DataFrame, spec: ModelSpec
 ) -> DataFrame:
     points = (
@@ -102,14 +103,14 @@ def _block_products(
             "temperature_z": F.zeroifnull(standardized),
         }
     )
-    schema = StructType.fromDDL("building_id bigint, block bigint, products binary")
+    schema = StructType.fromDDL(SHARE_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
-    def to_products(block_points: pa.Table, block_days: pa.Table) -> pa.Table:
+    def to_share(block_points: pa.Table, block_days: pa.Table) -> pa.Table:
         if not block_days:
             return arrow_schema.empty_table()
-        products = block_products(block_points, block_days, spec).tobytes()
-        keys = block_days.select(["building_id", "block"]).slice(0, 1)
-        return keys.append_column("products", pa.array([products]))
+        products, spike_error = block_share(block_points, block_days, spec)
+        keys = [block_days[key][:1] for key in ("building_id", "block")]
+        return pa.table([*keys, [products.tobytes()], [spike_error]], schema=arrow_schema)
 
-    return cogroup(points, context, ["building_id", "block"]).applyInArrow(to_products, schema)
+    return cogroup(points, context, ["building_id", "block"]).applyInArrow(to_share, schema)

@@ -5,10 +5,10 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.forecasting.spec import SEASON_NAMES
+from wattledger.forecasting.spec import BAND_COVERAGE, SEASON_NAMES
 from wattledger.functions import clock
 from wattledger.functions.exact import at_least_zero
-from wattledger.operators.frames import named
+from wattledger.frames import named
 
 COMPONENTS = ("trend", *SEASON_NAMES, "temperature_effect")
 
@@ -48,10 +48,10 @@ def _uncertainty(second: Column) -> Column:
     history = (last - clock.second_number("first_ds")) / clock.DAY
     total_change = _sum_over("bends", lambda item: F.abs(item["change"]))
     drift = F.try_divide(2 * total_change**2 * ahead**3, 3 * F.size("bends") * history)
-    return F.sqrt(F.col("rmse") ** 2 + F.zeroifnull(drift))
+    return F.sqrt(F.col("noise") ** 2 + F.zeroifnull(drift))
 
 
-def evaluate(modelled: DataFrame, coverage: float = 0.8) -> DataFrame:
+def evaluate(modelled: DataFrame, coverage: float = BAND_COVERAGE) -> DataFrame:
     """Evaluate rows that hold a fitted model, a time ``ds`` and a ``temperature``.
 
     Adds the :data:`COMPONENTS` in kWh per reading, their sum ``yhat_unclipped``, and ``yhat`` with
@@ -80,7 +80,7 @@ def fitted(models: DataFrame) -> DataFrame:
     return models.where(F.col("status") == "fitted")
 
 
-def predict(models: DataFrame, hours: DataFrame, coverage: float = 0.8) -> DataFrame:
+def predict(models: DataFrame, hours: DataFrame, coverage: float = BAND_COVERAGE) -> DataFrame:
     """The forecast and its band for ``hours``: rows of building, ``ds`` and ``temperature``."""
     forecast = evaluate(hours.join(fitted(models), "building_id"), coverage)
     return forecast.select("building_id", "ds", "temperature", "yhat", "yhat_lower", "yhat_upper")

@@ -76,3 +76,4 @@ class ModelSpec:
 DEFAULT_SPEC = ModelSpec()
 SEASON_NAMES = ("yearly", "weekly", "daily")
 HORIZON_HOURS = 48
+BAND_COVERAGE = 0.8

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattledger.forecasting.spec import HORIZON_HOURS
 from wattledger.operators.constraints import conform
-from wattledger.operators.frames import having
+from wattledger.frames import having
 from wattledger.scaling.lookup import join_lookup
 from wattledger.sources.commits import MergeTable
 from wattledger.sources.schemas import FORECASTS

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattledger.forecasting.spec import DEFAULT_SPEC, HORIZON_HOURS, ModelSpec
 from wattledger.functions import clock, exact
-from wattledger.operators.frames import having
+from wattledger.frames import having
 from wattledger.scaling.lookup import join_lookup
 
 DAY_KEY = ["building_id", "day"]

@@ -50,3 +50,8 @@ def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCog
 def labels(spark: SparkSession, name: str, values: Sequence[object]) -> DataFrame:
     """A row per value, for reports that list a label even when no data falls under it."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame with the DDL ``schema``, which the optimizer knows to be empty."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")

@@ -20,9 +20,9 @@ def run(
         accuracy.hourly_comparison(forecast, tables.readings), f"{output_dir}/hourly_comparison"
     )
     reports = {
-        "forecast_period": accuracy.forecast_period(forecast),
-        "hourly_accuracy": accuracy.hourly_accuracy(comparison),
-        "buildings_without_actuals": accuracy.buildings_without_actuals(comparison),
+        "forecast_period": lambda: accuracy.forecast_period(forecast),
+        "hourly_accuracy": lambda: accuracy.hourly_accuracy(comparison),
+        "buildings_without_actuals": lambda: accuracy.buildings_without_actuals(comparison),
     }
-    write_reports(reports, output_dir)
+    write_reports(spark, reports, output_dir)
     return comparison

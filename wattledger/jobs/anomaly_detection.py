@@ -22,11 +22,11 @@ def run(
     labelled = detected.withColumn("is_anomaly", F.col("anomaly") == -1)
     feature_values = features.with_calendar(readings).select(*features.FEATURES)
     reports = {
-        "missing_values": quality.missing_values(feature_values),
-        "anomaly_rate": findings.anomaly_rate(labelled),
-        "anomalies_by_hour": findings.anomalies_by(labelled, "hour"),
-        "anomalies_by_weekday": findings.anomalies_by(labelled, "day_of_week"),
-        "anomaly_sample": findings.anomaly_sample(labelled),
+        "missing_values": lambda: quality.missing_values(feature_values),
+        "anomaly_rate": lambda: findings.anomaly_rate(labelled),
+        "anomalies_by_hour": lambda: findings.anomalies_by(labelled, "hour"),
+        "anomalies_by_weekday": lambda: findings.anomalies_by(labelled, "day_of_week"),
+        "anomaly_sample": lambda: findings.anomaly_sample(labelled),
     }
-    write_reports(reports, output_dir)
+    write_reports(spark, reports, output_dir)
     return detected

@@ -17,20 +17,20 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     totals = usage.combine(years)
     peak_years = pin(billing.yearly_peaks(tables.peaks))
     reports = {
-        "table_row_counts": quality.table_row_counts(tables.by_name(COUNTED_TABLES)),
-        "orphaned_readings": quality.orphaned_readings(readings, buildings),
-        "reading_coverage": quality.reading_coverage(readings),
-        "load_factor": efficiency.load_factor(totals, buildings),
-        "peak_demand_by_building": efficiency.peak_demand_by_building(totals, buildings),
-        "waste_events": findings.waste_events(tables.findings, buildings),
-        "energy_by_building_type": consumption.energy_by_building_type(totals, buildings),
-        "monthly_demand_charges": billing.monthly_demand_charges(tables.peaks),
-        "annual_demand_charges": billing.annual_demand_charges(peak_years, buildings),
-        "demand_charge_yoy": billing.demand_charge_yoy(peak_years, buildings),
-        "annual_bill": billing.annual_bill(years, peak_years, buildings),
-        "demand_share_annual": billing.demand_share_annual(years, peak_years, buildings),
-        "energy_use_intensity": efficiency.energy_use_intensity(totals, buildings),
-        "occupancy_vs_energy": consumption.occupancy_vs_energy(totals, buildings),
-        "waste_cost_projection": findings.waste_cost_projection(tables.findings, buildings),
+        "table_row_counts": lambda: quality.table_row_counts(tables.by_name(COUNTED_TABLES)),
+        "orphaned_readings": lambda: quality.orphaned_readings(readings, buildings),
+        "reading_coverage": lambda: quality.reading_coverage(readings),
+        "load_factor": lambda: efficiency.load_factor(totals, buildings),
+        "peak_demand_by_building": lambda: efficiency.peak_demand_by_building(totals, buildings),
+        "waste_events": lambda: findings.waste_events(tables.findings, buildings),
+        "energy_by_building_type": lambda: consumption.energy_by_building_type(totals, buildings),
+        "monthly_demand_charges": lambda: billing.monthly_demand_charges(tables.peaks),
+        "annual_demand_charges": lambda: billing.annual_demand_charges(peak_years, buildings),
+        "demand_charge_yoy": lambda: billing.demand_charge_yoy(peak_years, buildings),
+        "annual_bill": lambda: billing.annual_bill(years, peak_years, buildings),
+        "demand_share_annual": lambda: billing.demand_share_annual(years, peak_years, buildings),
+        "energy_use_intensity": lambda: efficiency.energy_use_intensity(totals, buildings),
+        "occupancy_vs_energy": lambda: consumption.occupancy_vs_energy(totals, buildings),
+        "waste_cost_projection": lambda: findings.waste_cost_projection(tables.findings, buildings),
     }
-    return quality.row_counts(write_reports(reports, output_dir), "report")
+    return quality.row_counts(write_reports(spark, reports, output_dir), "report")

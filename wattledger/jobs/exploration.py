@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.operators import consumption, distributions, quality, regression
-from wattledger.operators.frames import side_by_side
+from wattledger.frames import side_by_side
 from wattledger.sources.reports import write_reports
 from wattledger.sources.schemas import MEASURES, READING_CONTENT
 from wattledger.sources.tables import Tables
@@ -15,19 +15,19 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     readings = Tables(spark, input_dir).readings.select(*READING_CONTENT)
     counts = distributions.value_counts(readings, MEASURES)
     reports = {
-        "coverage": quality.reading_coverage(readings),
-        "missing_values": quality.missing_values(readings),
-        "duplicate_rows": quality.duplicate_rows(readings),
-        "statistics": distributions.describe(counts, MEASURES),
-        "outliers": distributions.iqr_outliers(counts, distributions.OUTLIER_MEASURES),
-        "quality_flags": quality.quality_flag_counts(readings),
-        "energy_histogram": distributions.histogram(counts, "energy_kwh"),
-        "largest_consumers": consumption.building_energy_stats(readings),
-        "temperature_correlation": regression.temperature_correlation(readings),
-        "hourly_profile": consumption.hourly_profile(readings),
-        "weekday_profile": consumption.weekday_profile(readings),
+        "coverage": lambda: quality.reading_coverage(readings),
+        "missing_values": lambda: quality.missing_values(readings),
+        "duplicate_rows": lambda: quality.duplicate_rows(readings),
+        "statistics": lambda: distributions.describe(counts, MEASURES),
+        "outliers": lambda: distributions.iqr_outliers(counts, distributions.OUTLIER_MEASURES),
+        "quality_flags": lambda: quality.quality_flag_counts(readings),
+        "energy_histogram": lambda: distributions.histogram(counts, "energy_kwh"),
+        "largest_consumers": lambda: consumption.building_energy_stats(readings),
+        "temperature_correlation": lambda: regression.temperature_correlation(readings),
+        "hourly_profile": lambda: consumption.hourly_profile(readings),
+        "weekday_profile": lambda: consumption.weekday_profile(readings),
     }
-    return _headlines(write_reports(reports, output_dir))
+    return _headlines(write_reports(spark, reports, output_dir))
 
 
 def _headlines(written: dict[str, DataFrame]) -> DataFrame:

@@ -16,13 +16,13 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     totals = usage.combine(months)
     kpis = efficiency.building_kpis(totals, peaks, buildings)
     reports = {
-        "energy_use_intensity": efficiency.energy_use_intensity(totals, buildings),
-        "peak_demand": efficiency.peak_demand_by_building(totals, buildings),
-        "load_factor": efficiency.load_factor(totals, buildings),
-        "demand_share": billing.demand_share_all_time(totals, peaks, buildings),
-        "ranking": efficiency.composite_ranking(kpis),
-        "monthly_consumption": consumption.monthly_consumption(months, buildings),
-        "top_building_trends": consumption.top_building_trends(months, buildings),
-        "kpi_summary": efficiency.kpi_summary(kpis),
+        "energy_use_intensity": lambda: efficiency.energy_use_intensity(totals, buildings),
+        "peak_demand": lambda: efficiency.peak_demand_by_building(totals, buildings),
+        "load_factor": lambda: efficiency.load_factor(totals, buildings),
+        "demand_share": lambda: billing.demand_share_all_time(totals, peaks, buildings),
+        "ranking": lambda: efficiency.composite_ranking(kpis),
+        "monthly_consumption": lambda: consumption.monthly_consumption(months, buildings),
+        "top_building_trends": lambda: consumption.top_building_trends(months, buildings),
+        "kpi_summary": lambda: efficiency.kpi_summary(kpis),
     }
-    return write_reports(reports, output_dir)["ranking"]
+    return write_reports(spark, reports, output_dir)["ranking"]

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattledger.forecasting import accuracy, predict, store, training
 from wattledger.forecasting.fit import MODEL_SCHEMA, fit_models
@@ -11,7 +12,6 @@ from wattledger.operators.weather import daily_temperatures
 from wattledger.sources.checkpoints import pin, pin_and_measure
 from wattledger.sources.reports import write_report, write_reports
 from wattledger.sources.tables import Tables
-from pyspark.sql import functions as F
 
 
 def fit(
@@ -51,10 +51,10 @@ def run(
     table.load(tables.forecasts)
     store.replace_forecasts(table, store.forecast_records(forecast), datetime.now())
     reports = {
-        "training_overview": training.training_overview(readings, temperatures),
-        "forecast_components": predict.components(models, hours),
-        "forecast_summary": accuracy.forecast_summary(forecast),
-        "forecast_accuracy": accuracy.forecast_accuracy(forecast, readings),
+        "training_overview": lambda: training.training_overview(readings, temperatures),
+        "forecast_components": lambda: predict.components(models, hours),
+        "forecast_summary": lambda: accuracy.forecast_summary(forecast),
+        "forecast_accuracy": lambda: accuracy.forecast_accuracy(forecast, readings),
     }
-    write_reports(reports, output_dir)
+    write_reports(spark, reports, output_dir)
     return forecast

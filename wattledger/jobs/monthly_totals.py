@@ -16,12 +16,12 @@ SCHEMA = """building_id bigint, month_start date, readings bigint, total_kwh dec
 
 
 def stored_totals(spark: SparkSession, output_dir: str) -> MergeTable:
-    """The totals per building and month, in yearly parts.
+    """The totals per building and month. A merge rewrites only the months that it adds to.
 
     ``merge_action`` tells whether a row is as first loaded ('kept'), began with a later merge
     ('inserted'), or has been added to ('updated').
     """
-    return MergeTable(spark, f"{output_dir}/monthly_totals", SCHEMA, F.year("month_start"), KEY)
+    return MergeTable(spark, f"{output_dir}/monthly_totals", SCHEMA, F.col("month_start"), KEY)
 
 
 def _totals(readings: DataFrame, action: str) -> DataFrame:

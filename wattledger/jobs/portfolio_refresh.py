@@ -54,7 +54,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """
     jobs = _jobs(spark, input_dir, output_dir)
     log = AppendTable(spark, f"{output_dir}/refresh_log", LOG_SCHEMA)
-    earlier_refreshes, done = divmod(len(log.committed()), len(jobs))
+    earlier_refreshes, done = divmod(len(log.commits()), len(jobs))
     refresh = earlier_refreshes + 1
     for position, (name, job) in list(enumerate(jobs.items(), start=1))[done:]:
         entry = job(f"{output_dir}/{name}").agg(

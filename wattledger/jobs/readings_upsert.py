@@ -13,6 +13,7 @@ from wattledger.sources.schemas import MEASURES, METER, READINGS
 from wattledger.sources.tables import Tables
 
 KEY = (*METER, "reading_ts")
+UPLOADED = (*KEY, *MEASURES, "created_at", "upload_id")
 
 
 def current_readings(spark: SparkSession, output_dir: str) -> MergeTable:
@@ -26,27 +27,24 @@ def current_readings(spark: SparkSession, output_dir: str) -> MergeTable:
     return MergeTable(spark, path, schema, clock.month_of("reading_ts"), KEY)
 
 
-def apply_uploads(
-    arrived: DataFrame, buildings: DataFrame, output_dir: str, label: str | None = None
-) -> None:
-    """Quarantine the invalid uploads and merge the others into :func:`current_readings`.
-
-    The highest upload id wins, so applying an upload again, or after a newer one, changes nothing.
-    """
-    spark = arrived.sparkSession
+def screen_uploads(arrived: DataFrame, buildings: DataFrame, output_dir: str) -> DataFrame:
+    """Quarantine the invalid uploads, and return the others as changes for :func:`merge_uploads`."""
     validated = pin(uploads.validate(arrived, buildings))
-    quarantine(spark, output_dir).append_new(uploads.rejected(validated), "upload_id")
-    changes = uploads.accepted(validated).select(
-        *KEY, "upload_id", *MEASURES, F.col("received_at").alias("created_at")
-    )
-    current_readings(spark, output_dir).merge(latest_rows(changes, KEY, "upload_id"), _merge, label)
+    quarantine(arrived.sparkSession, output_dir).append_new(uploads.rejected(validated), "upload_id")
+    valid = uploads.accepted(validated).withColumnRenamed("received_at", "created_at")
+    return valid.select(*UPLOADED)
 
 
-def _merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_uploads(stored: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """Apply uploads to rows of :func:`current_readings`.
+
+    The highest upload id wins, so applying an upload again, or after a newer one, changes nothing.
+    """
+    changes = latest_rows(uploaded.select(*UPLOADED), KEY, "upload_id")
     is_newer = F.coalesce(changes["upload_id"] > stored["upload_id"], changes["upload_id"].isNotNull())
     merged = [
         F.when(is_newer, changes[name]).otherwise(stored[name]).alias(name)
-        if name in changes.columns
+        if name in UPLOADED
         else stored[name]
         for name in stored.columns
     ]
@@ -62,7 +60,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """
     tables, current = Tables(spark, input_dir), current_readings(spark, output_dir)
     current.load(latest_rows(tables.readings, KEY, "reading_id"))
-    apply_uploads(tables.uploads, tables.buildings, output_dir)
+    current.merge(screen_uploads(tables.uploads, tables.buildings, output_dir), merge_uploads)
     action = (
         F.when(F.isnull("upload_id"), "kept")
         .when(F.isnull("reading_id"), "inserted")

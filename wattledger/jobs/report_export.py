@@ -8,16 +8,17 @@ import re
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattledger.frames import record
 from wattledger.operators import billing, efficiency, extracts, findings, summary, usage
 from wattledger.scaling.ranking import first_rows
 from wattledger.sources.checkpoints import pin, pin_and_measure
-from wattledger.sources.folders import is_complete, marked_writer, names_in
+from wattledger.sources.folders import COMPLETE_MARKER, marked_writer, matching
 from wattledger.sources.reports import concurrently, write_report
 from wattledger.sources.tables import Tables
-from pyspark.sql import functions as F
 
-MANIFEST_SCHEMA = "position int, report string, row_count bigint, written boolean"
+EDITIONS = "edition-[0-9]*"
 
 # How many of a building's latest readings each chart shows.
 FORECAST_CHART_READINGS = 48
@@ -26,8 +27,8 @@ ANOMALY_CHART_READINGS = 1_000
 
 def current_edition(spark: SparkSession, output_dir: str) -> str | None:
     """The folder of the latest export that was finished, if any."""
-    editions = [f"{output_dir}/{name}" for name in reversed(_edition_names(spark, output_dir))]
-    return next((path for path in editions if is_complete(spark, f"{path}/manifest")), None)
+    finished = matching(spark, output_dir, f"{EDITIONS}/manifest/{COMPLETE_MARKER}")
+    return f"{output_dir}/{finished[-1].partition('/')[0]}" if finished else None
 
 
 def folder_name(title: str) -> str:
@@ -35,10 +36,6 @@ def folder_name(title: str) -> str:
     return "_".join(re.findall(r"[a-z0-9]+", title.lower().replace("%", "share")))
 
 
-def _edition_names(spark: SparkSession, output_dir: str) -> list[str]:
-    return [name for name in names_in(spark, output_dir) if re.fullmatch(r"edition-\d+", name)]
-
-
 def run(
     spark: SparkSession,
     input_dir: str,
@@ -55,7 +52,7 @@ def run(
     upcoming = pin(extracts.earliest_forecasts(forecasts))
     reports, charts = _reports(tables, forecasts, upcoming), _charts(tables, upcoming)
 
-    numbers = [int(name.partition("-")[2]) for name in _edition_names(spark, output_dir)]
+    numbers = [int(name.partition("-")[2]) for name in matching(spark, output_dir, EDITIONS)]
     edition = f"{output_dir}/edition-{max(numbers, default=0) + 1:06d}"
 
     def export(title: str) -> int:
@@ -65,9 +62,13 @@ def run(
         return row_count
 
     counts = concurrently(spark, export, [*charts, *reports])[len(charts) :]
-    lines = [(place, *line, line[1] > 0) for place, line in enumerate(zip(reports, counts), start=1)]
-    marked_writer(spark.createDataFrame(lines, MANIFEST_SCHEMA)).parquet(f"{edition}/manifest")
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{edition}/manifest").orderBy("position")
+    lines = [
+        record(position=position, report=title, row_count=F.lit(count).cast("long"), written=count > 0)
+        for position, (title, count) in enumerate(zip(reports, counts), start=1)
+    ]
+    manifest = spark.range(1, numPartitions=1).select(F.inline(F.array(*lines)))
+    marked_writer(manifest).parquet(f"{edition}/manifest")
+    return spark.read.schema(manifest.schema).parquet(f"{edition}/manifest")
 
 
 def _reports(tables: Tables, forecasts: DataFrame, upcoming: DataFrame) -> dict[str, DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import clock
 from wattledger.operators import constraints
 from wattledger.operators.constraints import REJECTION_REASONS
-from wattledger.operators.frames import labels, stack
+from wattledger.frames import labels, stack
 from wattledger.sources.reports import concurrently, write_report
 from wattledger.sources.schemas import STORE_TABLES, Table
 from wattledger.sources.tables import Tables

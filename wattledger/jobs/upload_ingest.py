@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattledger.operators import uploads
 from wattledger.operators.constraints import as_declared
-from wattledger.operators.frames import stack
+from wattledger.frames import stack
 from wattledger.sources.checkpoints import pin
 from wattledger.sources.commits import AppendTable
 from wattledger.sources.schemas import METER, READINGS

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import exact
 from wattledger.operators.distributions import VALUE_BUCKET_WIDTH
-from wattledger.operators.frames import having
+from wattledger.frames import having
 from wattledger.scaling import quantiles
 from wattledger.scaling.lookup import join_lookup
 from wattledger.sources.checkpoints import pin, pin_and_measure

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import ColumnOrName, as_column, clock
 from wattledger.functions.exact import ratio2, round2
-from wattledger.operators.frames import having
+from wattledger.frames import having
 from wattledger.scaling.lookup import join_lookup
 from wattledger.scaling.ranking import top_ranked
 

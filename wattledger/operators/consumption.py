@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import clock, exact
 from wattledger.functions.exact import ratio2, round2
 from wattledger.operators.billing import with_names
-from wattledger.operators.frames import having
+from wattledger.frames import having
 from wattledger.scaling.ranking import top_ranked
 from wattledger.sources.schemas import METER
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import exact
-from wattledger.operators.frames import having, labels
+from wattledger.frames import having, labels, no_rows
 from wattledger.scaling import quantiles
 from wattledger.sources.checkpoints import pin
 
@@ -102,7 +102,7 @@ def histogram(counts: DataFrame, column: str, bins: int = 50) -> DataFrame:
     low, high = values.agg(F.min("units"), F.max("units")).first()
     if low is None:
         schema = "bin int, bin_lower double, bin_upper double, frequency bigint"
-        return counts.sparkSession.createDataFrame([], schema)
+        return no_rows(counts.sparkSession, schema)
     if low == high:
         low, high = low - 500, high + 500
 

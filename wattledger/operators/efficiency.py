@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import ratings
 from wattledger.functions.exact import mean2, ratio2, round2
 from wattledger.operators.billing import FLAT_RATES, Rates, all_time_peaks, with_names
-from wattledger.operators.frames import aggregate_to_rows, having, named, record
+from wattledger.frames import aggregate_to_rows, having, named, record
 from wattledger.scaling.ranking import latest_rows, number_rows
 
 # The weight of each KPI in the composite score; a lower score ranks higher.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import clock
-from wattledger.operators.frames import aggregate_to_rows, having, record
+from wattledger.frames import aggregate_to_rows, having, record
 from wattledger.scaling import quantiles
 from wattledger.scaling.lookup import join_lookup
 from wattledger.sources.schemas import MEASURES, METER

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import clock, exact
-from wattledger.operators.frames import having
+from wattledger.frames import having
 from wattledger.scaling.lookup import join_lookup
-from wattledger.scaling.ranking import first_rows, leading_bands, number_rows
+from wattledger.scaling.ranking import first_rows, leading_bands, lowest_rows, number_rows
 from wattledger.sources.schemas import READING_CONTENT, Table
 
 
 def sample_readings(readings: DataFrame, n: int = 100_000) -> DataFrame:
     """The ``n`` readings with the lowest ids."""
-    return readings.select(*READING_CONTENT).orderBy("reading_id").limit(n)
+    return lowest_rows(readings.select(*READING_CONTENT), "reading_id", n)
 
 
 def balanced_sample(readings: DataFrame, n: int = 2_000, seed: int = 42) -> DataFrame:

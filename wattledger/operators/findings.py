@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import clock, exact
 from wattledger.operators.billing import with_names
 from wattledger.operators.extracts import latest_readings
-from wattledger.operators.frames import having, record
+from wattledger.frames import having, record
 from wattledger.scaling.lookup import join_lookup
 from wattledger.scaling.ranking import first_rows
 from wattledger.scaling.spans import Previous, merge_spans

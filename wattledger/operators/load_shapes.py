@@ -4,14 +4,15 @@ This is Lloyd's k-means with one Spark aggregate per step. Unlike MLlib's, its s
 hashes and its sums are exact, so the groups do not depend on how the data is partitioned.
 """
 
-from collections import defaultdict
+import json
+from itertools import batched
+from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import exact
-from wattledger.operators.frames import having
+from wattledger.frames import having, record
 from wattledger.sources.checkpoints import pin
 
 HOURS = 24
@@ -19,7 +20,15 @@ HOURS = 24
 # Shapes are kept to this many decimals, so that loads in exact proportion have equal shapes.
 SHAPE_DECIMALS = 12
 
-Centres = list[np.ndarray]
+Centres = list[list[float]]
+
+
+class Grouping(NamedTuple):
+    """Each building belongs to the nearest of ``centres``; the rest describes non-empty clusters."""
+
+    centres: Centres
+    means: Centres
+    lowest_ids: list[int]
 
 
 def load_shapes(readings: DataFrame) -> DataFrame:
@@ -55,18 +64,24 @@ def cluster_shapes(
     numbered from 1 by their lowest building id; ``distance`` is to the mean of the own cluster.
     """
     shapes = pin(shapes)
-    centres: Centres = []
-    while True:
-        assigners = _add_seeds(shapes, centres, k, seed)
-        if not assigners:
-            nothing = {"cluster_id": F.lit(0), "distance": F.lit(0.0)}
-            return shapes.drop("shape").withColumns(nothing)
-        centres, lowest_ids, _ = _step(shapes, assigners, assigners)
-        while len(centres) == len(assigners):
-            next_centres, next_lowest_ids, moved_share = _step(shapes, assigners, centres)
-            if moved_share <= tolerance:
-                return _label(shapes, assigners, centres, lowest_ids)
-            assigners, centres, lowest_ids = centres, next_centres, next_lowest_ids
+    seeds = _add_seeds(shapes, [], k, seed)
+    grouping, _ = _regroup(shapes, seeds, seeds)
+    while grouping.means:
+        # A cluster that has lost all its members gets a new seed.
+        centres = _add_seeds(shapes, grouping.means, len(seeds), seed)
+        refined, moved_share = _regroup(shapes, grouping.centres, centres)
+        if moved_share <= tolerance and centres == grouping.means:
+            break
+        grouping = refined
+
+    cluster = _nearest(grouping.centres)
+    numbers = [sorted(grouping.lowest_ids).index(lowest) + 1 for lowest in grouping.lowest_ids]
+    return shapes.select(
+        "building_id",
+        "peak_hour",
+        F.get(F.lit(numbers), cluster).cast("int").alias("cluster_id"),
+        F.sqrt(F.get(_squared_distances(grouping.means), cluster)).alias("distance"),
+    )
 
 
 def _squared_distances(centres: Centres) -> Column:
@@ -74,12 +89,13 @@ def _squared_distances(centres: Centres) -> Column:
         squares = F.zip_with("shape", centre, lambda a, b: (a - b) * (a - b))
         return F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)
 
-    return F.transform(F.array(*[F.lit(centre) for centre in centres]), to_centre)
+    # As one literal, new centres leave the plan's shape and its generated code as they are.
+    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), to_centre)
 
 
 def _nearest(centres: Centres) -> Column:
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    numbered = F.transform(_squared_distances(centres), lambda far, i: record(far=far, number=i))
+    return F.array_min(numbered)["number"]
 
 
 def _add_seeds(shapes: DataFrame, centres: Centres, k: int, seed: int) -> Centres:
@@ -91,41 +107,26 @@ def _add_seeds(shapes: DataFrame, centres: Centres, k: int, seed: int) -> Centre
         drawn = shapes.where(weight > 0).orderBy(arrival, "building_id").first()
         if drawn is None:
             break
-        centres.append(np.array(drawn["shape"]))
+        centres.append(drawn["shape"])
     return centres
 
 
-def _step(shapes: DataFrame, before: Centres, now: Centres) -> tuple[Centres, list[int], float]:
-    """Assign each building to the nearest of ``now``.
-
-    Returns the non-empty clusters' means and lowest building ids, and the share of buildings
-    whose cluster is another than under ``before``. At most k * k rows are collected.
-    """
-    sums = [F.sum(F.col("shape")[hour].cast(f"decimal(38,{SHAPE_DECIMALS})")) for hour in range(HOURS)]
-    moves = (
-        shapes.groupBy(_nearest(before).alias("before"), _nearest(now).alias("now"))
-        .agg(F.count("*").alias("size"), F.min("building_id").alias("id"), F.array(*sums).alias("sums"))
+def _regroup(shapes: DataFrame, earlier: Centres, centres: Centres) -> tuple[Grouping, float]:
+    """Group by ``centres``, and give the share of buildings that ``earlier`` put elsewhere."""
+    members = shapes.withColumn("cluster", _nearest(centres))
+    totals = (
+        members.withColumn("moved", F.col("cluster") != _nearest(earlier))
+        .select("building_id", "cluster", "moved", F.posexplode("shape").alias("hour", "value"))
+        .groupBy("cluster", "hour")
+        .agg(
+            F.sum(F.col("value").cast(f"decimal(38,{SHAPE_DECIMALS})")).alias("total"),
+            F.count("*").alias("size"),
+            F.count_if("moved").alias("moved"),
+            F.min("building_id").alias("lowest_id"),
+        )
         .collect()
     )
-    clusters = defaultdict(list)
-    for move in sorted(moves):
-        clusters[move.now].append(move)
-    parts = [clusters[cluster] for cluster in sorted(clusters)]
-    means = [sum(np.array(m.sums) for m in part) / sum(m.size for m in part) for part in parts]
-    moved = sum(move.size for move in moves if move.before != move.now)
-    return (
-        [mean.astype(float) for mean in means],
-        [min(move.id for move in part) for part in parts],
-        moved / sum(move.size for move in moves),
-    )
-
-
-def _label(shapes: DataFrame, assigners: Centres, centres: Centres, lowest_ids: list[int]) -> DataFrame:
-    cluster = _nearest(assigners)
-    numbers = [sorted(lowest_ids).index(lowest) + 1 for lowest in lowest_ids]
-    return shapes.select(
-        "building_id",
-        "peak_hour",
-        F.get(F.lit(numbers), cluster).alias("cluster_id"),
-        F.sqrt(F.get(_squared_distances(centres), cluster)).alias("distance"),
-    )
+    clusters = list(batched(sorted(totals), HOURS))
+    means = [[float(hour.total / hour.size) for hour in cluster] for cluster in clusters]
+    moved_share = sum(row.moved for row in totals) / max(sum(row.size for row in totals), 1)
+    return Grouping(centres, means, [cluster[0].lowest_id for cluster in clusters]), moved_share

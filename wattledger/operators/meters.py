@@ -1,7 +1,7 @@
 """Checks and repairs of each meter's 15-minute series.
 
-Readings are always reduced by an aggregate before they are put in order, and a meter's whole
-history only ever meets in one task as day-level summaries.
+Readings are always reduced by an aggregate before they are put in order, so copies cost nothing.
+A meter's whole history only meets in one task as summaries, whose number the calendar bounds.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,71 +9,105 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import clock, exact
 from wattledger.functions.clock import QUARTER_HOUR
-from wattledger.operators.frames import having, record
+from wattledger.frames import having, record
 from wattledger.scaling.ranking import latest_rows
 from wattledger.scaling.spans import Previous, merge_spans
 from wattledger.sources.schemas import METER
 
 SLOTS_PER_DAY = clock.DAY // QUARTER_HOUR
+SLOTS_PER_MASK = 63
 
 
-def reading_gaps(readings: DataFrame) -> DataFrame:
-    """Every pair of a meter's neighbouring reading times that are more than 15 minutes apart."""
-    step = clock.duration(QUARTER_HOUR)
-    slots = (
+def _unbroken_stretches(readings: DataFrame) -> DataFrame:
+    """Stretches of a meter's readings that are exactly 15 minutes apart. They may overlap.
+
+    Readings with the same offset into their quarter hour set bits in a shared mask, so a steady
+    meter sends one row through the shuffle for every 63 readings.
+    """
+    slot = clock.slot_number("reading_ts", QUARTER_HOUR)
+    offset = [F.minute("reading_ts") % 15, F.date_part(F.lit("SECOND"), "reading_ts")]
+    masks = (
         having(readings, "building_id")
-        .groupBy(*METER, clock.slot_number("reading_ts", QUARTER_HOUR).alias("slot"))
-        .agg(F.min("reading_ts").alias("first_ts"), F.max("reading_ts").alias("last_ts"))
-        .withColumn("day", exact.quotient(F.col("slot"), SLOTS_PER_DAY))
+        .withColumn("slot", slot)
+        .groupBy(*METER, exact.quotient(F.col("slot"), SLOTS_PER_MASK), *offset)
+        .agg(
+            F.min("reading_ts").alias("earliest"),
+            F.bit_or(F.expr(f"shiftleft(1L, int(slot % {SLOTS_PER_MASK}))")).alias("mask"),
+        )
     )
-    stretches = merge_spans(
-        slots, [*METER, "day"], lambda previous: F.col("first_ts") <= previous("last_ts") + step
+
+    def set_bits(mask: str) -> Column:
+        places = F.sequence(F.lit(0), F.lit(SLOTS_PER_MASK - 1))
+        return F.filter(places, lambda place: F.getbit(F.expr(mask), place) == 1)
+
+    def time_at(place: str) -> Column:
+        return F.col("earliest") + clock.duration((F.col(place) - F.col("lowest")) * QUARTER_HOUR)
+
+    edges = {"first": set_bits("mask & ~(mask << 1)"), "last": set_bits("mask & ~(mask >> 1)")}
+    lowest = F.array_min("first").alias("lowest")
+    return (
+        masks.withColumns(edges)
+        .select(*METER, "earliest", lowest, F.inline(F.arrays_zip("first", "last")))
+        .select(*METER, time_at("first").alias("first_ts"), time_at("last").alias("last_ts"))
     )
+
+
+def reading_gaps(readings: DataFrame) -> DataFrame:
+    """Every pair of a meter's neighbouring reading times that are more than 15 minutes apart."""
     before, after = F.col("last_before"), F.col("first_after")
-    just_before_after = after - F.expr("INTERVAL '0.000001' SECOND")
-    missing = exact.quotient(clock.seconds_between(before, just_before_after), QUARTER_HOUR)
-    in_order = Window.partitionBy(*METER).orderBy("first_ts")
+    earlier = Window.partitionBy(*METER).orderBy(after).rowsBetween(Window.unboundedPreceding, -1)
+    last_missed_moment = after - F.expr("INTERVAL '0.000001' SECOND")
+    missing = exact.quotient(clock.seconds_between(before, last_missed_moment), QUARTER_HOUR)
+    # Stretches that start in the same quarter hour have no gap between them. Joining them keeps
+    # even a meter with an erratic clock to one row per quarter hour.
     return (
-        stretches.select(
-            *METER,
-            F.lag("last_ts").over(in_order).alias("last_before"),
-            F.col("first_ts").alias("first_after"),
-        )
-        .where(after > before + step)
+        _unbroken_stretches(readings)
+        .groupBy(*METER, clock.slot_number("first_ts", QUARTER_HOUR))
+        .agg(F.min("first_ts").alias("first_after"), F.max("last_ts").alias("last_ts"))
+        .select(*METER, F.max("last_ts").over(earlier).alias("last_before"), after)
+        .where(after > before + clock.duration(QUARTER_HOUR))
         .withColumn("missing_intervals", missing)
     )
 
 
 def stuck_meter_runs(readings: DataFrame, min_readings: int = 4) -> DataFrame:
-    """Runs of at least ``min_readings`` readings, 15 minutes apart, with one non-zero energy value.
+    """Runs of readings, 15 minutes apart, that repeat one non-zero energy value.
 
-    Of several readings for one meter and time, the one with the highest id counts. Runs are found
-    within each day; those that touch midnight are then joined across days.
+    A run has at least ``min_readings`` readings, which must be two or more. Of several readings
+    for one meter and time, the one with the highest id counts. Neighbours are compared within
+    each day, and only the two ends of each run and of each day go on to be joined across days.
     """
-    step = clock.duration(QUARTER_HOUR)
-    rows = having(readings, "building_id").select(*METER, "reading_ts", "reading_id", "energy_kwh")
-    points = latest_rows(rows, [*METER, "reading_ts"], "reading_id").select(
-        *METER,
-        clock.day_of("reading_ts").alias("day"),
-        F.col("reading_ts").alias("first_ts"),
-        F.col("reading_ts").alias("last_ts"),
-        F.lit(1).alias("readings"),
-        "energy_kwh",
-    )
-    totals = [F.sum("readings").alias("readings"), F.max("energy_kwh").alias("energy_kwh")]
-
-    def repeats(previous: Previous) -> Column:
-        on_time = F.col("first_ts") == previous("last_ts") + step
-        return (F.col("energy_kwh") == previous("energy_kwh")) & on_time
+    step, energy = clock.duration(QUARTER_HOUR), F.col("energy_kwh")
 
-    def repeats_over_midnight(previous: Previous) -> Column:
-        return repeats(previous) & (F.col("day") != previous("day"))
+    def repeats(neighbour: Previous) -> Column:
+        """Null where there is no neighbour to compare with."""
+        apart = F.abs(F.col("first_ts") - neighbour("first_ts"))
+        return F.when(apart.isNotNull(), (apart == step) & energy.eqNullSafe(neighbour("energy_kwh")))
 
-    long_enough = F.col("readings") >= min_readings
-    near_midnight = clock.day_of(F.col("first_ts") - step) != clock.day_of(F.col("last_ts") + step)
-    daily = merge_spans(points, [*METER, "day"], repeats, totals).where(long_enough | near_midnight)
-    runs = merge_spans(daily, METER, repeats_over_midnight, totals)
-    return runs.where(long_enough & (F.col("energy_kwh") != 0))
+    rows = having(readings, "building_id").select(
+        *METER, F.col("reading_ts").alias("first_ts"), "reading_id", energy
+    )
+    day = Window.partitionBy(*METER, "day").orderBy("first_ts")
+    links = {
+        "follows": repeats(lambda name: F.lag(name).over(day)),
+        "is_followed": repeats(lambda name: F.lead(name).over(day)),
+    }
+    ends = (
+        latest_rows(rows, [*METER, "first_ts"], "reading_id")
+        .withColumn("day", clock.day_of("first_ts"))
+        .withColumns(links)
+        .where("(follows = is_followed) IS NOT TRUE")
+        .withColumn("last_ts", F.col("first_ts"))
+    )
+    runs = merge_spans(
+        ends,
+        METER,
+        lambda previous: F.coalesce("follows", repeats(previous)),
+        [F.max(energy).alias("energy_kwh")],
+    )
+    length = exact.quotient(clock.seconds_between("first_ts", "last_ts"), QUARTER_HOUR) + 1
+    stuck = runs.where((length >= min_readings) & (energy != 0))
+    return stuck.select(*METER, "first_ts", "last_ts", length.alias("readings"), energy)
 
 
 def regular_series(readings: DataFrame) -> DataFrame:

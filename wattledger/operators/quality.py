@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import clock, exact
-from wattledger.operators.frames import aggregate_to_rows, having, labels, record, stack
+from wattledger.frames import aggregate_to_rows, having, labels, record, stack
 from wattledger.scaling.lookup import join_lookup
 from wattledger.sources.schemas import METER, READING_CONTENT
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import clock, exact
-from wattledger.operators.frames import having
+from wattledger.frames import having
 from wattledger.operators.weather import daily_temperatures
 
 MIN_DAYS = 3

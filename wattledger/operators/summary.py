@@ -9,7 +9,7 @@ from wattledger.functions import exact, ratings
 from wattledger.operators import usage
 from wattledger.operators.billing import FLAT_RATES, Rates, with_names
 from wattledger.operators.efficiency import metered_kpis
-from wattledger.operators.frames import record, side_by_side
+from wattledger.frames import record, side_by_side
 
 # The lines of the management summary, and the figure behind each.
 SUMMARY_LINES = {

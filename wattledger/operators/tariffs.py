@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import clock, exact
 from wattledger.operators import usage
 from wattledger.operators.billing import FLAT_RATES, Rates
-from wattledger.operators.frames import having
+from wattledger.frames import having
 from wattledger.scaling.lookup import join_lookup
 from wattledger.sources.checkpoints import pin
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import ColumnOrName, clock, exact
-from wattledger.operators.frames import having
+from wattledger.frames import having
 
 
 def by_building(readings: DataFrame, *periods: ColumnOrName) -> DataFrame:

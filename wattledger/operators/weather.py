@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import clock
-from wattledger.operators.frames import having
+from wattledger.frames import having
 from wattledger.scaling.lookup import join_lookup
 
 

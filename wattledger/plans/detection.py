@@ -11,8 +11,8 @@ from wattledger.sources.tables import Tables
 def anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading as the detector sees it: calendar fields, and six features scaled per building."""
     scaled = features.standardize(features.with_calendar(Tables(spark, data_dir).readings))
-    calendar = ("hour", "day_of_week", "month")
-    return scaled.select("reading_id", "building_id", *calendar, *detector.STANDARDIZED)
+    z_scores = [f"{name}_z" for name in features.FEATURES]
+    return scaled.select("reading_id", "building_id", "hour", "day_of_week", "month", *z_scores)
 
 
 _Z_SCORES = ",\n".join(

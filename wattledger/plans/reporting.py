@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger import jobs
-from wattledger.operators import frames
+from wattledger import frames, jobs
 from wattledger.plans import billing, consumption, efficiency, extracts, findings, quality, sql
 from wattledger.sources.folders import scratch_folder
 

@@ -24,7 +24,10 @@ def join_lookup(
     does not split a join whose other side comes straight out of an aggregate.
     """
     lookup, size = pin_and_measure(lookup, F.sum(_row_bytes(lookup.schema)))
-    if (size or 0) <= _broadcast_threshold(rows.sparkSession):
+    if not size:
+        # Told that one side is empty, the optimizer drops the join.
+        return rows.join(lookup.limit(0), list(keys), how)
+    if size <= _broadcast_threshold(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     hot = F.broadcast(_hot_keys(rows, keys))

@@ -12,6 +12,9 @@ from wattledger.sources.checkpoints import pin
 # A group's first rows are chosen in this many heats, whose winners then meet in a final.
 HEATS = 1024
 
+# A search for the n-th key collects the counts of about 2^12 ranges at a time.
+RANGE_BITS = 12
+
 
 def top_ranked(rows: DataFrame, order: Sequence[ColumnOrName], n: int) -> DataFrame:
     """The first ``n`` rows overall, with their ``rank`` from 1 in front."""
@@ -19,6 +22,25 @@ def top_ranked(rows: DataFrame, order: Sequence[ColumnOrName], n: int) -> DataFr
     return rows.orderBy(*order).limit(n).select(rank.alias("rank"), "*")
 
 
+def lowest_rows(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """The ``n`` rows with the lowest values of the unique whole-number ``key``, for a large ``n``.
+
+    A plain sort and limit would send ``n`` rows from every partition to one task. Here counts per
+    range of keys narrow down where the n-th lies, until at most twice ``n`` rows are left.
+    """
+    low, high, up_to_high = rows.agg(F.min(key), F.max(key), F.count(key)).first()
+    below_low = 0
+    while up_to_high > 2 * n and low < high:
+        shift = max((high - low).bit_length() - RANGE_BITS, 0)
+        ranges = rows.where(F.col(key).between(low, high)).groupBy(F.shiftright(key, shift)).count()
+        for prefix, size in sorted(ranges.collect()):
+            low, high, up_to_high = prefix << shift, ((prefix + 1) << shift) - 1, below_low + size
+            if up_to_high >= n:
+                break
+            below_low = up_to_high
+    return rows.where(F.col(key) <= F.lit(high)).orderBy(key).limit(n)
+
+
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, descending: bool = False
 ) -> DataFrame:
@@ -67,7 +89,9 @@ def number_rows(
     Keys must not be null.
     """
     places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    placed = pin(rows.orderBy(*keys, *order).withColumns(places))
+    # Breaking ties by where rows come from lets a mass of identical ones span partitions too.
+    ordered = rows.withColumn("_part", F.spark_partition_id()).orderBy(*keys, *order, "_part")
+    placed = pin(ordered.withColumns(places))
     pieces = placed.groupBy(*keys, "_part").agg(
         F.count("*").alias("_rows"), F.max("_place").alias("_last_place")
     )

@@ -18,8 +18,8 @@ def merge_spans(
     """Merge each group's spans wherever one ``continues`` the one before it.
 
     Spans run from ``first_ts`` to ``last_ts`` and must not overlap. ``totals`` are further
-    aggregates over the merged spans. The result can be merged again, so a long series is handled
-    by merging within periods first and then merging what is left across them.
+    aggregates over the merged spans. A group's spans meet in one task, so callers first reduce
+    their rows to a number that the calendar bounds.
     """
     in_order = Window.partitionBy(*keys).orderBy("first_ts")
     starts = F.when(continues(lambda name: F.lag(name).over(in_order)), 0).otherwise(1)

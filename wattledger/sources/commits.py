@@ -14,11 +14,23 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.frames import no_rows
 from wattledger.sources.checkpoints import pin_and_measure
-from wattledger.sources.folders import is_complete, marked_writer, names_in
+from wattledger.sources.folders import COMPLETE_MARKER, marked_writer, matching
 
 PART = "part"
 
+# Gives the new rows of some parts from their stored rows and the changes to them.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def _number(commit: str) -> int:
+    return int(commit.partition("-")[0])
+
+
+def _label(commit: str) -> str:
+    return commit.partition("-")[2]
+
 
 @dataclass(frozen=True)
 class CommitFolders:
@@ -28,33 +40,33 @@ class CommitFolders:
     path: str
     schema: str
 
-    def committed(self) -> list[str]:
-        """The complete folders, oldest first."""
-        folders = [f"{self.path}/{name}" for name in names_in(self.spark, self.path)]
-        return [folder for folder in folders if is_complete(self.spark, folder)]
+    def commits(self, label: str | None = None) -> list[str]:
+        """The names of the complete folders, oldest first; only that of ``label`` if given."""
+        markers = matching(self.spark, self.path, f"[0-9]*/{COMPLETE_MARKER}")
+        names = [marker.partition("/")[0] for marker in markers]
+        return [name for name in names if not label or _label(name) == quote(label, safe="")]
 
     def has(self, label: str | None) -> bool:
         """Whether a change with this label has been committed."""
-        return bool(label) and any(
-            is_complete(self.spark, f"{self.path}/{name}")
-            for name in names_in(self.spark, self.path)
-            if name.partition("-")[2] == quote(label, safe="")
-        )
+        return bool(label and self.commits(label))
 
     def _next_folder(self, label: str | None) -> str:
-        numbers = [int(name.partition("-")[0]) for name in names_in(self.spark, self.path)]
-        suffix = f"-{quote(label, safe='')}" if label else ""
-        return f"{self.path}/{max(numbers, default=0) + 1:010d}{suffix}"
+        number = max(map(_number, matching(self.spark, self.path, "[0-9]*")), default=0) + 1
+        return f"{self.path}/{number:010d}" + (f"-{quote(label, safe='')}" if label else "")
 
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 class AppendTable(CommitFolders):
     """A table that only grows."""
 
-    def read(self) -> DataFrame:
-        return self._read(self.committed())
+    def read(self, commits: Collection[str] | None = None) -> DataFrame:
+        """All rows, or only those of some commits."""
+        return self._scan(self.commits() if commits is None else commits)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         if not self.has(label):
@@ -69,46 +81,40 @@ class AppendTable(CommitFolders):
 class MergeTable(CommitFolders):
     """A table whose rows can be replaced.
 
-    It is cut into parts by the expression ``part``, which must be non-null and take few values,
-    such as a month. A change rewrites only the parts that it touches, sorted by ``order``, and the
-    newest copy of each part is the current one.
+    It is cut into parts by the expression ``part``: a date or number that is never null and takes
+    few values, such as a month. A change rewrites only the parts that it touches, sorted by
+    ``order``, and the newest copy of each part is the current one.
     """
 
     part: Column
     order: Sequence[str]
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all parts or only of those named."""
-        current = {
-            name.removeprefix(f"{PART}="): f"{folder}/{name}"
-            for folder in self.committed()
-            for name in names_in(self.spark, folder)
-            if name.startswith(f"{PART}=")
-        }
-        return self._read([path for part, path in current.items() if parts is None or part in parts])
+    def read(
+        self, parts: Collection[str] | None = None, commits: Collection[str] | None = None
+    ) -> DataFrame:
+        """The current rows of all parts or of those named; with ``commits``, as they left them."""
+        current = {copy.rpartition("=")[2]: copy for copy in self._copies(commits)}
+        return self._scan([copy for part, copy in current.items() if parts is None or part in parts])
+
+    def superseded(self) -> list[str]:
+        """The folders of outdated copies, which can be deleted once no reader is using them."""
+        copies = self._copies()
+        current = {copy.rpartition("=")[2]: copy for copy in copies}.values()
+        return [f"{self.path}/{copy}" for copy in copies if copy not in current]
 
     def load(self, rows: DataFrame) -> None:
         """Give the table its first ``rows``, unless it has been written before."""
-        if not self.committed():
-            self.replace_parts(rows)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        label: str | None = None,
-    ) -> list[str]:
+        if not self.commits():
+            self._commit(rows, None)
+
+    def merge(self, changes: DataFrame, combine: Combine, label: str | None = None) -> None:
         """Replace the parts that ``changes`` fall into by ``combine(their rows, changes)``.
 
         ``combine`` must leave at least one row in each of those parts, and none in any other.
-        Returns the names of the parts that were replaced.
         """
-        if self.has(label):
-            return []
-        changes, touched = pin_and_measure(changes, F.collect_set(self.part.cast("string")))
-        if touched:
-            self.replace_parts(combine(self.read(touched), changes), label)
-        return touched
+        if not self.has(label):
+            changes, touched = pin_and_measure(changes, F.collect_set(self.part.cast("string")))
+            self._commit(combine(self.read(touched), changes), label)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
         """Store ``changes`` in place of all rows that have the same ``keys``; null equals null."""
@@ -119,11 +125,50 @@ class MergeTable(CommitFolders):
 
         self.merge(changes, replace, label)
 
-    def replace_parts(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make ``rows`` the whole content of the parts that they fall into."""
-        if self.has(label):
-            return
+    def _copies(self, commits: Collection[str] | None = None) -> list[str]:
+        counted = set(self.commits() if commits is None else commits)
+        copies = matching(self.spark, self.path, f"[0-9]*/{PART}=*")
+        return [copy for copy in copies if copy.partition("/")[0] in counted]
+
+    def _commit(self, rows: DataFrame, label: str | None) -> None:
         order = (PART, *self.order)
         laid_out = rows.withColumn(PART, self.part).repartitionByRange(*order)
         writer = marked_writer(laid_out.sortWithinPartitions(*order))
         writer.partitionBy(PART).parquet(self._next_folder(label))
+
+
+@dataclass(frozen=True)
+class BufferedTable:
+    """A :class:`MergeTable` for frequent changes, such as a stream's batches.
+
+    A change is only appended to a log, at a cost that depends on its own size. Reading takes the
+    log into account, and every ``capacity`` changes are merged into the table together.
+    """
+
+    settled: MergeTable
+    combine: Combine
+    capacity: int = 24
+
+    @property
+    def log(self) -> AppendTable:
+        return AppendTable(self.settled.spark, f"{self.settled.path}/log", self.settled.schema)
+
+    def add(self, changes: DataFrame, label: str) -> None:
+        self.log.append(changes, label)
+        if len(self._pending(self.settled.commits())) >= self.capacity:
+            self.settle()
+
+    def settle(self) -> None:
+        """Merge the logged changes now, which makes the next read a plain scan."""
+        if pending := self._pending(self.settled.commits()):
+            self.settled.merge(self.log.read(pending), self.combine, str(_number(pending[-1])))
+
+    def read(self) -> DataFrame:
+        commits = self.settled.commits()
+        rows, pending = self.settled.read(commits=commits), self._pending(commits)
+        return self.combine(rows, self.log.read(pending)) if pending else rows
+
+    def _pending(self, commits: Collection[str]) -> list[str]:
+        """Each merge is labelled with the number of the last log entry that it took in."""
+        last = max((int(label) for label in map(_label, commits) if label.isdigit()), default=0)
+        return [entry for entry in self.log.commits() if _number(entry) > last]

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach: local, HDFS or an object store."""
 
+import re
 import tempfile
 import uuid
 
@@ -13,12 +14,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths that match the glob ``pattern`` inside ``folder``, relative to it."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, glob = _locate(spark, f"{literal}/{pattern}")
+    paths = [status.getPath().toString() for status in file_system.globStatus(glob) or []]
+    return sorted("/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in paths)
 
 
 def marked_writer(rows: DataFrame) -> DataFrameWriter:

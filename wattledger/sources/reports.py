@@ -46,12 +46,11 @@ def write_report(report: DataFrame, path: str, file_format: str = "parquet") ->
 
 
 def write_reports(
-    reports: Mapping[str, DataFrame], folder: str, file_format: str = "parquet"
+    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], folder: str
 ) -> dict[str, DataFrame]:
-    """:func:`write_report` each report into the subfolder of its name."""
+    """Build and :func:`write_report` each report, into the subfolder of its name."""
 
     def write(name: str) -> DataFrame:
-        return write_report(reports[name], f"{folder}/{name}", file_format)
+        return write_report(reports[name](), f"{folder}/{name}")
 
-    spark = next(iter(reports.values())).sparkSession
     return dict(zip(reports, concurrently(spark, write, reports)))

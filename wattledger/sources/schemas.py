@@ -1,6 +1,7 @@
 """The portfolio's tables: their columns and the rules that stored rows must keep."""
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 
@@ -34,7 +35,11 @@ class Table:
 
     @property
     def schema(self) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
+        return self.schema_of(self.columns)
+
+    def schema_of(self, columns: Iterable[str]) -> str:
+        """The DDL of some of the columns."""
+        return ", ".join(f"{name} {self.types[name]}" for name in columns)
 
     @property
     def parents(self) -> list["Table"]:
@@ -218,3 +223,5 @@ METER = ("building_id", "source")
 MEASURES = ("energy_kwh", "demand_kw", "temperature_celsius", "humidity_percent")
 # What a reading says, as opposed to when it arrived.
 READING_CONTENT = tuple(name for name in READINGS.columns if name != "created_at")
+# What reports on single readings show of them.
+READING_ESSENTIALS = ("reading_id", "building_id", "reading_ts", "energy_kwh")

@@ -5,15 +5,17 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger.detection import detector
+from wattledger.frames import having, stack
 from wattledger.functions import clock, exact
-from wattledger.operators.frames import having
 from wattledger.scaling.lookup import join_lookup
 from wattledger.sources.commits import AppendTable
 from wattledger.sources.folders import is_complete, marked_writer
-from wattledger.streaming.job import StreamJob, each_batch
+from wattledger.sources.schemas import FINDINGS, MEASURES, READING_ESSENTIALS, READINGS
+from wattledger.streaming.job import StreamJob
+
+ESSENTIALS_SCHEMA = READINGS.schema_of(READING_ESSENTIALS)
 
 
 @dataclass(frozen=True)
@@ -28,39 +30,34 @@ class ForecastAlerts(StreamJob):
 
     @property
     def table(self) -> AppendTable:
-        schema = """reading_id bigint, building_id bigint, reading_ts timestamp_ntz,
-            energy_kwh decimal(10,3), forecasted double, error_kwh double"""
+        schema = f"{ESSENTIALS_SCHEMA}, forecasted double, error_kwh double"
         return AppendTable(self.spark, f"{self.output_dir}/alerts", schema)
 
-    def writer(self, readings: DataFrame) -> DataStreamWriter:
-        measured = having(readings, "building_id", "energy_kwh").select(*detector.CARRIED)
-        return each_batch(measured, lambda batch, label: self.table.append(self._alerts(batch), label))
+    def transform(self, readings: DataFrame) -> DataFrame:
+        hour = clock.slot_number("reading_ts", clock.HOUR).alias("hour")
+        return having(readings, "building_id", "energy_kwh").select(*READING_ESSENTIALS, hour)
 
-    def _alerts(self, readings: DataFrame) -> DataFrame:
+    def write(self, batch: DataFrame, label: str) -> None:
+        hour = clock.slot_number("forecast_timestamp", clock.HOUR).alias("hour")
         expected = (
             having(self.forecasts, "building_id", "forecast_timestamp", "forecast_energy_kwh")
-            .groupBy("building_id", clock.slot_number("forecast_timestamp", clock.HOUR).alias("hour"))
+            .groupBy("building_id", hour)
             .agg(
                 F.count("*").alias("runs"),
                 exact.at_least_zero(exact.total("forecast_energy_kwh")).alias("forecast_sum"),
             )
         )
-        hourly = readings.withColumn("hour", clock.slot_number("reading_ts", clock.HOUR))
         # Both sides are multiplied by the number of runs, which keeps the comparison exact.
         actual_sum = (F.col("energy_kwh") * F.col("runs")).cast("decimal(28,3)")
         error_sum = actual_sum - F.col("forecast_sum")
-        return (
-            join_lookup(hourly, expected, ["building_id", "hour"], spread_by="reading_id")
-            .where((error_sum != 0) & (F.abs(error_sum) >= F.abs(actual_sum) * F.lit(self.tolerance)))
-            .select(
-                *readings.columns,
-                (F.col("forecast_sum").cast("double") / F.col("runs")).alias("forecasted"),
-                (error_sum.cast("double") / F.col("runs")).alias("error_kwh"),
-            )
+        is_far = (error_sum != 0) & (F.abs(error_sum) >= F.abs(actual_sum) * F.lit(self.tolerance))
+        compared = join_lookup(batch, expected, ["building_id", "hour"], spread_by="reading_id")
+        alerts = compared.where(is_far).select(
+            *READING_ESSENTIALS,
+            (F.col("forecast_sum").cast("double") / F.col("runs")).alias("forecasted"),
+            (error_sum.cast("double") / F.col("runs")).alias("error_kwh"),
         )
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+        self.table.append(alerts, label)
 
 
 @dataclass(frozen=True)
@@ -84,36 +81,62 @@ class AnomalyScores(StreamJob):
         if not is_complete(self.spark, self.models_dir):
             marked_writer(detector.train(history, self.spec)).parquet(self.models_dir, "overwrite")
 
-    def writer(self, readings: DataFrame) -> DataStreamWriter:
-        models = self.spark.read.parquet(self.models_dir)
-        return each_batch(
-            readings,
-            lambda batch, label: self.table.append(detector.apply(batch, models, self.spec), label),
-        )
+    def transform(self, readings: DataFrame) -> DataFrame:
+        return readings.select("reading_id", "building_id", "reading_ts", *MEASURES)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def write(self, batch: DataFrame, label: str) -> None:
+        models = self.spark.read.schema(detector.MODEL_SCHEMA).parquet(self.models_dir)
+        self.table.append(detector.apply(batch, models, self.spec), label)
 
 
 class FindingContext(StreamJob):
     """Each logged finding with its reading, and how long after the reading it was noticed.
 
-    Either side may arrive first, by any margin, so the join keeps both sides in Spark's state
-    store: four narrow columns per reading. Use the RocksDB store for more than fits in memory.
+    Either side may arrive first, by any margin, so a stream-to-stream join would have to keep
+    every reading in executor state for good. The arrivals are kept in Parquet instead.
     """
 
-    SCHEMA = """anomaly_id bigint, reading_id bigint, building_id bigint, reading_ts timestamp_ntz,
-        energy_kwh decimal(10,3), cost_impact_eur decimal(12,2), detection_delay_seconds bigint"""
+    LOGGED = ("anomaly_id", "cost_impact_eur", "detected_at")
+
+    @property
+    def table(self) -> AppendTable:
+        schema = f"""anomaly_id bigint, {ESSENTIALS_SCHEMA}, cost_impact_eur decimal(12,2),
+            detection_delay_seconds bigint"""
+        return AppendTable(self.spark, f"{self.output_dir}/matches", schema)
 
-    def writer(self, findings: DataFrame, readings: DataFrame) -> DataStreamWriter:
-        logged = findings.select("anomaly_id", "reading_id", "cost_impact_eur", "detected_at")
-        matches = logged.join(readings.select(*detector.CARRIED), "reading_id").select(
-            "anomaly_id",
-            *detector.CARRIED,
-            "cost_impact_eur",
-            clock.seconds_between("reading_ts", "detected_at").alias("detection_delay_seconds"),
+    @property
+    def arrivals(self) -> AppendTable:
+        """The findings and readings so far; a reading has no ``anomaly_id``."""
+        schema = f"{ESSENTIALS_SCHEMA}, {FINDINGS.schema_of(self.LOGGED)}"
+        return AppendTable(self.spark, f"{self.output_dir}/arrivals", schema)
+
+    def transform(self, findings: DataFrame, readings: DataFrame) -> DataFrame:
+        logged = having(findings, "reading_id").select("reading_id", *self.LOGGED)
+        return stack([readings.select(*READING_ESSENTIALS), logged])
+
+    def write(self, batch: DataFrame, label: str) -> None:
+        self.arrivals.append(batch, label)
+        *earlier, latest = self.arrivals.commits()
+        old, new = self.arrivals.read(earlier), self.arrivals.read([latest])
+        new_findings, new_readings = self._findings(new), self._readings(new)
+        matches = stack(
+            [
+                new_findings.join(_near(self._readings(old.union(new)), new_findings), "reading_id"),
+                new_readings.join(_near(self._findings(old), new_readings), "reading_id"),
+            ]
         )
-        return matches.writeStream.format("parquet").option("path", f"{self.output_dir}/matches")
+        delay = clock.seconds_between("reading_ts", "detected_at").alias("detection_delay_seconds")
+        found = matches.select("anomaly_id", *READING_ESSENTIALS, "cost_impact_eur", delay)
+        self.table.append(found, label)
+
+    def _findings(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.where("anomaly_id IS NOT NULL").select("reading_id", *self.LOGGED)
+
+    def _readings(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.where("anomaly_id IS NULL").select(*READING_ESSENTIALS)
+
 
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.output_dir}/matches")
+def _near(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows within the batch's range of reading ids; ids rise, so older files are skipped."""
+    low, high = batch.agg(F.min("reading_id"), F.max("reading_id")).first()
+    return stored.where(F.col("reading_id").between(F.lit(low), F.lit(high)))

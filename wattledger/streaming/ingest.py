@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
-from wattledger.jobs.readings_upsert import KEY, apply_uploads, current_readings
+from wattledger.jobs.readings_upsert import KEY, current_readings, merge_uploads, screen_uploads
+from wattledger.sources.commits import BufferedTable
 from wattledger.sources.schemas import MEASURES
 from wattledger.sources.tables import Tables
-from wattledger.streaming.job import StreamJob, each_batch
+from wattledger.streaming.job import StreamJob
 
 
 @dataclass(frozen=True)
@@ -20,12 +20,15 @@ class UploadIngest(StreamJob):
 
     tables: Tables
 
-    def writer(self, uploads: DataFrame) -> DataStreamWriter:
-        return each_batch(
-            uploads,
-            lambda batch, label: apply_uploads(batch, self.tables.buildings, self.output_dir, label),
-        )
+    @property
+    def table(self) -> BufferedTable:
+        return BufferedTable(current_readings(self.spark, self.output_dir), merge_uploads)
+
+    def transform(self, uploads: DataFrame) -> DataFrame:
+        return uploads
+
+    def write(self, batch: DataFrame, label: str) -> None:
+        self.table.add(screen_uploads(batch, self.tables.buildings, self.output_dir), label)
 
     def result(self) -> DataFrame:
-        current = current_readings(self.spark, self.output_dir).read()
-        return current.select(*KEY, "upload_id", *MEASURES)
+        return self.table.read().select(*KEY, "upload_id", *MEASURES)

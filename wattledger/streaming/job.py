@@ -1,13 +1,12 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from wattledger.sources.commits import MergeTable
+from wattledger.sources.commits import AppendTable, BufferedTable, MergeTable
 
 
 @dataclass(frozen=True)
@@ -15,40 +14,42 @@ class StreamJob(ABC):
     """A stream that keeps its tables and its progress under ``output_dir``.
 
     Started again on the same folder, it carries on where it stopped. Spark may then deliver the
-    last batch a second time, which the tables recognize and ignore.
+    last batch a second time, under the same label, which leaves the tables as they are.
     """
 
     spark: SparkSession
     output_dir: str
 
+    @property
     @abstractmethod
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """The job's transformation and sink."""
+    def table(self) -> AppendTable | BufferedTable | MergeTable:
+        """Where the results go."""
 
     @abstractmethod
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        """The streaming part of the job, which also picks the columns to be read."""
+
+    @abstractmethod
+    def write(self, batch: DataFrame, label: str) -> None:
+        """Bring the table up to date with one batch's new or changed rows of :meth:`transform`."""
+
     def result(self) -> DataFrame:
-        """What the job has written so far."""
+        """The results up to the last batch. It can be read while the job runs."""
+        return self.table.read()
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start the job; ``trigger`` is passed to Spark, as in ``processingTime="5 minutes"``."""
-        writer = self.writer(*streams).option("checkpointLocation", f"{self.output_dir}/checkpoint")
+        writer = (
+            self.transform(*streams)
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.output_dir}/checkpoint")
+            .foreachBatch(lambda batch, number: self.write(batch, f"batch-{number}"))
+        )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Work through everything that has arrived, stop, and return the :meth:`result`."""
         self.start(*streams, availableNow=True).awaitTermination()
+        if isinstance(self.table, BufferedTable):
+            self.table.settle()
         return self.result()
-
-
-def each_batch(stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
-    """Call ``apply`` with each batch's new or changed rows and a label that is the batch's own."""
-    writer = stream.writeStream.outputMode("update")
-    return writer.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
-
-
-def mirror(aggregate: DataFrame, table: MergeTable, keys: Sequence[str]) -> DataStreamWriter:
-    """Keep ``table`` equal to a streaming aggregate by upserting the rows that each batch changes.
-
-    A repeated batch is upserted again, not skipped: Spark only saves a batch's state if it is read.
-    """
-    return each_batch(aggregate, lambda changed, _: table.upsert(changed, keys))

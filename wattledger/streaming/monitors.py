@@ -1,21 +1,20 @@
 """Running figures per meter, month, week and hour.
 
-Where state is a row per meter or per building and month, Spark's state store holds it. Where it
-would grow with every day or reading, it lives in the output table instead, and a batch opens only
-the months that its rows fall into.
+Where state is a row per meter or per building and month, Spark's state store holds it and the
+table mirrors it. Those batches are upserted even when repeated, because Spark only saves a batch's
+state if the batch is read. State that would grow with every day or reading is kept in tables alone.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from wattledger.frames import having, stack
 from wattledger.functions import clock, ratings
 from wattledger.operators import usage
 from wattledger.operators.billing import FLAT_RATES
-from wattledger.operators.frames import having
-from wattledger.sources.commits import MergeTable
-from wattledger.sources.schemas import METER
-from wattledger.streaming.job import StreamJob, each_batch, mirror
+from wattledger.sources.commits import AppendTable, BufferedTable, MergeTable
+from wattledger.sources.schemas import METER, READINGS
+from wattledger.streaming.job import StreamJob
 
 WINDOW_DAYS = 7
 SILENT_AFTER = clock.DAY
@@ -34,23 +33,27 @@ class SilentMeters(StreamJob):
         part = F.pmod(F.xxhash64(*METER), F.lit(8))
         return MergeTable(self.spark, f"{self.output_dir}/meters", schema, part, METER)
 
-    def writer(self, readings: DataFrame) -> DataStreamWriter:
+    def transform(self, readings: DataFrame) -> DataFrame:
         reading = F.struct(
             F.col("reading_ts").alias("last_ts"),
             F.col("reading_id").alias("last_reading_id"),
             F.col("energy_kwh").alias("last_kwh"),
         )
-        meters = having(readings, "building_id").groupBy(*METER).agg(F.max(reading).alias("latest"))
-        return mirror(meters.select(*METER, "latest.*"), self.table, METER)
+        meters = having(readings, "building_id").groupBy(*METER)
+        return meters.agg(F.max(reading).alias("latest")).select(*METER, "latest.*")
+
+    def write(self, batch: DataFrame, label: str) -> None:
+        self.table.upsert(batch, METER)
 
     def result(self) -> DataFrame:
-        """Silence is judged on reading, as it changes without the meter doing anything.
+        """A meter is silent when it is over a day behind the newest reading of any meter.
 
-        A meter is silent when it is over a day behind the newest reading of any meter.
+        That changes without the meter doing anything, so it is judged when the table is read.
         """
-        newest = self.table.read().agg(F.max("last_ts")).scalar()
+        meters = self.table.read()
+        newest = meters.agg(F.max("last_ts")).scalar()
         is_silent = F.col("last_ts") < newest - clock.duration(SILENT_AFTER)
-        return self.table.read().withColumn("is_silent", is_silent)
+        return meters.withColumn("is_silent", is_silent)
 
 
 class DemandCharges(StreamJob):
@@ -63,11 +66,11 @@ class DemandCharges(StreamJob):
         schema = """building_id bigint, month_start date, peak_kw decimal(10,3),
             peak_ts timestamp_ntz, demand_charge_eur decimal(18,2)"""
         path = f"{self.output_dir}/monthly_peaks"
-        return MergeTable(self.spark, path, schema, F.year("month_start"), self.KEY)
+        return MergeTable(self.spark, path, schema, F.col("month_start"), self.KEY)
 
-    def writer(self, readings: DataFrame) -> DataStreamWriter:
+    def transform(self, readings: DataFrame) -> DataFrame:
         highest_then_earliest = F.struct(-F.col("demand_kw"), "reading_ts")
-        peaks = (
+        return (
             having(readings, "building_id", "demand_kw")
             .groupBy("building_id", clock.month_of("reading_ts").alias("month_start"))
             .agg(
@@ -76,10 +79,9 @@ class DemandCharges(StreamJob):
             )
             .withColumn("demand_charge_eur", FLAT_RATES.demand_charge("peak_kw"))
         )
-        return mirror(peaks, self.table, self.KEY)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def write(self, batch: DataFrame, label: str) -> None:
+        self.table.upsert(batch, self.KEY)
 
 
 class SlidingLoadFactor(StreamJob):
@@ -88,70 +90,74 @@ class SlidingLoadFactor(StreamJob):
     KEY = ("building_id", "window_start")
 
     @property
-    def table(self) -> MergeTable:
+    def table(self) -> BufferedTable:
         schema = f"""building_id bigint, window_start timestamp_ntz, {TOTALS_SCHEMA},
             load_factor_percent decimal(18,2), efficiency_rating string"""
-        path = f"{self.output_dir}/windows"
-        return MergeTable(self.spark, path, schema, clock.month_of("window_start"), self.KEY)
+        path, month = f"{self.output_dir}/windows", clock.month_of("window_start")
+        return BufferedTable(MergeTable(self.spark, path, schema, month, self.KEY), self._add_up)
 
-    def writer(self, readings: DataFrame) -> DataStreamWriter:
-        used = readings.select("building_id", "reading_ts", "energy_kwh", "demand_kw")
-        return each_batch(used, self._add)
+    def transform(self, readings: DataFrame) -> DataFrame:
+        return readings.select("building_id", "reading_ts", "energy_kwh", "demand_kw")
 
-    def _add(self, batch: DataFrame, label: str) -> None:
+    def write(self, batch: DataFrame, label: str) -> None:
         # Days, not readings, are copied into their seven windows.
         days = usage.by_building(batch, clock.day_of("reading_ts").alias("day"))
-        start = F.date_sub("day", "days_back").cast("timestamp_ntz").alias("window_start")
         shares = days.withColumn("days_back", F.explode(F.lit(list(range(WINDOW_DAYS)))))
-        self.table.merge(shares.select("building_id", start, *TOTALS), self._rate, label)
+        start = F.date_sub("day", "days_back").cast("timestamp_ntz").alias("window_start")
+        self.table.add(shares.select("building_id", start, *TOTALS), label)
 
-    def _rate(self, stored: DataFrame, shares: DataFrame) -> DataFrame:
-        windows = usage.combine(stored.select(*shares.columns).union(shares), "window_start")
-        used, at_peak = F.col("total_kwh"), ratings.energy_at_peak(F.col("max_kw"), F.col("readings"))
-        return windows.withColumns(
+    def result(self) -> DataFrame:
+        return self.table.read().drop("total_kwh", "max_kw")
+
+    @staticmethod
+    def _add_up(stored: DataFrame, shares: DataFrame) -> DataFrame:
+        used = F.col("total_kwh")
+        at_peak = ratings.energy_at_peak(F.col("max_kw"), F.col("readings"))
+        return usage.combine(stored.unionByName(shares), "window_start").withColumns(
             {
                 "load_factor_percent": ratings.load_factor_percent(used, at_peak),
                 "efficiency_rating": ratings.load_factor_rating(used, at_peak),
             }
         )
 
-    def result(self) -> DataFrame:
-        return self.table.read().drop("total_kwh", "max_kw")
-
 
 class HourlyEnergy(StreamJob):
     """Each building's energy per clock hour, counting a reading once however often it is sent.
 
-    A second table remembers the distinct readings. A batch is merged into that one, and the hours
-    it touches are then totalled afresh, so both steps are harmless to repeat.
+    A second table records each distinct reading under the batch that first brought it. The hours
+    are then added from that record, so a stop between the two writes loses nothing.
     """
 
     KEY = ("building_id", "hour_start")
     IDENTITY = (*METER, "reading_ts", "energy_kwh", "demand_kw")
 
     @property
-    def table(self) -> MergeTable:
+    def table(self) -> BufferedTable:
         schema = f"building_id bigint, hour_start timestamp_ntz, {TOTALS_SCHEMA}"
-        path = f"{self.output_dir}/hours"
-        return MergeTable(self.spark, path, schema, clock.month_of("hour_start"), self.KEY)
+        path, month = f"{self.output_dir}/hours", clock.month_of("hour_start")
+        return BufferedTable(
+            MergeTable(self.spark, path, schema, month, self.KEY),
+            lambda stored, new: usage.combine(stored.unionByName(new), "hour_start"),
+        )
 
     @property
-    def seen(self) -> MergeTable:
-        schema = """building_id bigint, source string, reading_ts timestamp_ntz,
-            energy_kwh decimal(10,3), demand_kw decimal(10,3)"""
-        path = f"{self.output_dir}/distinct_readings"
-        return MergeTable(self.spark, path, schema, clock.month_of("reading_ts"), self.IDENTITY)
+    def seen(self) -> AppendTable:
+        schema = f"{READINGS.schema_of(self.IDENTITY)}, day date"
+        return AppendTable(self.spark, f"{self.output_dir}/distinct_readings", schema)
+
+    def transform(self, readings: DataFrame) -> DataFrame:
+        day = clock.day_of("reading_ts").alias("day")
+        return having(readings, "building_id").select(*self.IDENTITY, day)
+
+    def write(self, batch: DataFrame, label: str) -> None:
+        # The record is sorted by day, so only the row groups of the batch's days are opened.
+        days = [row.day for row in batch.select("day").distinct().collect()]
+        earlier = self.seen.read().where(F.col("day").isin(days)).withColumn("known", F.lit(True))
+        rivals = stack([batch, earlier]).groupBy(*batch.columns).agg(F.max("known").alias("known"))
+        unseen = rivals.where("known IS NULL").drop("known")
+        self.seen.append(unseen.sortWithinPartitions("day"), label)
 
-    def writer(self, readings: DataFrame) -> DataStreamWriter:
-        return each_batch(having(readings, "building_id").select(*self.IDENTITY), self._add)
-
-    def _add(self, batch: DataFrame, label: str) -> None:
-        months = self.seen.merge(batch, lambda stored, new: stored.unionByName(new).distinct())
         hour = clock.slot_number("reading_ts", clock.HOUR).alias("hour")
-        hours = usage.by_building(self.seen.read(months), hour).select(
-            "building_id", clock.slot_start("hour", clock.HOUR).alias("hour_start"), *TOTALS
-        )
-        self.table.replace_parts(hours, label)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+        hours = usage.by_building(self.seen.read(self.seen.commits(label)), hour)
+        start = clock.slot_start("hour", clock.HOUR).alias("hour_start")
+        self.table.add(hours.select("building_id", start, *TOTALS), label)
