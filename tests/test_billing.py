@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tests.helpers import frame, readings, series, tuples
-from wattledger.operators import billing, efficiency, findings, tariffs, usage
+from wattledger.operators import billing, efficiency, findings, savings, tariffs, usage
 from wattledger.sources.schemas import BUILDINGS, FINDINGS, PEAKS, TARIFFS
 
 
@@ -93,3 +93,8 @@ def test_an_older_tariff_applies_again_when_a_newer_one_ends(spark):
 def test_waste_is_projected_by_the_planning_factors(spark, buildings):
     log = frame(spark, FINDINGS, [{"building_id": 1, "cost_impact_eur": c} for c in (10, 20, None)])
     assert tuples(findings.waste_cost_projection(log, buildings)) == [(1, "Depot", 3, 30, 780, 13000)]
+
+
+def test_shaving_saves_the_charge_on_the_demand_above_the_limit(spark):
+    rows = readings(spark, series(1, [1] * 100, demand_kw=4), series(1, [1], demand_kw=14))
+    assert tuples(savings.peak_shaving(rows)) == [(1, "2024-01-01", 4, 14, 1, 2.5, 150)]

@@ -9,6 +9,7 @@ import pytest
 from tests.helpers import QUARTER, START, readings, series, tuples, write_tables
 from wattledger.detection import detector, features, forest
 from wattledger.jobs import anomaly_detection
+from wattledger.operators import baseline, savings
 from wattledger.sources.tables import Tables
 
 LARGE, SMALL, SINGLE, COPIES, INCOMPLETE = range(1, 6)
@@ -82,6 +83,17 @@ def test_the_jobs_reports_agree_with_its_labels(detected, output_dir):
     assert sorted(sample.reading_id) == sorted(flagged.groupby("building_id").head(10).index)
 
 
+def test_flags_are_costed_against_the_hourly_baseline(spark, tables, detected, output_dir):
+    labels = spark.read.parquet(f"{output_dir}/labelled_readings")
+    waste = savings.detected_waste(labels, baseline.robust_hourly_baseline(tables.readings))
+    rows = {row.reading_id: row for row in waste.collect()}
+    assert sorted(rows) == list(detected.index[detected.anomaly == -1])
+    spike = rows[SPIKES[0] + 1]
+    assert spike.direction == "high"
+    assert float(spike.cost_eur) == pytest.approx(0.12 * (float(spike.energy_kwh) - 5), abs=0.02)
+    assert {row.cost_eur for row in rows.values() if row.direction == "low"} == {0}
+
+
 def test_the_detector_finds_much_of_what_staff_logged(spark, medium_dir):
     portfolio = Tables(spark, medium_dir)
     totals = detector.agreement(detector.detect(portfolio.readings), portfolio.findings).toPandas().sum()
@@ -120,3 +132,9 @@ def test_depths_equal_a_plain_walk_through_the_samples(size):
 
 def test_expected_depths_are_the_published_ones():
     assert forest.expected_depth(np.array([0, 1, 2, 256])) == pytest.approx([0, 0, 1, 10.2448], abs=1e-4)
+
+
+def test_a_constant_feature_stays_zero_when_its_mean_is_rounded(spark):
+    rows = readings(spark, *[series(number, [number / 1000] * 49) for number in range(1, 60)])
+    scaled = features.standardize(rows.repartition(4), ["energy_kwh"])
+    assert tuples(scaled.select("energy_kwh_z").distinct()) == [(0,)]

@@ -166,3 +166,11 @@ def test_an_episode_survives_a_pause_of_exactly_an_hour(spark):
         ("2024-01-01 23:30:00", "2024-01-02 00:30:00", 2, 3, 4, 3),
         ("2024-01-02 01:30:01", "2024-01-02 01:30:01", 1, 1, 2, 1),
     ]
+
+
+@pytest.mark.parametrize("area", [101, 333.33, 777.77])
+def test_the_occupancy_fit_is_null_when_all_buildings_have_one_size(spark, as_if_large, area):
+    numbers = range(1, 50)
+    sites = frame(spark, BUILDINGS, [{"floor_area_m2": area, "occupancy_rate": n} for n in numbers])
+    rows = readings(spark, *[series(n, [n % 7 + 1]) for n in numbers])
+    assert tuples(regression.occupancy_regression(rows, sites)) == [(49, *[None] * 5)]

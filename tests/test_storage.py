@@ -7,11 +7,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame, physical_plan, readings, series, tuples
+from tests.helpers import assert_same_rows, frame, physical_plan, series, tuples, write_tables
 from wattledger import jobs
 from wattledger.forecasting import store
 from wattledger.sources import folders
-from wattledger.sources.commits import AppendTable, MergeTable
+from wattledger.sources.commits import AppendTable, BufferedTable, MergeTable
 from wattledger.sources.database import Database
 from wattledger.sources.reports import write_report
 from wattledger.sources.schemas import FINDINGS, FORECASTS, READINGS, WEATHER
@@ -36,6 +36,7 @@ def test_a_change_rewrites_only_the_parts_that_it_touches(spark, table):
     table.upsert(pairs(spark, "(3, 'new'), (5, 'e')"), ["key"])
     assert sorted(tuples(table.read())) == [(1, "a"), (2, "b"), (3, "new"), (5, "e")]
     assert table.read(["0"]).inputFiles() == untouched
+    assert table.superseded() == [f"{table.path}/{table.commits()[0]}/part=1"]
 
 
 def test_an_unfinished_change_is_invisible_and_can_be_repeated(spark, table):
@@ -48,6 +49,18 @@ def test_an_unfinished_change_is_invisible_and_can_be_repeated(spark, table):
     assert sorted(tuples(table.read())) == [(1, "whole"), (2, "b"), (3, "c")]
 
 
+def test_buffered_changes_count_at_once_and_are_merged_in_bulk(spark, tmp_path):
+    def add_up(stored, new):
+        return stored.union(new).groupBy("key").agg(F.sum("value").alias("value"))
+
+    settled = MergeTable(spark, str(tmp_path), "key int, value bigint", F.col("key"), ["key"])
+    counter, seen = BufferedTable(settled, add_up, capacity=2), []
+    for label in "aabbc":
+        counter.add(pairs(spark, "(1, 1L)"), label)
+        seen.append((counter.read().first().value, len(settled.commits())))
+    assert seen == [(1, 0), (1, 0), (2, 1), (2, 1), (3, 1)]
+
+
 def test_appends_are_skipped_by_label_or_by_key(spark, tmp_path):
     log = AppendTable(spark, str(tmp_path / "log"), "key int, value string")
     assert log.read().isEmpty()
@@ -74,11 +87,13 @@ def test_running_an_incremental_job_again_changes_nothing(spark, odd_dir, tmp_pa
     assert quarantined.read().count() == refused
 
 
-def test_a_late_delivery_reopens_its_month(spark, tmp_path):
-    for delivery, kwh in [("january", 1), ("late", 2), ("late", 2)]:
-        jobs.monthly_totals.add_arrivals(readings(spark, series(1, [kwh])), str(tmp_path), delivery)
-    totals = jobs.monthly_totals.stored_totals(spark, str(tmp_path)).read()
-    assert tuples(totals) == [(1, "2024-01-01", 2, 3, None, "updated")]
+def test_each_run_adds_only_what_has_arrived_since_the_last(spark, tmp_path):
+    rows, seen = [], []
+    for kwh, arrival in [(1, None), (2, "2024-05-01 10:00"), (4, "2024-05-01 10:00:00.000001")]:
+        rows += series(1, [kwh], created_at=arrival)
+        input_dir = write_tables(tmp_path / f"input-{kwh}", energy_readings=rows)
+        seen += tuples(jobs.monthly_totals.run(spark, input_dir, str(tmp_path)), "total_kwh", "merge_action")
+    assert seen == [(1, "kept"), (3, "updated"), (7, "updated")]
 
 
 def test_clustering_keeps_all_rows_and_lets_lookups_skip(spark, odd_dir, tmp_path):

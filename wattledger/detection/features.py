@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.frames import having, named
+from wattledger.functions import exact
 from wattledger.scaling.lookup import join_lookup
 from wattledger.sources.schemas import MEASURES
 
@@ -34,7 +35,8 @@ def standardize(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
     statistics, scores = {}, {}
     for name in features:
         value = F.col(name).cast("double")
-        statistics |= {f"_{name}_mean": F.avg(value), f"_{name}_std": F.stddev_pop(value)}
+        statistics[f"_{name}_mean"] = F.avg(value)
+        statistics[f"_{name}_std"] = F.when(exact.varies(value), F.stddev_pop(value))
         z = F.try_divide(value - F.col(f"_{name}_mean"), f"_{name}_std")
         scores[f"{name}_z"] = F.when(value.isNotNull(), F.zeroifnull(z))
     scales = rows.groupBy("building_id").agg(*named(statistics))

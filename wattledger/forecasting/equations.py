@@ -34,7 +34,8 @@ def block_share(points: pa.Table, days: pa.Table, spec: ModelSpec) -> tuple[np.n
 
     starts = [summary["first_second"], *(DAY * day for day in summary["bend_days"])]
     columns = [np.ones(len(second))]
-    columns += [np.maximum(second - start, 0) / summary["seconds"] for start in starts]
+    per_second = (summary["training_dates"] >= spec.slope_min_dates) / summary["seconds"]
+    columns += [np.maximum(second - start, 0) * per_second for start in starts]
     for season, harmonic in spec.waves(summary["training_dates"], summary["hours_seen"]):
         angle = 2 * np.pi / season.period * (second * harmonic % season.period)
         columns += [np.sin(angle), np.cos(angle)]

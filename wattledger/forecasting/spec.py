@@ -46,8 +46,8 @@ class ModelSpec:
     """How a building's model is built.
 
     The trend may bend at up to ``bends`` midnights, spread evenly over the first ``bend_range`` of
-    the training rows. None lies within ``bend_margin`` days of either end, where a slope could not
-    be told from a weekend.
+    the training rows. Over a few days a slope cannot be told from a weekend, so no bend lies within
+    ``bend_margin`` days of either end, and with under ``slope_min_dates`` dates the trend is flat.
 
     Prior scales refer to energy over its largest absolute value, time over the length of the
     history, and standardized temperature. Changes of slope have a Laplace prior, which keeps most
@@ -55,6 +55,7 @@ class ModelSpec:
     """
 
     seasons: tuple[Season, ...] = (YEARLY, WEEKLY, DAILY)
+    slope_min_dates: int = 14
     bends: int = 25
     bend_range: float = 0.8
     bend_margin: int = 7

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.forecasting.spec import HORIZON_HOURS
-from wattledger.operators.constraints import conform
 from wattledger.frames import having
+from wattledger.operators.constraints import conform
 from wattledger.scaling.lookup import join_lookup
 from wattledger.sources.commits import MergeTable
 from wattledger.sources.schemas import FORECASTS
@@ -29,7 +29,7 @@ def forecast_records(forecast: DataFrame, model_name: str = MODEL_NAME) -> DataF
         "building_id",
         F.col("ds").alias("forecast_timestamp"),
         F.lit(f"{HORIZON_HOURS}h").alias("forecast_horizon"),
-        F.round(energy, 2).cast("decimal(12,3)").alias("forecast_energy_kwh"),
+        F.round(energy, 2).try_cast("decimal(12,3)").alias("forecast_energy_kwh"),
         F.round(energy * F.lit(DEMAND_FACTOR), 2).try_cast("decimal(10,3)").alias("forecast_demand_kw"),
         F.lit(model_name).alias("model_name"),
     )

@@ -4,12 +4,12 @@ A training row is a reading with energy, paired with a weather row of its buildi
 has a temperature. Those pairs are never formed: a day's sums on both sides say all about them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.forecasting.spec import DEFAULT_SPEC, HORIZON_HOURS, ModelSpec
-from wattledger.functions import clock, exact
 from wattledger.frames import having
+from wattledger.functions import clock, exact
 from wattledger.scaling.lookup import join_lookup
 
 DAY_KEY = ["building_id", "day"]
@@ -109,14 +109,9 @@ def training_overview(readings: DataFrame, temperatures: DataFrame) -> DataFrame
 
 def last_day_temperature(readings: DataFrame, days: DataFrame) -> DataFrame:
     """Each building's last training time, and the mean temperature of the 24 hours up to it."""
-    entry = F.struct("day", "weather_rows", "temperature_sum")
-    closing_days = (
-        days.groupBy("building_id")
-        .agg(
-            F.max("last_ds").alias("last_ds"),
-            F.slice(F.sort_array(F.collect_list(entry), asc=False), 1, 2).alias("entries"),
-        )
-        .select("building_id", "last_ds", F.inline("entries"))
+    last_ds = F.max("last_ds").over(Window.partitionBy("building_id")).alias("last_ds")
+    closing_days = days.select(*DAY_KEY, last_ds, "weather_rows", "temperature_sum").where(
+        F.col("day") >= F.date_sub("last_ds", 1)
     )
     dated = having(readings, "energy_kwh").withColumn("day", clock.day_of("reading_ts"))
     mean = F.sum("temperature_sum").cast("double") / F.sum("weather_rows")
@@ -150,6 +145,13 @@ def future_regressor(future: DataFrame, temperatures: DataFrame) -> DataFrame:
     )
 
 
+def past_hours(days: DataFrame) -> DataFrame:
+    """Every hour of each training day, with the day's temperature."""
+    hours = days.withColumn("_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    ds = F.col("day").cast("timestamp_ntz") + clock.duration(F.col("_hour") * clock.HOUR)
+    return hours.select("building_id", ds.alias("ds"), "temperature")
+
+
 def forecast_hours(
     readings: DataFrame, days: DataFrame, temperatures: DataFrame, hours: int = HORIZON_HOURS
 ) -> DataFrame:

@@ -34,6 +34,11 @@ def mean(value: ColumnOrName) -> Column:
     return F.try_divide(F.sum(thousandths(value)), F.count(value) * 1000)
 
 
+def varies(value: ColumnOrName) -> Column:
+    """Aggregate: whether the values differ. A constant's variance can be rounding error, not 0."""
+    return F.min(value) < F.max(value)
+
+
 def squared_deviations(count: Column, value_sum: Column, square_sum: Column) -> Column:
     """The sum of squared distances from the mean, from exact sums of values and their squares.
 

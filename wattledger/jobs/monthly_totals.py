@@ -43,18 +43,23 @@ def _add(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def add_arrivals(arrivals: DataFrame, output_dir: str, delivery: str) -> None:
-    """Add readings to the stored totals, unless a ``delivery`` of that name was added before."""
-    table = stored_totals(arrivals.sparkSession, output_dir)
-    table.merge(_totals(arrivals, "inserted"), _add, delivery)
-
-
 def run(
-    spark: SparkSession, input_dir: str, output_dir: str, since: datetime = datetime(2025, 1, 1)
+    spark: SparkSession, input_dir: str, output_dir: str, until: datetime | None = None
 ) -> DataFrame:
-    """Store the totals of the readings that arrived before ``since``, then merge in the others."""
+    """Add the readings that have arrived since the last run, and return the stored totals.
+
+    Arrival is ``created_at``, and counts up to but excluding ``until``, or else to the newest
+    reading. The first run also takes the readings that have none. Each commit is labelled with
+    the time that it reaches, so no reading is added twice.
+    """
     readings, table = Tables(spark, input_dir).readings, stored_totals(spark, output_dir)
-    arrived = F.col("created_at")
-    table.load(_totals(readings.where(arrived.isNull() | (arrived < clock.moment(since))), "kept"))
-    add_arrivals(readings.where(arrived >= clock.moment(since)), output_dir, f"{since:%Y%m%dT%H%M%S}")
+    arrived = F.coalesce("created_at", clock.moment(clock.ORIGIN))
+    if until is None:
+        until = (readings.agg(F.max("created_at")).first()[0] or clock.ORIGIN) + datetime.resolution
+    due, label = readings.where(arrived < clock.moment(until)), until.isoformat()
+
+    if not (reached := table.last_label()):
+        table.load(_totals(due, "kept"), label)
+    elif (since := datetime.fromisoformat(reached)) < until:
+        table.merge(_totals(due.where(arrived >= clock.moment(since)), "inserted"), _add, label)
     return table.read()

@@ -2,14 +2,16 @@
 
 from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.frames import labels, stack
 from wattledger.functions import clock
 from wattledger.operators import constraints
 from wattledger.operators.constraints import REJECTION_REASONS
-from wattledger.frames import labels, stack
 from wattledger.sources.reports import concurrently, write_report
 from wattledger.sources.schemas import STORE_TABLES, Table
 from wattledger.sources.tables import Tables
@@ -23,44 +25,38 @@ def run(spark: SparkSession, input_dir: str, store_dir: str) -> DataFrame:
     A table is checked against the stored rows of the tables that it points to, so a rejected
     building takes its readings with it. Every table is replaced whole: after a stop, run again.
     """
-    raw, store, now = Tables(spark, input_dir), Tables(spark, store_dir), datetime.now()
-
-    def load(table: Table) -> DataFrame:
-        parents = {parent: store.read(parent) for parent in table.parents}
-        checked = constraints.with_rejection_reason(raw.read(table), table, parents)
-        valid = checked.where("reason IS NULL").drop("reason")
-        store.write(table, constraints.with_created_at(valid, now))
-        quarantine = f"{store_dir}/quarantine/{table.name}"
-        rejected = write_report(checked.where("reason IS NOT NULL"), quarantine)
-
-        def outcomes(rows: DataFrame, outcome) -> DataFrame:
-            return rows.select(
-                F.lit(table.name).alias("table_name"),
-                F.lit(outcome).alias("outcome"),
-                F.isnull("created_at").alias("undated"),
-            )
-
-        return stack([outcomes(raw.read(table), "read"), outcomes(store.read(table), "loaded"), outcomes(rejected, F.col("reason"))])
-
-    tallies = [labels(spark, "table_name", [table.name for table in STORE_TABLES])]
-    for depth in sorted({len(table.parents) for table in STORE_TABLES}):
-        ready = [table for table in STORE_TABLES if len(table.parents) == depth]
-        tallies += concurrently(spark, load, ready)
+    load = partial(_load, Tables(spark, input_dir), Tables(spark, store_dir), datetime.now())
+    outcomes = [labels(spark, "table_name", [table.name for table in STORE_TABLES])]
+    for _, ready in groupby(STORE_TABLES, key=lambda table: table.parents):
+        outcomes += concurrently(spark, load, ready)
 
     outcome, undated = F.col("outcome"), F.col("undated")
-    filled = F.count_if(undated & (outcome == "read")) - F.count_if(undated & (outcome != "read"))
+    still_undated = F.count_if(undated & (outcome != "read"))
     return (
-        stack(tallies)
+        stack(outcomes)
         .groupBy("table_name")
         .agg(
             F.count_if(outcome == "read").alias("rows_read"),
             F.count_if(outcome == "loaded").alias("rows_loaded"),
             *[F.count_if(outcome == reason).alias(reason) for reason in REJECTION_REASONS],
-            filled.alias("created_at_filled"),
+            (F.count_if(undated & (outcome == "read")) - still_undated).alias("created_at_filled"),
         )
     )
 
 
+def _load(raw: Tables, store: Tables, now: datetime, table: Table) -> DataFrame:
+    """Load one table. Returns a row for each row read, and one for each row found written."""
+    rows, parents = raw.read(table), {parent: store.read(parent) for parent in table.parents}
+    checked = constraints.with_rejection_reason(rows, table, parents)
+    valid, invalid = checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")
+    store.write(table, constraints.with_created_at(valid.drop("reason"), now))
+    rejected = write_report(invalid, f"{store.folder}/quarantine/{table.name}")
+
+    name, undated = F.lit(table.name).alias("table_name"), F.isnull("created_at").alias("undated")
+    found = [(rows, "read"), (store.read(table), "loaded"), (rejected, F.col("reason"))]
+    return stack(part.select(name, F.lit(outcome).alias("outcome"), undated) for part, outcome in found)
+
+
 def cluster(
     spark: SparkSession, input_dir: str, store_dir: str, tables: Iterable[Table] = TIMED_TABLES
 ) -> DataFrame:

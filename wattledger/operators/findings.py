@@ -10,10 +10,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.frames import having, record
 from wattledger.functions import clock, exact
 from wattledger.operators.billing import with_names
 from wattledger.operators.extracts import latest_readings
-from wattledger.frames import having, record
 from wattledger.scaling.lookup import join_lookup
 from wattledger.scaling.ranking import first_rows
 from wattledger.scaling.spans import Previous, merge_spans
@@ -55,9 +55,13 @@ def _anomalous(labelled: DataFrame) -> DataFrame:
     )
 
 
-def anomalies_by(labelled: DataFrame, dimension: str) -> DataFrame:
-    """The ``count`` of anomalous readings per building and ``hour`` or ``day_of_week``."""
-    return _anomalous(labelled).groupBy("building_id", dimension).count()
+def anomalies_by(labelled: DataFrame, dimension: str, n: int | None = None) -> DataFrame:
+    """The ``count`` of anomalous readings per building and ``hour`` or ``day_of_week``.
+
+    With ``n``, only each building's earliest ``n`` hours or days that have any.
+    """
+    counts = _anomalous(labelled).groupBy("building_id", dimension).count()
+    return counts if n is None else first_rows(counts, ["building_id"], [dimension], n)
 
 
 def anomaly_timing(labelled: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions import clock, exact
 from wattledger.frames import having
+from wattledger.functions import clock, exact
 from wattledger.operators.weather import daily_temperatures
 
 MIN_DAYS = 3
@@ -14,14 +14,10 @@ MIN_BUILDINGS = 4
 COLLINEAR_BELOW = 1e-12
 
 
-def _varies(value: Column) -> Column:
-    return F.min(value) < F.max(value)
-
-
 def _correlation(x: Column, y: Column) -> Column:
     """Aggregate: Pearson's correlation. Unlike ``corr``, a constant side gives null, not an error."""
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when(_varies(x) & _varies(y), F.greatest(F.lit(-1.0), F.least(r, F.lit(1.0))))
+    return F.when(exact.varies(x) & exact.varies(y), F.greatest(F.lit(-1.0), F.least(r, F.lit(1.0))))
 
 
 def temperature_correlation(readings: DataFrame) -> DataFrame:
@@ -41,10 +37,10 @@ def temperature_sensitivity(readings: DataFrame, weather: DataFrame) -> DataFram
         .join(daily_temperatures(weather), ["building_id", "day"])
     )
     x, y = F.col("temperature"), F.col("mean_kwh")
-    fits = (F.count("*") >= MIN_DAYS) & _varies(x)
+    fits = (F.count("*") >= MIN_DAYS) & exact.varies(x)
     return days.groupBy("building_id").agg(
         F.count("*").alias("n_days"),
-        F.when(fits, F.regr_slope(y, x)).alias("slope"),
+        F.when(fits & exact.varies(y), F.regr_slope(y, x)).when(fits, 0.0).alias("slope"),
         F.when(fits, F.regr_intercept(y, x)).alias("intercept"),
         F.when(fits, F.pow(_correlation(x, y), 2)).alias("r_squared"),
     )
@@ -76,9 +72,8 @@ def occupancy_regression(readings: DataFrame, buildings: DataFrame) -> DataFrame
         "r_squared": F.try_divide(area_coef * ay + occupancy_coef * oy, F.var_pop(y)),
         "r_squared_area_only": F.pow(_correlation(area, y), 2),
     }
-    solvable = (
-        (F.count("*") >= MIN_BUILDINGS) & _varies(y) & (determinant > COLLINEAR_BELOW * aa * oo)
-    )
+    unique = exact.varies(area) & exact.varies(occupancy) & (determinant > COLLINEAR_BELOW * aa * oo)
+    solvable = (F.count("*") >= MIN_BUILDINGS) & exact.varies(y) & unique
     return usable.agg(
         F.count("*").alias("n_buildings"),
         *[F.when(solvable, value).alias(name) for name, value in fit.items()],

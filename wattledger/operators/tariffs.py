@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.frames import having
 from wattledger.functions import clock, exact
 from wattledger.operators import usage
 from wattledger.operators.billing import FLAT_RATES, Rates
-from wattledger.frames import having
 from wattledger.scaling.lookup import join_lookup
 from wattledger.sources.checkpoints import pin
 
@@ -18,18 +18,22 @@ def daily_prices(tariffs: DataFrame, months: DataFrame) -> DataFrame:
 
     Where periods overlap, the latest start wins and then the highest id. Tariffs are unrolled
     into days, so that readings find theirs by an equi-join however many periods overlap. Only
-    wanted months are unrolled, which keeps an open or mistyped end date harmless.
+    wanted months are unrolled, which keeps an open or mistyped end date harmless, and of tariffs
+    that cover the same days of a month only the winner is.
     """
     first = F.greatest("effective_from", "month_start")
     last = F.least("effective_to", F.last_day("month_start"))
     started = having(tariffs, "building_id", "effective_from")
+    strongest = F.max(F.struct("effective_from", "tariff_id", *PRICES)).alias("tariff")
     return (
         join_lookup(started, months, ["building_id"], spread_by="tariff_id")
         .where(first <= last)
-        .withColumn("day", F.explode(F.sequence(F.unix_date(first), F.unix_date(last))))
+        .groupBy("building_id", F.unix_date(first).alias("first"), F.unix_date(last).alias("last"))
+        .agg(strongest)
+        .withColumn("day", F.explode(F.sequence("first", "last")))
         .groupBy("building_id", F.date_from_unix_date("day").alias("day"))
-        .agg(F.max_by(F.struct(*PRICES), F.struct("effective_from", "tariff_id")).alias("prices"))
-        .select("building_id", "day", "prices.*")
+        .agg(F.max("tariff").alias("tariff"))
+        .select("building_id", "day", *[f"tariff.{price}" for price in PRICES])
     )
 
 

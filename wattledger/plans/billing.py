@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.operators import billing, tariffs, usage
+from wattledger.operators import billing, savings, tariffs, usage
 from wattledger.plans import sql
 from wattledger.sources.tables import Tables
 
@@ -159,3 +159,26 @@ SELECT building_id, month_start, billed.kw AS billed_kw, metered.kw AS metered_k
             WHEN metered.kw IS NULL THEN 'peaks_only' ELSE 'both' END AS found_in
 FROM billed FULL JOIN metered USING (building_id, month_start)
 """
+
+
+def peak_shaving_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each building would save per month by avoiding its highest 1% of demand readings."""
+    return savings.peak_shaving(Tables(spark, data_dir).readings)
+
+
+PEAK_SHAVING_SAVINGS_SQL = f"""
+WITH monthly AS (
+    SELECT building_id, date_trunc('month', reading_ts)::DATE AS month_start, demand_kw
+    FROM energy_readings WHERE building_id IS NOT NULL AND demand_kw IS NOT NULL
+), limits AS (
+    SELECT building_id, month_start, list(demand_kw ORDER BY demand_kw) AS kw,
+           1 + 0.99 * (count(*) - 1) AS place, kw[floor(place)::INT] AS low, kw[ceil(place)::INT] AS high,
+           round(low + (high - low) * (place % 1), 3)::DECIMAL(10,3) AS limit_kw
+    FROM monthly GROUP BY building_id, month_start
+)
+SELECT building_id, month_start, limit_kw, max(demand_kw) AS peak_kw,
+       count(*) FILTER (demand_kw > limit_kw) AS readings_over,
+       {sql.round2("0.25 * sum(greatest(demand_kw - limit_kw, 0))")} AS shifted_kwh,
+       {sql.round2("15 * (max(demand_kw) - limit_kw)")} AS saving_eur
+FROM monthly JOIN limits USING (building_id, month_start) GROUP BY building_id, month_start, limit_kw
+"""

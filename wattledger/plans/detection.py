@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger import jobs
 from wattledger.detection import detector, features
+from wattledger.operators import baseline, savings
 from wattledger.sources.folders import scratch_folder
 from wattledger.sources.tables import Tables
 
@@ -45,3 +46,9 @@ def detector_vs_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the detector's flags agree with the staff's log, building by building."""
     tables = Tables(spark, data_dir)
     return detector.agreement(detector.detect(tables.readings), tables.findings)
+
+
+def detected_waste(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detector's flags as a work list: too high or too low, and what the excess cost."""
+    readings = Tables(spark, data_dir).readings
+    return savings.detected_waste(detector.detect(readings), baseline.robust_hourly_baseline(readings))

@@ -118,6 +118,13 @@ def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict.components(*_models_and_hours(Tables(spark, data_dir)))
 
 
+def history_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each building's past split into the same parts, to see its trend without weather and season."""
+    tables = Tables(spark, data_dir)
+    days = pin(_training_days(tables))
+    return predict.components(fit_models(tables.readings, days), training.past_hours(days))
+
+
 def forecast_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a forecast run would store, to look over before it does."""
     return store.forecast_records(forecast_predict(spark, data_dir))

@@ -1,5 +1,7 @@
 """Getting data into stored tables, and keeping those current."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger import jobs
@@ -113,9 +115,13 @@ QUALIFY row_number() OVER (rivals ORDER BY upload_id DESC, reading_id DESC) = 1
 """
 
 
-def monthly_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store monthly totals of what arrived before 2025, then merge in what has arrived since."""
-    return jobs.monthly_totals.run(spark, data_dir, scratch_folder(spark, "monthly-totals"))
+def monthly_totals_refresh(
+    spark: SparkSession, data_dir: str, last_run: datetime = datetime(2025, 1, 1)
+) -> DataFrame:
+    """Store monthly totals as of ``last_run``, then merge in the readings that have arrived since."""
+    output_dir = scratch_folder(spark, "monthly-totals")
+    jobs.monthly_totals.run(spark, data_dir, output_dir, until=last_run)
+    return jobs.monthly_totals.run(spark, data_dir, output_dir)
 
 
 MONTHLY_TOTALS_REFRESH_SQL = """

@@ -7,11 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from wattledger.functions.exact import unit_hash
 from wattledger.sources.checkpoints import pin_and_measure
 
 # A key is hot when it would fill more than one in this many parts of an average shuffle partition.
 LANES_PER_PARTITION = 4
 
+# Keys that are that frequent stand out in a count of this share of the rows.
+COUNTED_SHARE = 0.02
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "inner"
@@ -30,7 +34,7 @@ def join_lookup(
     if size <= _broadcast_threshold(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    hot = F.broadcast(_hot_keys(rows, keys))
+    hot = F.broadcast(_hot_keys(rows, keys, spread_by))
 
     def with_lanes(side: DataFrame) -> DataFrame:
         same_key = [F.col(key).eqNullSafe(F.col(f"_hot.{key}")) for key in keys]
@@ -41,13 +45,14 @@ def join_lookup(
     return dealt.drop("_lanes").join(copied.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hot keys and the lanes each needs.
+def _hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """The hot keys and the lanes each needs. This decides only where rows go, never which.
 
-    Each holds more than one part in ``parts`` of the rows, so there are fewer than ``parts``.
+    Each holds more than one part in ``parts`` of the counted rows, so there are fewer than ``parts``.
     """
     parts = LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    counted = rows.where(unit_hash(spread_by, seed=0) <= COUNTED_SHARE)
+    counts = counted.groupBy(*keys).agg(F.count("*").alias("_rows"))
     counts, row_count = pin_and_measure(counts, F.sum("_rows"))
     lane_rows = (row_count or 0) // parts + 1
     return counts.where(F.col("_rows") > lane_rows).select(

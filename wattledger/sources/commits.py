@@ -9,7 +9,7 @@ A table takes one writer at a time.
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ def _number(commit: str) -> int:
 
 
 def _label(commit: str) -> str:
-    return commit.partition("-")[2]
+    return unquote(commit.partition("-")[2])
 
 
 @dataclass(frozen=True)
@@ -44,12 +44,16 @@ class CommitFolders:
         """The names of the complete folders, oldest first; only that of ``label`` if given."""
         markers = matching(self.spark, self.path, f"[0-9]*/{COMPLETE_MARKER}")
         names = [marker.partition("/")[0] for marker in markers]
-        return [name for name in names if not label or _label(name) == quote(label, safe="")]
+        return [name for name in names if not label or _label(name) == label]
 
     def has(self, label: str | None) -> bool:
         """Whether a change with this label has been committed."""
         return bool(label and self.commits(label))
 
+    def last_label(self) -> str | None:
+        """The label of the latest commit, if there is one."""
+        return next(map(_label, reversed(self.commits())), None)
+
     def _next_folder(self, label: str | None) -> str:
         number = max(map(_number, matching(self.spark, self.path, "[0-9]*")), default=0) + 1
         return f"{self.path}/{number:010d}" + (f"-{quote(label, safe='')}" if label else "")
@@ -102,10 +106,10 @@ class MergeTable(CommitFolders):
         current = {copy.rpartition("=")[2]: copy for copy in copies}.values()
         return [f"{self.path}/{copy}" for copy in copies if copy not in current]
 
-    def load(self, rows: DataFrame) -> None:
+    def load(self, rows: DataFrame, label: str | None = None) -> None:
         """Give the table its first ``rows``, unless it has been written before."""
         if not self.commits():
-            self._commit(rows, None)
+            self._commit(rows, label)
 
     def merge(self, changes: DataFrame, combine: Combine, label: str | None = None) -> None:
         """Replace the parts that ``changes`` fall into by ``combine(their rows, changes)``.

@@ -118,25 +118,21 @@ class FindingContext(StreamJob):
         self.arrivals.append(batch, label)
         *earlier, latest = self.arrivals.commits()
         old, new = self.arrivals.read(earlier), self.arrivals.read([latest])
-        new_findings, new_readings = self._findings(new), self._readings(new)
-        matches = stack(
-            [
-                new_findings.join(_near(self._readings(old.union(new)), new_findings), "reading_id"),
-                new_readings.join(_near(self._findings(old), new_readings), "reading_id"),
-            ]
+
+        # Ids rise with time, so the ranges of ids in a batch rule out most of the older files.
+        is_finding, reading_id = F.isnotnull("anomaly_id"), F.col("reading_id")
+        sides = [F.when(is_finding, reading_id), F.when(~is_finding, reading_id)]
+        limits = new.agg(*[end(ids) for ids in sides for end in (F.min, F.max)]).first()
+        named, arrived = reading_id.between(*limits[:2]), reading_id.between(*limits[2:])
+        old = old.where((~is_finding & named) | (is_finding & arrived))
+
+        both = stack([old, new.withColumn("is_new", F.lit(True))])
+        readings = both.where(~is_finding).select(*READING_ESSENTIALS, "is_new")
+        findings = both.where(is_finding).select(
+            "reading_id", *self.LOGGED, F.col("is_new").alias("is_new_finding")
         )
+        pairs = join_lookup(readings, findings, ["reading_id"], spread_by="reading_id")
+        matches = pairs.where("is_new OR is_new_finding")
         delay = clock.seconds_between("reading_ts", "detected_at").alias("detection_delay_seconds")
         found = matches.select("anomaly_id", *READING_ESSENTIALS, "cost_impact_eur", delay)
         self.table.append(found, label)
-
-    def _findings(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.where("anomaly_id IS NOT NULL").select("reading_id", *self.LOGGED)
-
-    def _readings(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.where("anomaly_id IS NULL").select(*READING_ESSENTIALS)
-
-
-def _near(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows within the batch's range of reading ids; ids rise, so older files are skipped."""
-    low, high = batch.agg(F.min("reading_id"), F.max("reading_id")).first()
-    return stored.where(F.col("reading_id").between(F.lit(low), F.lit(high)))
