@@ -97,6 +97,13 @@ def test_every_planted_part_is_recovered(output_dir, models):
         assert parts[name].to_numpy() == pytest.approx(truth, abs=0.2), name
 
 
+def test_the_past_trend_shows_the_planted_bend(tables, models):
+    days = training.training_days(tables.readings, daily_temperatures(tables.weather))
+    past = predict.components(models, training.past_hours(days.where(days.building_id == LONG)))
+    trend = past.toPandas().sort_values("ds").trend.to_numpy()
+    assert trend == pytest.approx(planted(np.arange(730 * 24))["trend"], abs=0.2)
+
+
 def test_parts_add_up_and_keep_their_form(output_dir):
     parts = written(output_dir, "forecast_components", MESSY)
     assert parts[list(predict.COMPONENTS)].sum(axis=1).tolist() == pytest.approx(parts.yhat_unclipped)

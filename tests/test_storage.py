@@ -4,6 +4,7 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,9 @@ def test_clustering_keeps_all_rows_and_lets_lookups_skip(spark, odd_dir, tmp_pat
     jobs.store_load.cluster(spark, raw.folder, stored.folder)
     for declared in jobs.store_load.TIMED_TABLES:
         assert_same_rows(stored.read(declared).toArrow(), raw.read(declared).toArrow())
+    for file in tmp_path.glob("energy_readings.parquet/*/*.parquet"):
+        rows = pd.read_parquet(file)
+        assert rows.equals(rows.sort_values(["building_id", "reading_ts"], na_position="first"))
 
     window = READINGS, datetime(2024, 12, 23), datetime(2025, 1, 1, 1)
     assert_same_rows(stored.read_between(*window).toArrow(), raw.read_between(*window).toArrow())

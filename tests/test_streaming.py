@@ -34,7 +34,7 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, odd_dir, tmp_pa
             places = random.Random(0).sample(range(len(rows)), len(rows))
             (tmp_path / table.name).mkdir(exist_ok=True)
             pq.write_table(rows.take(places[half::2]), tmp_path / table.name / f"{half}.parquet")
-        job = cli._stream_job(name, Tables(spark, odd_dir), str(output_dir))
+        job = cli.stream_job(name, Tables(spark, odd_dir), str(output_dir))
         result = job.catch_up(*[arriving(spark, table, str(tmp_path / table.name)) for table in inputs])
         assert not result.isEmpty()
         forget_last_batch(output_dir)

@@ -50,7 +50,8 @@ STREAM_INPUTS = {
 }
 
 
-def _stream_job(name: str, stored: Tables, output_dir: str) -> StreamJob:
+def stream_job(name: str, stored: Tables, output_dir: str) -> StreamJob:
+    """The stream of that name, given what it needs from the ``stored`` tables."""
     spark = stored.spark
     match name:
         case "upload_ingest":
@@ -79,7 +80,7 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    job = _stream_job(args.name, Tables(spark, args.input_dir), args.output_dir)
+    job = stream_job(args.name, Tables(spark, args.input_dir), args.output_dir)
     streams = [
         arriving(spark, table, f"{args.landing_dir}/{table.name}", args.files_per_batch)
         for table in STREAM_INPUTS[args.name]

@@ -4,12 +4,13 @@ The columns are, in order: level, slope, one per bend, a sine and a cosine per h
 temperature, and last the energy that they are to explain.
 """
 
+from collections.abc import Iterator
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 
-from wattledger.forecasting.spec import BAND_COVERAGE, SEASON_NAMES, ModelSpec
+from wattledger.forecasting.spec import BAND_COVERAGE, SEASON_NAMES, ModelSpec, Season
 from wattledger.functions.clock import DAY
 
 MAX_ITERATIONS = 500
@@ -32,21 +33,34 @@ def block_share(points: pa.Table, days: pa.Table, spec: ModelSpec) -> tuple[np.n
     weather_rows = days["weather_rows"].to_numpy()[day] * (known_days[day] == second // DAY)
     weights = points["readings"].to_numpy() * weather_rows
 
-    starts = [summary["first_second"], *(DAY * day for day in summary["bend_days"])]
-    columns = [np.ones(len(second))]
+    knots = np.array([summary["first_second"], *(DAY * day for day in summary["bend_days"])])
     per_second = (summary["training_dates"] >= spec.slope_min_dates) / summary["seconds"]
-    columns += [np.maximum(second - start, 0) * per_second for start in starts]
-    for season, harmonic in spec.waves(summary["training_dates"], summary["hours_seen"]):
-        angle = 2 * np.pi / season.period * (second * harmonic % season.period)
-        columns += [np.sin(angle), np.cos(angle)]
-    columns.append(days["temperature_z"].to_numpy()[day])
-    columns.append((points["energy"].to_numpy() - summary["energy_mean"]) / summary["energy_unit"])
-
-    design = np.array(columns)
+    design = np.vstack(
+        [
+            np.ones(len(second)),
+            np.maximum(second - knots[:, None], 0) * per_second,
+            *_wave_columns(second, spec.waves(summary["training_dates"], summary["hours_seen"])),
+            days["temperature_z"].to_numpy()[day],
+            (points["energy"].to_numpy() - summary["energy_mean"]) / summary["energy_unit"],
+        ]
+    )
     products = (design * weights) @ design.T
     return products, _spike_error(design, weights, products)
 
 
+def _wave_columns(second: np.ndarray, waves: list[tuple[Season, int]]) -> Iterator[np.ndarray]:
+    """The sine and cosine of each wave. Harmonics are powers of one turn, which spares the sines."""
+    turns = {}
+    for season, harmonic in waves:
+        if season not in turns:
+            turns[season] = [np.exp(2j * np.pi * (second % season.period) / season.period)]
+        powers = turns[season]
+        while len(powers) < harmonic:
+            powers.append(powers[-1] * powers[0])
+        yield powers[harmonic - 1].imag
+        yield powers[harmonic - 1].real
+
+
 def _spike_error(design: np.ndarray, weights: np.ndarray, products: np.ndarray) -> float:
     """The part of a block's squared error that does not show in the typical size of its errors.
 
@@ -70,19 +84,25 @@ def solve(products: np.ndarray, spike_error: float, summary: dict, spec: ModelSp
     bends = slice(2, 2 + len(summary["bend_days"]))
     coefficients, squared_error, iterations = _posterior_mode(products, bends, spec)
     coefficients *= unit
-    slopes = coefficients[1 : bends.stop] * DAY / summary["seconds"]
+    history_days = summary["seconds"] / DAY
+    slope, changes = coefficients[1] / history_days, coefficients[bends] / history_days
+    bend_days = [(DAY * day - summary["first_second"]) / DAY for day in summary["bend_days"]]
+    # Future bends are taken to come at the rate r and with the Laplace scale b of past ones, which
+    # gives the trend a variance of 2rb²h³/3 after h days.
+    drift = 2 / 3 * np.abs(changes).sum() ** 2 / max(len(changes), 1) / history_days
     terms = spec.waves(summary["training_dates"], summary["hours_seen"])
     waves = {name: [] for name in SEASON_NAMES}
     for (season, harmonic), pair in zip(terms, coefficients[bends.stop : -1].reshape(-1, 2)):
         waves[season.name].append((season.period, harmonic, np.hypot(*pair), np.arctan2(*pair)))
     return {
         "level": summary["energy_mean"] + coefficients[0],
-        "slope": slopes[0],
-        "bends": list(zip((DAY * day for day in summary["bend_days"]), slopes[1:])),
+        "slope": slope,
+        "bends": list(zip(bend_days, changes)),
         **waves,
         "temperature_coef": coefficients[-1] / (summary["temperature_std"] or 1.0),
         "rmse": unit * np.sqrt(squared_error / rows),
         "noise": unit * np.sqrt(max(squared_error - spike_error, 0) / rows),
+        "drift": drift,
         "iterations": iterations,
     }
 

@@ -27,14 +27,15 @@ SHARE_SCHEMA = "building_id bigint, block bigint, products binary, spike_error d
 _WAVES = "array<struct<period: bigint, harmonic: int, amplitude: double, phase: double>>"
 
 # The trend starts at ``level`` at ``first_ds`` and rises by ``slope`` per day. Each bend adds its
-# ``change`` to that slope from its ``second`` on. A model needs nothing else to be evaluated.
+# ``change`` to that slope from its ``day`` on. A reading h days after ``last_ds`` has the variance
+# noise² + drift * h³. A model needs nothing but its row to be evaluated.
 MODEL_SCHEMA = f"""
     building_id bigint, status string, training_rows bigint, training_dates bigint,
     first_ds timestamp_ntz, last_ds timestamp_ntz, energy_mean double, energy_std double,
     temperature_mean double, level double, slope double,
-    bends array<struct<second: bigint, change: double>>,
+    bends array<struct<day: double, change: double>>,
     {", ".join(f"{name} {_WAVES}" for name in SEASON_NAMES)},
-    temperature_coef double, rmse double, noise double, iterations int
+    temperature_coef double, rmse double, noise double, drift double, iterations int
 """
 
 FIT_REPORT = (

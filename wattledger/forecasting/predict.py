@@ -1,78 +1,66 @@
 """Evaluate fitted models with Spark expressions."""
 
+import math
+from collections.abc import Callable
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.forecasting.spec import BAND_COVERAGE, SEASON_NAMES
-from wattledger.frames import named
 from wattledger.functions import clock
 from wattledger.functions.exact import at_least_zero
 
 COMPONENTS = ("trend", *SEASON_NAMES, "temperature_effect")
 
 
-def _sum_over(items: str, term) -> Column:
+def _sum_over(items: str, term: Callable[[Column], Column]) -> Column:
     return F.aggregate(items, F.lit(0.0), lambda total, item: total + term(item))
 
 
-def _components(second: Column) -> dict[str, Column]:
-    def days_since(start: Column) -> Column:
-        return (second - start) / clock.DAY
+def _clocks() -> dict[str, Column]:
+    """Where ``ds`` lies in the model's history and in each season, worked out once per row."""
+    second = clock.second_number("ds")
+    periods = {name: F.get(name, 0)["period"] for name in SEASON_NAMES}
+    return {
+        "_day": (second - clock.second_number("first_ds")) / clock.DAY,
+        "_days_ahead": at_least_zero(clock.seconds_between("last_ds", "ds")) / clock.DAY,
+        **{f"_{name}_angle": math.tau * (second % period) / period for name, period in periods.items()},
+    }
 
-    def bend(item: Column) -> Column:
-        return item["change"] * at_least_zero(days_since(item["second"]))
 
-    def wave(item: Column) -> Column:
-        turns = second * item["harmonic"] % item["period"] / item["period"]
-        return item["amplitude"] * F.cos(2 * F.pi() * turns - item["phase"])
+def _components() -> dict[str, Column]:
+    def season(name: str) -> Column:
+        angle = F.col(f"_{name}_angle")
+        return _sum_over(name, lambda wave: wave.amplitude * F.cos(wave.harmonic * angle - wave.phase))
 
-    line = F.col("level") + F.col("slope") * days_since(clock.second_number("first_ds"))
+    day = F.col("_day")
+    bending = _sum_over("bends", lambda bend: bend.change * F.greatest(day - bend.day, F.lit(0.0)))
     warmth = F.col("temperature") - F.col("temperature_mean")
     return {
-        "trend": line + _sum_over("bends", bend),
-        **{name: _sum_over(name, wave) for name in SEASON_NAMES},
+        "trend": F.col("level") + F.col("slope") * day + bending,
+        **{name: season(name) for name in SEASON_NAMES},
         "temperature_effect": F.col("temperature_coef") * warmth,
     }
 
 
-def _uncertainty(second: Column) -> Column:
-    """The standard deviation of a reading around the forecast.
-
-    To the training noise it adds what future bends do to the trend if they come as often, and are
-    as large, as past ones. At rate r and Laplace scale b, the variance after h days is 2rb²h³/3.
-    """
-    last = clock.second_number("last_ds")
-    ahead = at_least_zero(second - last) / clock.DAY
-    history = (last - clock.second_number("first_ds")) / clock.DAY
-    total_change = _sum_over("bends", lambda item: F.abs(item["change"]))
-    drift = F.try_divide(2 * total_change**2 * ahead**3, 3 * F.size("bends") * history)
-    return F.sqrt(F.col("noise") ** 2 + F.zeroifnull(drift))
-
-
 def evaluate(modelled: DataFrame, coverage: float = BAND_COVERAGE) -> DataFrame:
     """Evaluate rows that hold a fitted model, a time ``ds`` and a ``temperature``.
 
     Adds the :data:`COMPONENTS` in kWh per reading, their sum ``yhat_unclipped``, and ``yhat`` with
     a band from ``yhat_lower`` to ``yhat_upper``, the last three never below zero.
     """
-    timed = modelled.withColumn("_second", clock.second_number("ds"))
-    reach = NormalDist().inv_cdf((1 + coverage) / 2) * _uncertainty(F.col("_second"))
-    kept = [name for name in modelled.columns if name not in COMPONENTS]
     expected = sum(F.col(name) for name in COMPONENTS)
-    return (
-        timed.select(*kept, *named(_components(F.col("_second"))), reach.alias("_reach"))
-        .withColumns(
-            {
-                "yhat_unclipped": expected,
-                "yhat": at_least_zero(expected),
-                "yhat_lower": at_least_zero(expected - F.col("_reach")),
-                "yhat_upper": at_least_zero(expected + F.col("_reach")),
-            }
-        )
-        .drop("_reach")
-    )
+    variance = F.col("noise") ** 2 + F.col("drift") * F.col("_days_ahead") ** 3
+    reach = NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(variance)
+    forecast = {
+        "yhat_unclipped": expected,
+        "yhat": at_least_zero(expected),
+        "yhat_lower": at_least_zero(expected - reach),
+        "yhat_upper": at_least_zero(expected + reach),
+    }
+    clocks = _clocks()
+    return modelled.withColumns(clocks).withColumns(_components()).withColumns(forecast).drop(*clocks)
 
 
 def fitted(models: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from wattledger.forecasting.spec import DEFAULT_SPEC, HORIZON_HOURS, ModelSpec
 from wattledger.frames import having
 from wattledger.functions import clock, exact
 from wattledger.scaling.lookup import join_lookup
+from wattledger.session import shuffle_partitions
 
 DAY_KEY = ["building_id", "day"]
 
@@ -147,7 +148,9 @@ def future_regressor(future: DataFrame, temperatures: DataFrame) -> DataFrame:
 
 def past_hours(days: DataFrame) -> DataFrame:
     """Every hour of each training day, with the day's temperature."""
-    hours = days.withColumn("_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    # Few bytes turn into much work here, so the days get all partitions rather than Spark's choice.
+    spread = days.repartition(shuffle_partitions(days.sparkSession), *DAY_KEY)
+    hours = spread.withColumn("_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
     ds = F.col("day").cast("timestamp_ntz") + clock.duration(F.col("_hour") * clock.HOUR)
     return hours.select("building_id", ds.alias("ds"), "temperature")
 

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.operators.constraints import unknown_keys
 from wattledger.scaling.lookup import join_lookup
 from wattledger.sources.schemas import MEASURES, READINGS, UPLOADS
 
@@ -41,14 +42,14 @@ def validate(uploads: DataFrame, buildings: DataFrame) -> DataFrame:
         F.when(~F.array_size("_pieces").eqNullSafe(len(FIELDS)), "bad_shape")
         .when(F.isnull("reading_ts"), "bad_time")
         .when(reduce(operator.or_, unreadable), "bad_number")
-        .when(F.isnull("_known"), "unknown_building")
+        .when(F.isnull("building_id") | F.col("_unknown"), "unknown_building")
         .otherwise("loaded")
     )
 
-    known = buildings.select("building_id", F.lit(True).alias("_known"))
+    unknown = unknown_keys(uploads, buildings, "building_id").withColumn("_unknown", F.lit(True))
     once = uploads.dropDuplicates(["upload_id"])
     judged = (
-        join_lookup(once, known, ["building_id"], spread_by="upload_id", how="left")
+        join_lookup(once, unknown, ["building_id"], spread_by="upload_id", how="left")
         .withColumn("_pieces", pieces)
         .withColumns(values)
         .withColumn("outcome", outcome)

@@ -1,13 +1,13 @@
 """Attach per-key facts to a large table in which one key may hold most of the rows."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from wattledger.functions.exact import unit_hash
+from wattledger.session import broadcast_threshold, shuffle_partitions
 from wattledger.sources.checkpoints import pin_and_measure
 
 # A key is hot when it would fill more than one in this many parts of an average shuffle partition.
@@ -31,7 +31,7 @@ def join_lookup(
     if not size:
         # Told that one side is empty, the optimizer drops the join.
         return rows.join(lookup.limit(0), list(keys), how)
-    if size <= _broadcast_threshold(rows.sparkSession):
+    if size <= broadcast_threshold(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     hot = F.broadcast(_hot_keys(rows, keys, spread_by))
@@ -50,7 +50,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame
 
     Each holds more than one part in ``parts`` of the counted rows, so there are fewer than ``parts``.
     """
-    parts = LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     counted = rows.where(unit_hash(spread_by, seed=0) <= COUNTED_SHARE)
     counts = counted.groupBy(*keys).agg(F.count("*").alias("_rows"))
     counts, row_count = pin_and_measure(counts, F.sum("_rows"))
@@ -69,9 +69,3 @@ def _row_bytes(schema: StructType) -> Column:
         elif isinstance(column.dataType, ArrayType | MapType | StructType):
             size += F.zeroifnull(F.octet_length(F.to_json(column.name)))
     return size
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
-    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -3,6 +3,7 @@
 Results never depend on these settings, so the library also runs in any session you already have.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -45,3 +46,15 @@ def local_session(
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session("wattledger", {**local, **(settings or {})})
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session allows a broadcast; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

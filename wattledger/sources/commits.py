@@ -77,8 +77,12 @@ class AppendTable(CommitFolders):
             marked_writer(rows).parquet(self._next_folder(label))
 
     def append_new(self, rows: DataFrame, key: str) -> None:
-        """Append the rows whose ``key`` the table does not hold yet."""
-        self.append(rows.join(self.read(), key, "left_anti"))
+        """Append the rows whose ``key`` the table does not hold yet.
+
+        Only stored keys from the lowest new one up are read, so serial keys skip most of the past.
+        """
+        recent = self.read().where(F.col(key) >= rows.agg(F.min(key)).scalar())
+        self.append(rows.join(recent, key, "left_anti"))
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,8 @@ class StreamJob(ABC):
     """A stream that keeps its tables and its progress under ``output_dir``.
 
     Started again on the same folder, it carries on where it stopped. Spark may then deliver the
-    last batch a second time, under the same label, which leaves the tables as they are.
+    last batch a second time, under the same label, which leaves the tables as they are. Labels come
+    from the checkpoint, so to begin afresh use a new folder rather than a new checkpoint.
     """
 
     spark: SparkSession
