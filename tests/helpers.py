@@ -8,6 +8,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -139,3 +140,8 @@ def physical_plan(result: DataFrame) -> str:
     """The text that ``explain("formatted")`` prints."""
     explain = result.sparkSession._jvm.PythonSQLUtils.explainString
     return explain(result._jdf.queryExecution(), "formatted")
+
+
+def report(path: str) -> pd.DataFrame:
+    """The newest version of a written report, read without Spark."""
+    return pd.read_parquet(max(Path(path).glob("*/_SUCCESS")).parent)

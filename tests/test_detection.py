@@ -6,10 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.helpers import QUARTER, START, readings, series, tuples, write_tables
+from tests.helpers import QUARTER, START, frame, readings, report, series, tuples, write_tables
 from wattledger.detection import detector, features, forest
 from wattledger.jobs import anomaly_detection
 from wattledger.operators import baseline, savings
+from wattledger.sources.reports import read_report
+from wattledger.sources.schemas import FINDINGS
 from wattledger.sources.tables import Tables
 
 LARGE, SMALL, SINGLE, COPIES, INCOMPLETE = range(1, 6)
@@ -76,15 +78,15 @@ def test_scores_ignore_order_shards_other_buildings_and_incomplete_rows(as_if_la
 def test_the_jobs_reports_agree_with_its_labels(detected, output_dir):
     flagged = detected[detected.anomaly == -1]
     for name in ("anomalies_by_hour", "anomalies_by_weekday"):
-        assert pd.read_parquet(f"{output_dir}/{name}")["count"].sum() == len(flagged)
-    rates = pd.read_parquet(f"{output_dir}/anomaly_rate").set_index("building_id")
+        assert report(f"{output_dir}/{name}")["count"].sum() == len(flagged)
+    rates = report(f"{output_dir}/anomaly_rate").set_index("building_id")
     assert rates.loc[SMALL, ["total_readings", "anomalous_readings"]].tolist() == [101, 1]
-    sample = pd.read_parquet(f"{output_dir}/anomaly_sample")
+    sample = report(f"{output_dir}/anomaly_sample")
     assert sorted(sample.reading_id) == sorted(flagged.groupby("building_id").head(10).index)
 
 
 def test_flags_are_costed_against_the_hourly_baseline(spark, tables, detected, output_dir):
-    labels = spark.read.parquet(f"{output_dir}/labelled_readings")
+    labels = read_report(spark, f"{output_dir}/labelled_readings")
     waste = savings.detected_waste(labels, baseline.robust_hourly_baseline(tables.readings))
     rows = {row.reading_id: row for row in waste.collect()}
     assert sorted(rows) == list(detected.index[detected.anomaly == -1])
@@ -94,6 +96,14 @@ def test_flags_are_costed_against_the_hourly_baseline(spark, tables, detected, o
     assert {row.cost_eur for row in rows.values() if row.direction == "low"} == {0}
 
 
+def test_agreement_counts_each_scored_reading_once(spark):
+    labels = spark.sql("""SELECT * FROM VALUES (1, 1, 0.9, -1), (2, 1, 0.8, -1), (3, 1, 0.4, 1),
+        (4, 1, NULL, NULL), (5, 2, 0.5, 1) t(reading_id, building_id, score, anomaly)""")
+    log = frame(spark, FINDINGS, [{"reading_id": number} for number in (1, 1, 4, 99, None)])
+    rows = sorted(tuples(detector.agreement(labels, log)))
+    assert rows == [(1, 3, 1, 2, 1, 0.5, 1), (2, 1, 0, 0, 0, None, None)]
+
+
 def test_the_detector_finds_much_of_what_staff_logged(spark, medium_dir):
     portfolio = Tables(spark, medium_dir)
     totals = detector.agreement(detector.detect(portfolio.readings), portfolio.findings).toPandas().sum()

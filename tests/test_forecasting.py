@@ -3,13 +3,13 @@
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
 import pytest
 
-from tests.helpers import START, assert_same_rows, frame, readings, series, tuples, write_tables
+from tests.helpers import START, assert_same_rows, frame, readings, report, series, tuples, write_tables
 from wattledger.forecasting import accuracy, predict, store, training
 from wattledger.forecasting.backtest import backtest
-from wattledger.forecasting.fit import fit_models
+from wattledger.forecasting.fit import FIT_REPORT, fit_models
+from wattledger.forecasting.spec import ModelSpec
 from wattledger.jobs import load_forecast
 from wattledger.operators.weather import daily_temperatures, weather_join
 from wattledger.sources.schemas import FORECASTS, WEATHER
@@ -84,7 +84,7 @@ def models(spark, output_dir):
 
 
 def written(output_dir, name, building_id=None):
-    rows = pd.read_parquet(f"{output_dir}/{name}")
+    rows = report(f"{output_dir}/{name}")
     return rows if building_id is None else rows[rows.building_id == building_id].sort_values("ds")
 
 
@@ -133,6 +133,14 @@ def test_a_model_ignores_row_order_and_other_buildings(tables, models):
     assert refit.collect() == models.where(models.building_id == MESSY).collect()
 
 
+def test_crowded_blocks_give_the_same_fit_in_shards(tables, models):
+    rows = tables.readings.where(f"building_id IN ({MESSY}, {TWO_TIMES})")
+    days = training.training_days(rows, daily_temperatures(tables.weather))
+    sharded = fit_models(rows, days, ModelSpec(shard_points=100)).select(*FIT_REPORT)
+    whole = models.join(rows, "building_id", "left_semi").select(*FIT_REPORT)
+    assert_same_rows(sharded.toArrow(), whole.toArrow())
+
+
 def test_thin_histories_fail_nothing_and_stay_finite(output_dir, models):
     statuses = dict(tuples(models, "building_id", "status"))
     assert statuses.pop(ONE_TIME) == "too_few_rows" and NO_WEATHER not in statuses

@@ -11,7 +11,7 @@ from wattledger import cli, jobs
 from wattledger.forecasting.store import MODEL_NAME, stored_forecasts
 from wattledger.plans import reporting
 from wattledger.plans.catalog import QUERIES, sql_for
-from wattledger.sources.reports import read_report
+from wattledger.sources.reports import load, read_report
 from wattledger.sources.schemas import COUNTED_TABLES, STORE_TABLES
 from wattledger.sources.tables import Tables
 
@@ -84,7 +84,7 @@ def test_a_finished_refresh_is_followed_by_a_new_one(spark, tmp_path, monkeypatc
 @pytest.mark.parametrize("table", STORE_TABLES, ids=lambda table: table.name)
 def test_every_raw_row_is_either_stored_or_quarantined(spark, odd_dir, refreshed, table):
     stored = Tables(spark, f"{refreshed[0]}/store").read(table)
-    rejected = spark.read.parquet(f"{refreshed[0]}/store/quarantine/{table.name}")
+    rejected = read_report(spark, f"{refreshed[0]}/store/quarantine/{table.name}")
     assert stored.where("created_at IS NULL").isEmpty()
     both = stored.unionByName(rejected.drop("reason")).drop("created_at")
     assert_same_rows(both.toArrow(), Tables(spark, odd_dir).read(table).drop("created_at").toArrow())
@@ -92,7 +92,7 @@ def test_every_raw_row_is_either_stored_or_quarantined(spark, odd_dir, refreshed
 
 @pytest.mark.parametrize("path", WRITTEN)
 def test_written_tables_hold_the_rows_of_their_queries(spark, refreshed, inputs, path):
-    written = spark.read.parquet(f"{refreshed[0]}/{path}")
+    written = read_report(spark, f"{refreshed[0]}/{path}")
     data_dir = inputs["after" if path.startswith("actual_vs_forecast") else "before"]
     assert_same_rows(written.toArrow(), run_sql(sql_for(WRITTEN[path]), data_dir))
 
@@ -106,15 +106,15 @@ def test_exported_reports_hold_the_rows_of_their_queries_in_order(spark, refresh
     expected = run_sql(reporting.MANAGEMENT_REPORTS[title], inputs["after"])
     path = f"{edition}/{jobs.report_export.folder_name(title)}"
     schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
-    exported = read_report(spark, path, schema, "csv")
+    exported = load(spark, path, schema, "csv")
     assert_same_rows(exported.toArrow(), expected, in_order=True)
 
 
 def test_a_new_export_supersedes_the_old_and_omits_empty_reports(spark, refreshed, empty_dir, tmp_path):
-    (tmp_path / "edition-000007").symlink_to(f"{refreshed[0]}/report_export/edition-000001")
-    (tmp_path / "edition-000008").mkdir()
+    (tmp_path / "00000007").symlink_to(f"{refreshed[0]}/report_export/00000001")
+    (tmp_path / "00000008").mkdir()
     assert jobs.report_export.current_edition(spark, str(tmp_path)).endswith("7")
-    assert {"forecast_chart", "anomaly_chart"} < set(os.listdir(tmp_path / "edition-000007"))
+    assert {"forecast_chart", "anomaly_chart"} < set(os.listdir(tmp_path / "00000007"))
 
     jobs.report_export.run(spark, empty_dir, str(tmp_path), file_format="parquet")
     edition = jobs.report_export.current_edition(spark, str(tmp_path))

@@ -14,7 +14,7 @@ from wattledger.forecasting import store
 from wattledger.sources import folders
 from wattledger.sources.commits import AppendTable, BufferedTable, MergeTable
 from wattledger.sources.database import Database
-from wattledger.sources.reports import write_report
+from wattledger.sources.reports import load, read_report, save, write_report
 from wattledger.sources.schemas import FINDINGS, FORECASTS, READINGS, WEATHER
 from wattledger.sources.tables import Tables
 
@@ -113,9 +113,28 @@ def test_clustering_keeps_all_rows_and_lets_lookups_skip(spark, odd_dir, tmp_pat
     assert "PartitionFilters: [isnotnull(stored_month" in plan and "EqualTo(building_id,2)" in plan
 
 
+def test_a_store_in_the_input_folder_deletes_none_of_the_input(spark, odd_dir, tmp_path):
+    tables = Tables(spark, str(tmp_path))
+    Tables(spark, odd_dir).weather.write.parquet(tables.path(WEATHER))
+    files, rows = list(tmp_path.rglob("*")), tables.weather.toArrow()
+    jobs.store_load.cluster(spark, tables.folder, f"file:{tmp_path}/./", [WEATHER])
+    assert all(file.exists() for file in files)
+    assert_same_rows(tables.weather.toArrow(), rows)
+
+
+def test_a_report_is_only_replaced_by_a_finished_one(spark, tmp_path):
+    write_report(spark.range(1), str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        write_report(spark.range(2).where(F.raise_error("stopped").isNull()), str(tmp_path))
+    assert read_report(spark, str(tmp_path)).count() == 1
+    write_report(spark.range(3), str(tmp_path))
+    assert read_report(spark, str(tmp_path)).count() == 3
+
+
 def test_csv_reports_survive_quotes_padding_and_line_breaks(spark, odd_dir, tmp_path):
     log = Tables(spark, odd_dir).findings
-    assert_same_rows(write_report(log, str(tmp_path / "log"), "csv").toArrow(), log.toArrow())
+    save(log, str(tmp_path / "log"), "csv")
+    assert_same_rows(load(spark, str(tmp_path / "log"), log.schema, "csv").toArrow(), log.toArrow())
 
 
 def test_tables_and_queries_come_out_of_a_database_unchanged(spark, odd_dir, tmp_path):

@@ -11,7 +11,7 @@ from wattledger import jobs
 from wattledger.plans.catalog import QUERIES
 from wattledger.session import build_session
 from wattledger.sources.database import Database
-from wattledger.sources.reports import FORMAT_OPTIONS
+from wattledger.sources.reports import FORMAT_OPTIONS, save
 from wattledger.sources.schemas import FINDINGS, READINGS, UPLOADS
 from wattledger.sources.tables import Tables
 from wattledger.streaming import alerts, ingest, monitors
@@ -71,7 +71,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     result = QUERIES[args.name](spark, args.input_dir)
     if not args.output:
         return result
-    result.write.save(args.output, args.format, **FORMAT_OPTIONS[args.format])
+    save(result, args.output, args.format)
     return None
 
 

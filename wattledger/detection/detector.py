@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from wattledger.detection import forest
 from wattledger.detection.features import FEATURES, is_complete, with_calendar
-from wattledger.frames import cogroup, having
+from wattledger.frames import having
 from wattledger.functions import exact
 from wattledger.operators.findings import label_logged
 from wattledger.scaling.lookup import join_lookup
 from wattledger.scaling.quantiles import exact_quantiles
+from wattledger.scaling.shards import deal, with_context
 from wattledger.sources.checkpoints import pin
 from wattledger.sources.schemas import READING_ESSENTIALS, READINGS
 
@@ -143,15 +144,9 @@ def _sizes(readings: DataFrame, spec: DetectorSpec) -> DataFrame:
 
 
 def _shards(readings: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The readings' features and ``shard``. Only the few large buildings need looking up."""
     inputs = [F.col(name).cast("double").alias(as_input) for name, as_input in zip(FEATURES, INPUTS)]
     rows = with_calendar(readings).select(*READING_ESSENTIALS, *inputs)
-    large = sizes.where("shards > 1")
-    return (
-        join_lookup(rows, large, ["building_id"], spread_by="reading_id", how="left")
-        .fillna({"shards": 1})
-        .withColumn("shard", F.pmod(F.xxhash64("reading_id"), "shards"))
-    )
+    return deal(rows, sizes, ["building_id"], by="reading_id")
 
 
 def _ticket(spec: DetectorSpec) -> Column:
@@ -179,11 +174,10 @@ def _score_shards(shards: DataFrame, models: DataFrame) -> DataFrame:
         model = model_row.to_pylist()[0] if model_row else {}
         return _scored(shard, _scores(shard, model.get("forest")), model.get("threshold"))
 
-    every_shard = F.explode(F.expr("sequence(0, shards - 1)")).alias("shard")
-    return cogroup(
+    return with_context(
         shards.select(*READING_ESSENTIALS, "shard", *INPUTS),
-        models.select("building_id", every_shard, "forest", "threshold"),
-        ["building_id", "shard"],
+        models.select("building_id", "shards", "forest", "threshold"),
+        ["building_id"],
     ).applyInArrow(score_one, SCORED_SCHEMA)
 
 

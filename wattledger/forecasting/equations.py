@@ -23,15 +23,14 @@ JITTER = 1e-10
 def block_share(points: pa.Table, days: pa.Table, spec: ModelSpec) -> tuple[np.ndarray, float]:
     """One block's weighted products of all columns with each other, and its :func:`_spike_error`.
 
-    ``points`` has the number and mean energy of the readings at each second. ``days`` has the
-    block's training days, each with its weather and the building's training summary.
+    ``points`` has the number and mean energy of the readings at each second. ``days`` has their
+    days, each with its weather and the building's training summary.
     """
     summary = days.slice(0, 1).to_pylist()[0]
     points, days = points.sort_by("second"), days.sort_by("day_number")
-    second, known_days = points["second"].to_numpy(), days["day_number"].to_numpy()
-    day = np.searchsorted(known_days, second // DAY).clip(max=len(known_days) - 1)
-    weather_rows = days["weather_rows"].to_numpy()[day] * (known_days[day] == second // DAY)
-    weights = points["readings"].to_numpy() * weather_rows
+    second = points["second"].to_numpy()
+    day = np.searchsorted(days["day_number"], second // DAY)
+    weights = points["readings"].to_numpy() * days["weather_rows"].to_numpy()[day]
 
     knots = np.array([summary["first_second"], *(DAY * day for day in summary["bend_days"])])
     per_second = (summary["training_dates"] >= spec.slope_min_dates) / summary["seconds"]

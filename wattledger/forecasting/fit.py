@@ -1,12 +1,15 @@
 """Fit every building's load model in one job, without gathering any building's readings.
 
-1. Readings are summed per building and second, which folds all of a building's meters into one.
-2. Each block of 64 days becomes a small matrix of products, one share of the normal equations.
+1. Readings are summed per building and second, which folds copies and most meters together.
+2. Each block of 64 days, in shards if it is crowded, becomes a small matrix of products: one share
+   of the normal equations.
 3. A building's matrices are added and solved.
 
-A task therefore holds one block of one series or a few matrices, whatever the building's size.
+A task therefore holds a bounded number of points or matrices, whatever the building's size.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,10 +22,12 @@ from wattledger.forecasting.spec import DEFAULT_SPEC, SEASON_NAMES, ModelSpec
 from wattledger.forecasting.training import training_summary
 from wattledger.frames import cogroup, having
 from wattledger.functions import clock, exact
+from wattledger.functions.clock import DAY
+from wattledger.scaling import shards
 from wattledger.sources.checkpoints import pin
 
 BLOCK_DAYS = 64
-SHARE_SCHEMA = "building_id bigint, block bigint, products binary, spike_error double"
+SHARE_SCHEMA = "building_id bigint, block bigint, shard bigint, products binary, spike_error double"
 
 _WAVES = "array<struct<period: bigint, harmonic: int, amplitude: double, phase: double>>"
 
@@ -56,25 +61,24 @@ def fit_models(readings: DataFrame, days: DataFrame, spec: ModelSpec = DEFAULT_S
 
     A building with a single training time gets the status 'too_few_rows' and no coefficients.
     """
-    length = clock.second_number("last_ds") - clock.second_number("first_ds")
-    summaries = pin(
-        training_summary(days, spec).withColumns(
-            {
-                "first_second": clock.second_number("first_ds"),
-                "seconds": F.greatest(length, F.lit(1)),
-                "energy_unit": F.coalesce(F.nullifzero("energy_scale"), F.lit(1.0)),
-            }
-        )
-    )
+    first, last = clock.second_number("first_ds"), clock.second_number("last_ds")
+    most_points = BLOCK_DAYS * F.least("busiest_day", F.lit(DAY))
+    scales = {
+        "first_second": first,
+        "seconds": F.greatest(last - first, F.lit(1)),
+        "energy_unit": F.coalesce(F.nullifzero("energy_scale"), F.lit(1.0)),
+        "shards": F.ceil(most_points / spec.shard_points),
+    }
+    summaries = pin(training_summary(days, spec).withColumns(scales))
     schema = StructType.fromDDL(MODEL_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
     def to_model(blocks: pa.Table, summary_row: pa.Table) -> pa.Table:
         model = summary_row.to_pylist()[0] | {"status": "too_few_rows"}
         if model["first_ds"] < model["last_ds"]:
-            shares = blocks.sort_by("block").to_pydict()
+            shares = blocks.sort_by([("block", "ascending"), ("shard", "ascending")]).to_pydict()
             products = sum(np.frombuffer(share) for share in shares["products"])
-            square = products.reshape(round(len(products) ** 0.5), -1)
+            square = products.reshape(math.isqrt(len(products)), -1)
             model |= {"status": "fitted", **solve(square, sum(shares["spike_error"]), model, spec)}
         return pa.Table.from_pylist([model], arrow_schema)
 
@@ -82,18 +86,16 @@ def fit_models(readings: DataFrame, days: DataFrame, spec: ModelSpec = DEFAULT_S
     return cogroup(blocks, summaries, ["building_id"]).applyInArrow(to_model, schema)
 
 
-def _block_shares(
-    readings: DataFrame, days: DataFrame, summaries: DataFrame, spec: ModelSpec
-) -> DataFrame:
+def _block_shares(readings: DataFrame, days: DataFrame, summaries: DataFrame, spec: ModelSpec) -> DataFrame:
     points = (
         having(readings, "building_id", "energy_kwh")
         .groupBy("building_id", clock.second_number("reading_ts").alias("second"))
         .agg(F.count("*").alias("readings"), exact.mean("energy_kwh").alias("energy"))
-        .withColumn("block", exact.quotient(F.col("second"), BLOCK_DAYS * clock.DAY))
+        .withColumn("block", exact.quotient(F.col("second"), BLOCK_DAYS * DAY))
     )
     weather = days.select(
         "building_id",
-        clock.slot_number("first_ds", clock.DAY).alias("day_number"),
+        clock.slot_number("first_ds", DAY).alias("day_number"),
         "weather_rows",
         (F.col("temperature_sum").cast("double") / F.col("weather_rows")).alias("temperature"),
     )
@@ -107,11 +109,13 @@ def _block_shares(
     schema = StructType.fromDDL(SHARE_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
-    def to_share(block_points: pa.Table, block_days: pa.Table) -> pa.Table:
-        if not block_days:
+    def to_share(keys: tuple, block_points: pa.Table, block_days: pa.Table) -> pa.Table:
+        has_weather = np.isin(block_points["second"].to_numpy() // DAY, block_days["day_number"])
+        if not has_weather.any():
             return arrow_schema.empty_table()
-        products, spike_error = block_share(block_points, block_days, spec)
-        keys = [block_days[key][:1] for key in ("building_id", "block")]
-        return pa.table([*keys, [products.tobytes()], [spike_error]], schema=arrow_schema)
+        products, spike_error = block_share(block_points.filter(has_weather), block_days, spec)
+        return pa.table([[value] for value in (*keys, products.tobytes(), spike_error)], schema=arrow_schema)
 
-    return cogroup(points, context, ["building_id", "block"]).applyInArrow(to_share, schema)
+    dealt = shards.deal(points, summaries.select("building_id", "shards"), ["building_id"], by="second")
+    paired = shards.with_context(dealt.drop("shards"), context, ["building_id", "block"])
+    return paired.applyInArrow(to_share, schema)

@@ -52,6 +52,8 @@ class ModelSpec:
     Prior scales refer to energy over its largest absolute value, time over the length of the
     history, and standardized temperature. Changes of slope have a Laplace prior, which keeps most
     of them at zero; all other priors are normal.
+
+    ``shard_points`` is about the most distinct reading times that a Python worker holds at once.
     """
 
     seasons: tuple[Season, ...] = (YEARLY, WEEKLY, DAILY)
@@ -64,6 +66,7 @@ class ModelSpec:
     temperature_prior: float = 10.0
     trend_prior: float = 5.0
     noise_prior: float = 0.5
+    shard_points: int = 60_000
 
     def waves(self, training_dates: int, hours_seen: Sequence[int]) -> list[tuple[Season, int]]:
         """Every season and harmonic in the model of a building with that history."""

@@ -70,6 +70,7 @@ def training_summary(days: DataFrame, spec: ModelSpec = DEFAULT_SPEC) -> DataFra
         .agg(
             rows.alias("training_rows"),
             F.count("*").alias("training_dates"),
+            F.max("readings").alias("busiest_day"),
             F.min("first_ds").alias("first_ds"),
             F.max("last_ds").alias("last_ds"),
             *moments("energy", "weather_rows"),

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.forecasting import accuracy, predict, store, training
-from wattledger.forecasting.fit import MODEL_SCHEMA, fit_models
+from wattledger.forecasting.fit import fit_models
 from wattledger.forecasting.spec import DEFAULT_SPEC, ModelSpec
 from wattledger.operators.weather import daily_temperatures
 from wattledger.sources.checkpoints import pin, pin_and_measure
-from wattledger.sources.reports import write_report, write_reports
+from wattledger.sources.reports import read_report, write_report, write_reports
 from wattledger.sources.tables import Tables
 
 
@@ -25,7 +25,7 @@ def fit(
 
 def stored_models(spark: SparkSession, output_dir: str) -> DataFrame:
     """The models that :func:`fit` or :func:`run` wrote, for forecasting without a new fit."""
-    return spark.read.schema(MODEL_SCHEMA).parquet(f"{output_dir}/models")
+    return read_report(spark, f"{output_dir}/models")
 
 
 def run(

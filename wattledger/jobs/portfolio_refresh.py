@@ -28,8 +28,9 @@ def _jobs(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, Cal
     store = f"{output_dir}/store"
 
     def load(folder: str) -> DataFrame:
+        counts = store_load.run(spark, input_dir, folder)
         Tables(spark, folder).write(RECOMMENDATIONS, Tables(spark, input_dir).read(RECOMMENDATIONS))
-        return store_load.run(spark, input_dir, folder)
+        return counts
 
     def forecasts() -> DataFrame:
         return stored_forecasts(spark, f"{output_dir}/load_forecast").read()

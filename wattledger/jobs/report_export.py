@@ -5,6 +5,7 @@ manifest is the current export, so readers never see a mix of two runs or a repo
 """
 
 import re
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,22 +14,23 @@ from pyspark.sql import functions as F
 from wattledger.frames import record
 from wattledger.operators import billing, efficiency, extracts, findings, summary, usage
 from wattledger.scaling.ranking import first_rows
+from wattledger.sources import versions
 from wattledger.sources.checkpoints import pin, pin_and_measure
-from wattledger.sources.folders import COMPLETE_MARKER, marked_writer, matching
-from wattledger.sources.reports import concurrently, write_report
+from wattledger.sources.reports import concurrently, load, save
 from wattledger.sources.tables import Tables
 
-EDITIONS = "edition-[0-9]*"
+MANIFEST = "manifest"
 
 # How many of a building's latest readings each chart shows.
 FORECAST_CHART_READINGS = 48
 ANOMALY_CHART_READINGS = 1_000
 
+Builders = dict[str, Callable[[], DataFrame]]
+
 
 def current_edition(spark: SparkSession, output_dir: str) -> str | None:
     """The folder of the latest export that was finished, if any."""
-    finished = matching(spark, output_dir, f"{EDITIONS}/manifest/{COMPLETE_MARKER}")
-    return f"{output_dir}/{finished[-1].partition('/')[0]}" if finished else None
+    return versions.current(spark, output_dir, MANIFEST)
 
 
 def folder_name(title: str) -> str:
@@ -47,59 +49,65 @@ def run(
 
     ``forecasts`` stands in for the table in ``input_dir``.
     """
-    tables = Tables(spark, input_dir)
-    forecasts = tables.forecasts if forecasts is None else forecasts
-    upcoming = pin(extracts.earliest_forecasts(forecasts))
-    reports, charts = _reports(tables, forecasts, upcoming), _charts(tables, upcoming)
-
-    numbers = [int(name.partition("-")[2]) for name in matching(spark, output_dir, EDITIONS)]
-    edition = f"{output_dir}/edition-{max(numbers, default=0) + 1:06d}"
+    tables, edition = Tables(spark, input_dir), versions.next_folder(spark, output_dir)
+    reports, charts = _contents(tables, tables.forecasts if forecasts is None else forecasts)
+    builders = reports | charts
 
     def export(title: str) -> int:
-        rows, row_count = pin_and_measure((reports | charts)[title], F.count("*"))
+        rows, row_count = pin_and_measure(builders[title](), F.count("*"))
         if row_count:
-            write_report(rows, f"{edition}/{folder_name(title)}", file_format)
+            save(rows, f"{edition}/{folder_name(title)}", file_format)
         return row_count
 
-    counts = concurrently(spark, export, [*charts, *reports])[len(charts) :]
     lines = [
         record(position=position, report=title, row_count=F.lit(count).cast("long"), written=count > 0)
-        for position, (title, count) in enumerate(zip(reports, counts), start=1)
+        for position, (title, count) in enumerate(zip(reports, concurrently(spark, export, builders)), 1)
     ]
     manifest = spark.range(1, numPartitions=1).select(F.inline(F.array(*lines)))
-    marked_writer(manifest).parquet(f"{edition}/manifest")
-    return spark.read.schema(manifest.schema).parquet(f"{edition}/manifest")
-
-
-def _reports(tables: Tables, forecasts: DataFrame, upcoming: DataFrame) -> dict[str, DataFrame]:
-    buildings = tables.buildings
-    years, peak_years = pin(usage.by_year(tables.readings)), pin(billing.yearly_peaks(tables.peaks))
-    headlines = summary.executive_summary(
-        buildings=buildings,
-        readings=tables.readings,
-        findings=tables.findings,
-        forecasts=forecasts,
-        usage_years=years,
-        peak_years=peak_years,
-    )
-    return {
-        "Executive Summary": summary.summary_lines(headlines, datetime.now()),
-        "Load Factor Ranking": efficiency.load_factor(usage.combine(years), buildings),
-        "Peak Demand (Top 10)": billing.top_peak_events(tables.peaks, buildings),
-        "Anomaly Summary": findings.waste_events(tables.findings, buildings),
-        "Annual Demand Charges": billing.annual_demand_charges(peak_years, buildings),
-        "Total Annual Bill": billing.annual_bill(years, peak_years, buildings),
-        "Forecast Sample (48h)": upcoming.orderBy("building_id", "forecast_timestamp", "forecast_id"),
-        "Demand Charge %": billing.demand_share_annual(years, peak_years, buildings),
-    }
-
-
-def _charts(tables: Tables, upcoming: DataFrame) -> dict[str, DataFrame]:
-    overlay = pin(findings.anomaly_overlay(tables.readings, tables.findings, ANOMALY_CHART_READINGS))
+    save(manifest, f"{edition}/{MANIFEST}")
+    return load(spark, f"{edition}/{MANIFEST}", manifest.schema)
+
+
+def _contents(tables: Tables, forecasts: DataFrame) -> tuple[Builders, Builders]:
+    """The reports in their order, and the charts, on top of the four results that they share."""
+    readings, buildings, logged = tables.readings, tables.buildings, tables.findings
+    shared = [
+        lambda: usage.by_year(readings),
+        lambda: billing.yearly_peaks(tables.peaks),
+        lambda: extracts.earliest_forecasts(forecasts),
+        lambda: findings.anomaly_overlay(readings, logged, ANOMALY_CHART_READINGS),
+    ]
+    years, peak_years, upcoming, overlay = concurrently(tables.spark, lambda build: pin(build()), shared)
     in_time = ["reading_ts", "reading_id"]
-    latest = first_rows(overlay, ["building_id"], in_time, FORECAST_CHART_READINGS, descending=True)
-    series = extracts.actual_and_forecast_series(latest, upcoming)
-    return {
-        "Forecast Chart": series.orderBy("building_id", "series", "ds", "row_id"),
-        "Anomaly Chart": overlay.orderBy("building_id", *in_time),
+
+    def executive_summary() -> DataFrame:
+        headlines = summary.executive_summary(
+            buildings=buildings,
+            readings=readings,
+            findings=logged,
+            forecasts=forecasts,
+            usage_years=years,
+            peak_years=peak_years,
+        )
+        return summary.summary_lines(headlines, datetime.now())
+
+    def forecast_chart() -> DataFrame:
+        latest = first_rows(overlay, ["building_id"], in_time, FORECAST_CHART_READINGS, descending=True)
+        series = extracts.actual_and_forecast_series(latest, upcoming)
+        return series.orderBy("building_id", "series", "ds", "row_id")
+
+    reports = {
+        "Executive Summary": executive_summary,
+        "Load Factor Ranking": lambda: efficiency.load_factor(usage.combine(years), buildings),
+        "Peak Demand (Top 10)": lambda: billing.top_peak_events(tables.peaks, buildings),
+        "Anomaly Summary": lambda: findings.waste_events(logged, buildings),
+        "Annual Demand Charges": lambda: billing.annual_demand_charges(peak_years, buildings),
+        "Total Annual Bill": lambda: billing.annual_bill(years, peak_years, buildings),
+        "Forecast Sample (48h)": lambda: upcoming.orderBy("building_id", "forecast_timestamp", "forecast_id"),
+        "Demand Charge %": lambda: billing.demand_share_annual(years, peak_years, buildings),
+    }
+    charts = {
+        "Forecast Chart": forecast_chart,
+        "Anomaly Chart": lambda: overlay.orderBy("building_id", *in_time),
     }
+    return reports, charts

@@ -28,24 +28,27 @@ def robust_hourly_baseline(
     all its passes in one task. Any other is trimmed across the cluster, with the same result.
     """
     values = having(readings, "building_id", "energy_kwh").select(
-        "building_id", F.hour("reading_ts").alias("hour"), F.col("energy_kwh").alias("value")
+        "reading_id", "building_id", F.hour("reading_ts").alias("hour"), F.col("energy_kwh").alias("value")
     )
     most_distinct = F.least(F.count("*"), exact.thousandths(F.max("value") - F.min("value")) + 1)
     sizes = values.groupBy(*GROUP).agg(most_distinct.alias("size"))
     large, large_count = pin_and_measure(
         sizes.where(F.col("size") > values_per_task).select(*GROUP), F.count("*")
     )
-    counts = values.groupBy(*GROUP, "value").agg(F.count("*").alias("frequency"))
     if not large_count:
-        return _trim_within_tasks(counts, max_passes)
+        return _trim_within_tasks(_value_counts(values), max_passes)
 
     marks = large.withColumn("is_large", F.lit(True))
-    marked = pin(join_lookup(counts, marks, GROUP, spread_by="value", how="left"))
-    return _trim_within_tasks(marked.where("is_large IS NULL"), max_passes).union(
-        _trim_across_cluster(marked.where("is_large").drop("is_large"), max_passes)
+    marked = join_lookup(values, marks, GROUP, spread_by="reading_id", how="left")
+    return _trim_within_tasks(_value_counts(marked.where("is_large IS NULL")), max_passes).union(
+        _trim_across_cluster(pin(_value_counts(marked.where("is_large"))), max_passes)
     )
 
 
+def _value_counts(values: DataFrame) -> DataFrame:
+    return values.groupBy(*GROUP, "value").agg(F.count("*").alias("frequency"))
+
+
 def _trim_across_cluster(counts: DataFrame, max_passes: int) -> DataFrame:
     is_kept, frequency = F.col("dropped_in").isNull(), F.col("frequency")
     state = counts.withColumn("dropped_in", F.lit(None).cast("int"))

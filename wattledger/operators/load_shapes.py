@@ -5,17 +5,21 @@ hashes and its sums are exact, so the groups do not depend on how the data is pa
 """
 
 import json
-from itertools import batched
+from itertools import batched, groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wattledger.frames import having, record
+from wattledger.frames import having, no_rows, record
 from wattledger.functions import exact
 from wattledger.sources.checkpoints import pin
 
 HOURS = 24
+SCHEMA = "building_id bigint, peak_hour int, cluster_id int, distance double"
+
+# The steps after which the best start is picked.
+TRIAL_STEPS = 2
 
 # Shapes are kept to this many decimals, so that loads in exact proportion have equal shapes.
 SHAPE_DECIMALS = 12
@@ -24,11 +28,17 @@ Centres = list[list[float]]
 
 
 class Grouping(NamedTuple):
-    """Each building belongs to the nearest of ``centres``; the rest describes non-empty clusters."""
+    """The buildings, each put with the nearest of ``centres``.
+
+    ``means`` and ``lowest_ids`` describe the clusters that are not empty. ``explained`` rises as
+    the buildings' squared distances to their means fall.
+    """
 
     centres: Centres
     means: Centres
     lowest_ids: list[int]
+    explained: float
+    moved_share: float
 
 
 def load_shapes(readings: DataFrame) -> DataFrame:
@@ -56,68 +66,88 @@ def load_shapes(readings: DataFrame) -> DataFrame:
 
 
 def cluster_shapes(
-    shapes: DataFrame, k: int = 4, tolerance: float = 0.001, seed: int = 42
+    shapes: DataFrame, k: int = 4, starts: int = 8, tolerance: float = 0.001, seed: int = 42
 ) -> DataFrame:
     """Split :func:`load_shapes` into ``k`` clusters, or one per distinct shape if those are fewer.
 
-    Refining stops once at most ``tolerance`` of the buildings would change cluster. Clusters are
-    numbered from 1 by their lowest building id; ``distance`` is to the mean of the own cluster.
+    Several ``starts`` share the first steps' jobs. The best of them is then refined until at most
+    ``tolerance`` of the buildings would change cluster. Clusters are numbered from 1 by their
+    lowest building id; ``distance`` is to the mean of the building's own cluster.
     """
     shapes = pin(shapes)
-    seeds = _add_seeds(shapes, [], k, seed)
-    grouping, _ = _regroup(shapes, seeds, seeds)
-    while grouping.means:
+    trials = _add_seeds(shapes, [[]] * starts, k, seed)
+    if not (k := len(trials[0])):
+        return no_rows(shapes.sparkSession, SCHEMA)
+    for _ in range(TRIAL_STEPS):
+        groupings = _regroup(shapes, trials, trials)
+        trials = [grouping.means for grouping in groupings]
+
+    best = max(groupings, key=lambda grouping: grouping.explained)
+    while True:
         # A cluster that has lost all its members gets a new seed.
-        centres = _add_seeds(shapes, grouping.means, len(seeds), seed)
-        refined, moved_share = _regroup(shapes, grouping.centres, centres)
-        if moved_share <= tolerance and centres == grouping.means:
+        (refined,) = _regroup(shapes, [best.centres], _add_seeds(shapes, [best.means], k, seed))
+        if refined.moved_share <= tolerance and refined.centres == best.means:
             break
-        grouping = refined
+        best = refined
 
-    cluster = _nearest(grouping.centres)
-    numbers = [sorted(grouping.lowest_ids).index(lowest) + 1 for lowest in grouping.lowest_ids]
-    return shapes.select(
+    cluster = _nearest([best.centres])
+    numbers = [sorted(best.lowest_ids).index(lowest) + 1 for lowest in best.lowest_ids]
+    return _per_trial(shapes, 1).select(
         "building_id",
         "peak_hour",
-        F.get(F.lit(numbers), cluster).cast("int").alias("cluster_id"),
-        F.sqrt(F.get(_squared_distances(grouping.means), cluster)).alias("distance"),
+        F.get(F.lit(numbers), cluster).alias("cluster_id"),
+        F.sqrt(F.get(_squared_distances([best.means]), cluster)).alias("distance"),
     )
 
 
-def _squared_distances(centres: Centres) -> Column:
+def _per_trial(shapes: DataFrame, trials: int) -> DataFrame:
+    return shapes.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(trials - 1))))
+
+
+def _squared_distances(trials: list[Centres]) -> Column:
+    """From a row's ``shape`` to each centre of its ``trial``."""
+
     def to_centre(centre: Column) -> Column:
         squares = F.zip_with("shape", centre, lambda a, b: (a - b) * (a - b))
         return F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)
 
     # As one literal, new centres leave the plan's shape and its generated code as they are.
-    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), to_centre)
+    centres = F.from_json(F.lit(json.dumps(trials)), "array<array<array<double>>>")
+    return F.transform(F.get(centres, "trial"), to_centre)
 
 
-def _nearest(centres: Centres) -> Column:
-    numbered = F.transform(_squared_distances(centres), lambda far, i: record(far=far, number=i))
+def _nearest(trials: list[Centres]) -> Column:
+    numbered = F.transform(_squared_distances(trials), lambda far, i: record(far=far, number=i))
     return F.array_min(numbered)["number"]
 
 
-def _add_seeds(shapes: DataFrame, centres: Centres, k: int, seed: int) -> Centres:
-    """Fill ``centres`` up to ``k`` with shapes drawn by squared distance, as in k-means++."""
-    centres = list(centres)
-    while len(centres) < k:
-        weight = F.array_min(_squared_distances(centres)) if centres else F.lit(1.0)
-        arrival = -F.log(exact.unit_hash("building_id", seed=seed + len(centres))) / weight
-        drawn = shapes.where(weight > 0).orderBy(arrival, "building_id").first()
-        if drawn is None:
+def _add_seeds(shapes: DataFrame, trials: list[Centres], k: int, seed: int) -> list[Centres]:
+    """Fill each trial up to ``k`` centres with shapes drawn by squared distance, as in k-means++."""
+    for count in range(len(trials[0]), k):
+        weight = F.array_min(_squared_distances(trials)) if count else F.lit(1.0)
+        arrival = -F.log(exact.unit_hash("building_id", "trial", seed=seed + count)) / F.col("weight")
+        drawn = (
+            _per_trial(shapes, len(trials))
+            .withColumn("weight", weight)
+            .where("weight > 0")
+            .groupBy("trial")
+            .agg(F.min_by("shape", F.struct(arrival, "building_id")))
+            .collect()
+        )
+        if not drawn:
             break
-        centres.append(drawn["shape"])
-    return centres
+        trials = [[*trials[trial], shape] for trial, shape in sorted(drawn)]
+    return trials
 
 
-def _regroup(shapes: DataFrame, earlier: Centres, centres: Centres) -> tuple[Grouping, float]:
-    """Group by ``centres``, and give the share of buildings that ``earlier`` put elsewhere."""
-    members = shapes.withColumn("cluster", _nearest(centres))
+def _regroup(shapes: DataFrame, earlier: list[Centres], trials: list[Centres]) -> list[Grouping]:
+    """Group by each trial's centres. A building has moved if ``earlier`` put it elsewhere."""
     totals = (
-        members.withColumn("moved", F.col("cluster") != _nearest(earlier))
-        .select("building_id", "cluster", "moved", F.posexplode("shape").alias("hour", "value"))
-        .groupBy("cluster", "hour")
+        _per_trial(shapes, len(trials))
+        .withColumn("cluster", _nearest(trials))
+        .withColumn("moved", F.col("cluster") != _nearest(earlier))
+        .select("*", F.posexplode("shape").alias("hour", "value"))
+        .groupBy("trial", "cluster", "hour")
         .agg(
             F.sum(F.col("value").cast(f"decimal(38,{SHAPE_DECIMALS})")).alias("total"),
             F.count("*").alias("size"),
@@ -126,7 +156,16 @@ def _regroup(shapes: DataFrame, earlier: Centres, centres: Centres) -> tuple[Gro
         )
         .collect()
     )
-    clusters = list(batched(sorted(totals), HOURS))
-    means = [[float(hour.total / hour.size) for hour in cluster] for cluster in clusters]
-    moved_share = sum(row.moved for row in totals) / max(sum(row.size for row in totals), 1)
-    return Grouping(centres, means, [cluster[0].lowest_id for cluster in clusters]), moved_share
+    by_trial = groupby(sorted(totals), key=lambda row: row.trial)
+    return [_grouping(trials[trial], list(rows)) for trial, rows in by_trial]
+
+
+def _grouping(centres: Centres, totals: list[Row]) -> Grouping:
+    clusters = list(batched(totals, HOURS))
+    return Grouping(
+        centres=centres,
+        means=[[float(hour.total / hour.size) for hour in cluster] for cluster in clusters],
+        lowest_ids=[cluster[0].lowest_id for cluster in clusters],
+        explained=float(sum(row.total**2 / row.size for row in totals)),
+        moved_share=sum(row.moved for row in totals) / sum(row.size for row in totals),
+    )

@@ -12,8 +12,8 @@ from wattledger.sources.checkpoints import pin
 # A group's first rows are chosen in this many heats, whose winners then meet in a final.
 HEATS = 1024
 
-# A search for the n-th key collects the counts of about 2^12 ranges at a time.
-RANGE_BITS = 12
+# A search for the n-th key collects the counts of about 2^8 ranges at a time.
+RANGE_BITS = 8
 
 
 def top_ranked(rows: DataFrame, order: Sequence[ColumnOrName], n: int) -> DataFrame:

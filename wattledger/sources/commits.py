@@ -1,22 +1,20 @@
 """Parquet tables that change in all-or-nothing steps, so that a stopped job can simply run again.
 
-Every change is one ordinary Spark write into a new, numbered folder, and counts once Spark has
-marked that folder complete. Nothing is overwritten or deleted, and no rename has to be atomic. A
-change may carry a label, and is skipped if that label has been committed before.
-
-A table takes one writer at a time.
+Every change is one commit: a numbered folder of :mod:`wattledger.sources.versions`. A change may
+carry a label, and is skipped if that label has been committed before. A table takes one writer at
+a time.
 """
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.frames import no_rows
 from wattledger.sources.checkpoints import pin_and_measure
-from wattledger.sources.folders import COMPLETE_MARKER, marked_writer, matching
+from wattledger.sources.folders import marked_writer, matching
+from wattledger.sources.versions import NUMBERED, complete, label_of, next_folder, number_of
 
 PART = "part"
 
@@ -24,14 +22,6 @@ PART = "part"
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def _number(commit: str) -> int:
-    return int(commit.partition("-")[0])
-
-
-def _label(commit: str) -> str:
-    return unquote(commit.partition("-")[2])
-
-
 @dataclass(frozen=True)
 class CommitFolders:
     """The numbered folders under ``path``, whose rows have the DDL ``schema``."""
@@ -42,9 +32,7 @@ class CommitFolders:
 
     def commits(self, label: str | None = None) -> list[str]:
         """The names of the complete folders, oldest first; only that of ``label`` if given."""
-        markers = matching(self.spark, self.path, f"[0-9]*/{COMPLETE_MARKER}")
-        names = [marker.partition("/")[0] for marker in markers]
-        return [name for name in names if not label or _label(name) == label]
+        return [name for name in complete(self.spark, self.path) if not label or label_of(name) == label]
 
     def has(self, label: str | None) -> bool:
         """Whether a change with this label has been committed."""
@@ -52,11 +40,7 @@ class CommitFolders:
 
     def last_label(self) -> str | None:
         """The label of the latest commit, if there is one."""
-        return next(map(_label, reversed(self.commits())), None)
-
-    def _next_folder(self, label: str | None) -> str:
-        number = max(map(_number, matching(self.spark, self.path, "[0-9]*")), default=0) + 1
-        return f"{self.path}/{number:010d}" + (f"-{quote(label, safe='')}" if label else "")
+        return next(map(label_of, reversed(self.commits())), None)
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:
@@ -74,7 +58,7 @@ class AppendTable(CommitFolders):
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         if not self.has(label):
-            marked_writer(rows).parquet(self._next_folder(label))
+            marked_writer(rows).parquet(next_folder(self.spark, self.path, label))
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Append the rows whose ``key`` the table does not hold yet.
@@ -135,14 +119,14 @@ class MergeTable(CommitFolders):
 
     def _copies(self, commits: Collection[str] | None = None) -> list[str]:
         counted = set(self.commits() if commits is None else commits)
-        copies = matching(self.spark, self.path, f"[0-9]*/{PART}=*")
+        copies = matching(self.spark, self.path, f"{NUMBERED}/{PART}=*")
         return [copy for copy in copies if copy.partition("/")[0] in counted]
 
     def _commit(self, rows: DataFrame, label: str | None) -> None:
         order = (PART, *self.order)
         laid_out = rows.withColumn(PART, self.part).repartitionByRange(*order)
         writer = marked_writer(laid_out.sortWithinPartitions(*order))
-        writer.partitionBy(PART).parquet(self._next_folder(label))
+        writer.partitionBy(PART).parquet(next_folder(self.spark, self.path, label))
 
 
 @dataclass(frozen=True)
@@ -169,7 +153,7 @@ class BufferedTable:
     def settle(self) -> None:
         """Merge the logged changes now, which makes the next read a plain scan."""
         if pending := self._pending(self.settled.commits()):
-            self.settled.merge(self.log.read(pending), self.combine, str(_number(pending[-1])))
+            self.settled.merge(self.log.read(pending), self.combine, str(number_of(pending[-1])))
 
     def read(self) -> DataFrame:
         commits = self.settled.commits()
@@ -178,5 +162,5 @@ class BufferedTable:
 
     def _pending(self, commits: Collection[str]) -> list[str]:
         """Each merge is labelled with the number of the last log entry that it took in."""
-        last = max((int(label) for label in map(_label, commits) if label.isdigit()), default=0)
-        return [entry for entry in self.log.commits() if _number(entry) > last]
+        last = max((int(label) for label in map(label_of, commits) if label.isdigit()), default=0)
+        return [entry for entry in self.log.commits() if number_of(entry) > last]

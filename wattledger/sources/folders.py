@@ -10,8 +10,10 @@ COMPLETE_MARKER = "_SUCCESS"
 
 
 def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path's full name in it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return file_system, file_system.makeQualified(location)
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -27,12 +29,6 @@ def marked_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a :func:`marked_writer` finished writing ``folder``."""
-    file_system, marker = _locate(spark, f"{folder}/{COMPLETE_MARKER}")
-    return file_system.exists(marker)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``, ready for checkpoints.
 

@@ -7,6 +7,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wattledger.sources import versions
+from wattledger.sources.folders import marked_writer
+
 CONCURRENT_JOBS = 8
 
 # Per file format, the options under which all text survives a write and a read unchanged.
@@ -30,19 +33,30 @@ def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Itera
         return [future.result() for future in running]
 
 
-def read_report(
-    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
-) -> DataFrame:
-    """A report that :func:`write_report` wrote."""
+def save(report: DataFrame, folder: str, file_format: str = "parquet") -> None:
+    """Write ``report`` into ``folder``, which must not exist yet."""
+    marked_writer(report).save(folder, file_format, **FORMAT_OPTIONS[file_format])
+
+
+def load(spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+    """Read what :func:`save` wrote."""
     # With a null marker that never occurs, an empty CSV field is null but a quoted one is text.
     reader = spark.read.option("nullValue", "\0").options(**FORMAT_OPTIONS[file_format])
-    return reader.load(path, file_format, schema)
+    return reader.load(folder, file_format, schema)
+
+
+def write_report(report: DataFrame, path: str) -> DataFrame:
+    """Make ``report`` the current version under ``path``, and return it as read back from there."""
+    folder = versions.next_folder(report.sparkSession, path)
+    save(report, folder)
+    return load(report.sparkSession, folder, report.schema)
 
 
-def write_report(report: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Write ``report`` in place of an earlier one, and return it as read back from there."""
-    report.write.save(path, file_format, "overwrite", **FORMAT_OPTIONS[file_format])
-    return read_report(report.sparkSession, path, report.schema, file_format)
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a report."""
+    if not (folder := versions.current(spark, path)):
+        raise FileNotFoundError(f"No finished report in {path}")
+    return spark.read.parquet(folder)
 
 
 def write_reports(

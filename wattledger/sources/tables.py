@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions import clock
-from wattledger.sources import schemas
+from wattledger.sources import schemas, versions
 from wattledger.sources.folders import marked_writer
 from wattledger.sources.schemas import Table
 
@@ -20,7 +20,8 @@ STORED_MONTH = "stored_month"
 class Tables:
     """The tables in ``folder``, each a file or directory named ``<table>.parquet``.
 
-    Raw deliveries and the validated store share this layout, so every job runs on either.
+    A table that this class wrote holds numbered versions, of which the newest is read. Every job
+    therefore runs on raw deliveries and on the validated store alike.
     """
 
     spark: SparkSession
@@ -29,6 +30,10 @@ class Tables:
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
+    def location(self, table: Table) -> str:
+        """Where the table's current rows are."""
+        return versions.current(self.spark, self.path(table)) or self.path(table)
+
     def read(self, table: Table) -> DataFrame:
         """All rows of ``table``, with its declared columns and types."""
         return self._scan(table).drop(STORED_MONTH)
@@ -59,10 +64,10 @@ class Tables:
             order = (STORED_MONTH, "building_id", table.time_column, table.key)
             clustered = by_month.repartitionByRange(*order).sortWithinPartitions(*order)
             writer = marked_writer(clustered).partitionBy(STORED_MONTH)
-        writer.option("partitionOverwriteMode", "static").parquet(self.path(table), "overwrite")
+        writer.parquet(versions.next_folder(self.spark, self.path(table)))
 
     def _scan(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self.path(table))
+        return self.spark.read.schema(table.schema).parquet(self.location(table))
 
     @property
     def buildings(self) -> DataFrame:

@@ -10,8 +10,9 @@ from wattledger.detection import detector
 from wattledger.frames import having, stack
 from wattledger.functions import clock, exact
 from wattledger.scaling.lookup import join_lookup
+from wattledger.sources import versions
 from wattledger.sources.commits import AppendTable
-from wattledger.sources.folders import is_complete, marked_writer
+from wattledger.sources.reports import read_report, write_report
 from wattledger.sources.schemas import FINDINGS, MEASURES, READING_ESSENTIALS, READINGS
 from wattledger.streaming.job import StreamJob
 
@@ -78,14 +79,14 @@ class AnomalyScores(StreamJob):
 
     def train(self, history: DataFrame) -> None:
         """Learn the models from ``history`` and store them, unless that has been done before."""
-        if not is_complete(self.spark, self.models_dir):
-            marked_writer(detector.train(history, self.spec)).parquet(self.models_dir, "overwrite")
+        if not versions.current(self.spark, self.models_dir):
+            write_report(detector.train(history, self.spec), self.models_dir)
 
     def transform(self, readings: DataFrame) -> DataFrame:
         return readings.select("reading_id", "building_id", "reading_ts", *MEASURES)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        models = self.spark.read.schema(detector.MODEL_SCHEMA).parquet(self.models_dir)
+        models = read_report(self.spark, self.models_dir)
         self.table.append(detector.apply(batch, models, self.spec), label)
 
 

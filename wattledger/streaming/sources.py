@@ -1,11 +1,16 @@
 """Streams of Parquet files with a table's declared schema."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.sources.folders import is_complete, marked_writer
+from wattledger.sources import versions
+from wattledger.sources.folders import marked_writer
 from wattledger.sources.schemas import Table
 from wattledger.sources.tables import Tables
 
+FILES_PER_BATCH = 4
+
 
 def arriving(
     spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None
@@ -23,11 +28,12 @@ def replay(tables: Tables, table: Table, work_dir: str, batches: int = 3) -> Dat
     The table's own files are streamed if it has enough of them. A file cannot span batches, so
     otherwise its rows are first copied, unchanged, into smaller files under ``work_dir``.
     """
-    spark, folder, rows = tables.spark, tables.path(table), tables.read(table)
+    spark, folder, rows = tables.spark, tables.location(table), tables.read(table)
     if len(rows.inputFiles()) < max(batches, 2):
-        folder = f"{work_dir}/{table.name}"
-        if not is_complete(spark, folder):
-            rows_per_file = -(-rows.count() // (4 * batches))
-            marked_writer(rows).option("maxRecordsPerFile", rows_per_file).parquet(folder, "overwrite")
-        rows = spark.read.schema(table.schema).parquet(folder)
-    return arriving(spark, table, folder, -(-len(rows.inputFiles()) // batches))
+        copies = Tables(spark, work_dir)
+        if not versions.current(spark, copies.path(table)):
+            rows_per_file = math.ceil(rows.count() / (FILES_PER_BATCH * batches))
+            writer = marked_writer(rows).option("maxRecordsPerFile", rows_per_file)
+            writer.parquet(versions.next_folder(spark, copies.path(table)))
+        folder, rows = copies.location(table), copies.read(table)
+    return arriving(spark, table, folder, math.ceil(len(rows.inputFiles()) / batches))
