@@ -132,8 +132,9 @@ def test_the_command_line_lists_shows_and_writes(spark, small_dir, tmp_path, cap
     monkeypatch.setattr(cli, "build_session", lambda _: spark)
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
-    cli.main(["query", "load_factor", small_dir, "--output", str(tmp_path / "factors")])
-    assert "efficiency_rating" in pd.read_parquet(tmp_path / "factors")
+    cli.main(["query", "load_factor", small_dir, "--where", "building_id = 4", "--output", f"{tmp_path}/one"])
+    written = pd.read_parquet(tmp_path / "one")
+    assert "efficiency_rating" in written and written.building_id.tolist() == [4]
     cli.main(["job", "actual_vs_forecast", small_dir, str(tmp_path / "job")])
     assert "forecasted" in capsys.readouterr().out
     Tables(spark, small_dir).readings.write.parquet(str(tmp_path / "energy_readings"))

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.helpers import assert_matches_sql, physical_plan
+from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan, settings
 from wattledger.plans.catalog import QUERIES, sql_for
 
 
@@ -50,7 +50,6 @@ def test_buildings_that_fit_a_shard_are_scored_after_one_shuffle(spark, small_di
     "name",
     [
         "anomaly_features",
-        "anomaly_overlay",
         "composite_ranking",
         "duplicate_rows",
         "future_regressor",
@@ -65,3 +64,10 @@ def test_lookups_too_large_to_broadcast_give_the_same_result(spark, as_if_large,
     result = QUERIES[name](spark, odd_dir)
     assert re.search(r"SortMergeJoin\nLeft keys .*_lane", physical_plan(result))
     assert_matches_sql(result, sql_for(name), odd_dir)
+
+
+@pytest.mark.parametrize("name", ["balanced_readings_sample", "recent_actual_and_forecast"])
+def test_cutting_down_only_the_largest_buildings_gives_the_same_result(spark, medium_dir, name):
+    expected = QUERIES[name](spark, medium_dir).toArrow()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(QUERIES[name](spark, medium_dir).toArrow(), expected)

@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import assert_same_rows
 from wattledger.plans.catalog import QUERIES
-from wattledger.sources.reports import concurrently
+from wattledger.session import concurrently
 
 
 @pytest.fixture(scope="module")
@@ -40,8 +40,9 @@ def shuffled_dir(odd_dir, tmp_path_factory):
     ],
 )
 def test_row_order_and_file_layout_change_nothing(spark, odd_dir, shuffled_dir, name):
-    first, second = concurrently(
-        spark, lambda folder: QUERIES[name](spark, folder).toArrow(), [odd_dir, shuffled_dir]
-    )
+    def run(folder):
+        return QUERIES[name](spark, folder).toArrow()
+
+    first, second = concurrently(spark, lambda: run(odd_dir), lambda: run(shuffled_dir))
     assert first.num_rows
     assert_same_rows(first, second)

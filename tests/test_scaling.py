@@ -53,11 +53,11 @@ def test_a_lookup_is_broadcast_by_its_measured_bytes(spark, skewed, names):
 
 
 @pytest.mark.parametrize("n", [1, 7, 1500])
-def test_first_rows_equal_a_window_with_or_without_bands(skewed, n):
+def test_first_rows_equal_a_window_with_or_without_bands(as_if_large, skewed, n):
     rows = skewed.dropna()
     place = F.row_number().over(Window.partitionBy("key").orderBy("value", "id"))
     expected = rows.withColumn("place", place).where(F.col("place") <= n).drop("place").toArrow()
-    banded = ranking.leading_bands(rows, ["key"], F.floor(F.col("value") / 10), n, spread_by="id")
+    banded = ranking.leading_bands(rows, ["key"], F.floor(F.col("value") / 10), n)
     for field in (rows, banded.drop("group_rows")):
         assert_same_rows(ranking.first_rows(field, ["key"], ["value", "id"], n).toArrow(), expected)
     assert banded.count() < rows.count()

@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -69,6 +70,8 @@ def stream_job(name: str, stored: Tables, output_dir: str) -> StreamJob:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     result = QUERIES[args.name](spark, args.input_dir)
+    if args.where:
+        result = result.where(args.where)
     if not args.output:
         return result
     save(result, args.output, args.format)
@@ -105,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="show a query's first rows, or write all of them")
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the command 'list'")
     query.add_argument("input_dir", help=tables_help)
+    query.add_argument("--where", help="an SQL condition on the result, such as 'building_id = 31'")
     query.add_argument("--output", help="a new folder for the whole result")
     query.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
     query.set_defaults(run=_query)
@@ -138,6 +142,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name:30} {query.__doc__}")
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("wattledger").setLevel(logging.INFO)
     result = args.run(build_session(f"wattledger {args.command}"), args)
     if result is not None:
         result.show(truncate=40)

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators import billing, consumption, efficiency, findings, quality, usage
+from wattledger.operators.billing import FLAT_RATES, Rates
 from wattledger.sources.checkpoints import pin
 from wattledger.sources.reports import write_reports
 from wattledger.sources.schemas import COUNTED_TABLES
 from wattledger.sources.tables import Tables
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run(spark: SparkSession, input_dir: str, output_dir: str, rates: Rates = FLAT_RATES) -> DataFrame:
     """Write each report as a table of its own, and return their names and row counts."""
     tables = Tables(spark, input_dir)
     readings, buildings = tables.readings, tables.buildings
@@ -21,14 +22,14 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
         "orphaned_readings": lambda: quality.orphaned_readings(readings, buildings),
         "reading_coverage": lambda: quality.reading_coverage(readings),
         "load_factor": lambda: efficiency.load_factor(totals, buildings),
-        "peak_demand_by_building": lambda: efficiency.peak_demand_by_building(totals, buildings),
+        "peak_demand_by_building": lambda: efficiency.peak_demand_by_building(totals, buildings, rates),
         "waste_events": lambda: findings.waste_events(tables.findings, buildings),
         "energy_by_building_type": lambda: consumption.energy_by_building_type(totals, buildings),
-        "monthly_demand_charges": lambda: billing.monthly_demand_charges(tables.peaks),
-        "annual_demand_charges": lambda: billing.annual_demand_charges(peak_years, buildings),
-        "demand_charge_yoy": lambda: billing.demand_charge_yoy(peak_years, buildings),
-        "annual_bill": lambda: billing.annual_bill(years, peak_years, buildings),
-        "demand_share_annual": lambda: billing.demand_share_annual(years, peak_years, buildings),
+        "monthly_demand_charges": lambda: billing.monthly_demand_charges(tables.peaks, rates=rates),
+        "annual_demand_charges": lambda: billing.annual_demand_charges(peak_years, buildings, rates),
+        "demand_charge_yoy": lambda: billing.demand_charge_yoy(peak_years, buildings, rates),
+        "annual_bill": lambda: billing.annual_bill(years, peak_years, buildings, rates),
+        "demand_share_annual": lambda: billing.demand_share_annual(years, peak_years, buildings, rates),
         "energy_use_intensity": lambda: efficiency.energy_use_intensity(totals, buildings),
         "occupancy_vs_energy": lambda: consumption.occupancy_vs_energy(totals, buildings),
         "waste_cost_projection": lambda: findings.waste_cost_projection(tables.findings, buildings),

@@ -3,23 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators import billing, consumption, efficiency, usage
+from wattledger.operators.billing import FLAT_RATES, Rates
 from wattledger.sources.checkpoints import pin
 from wattledger.sources.reports import write_reports
 from wattledger.sources.tables import Tables
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run(spark: SparkSession, input_dir: str, output_dir: str, rates: Rates = FLAT_RATES) -> DataFrame:
     """Write eight tables from a single scan of the readings, and return the ranking."""
     tables = Tables(spark, input_dir)
     buildings, peaks = tables.buildings, tables.peaks
     months = pin(usage.by_month(tables.readings))
     totals = usage.combine(months)
-    kpis = efficiency.building_kpis(totals, peaks, buildings)
+    kpis = efficiency.building_kpis(totals, peaks, buildings, rates)
     reports = {
         "energy_use_intensity": lambda: efficiency.energy_use_intensity(totals, buildings),
-        "peak_demand": lambda: efficiency.peak_demand_by_building(totals, buildings),
+        "peak_demand": lambda: efficiency.peak_demand_by_building(totals, buildings, rates),
         "load_factor": lambda: efficiency.load_factor(totals, buildings),
-        "demand_share": lambda: billing.demand_share_all_time(totals, peaks, buildings),
+        "demand_share": lambda: billing.demand_share_all_time(totals, peaks, buildings, rates),
         "ranking": lambda: efficiency.composite_ranking(kpis),
         "monthly_consumption": lambda: consumption.monthly_consumption(months, buildings),
         "top_building_trends": lambda: consumption.top_building_trends(months, buildings),

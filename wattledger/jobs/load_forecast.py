@@ -9,6 +9,7 @@ from wattledger.forecasting import accuracy, predict, store, training
 from wattledger.forecasting.fit import fit_models
 from wattledger.forecasting.spec import DEFAULT_SPEC, ModelSpec
 from wattledger.operators.weather import daily_temperatures
+from wattledger.session import concurrently
 from wattledger.sources.checkpoints import pin, pin_and_measure
 from wattledger.sources.reports import read_report, write_report, write_reports
 from wattledger.sources.tables import Tables
@@ -39,22 +40,30 @@ def run(
     tables = Tables(spark, input_dir)
     readings, temperatures = tables.readings, daily_temperatures(tables.weather)
     days = pin(training.training_days(readings, temperatures))
-    hours, missing = pin_and_measure(
-        training.forecast_hours(readings, days, temperatures), F.count_if(F.isnull("temperature"))
+    table = store.stored_forecasts(spark, output_dir)
+    models, hours, _ = concurrently(
+        spark,
+        lambda: write_report(fit_models(readings, days, spec), f"{output_dir}/models"),
+        lambda: _checked(training.forecast_hours(readings, days, temperatures)),
+        lambda: table.load(tables.forecasts),
     )
-    if missing:
-        raise ValueError(f"{missing} forecast hours have no temperature")
-    models = write_report(fit_models(readings, days, spec), f"{output_dir}/models")
     forecast = write_report(predict.predict(models, hours), f"{output_dir}/forecast")
-
-    table = store.stored_forecasts(spark, output_dir)
-    table.load(tables.forecasts)
-    store.replace_forecasts(table, store.forecast_records(forecast), datetime.now())
     reports = {
         "training_overview": lambda: training.training_overview(readings, temperatures),
         "forecast_components": lambda: predict.components(models, hours),
         "forecast_summary": lambda: accuracy.forecast_summary(forecast),
         "forecast_accuracy": lambda: accuracy.forecast_accuracy(forecast, readings),
     }
-    write_reports(spark, reports, output_dir)
+    concurrently(
+        spark,
+        lambda: store.replace_forecasts(table, store.forecast_records(forecast), datetime.now()),
+        lambda: write_reports(spark, reports, output_dir),
+    )
     return forecast
+
+
+def _checked(hours: DataFrame) -> DataFrame:
+    hours, missing = pin_and_measure(hours, F.count_if(F.isnull("temperature")))
+    if missing:
+        raise ValueError(f"{missing} forecast hours have no temperature")
+    return hours

@@ -1,5 +1,6 @@
 """Run all the batch jobs in order on one store, and pick up where a stopped run left off."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from wattledger.sources.commits import AppendTable
 from wattledger.sources.schemas import RECOMMENDATIONS
 from wattledger.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
 LOG_SCHEMA = "refresh int, position int, job string, result_rows bigint"
 
 
@@ -58,6 +61,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     earlier_refreshes, done = divmod(len(log.commits()), len(jobs))
     refresh = earlier_refreshes + 1
     for position, (name, job) in list(enumerate(jobs.items(), start=1))[done:]:
+        logger.info("Refresh %d, job %d of %d: %s", refresh, position, len(jobs), name)
         entry = job(f"{output_dir}/{name}").agg(
             F.lit(refresh).alias("refresh"),
             F.lit(position).alias("position"),

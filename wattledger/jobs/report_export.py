@@ -7,16 +7,19 @@ manifest is the current export, so readers never see a mix of two runs or a repo
 import re
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.frames import record
 from wattledger.operators import billing, efficiency, extracts, findings, summary, usage
+from wattledger.operators.billing import FLAT_RATES, Rates
 from wattledger.scaling.ranking import first_rows
+from wattledger.session import concurrently
 from wattledger.sources import versions
 from wattledger.sources.checkpoints import pin, pin_and_measure
-from wattledger.sources.reports import concurrently, load, save
+from wattledger.sources.reports import load, save
 from wattledger.sources.tables import Tables
 
 MANIFEST = "manifest"
@@ -44,13 +47,14 @@ def run(
     output_dir: str,
     forecasts: DataFrame | None = None,
     file_format: str = "csv",
+    rates: Rates = FLAT_RATES,
 ) -> DataFrame:
     """Write an edition and return its manifest. An empty report is listed there but not written.
 
     ``forecasts`` stands in for the table in ``input_dir``.
     """
     tables, edition = Tables(spark, input_dir), versions.next_folder(spark, output_dir)
-    reports, charts = _contents(tables, tables.forecasts if forecasts is None else forecasts)
+    reports, charts = _contents(tables, tables.forecasts if forecasts is None else forecasts, rates)
     builders = reports | charts
 
     def export(title: str) -> int:
@@ -59,25 +63,26 @@ def run(
             save(rows, f"{edition}/{folder_name(title)}", file_format)
         return row_count
 
+    counts = concurrently(spark, *[partial(export, title) for title in builders])
     lines = [
         record(position=position, report=title, row_count=F.lit(count).cast("long"), written=count > 0)
-        for position, (title, count) in enumerate(zip(reports, concurrently(spark, export, builders)), 1)
+        for position, (title, count) in enumerate(zip(reports, counts), start=1)
     ]
     manifest = spark.range(1, numPartitions=1).select(F.inline(F.array(*lines)))
     save(manifest, f"{edition}/{MANIFEST}")
     return load(spark, f"{edition}/{MANIFEST}", manifest.schema)
 
 
-def _contents(tables: Tables, forecasts: DataFrame) -> tuple[Builders, Builders]:
+def _contents(tables: Tables, forecasts: DataFrame, rates: Rates) -> tuple[Builders, Builders]:
     """The reports in their order, and the charts, on top of the four results that they share."""
     readings, buildings, logged = tables.readings, tables.buildings, tables.findings
-    shared = [
-        lambda: usage.by_year(readings),
-        lambda: billing.yearly_peaks(tables.peaks),
-        lambda: extracts.earliest_forecasts(forecasts),
-        lambda: findings.anomaly_overlay(readings, logged, ANOMALY_CHART_READINGS),
-    ]
-    years, peak_years, upcoming, overlay = concurrently(tables.spark, lambda build: pin(build()), shared)
+    years, peak_years, upcoming, overlay = concurrently(
+        tables.spark,
+        lambda: pin(usage.by_year(readings)),
+        lambda: pin(billing.yearly_peaks(tables.peaks)),
+        lambda: pin(extracts.earliest_forecasts(forecasts)),
+        lambda: pin(findings.anomaly_overlay(readings, logged, ANOMALY_CHART_READINGS)),
+    )
     in_time = ["reading_ts", "reading_id"]
 
     def executive_summary() -> DataFrame:
@@ -88,6 +93,7 @@ def _contents(tables: Tables, forecasts: DataFrame) -> tuple[Builders, Builders]
             forecasts=forecasts,
             usage_years=years,
             peak_years=peak_years,
+            rates=rates,
         )
         return summary.summary_lines(headlines, datetime.now())
 
@@ -99,12 +105,12 @@ def _contents(tables: Tables, forecasts: DataFrame) -> tuple[Builders, Builders]
     reports = {
         "Executive Summary": executive_summary,
         "Load Factor Ranking": lambda: efficiency.load_factor(usage.combine(years), buildings),
-        "Peak Demand (Top 10)": lambda: billing.top_peak_events(tables.peaks, buildings),
+        "Peak Demand (Top 10)": lambda: billing.top_peak_events(tables.peaks, buildings, rates=rates),
         "Anomaly Summary": lambda: findings.waste_events(logged, buildings),
-        "Annual Demand Charges": lambda: billing.annual_demand_charges(peak_years, buildings),
-        "Total Annual Bill": lambda: billing.annual_bill(years, peak_years, buildings),
+        "Annual Demand Charges": lambda: billing.annual_demand_charges(peak_years, buildings, rates),
+        "Total Annual Bill": lambda: billing.annual_bill(years, peak_years, buildings, rates),
         "Forecast Sample (48h)": lambda: upcoming.orderBy("building_id", "forecast_timestamp", "forecast_id"),
-        "Demand Charge %": lambda: billing.demand_share_annual(years, peak_years, buildings),
+        "Demand Charge %": lambda: billing.demand_share_annual(years, peak_years, buildings, rates),
     }
     charts = {
         "Forecast Chart": forecast_chart,

@@ -12,7 +12,8 @@ from wattledger.frames import labels, stack
 from wattledger.functions import clock
 from wattledger.operators import constraints
 from wattledger.operators.constraints import REJECTION_REASONS
-from wattledger.sources.reports import concurrently, write_report
+from wattledger.session import concurrently
+from wattledger.sources.reports import write_report
 from wattledger.sources.schemas import STORE_TABLES, Table
 from wattledger.sources.tables import Tables
 
@@ -28,7 +29,7 @@ def run(spark: SparkSession, input_dir: str, store_dir: str) -> DataFrame:
     load = partial(_load, Tables(spark, input_dir), Tables(spark, store_dir), datetime.now())
     outcomes = [labels(spark, "table_name", [table.name for table in STORE_TABLES])]
     for _, ready in groupby(STORE_TABLES, key=lambda table: table.parents):
-        outcomes += concurrently(spark, load, ready)
+        outcomes += concurrently(spark, *[partial(load, table) for table in ready])
 
     outcome, undated = F.col("outcome"), F.col("undated")
     still_undated = F.count_if(undated & (outcome != "read"))
@@ -76,7 +77,7 @@ def cluster(
         )
 
     return (
-        stack(concurrently(spark, copy, tables))
+        stack(concurrently(spark, *[partial(copy, table) for table in tables]))
         .groupBy("table_name", "month_year")
         .agg(
             F.count("*").alias("row_count"),

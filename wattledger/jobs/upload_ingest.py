@@ -11,8 +11,8 @@ from wattledger.sources.commits import AppendTable
 from wattledger.sources.schemas import METER, READINGS
 from wattledger.sources.tables import Tables
 
-# An upload's reading id is its own id plus this, far above the ids of readings loaded in bulk.
-READING_ID_OFFSET = 10**18
+# An upload's reading id is its own with this bit flipped, far from those of readings loaded in bulk.
+UPLOAD_BIT = 1 << 62
 
 
 def quarantine(spark: SparkSession, output_dir: str) -> AppendTable:
@@ -30,14 +30,14 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     tables = Tables(spark, input_dir)
     validated = pin(uploads.validate(tables.uploads, tables.buildings))
     new_readings = uploads.accepted(validated).withColumns(
-        {"reading_id": F.col("upload_id") + READING_ID_OFFSET, "created_at": F.col("received_at")}
+        {"reading_id": F.col("upload_id").bitwiseXOR(UPLOAD_BIT), "created_at": F.col("received_at")}
     )
     loaded, refused = loaded_readings(spark, output_dir), quarantine(spark, output_dir)
     loaded.append_new(as_declared(new_readings, READINGS), "reading_id")
     refused.append_new(uploads.rejected(validated), "upload_id")
 
     successes = loaded.read().withColumns(
-        {"upload_id": F.col("reading_id") - READING_ID_OFFSET, "outcome": F.lit("loaded")}
+        {"upload_id": F.col("reading_id").bitwiseXOR(UPLOAD_BIT), "outcome": F.lit("loaded")}
     )
     # A quarantined upload can load later, once its building has been registered.
     failures = refused.read().join(successes, "upload_id", "left_anti")

@@ -1,13 +1,13 @@
 """Samples and slices of the readings, for first looks, models and charts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.frames import having
 from wattledger.functions import clock, exact
 from wattledger.scaling.lookup import join_lookup
-from wattledger.scaling.ranking import first_rows, leading_bands, lowest_rows, number_rows
-from wattledger.sources.schemas import READING_CONTENT, Table
+from wattledger.scaling.ranking import HEATS, first_rows, leading_bands, lowest_rows, number_rows
+from wattledger.sources.schemas import READING_CONTENT, READING_ESSENTIALS, Table
 
 
 def sample_readings(readings: DataFrame, n: int = 100_000) -> DataFrame:
@@ -20,18 +20,17 @@ def balanced_sample(readings: DataFrame, n: int = 2_000, seed: int = 42) -> Data
 
     ``weight`` is the number of the building's readings that each drawn one stands for.
     """
-    tickets = having(readings, "building_id").select(
-        "reading_id",
-        "building_id",
-        "reading_ts",
-        "energy_kwh",
-        exact.unit_hash("reading_id", seed=seed).alias("ticket"),
-    )
-    band = F.floor(4 * F.log2("ticket"))
-    lowest = leading_bands(tickets, ["building_id"], band, n, spread_by="reading_id")
-    weight = F.col("group_rows") / F.least("group_rows", F.lit(n))
-    return first_rows(lowest, ["building_id"], ["ticket", "reading_id"], n).select(
-        "reading_id", "building_id", "reading_ts", "energy_kwh", weight.alias("weight")
+    rows = having(readings, "building_id").select(*READING_ESSENTIALS)
+    ticket = exact.unit_hash("reading_id", seed=seed)
+    # Each band of tickets is 19% wider than the one before, so a large building keeps little over n.
+    lowest = leading_bands(rows, ["building_id"], F.floor(4 * F.log2(ticket)), n)
+    building = Window.partitionBy("building_id")
+    size = F.coalesce("group_rows", F.count("*").over(building))
+    place = F.row_number().over(building.orderBy(ticket, "reading_id"))
+    return (
+        lowest.withColumns({"weight": size / F.least(size, F.lit(n)), "place": place})
+        .where(F.col("place") <= n)
+        .select(*READING_ESSENTIALS, "weight")
     )
 
 
@@ -48,9 +47,10 @@ def latest_readings(readings: DataFrame, n: int) -> DataFrame:
     columns = ["building_id", "reading_id", "reading_ts", "energy_kwh"]
     rows = having(readings, "building_id").select(*columns)
     days_back = -F.unix_date(clock.day_of("reading_ts"))
-    recent = leading_bands(rows, ["building_id"], days_back, n, spread_by="reading_id")
+    recent = leading_bands(rows, ["building_id"], days_back, n)
     order = ["reading_ts", "reading_id"]
-    return first_rows(recent.select(*columns), ["building_id"], order, n, descending=True)
+    heats = F.when(F.col("group_rows") > HEATS * n, HEATS).otherwise(1)
+    return first_rows(recent, ["building_id"], order, n, descending=True, heats=heats).select(*columns)
 
 
 def earliest_forecasts(forecasts: DataFrame, n: int = 48) -> DataFrame:

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import ColumnOrName
 from wattledger.scaling.lookup import join_lookup
-from wattledger.sources.checkpoints import pin
+from wattledger.session import broadcast_threshold, shuffle_partitions
+from wattledger.sources.checkpoints import pin, pin_and_measure
 
-# A group's first rows are chosen in this many heats, whose winners then meet in a final.
+# Enough heats to spread the largest group, and few enough for their winners to fit into a task.
 HEATS = 1024
 
+# The room that one group's limit takes in a broadcast.
+LIMIT_BYTES = 64
+
 # A search for the n-th key collects the counts of about 2^8 ranges at a time.
 RANGE_BITS = 8
 
@@ -42,41 +46,55 @@ def lowest_rows(rows: DataFrame, key: str, n: int) -> DataFrame:
 
 
 def first_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, descending: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    n: int,
+    descending: bool = False,
+    heats: Column | int = HEATS,
 ) -> DataFrame:
-    """Each group's first ``n`` rows by ``order``, whose last column must be unique."""
+    """Each group's first ``n`` rows by ``order``, whose last column must be unique.
+
+    They are chosen in ``heats``, whose winners then meet in a final.
+    """
     sort = [F.desc(name) if descending else F.asc(name) for name in order]
 
     def winners(field: DataFrame, *groups: ColumnOrName) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*groups).orderBy(*sort))
         return field.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
 
-    heat = F.pmod(F.xxhash64(order[-1]), F.lit(HEATS))
+    heat = F.pmod(F.xxhash64(order[-1]), F.lit(heats))
     return winners(winners(rows, *keys, heat), *keys)
 
 
-def leading_bands(
-    rows: DataFrame, keys: Sequence[str], band: Column, n: int, *, spread_by: str
-) -> DataFrame:
-    """Drop the rows that cannot be among their group's first ``n``, before anything is sorted.
+def leading_bands(rows: DataFrame, keys: Sequence[str], band: Column, n: int) -> DataFrame:
+    """Without a shuffle, drop rows of large groups that cannot be among their group's first ``n``.
 
     ``band`` is a coarse number that rises with the wanted order, such as the day of a time.
     Counting rows per band shows in which one a group reaches ``n``; later bands are dropped.
-    The column ``group_rows`` gives the size that the group had.
+    ``group_rows`` gives the size that a large group had, and is null in the groups left whole.
     """
-    group = Window.partitionBy(*keys)
-    bands = rows.groupBy(*keys, band.alias("_band")).count()
-    before = F.sum("count").over(group.orderBy("_band")) - F.col("count")
-    limits = (
-        bands.withColumn("_before", before)
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy("_band")) - F.col("count")
+    limits, row_count = pin_and_measure(
+        rows.groupBy(*keys, band.alias("_band"))
+        .count()
+        .withColumn("_before", before)
         .groupBy(*keys)
         .agg(
             F.max(F.when(F.col("_before") < n, F.col("_band"))).alias("_last_band"),
             F.sum("count").alias("group_rows"),
-        )
+        ),
+        F.sum("group_rows"),
+    )
+    # Fewer than ``capacity`` groups can each hold more than that part of all rows.
+    spark = rows.sparkSession
+    capacity = max(broadcast_threshold(spark) // LIMIT_BYTES, 4 * shuffle_partitions(spark))
+    large = F.broadcast(limits.where(F.col("group_rows") > (row_count or 0) // capacity))
+    return (
+        rows.join(large, list(keys), "left")
+        .where(F.isnull("group_rows") | (band <= F.col("_last_band")))
+        .select(*rows.columns, "group_rows")
     )
-    limited = join_lookup(rows, limits, keys, spread_by=spread_by)
-    return limited.where(band <= F.col("_last_band")).select(*rows.columns, "group_rows")
 
 
 def number_rows(

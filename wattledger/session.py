@@ -1,13 +1,17 @@
-"""A Spark session with the settings the jobs are tuned for.
+"""Sessions with the settings that the jobs are tuned for, and ways of using any session.
 
 Results never depend on these settings, so the library also runs in any session you already have.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+CONCURRENT_STEPS = 8
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -58,3 +62,10 @@ def broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, so that one's small stages fill another's idle cores."""
+    with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in running]

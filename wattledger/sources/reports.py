@@ -1,17 +1,15 @@
-"""Write a job's reports side by side."""
+"""Writing and reading reports: results that each run replaces whole."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wattledger.session import concurrently
 from wattledger.sources import versions
 from wattledger.sources.folders import marked_writer
 
-CONCURRENT_JOBS = 8
-
 # Per file format, the options under which all text survives a write and a read unchanged.
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -26,13 +24,6 @@ FORMAT_OPTIONS = {
 }
 
 
-def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Submit each item's Spark jobs from a thread of its own, so that small ones fill the gaps."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in running]
-
-
 def save(report: DataFrame, folder: str, file_format: str = "parquet") -> None:
     """Write ``report`` into ``folder``, which must not exist yet."""
     marked_writer(report).save(folder, file_format, **FORMAT_OPTIONS[file_format])
@@ -67,4 +58,4 @@ def write_reports(
     def write(name: str) -> DataFrame:
         return write_report(reports[name](), f"{folder}/{name}")
 
-    return dict(zip(reports, concurrently(spark, write, reports)))
+    return dict(zip(reports, concurrently(spark, *[partial(write, name) for name in reports])))
