@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.helpers import assert_same_rows, readings, run_sql, series, tuples
+from tests.helpers import assert_same_rows, readings, series, tuples
 from wattledger.operators import baseline, estimates, extracts, load_shapes
 from wattledger.sources.tables import Tables
 
@@ -43,13 +43,13 @@ def test_outliers_are_counted_exactly_against_the_estimated_fences(tables):
 
 
 def test_estimated_coverage_is_close_to_the_distinct_counts(tables):
-    statement = """
-        SELECT period, count(*), count(DISTINCT building_id), count(DISTINCT (building_id, source)),
-               count(DISTINCT (building_id, source, reading_ts))
-        FROM energy_readings,
-             unnest([strftime(reading_ts, '%Y-%m-%d'), strftime(reading_ts, '%Y-%m'), 'all']) p(period)
-        WHERE building_id IS NOT NULL GROUP BY period"""
-    true = {period: counts for period, *counts in run_sql(statement, tables.folder).to_pandas().values}
+    rows = tables.readings.toPandas().dropna(subset="building_id")
+    keys = ["building_id", "source", "reading_ts"]
+    true = {
+        period: [len(group), *[len(group.drop_duplicates(keys[:width])) for width in (1, 2, 3)]]
+        for label in ("%Y-%m-%d", "%Y-%m", "all")
+        for period, group in rows.groupby(pd.to_datetime(rows.reading_ts).dt.strftime(label))
+    }
     found = estimates.coverage_by_period(tables.readings).collect()
     assert sorted(row.period_label for row in found) == sorted(true)
     for period, count, *distinct in found:

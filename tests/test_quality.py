@@ -5,9 +5,20 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, readings, series, tuples, uploads
+from tests.helpers import (
+    QUARTER,
+    START,
+    assert_matches_sql,
+    frame,
+    readings,
+    series,
+    tuples,
+    uploads,
+    write_tables,
+)
 from wattledger.operators import constraints, distributions, findings, meters, quality, regression
 from wattledger.operators.uploads import validate
+from wattledger.plans.catalog import QUERIES, sql_for
 from wattledger.sources.schemas import BUILDINGS, FINDINGS, READINGS
 
 ENERGY = ["energy_kwh"]
@@ -152,6 +163,21 @@ def test_a_stuck_run_crosses_days_but_not_a_correction(spark):
     ]
 
 
+@pytest.mark.parametrize("name", ["reading_gaps", "stuck_meter_runs", "regular_series"])
+def test_short_runs_are_judged_alike_wherever_in_the_day_they_lie(spark, tmp_path, name):
+    """A meter for every start of the day, with and without a stray reading inside its run."""
+    rows = []
+    for quarter in range(96):
+        start = START + quarter * QUARTER
+        for stray in range(5):
+            meter = {"source": f"{quarter}/{stray}"}
+            rows += series(1, [1, 2, 2, 2, 2, 3], start, **meter)
+            rows += series(1, [None], start + (stray + 0.5) * QUARTER, **meter)
+            rows += series(1, [4], start + (6 + stray) * QUARTER, **meter)
+    folder = write_tables(tmp_path, energy_readings=rows)
+    assert_matches_sql(QUERIES[name](spark, folder), sql_for(name), folder)
+
+
 def test_a_value_is_carried_over_any_distance(spark):
     rows = readings(spark, series(1, [5], "2024-01-01 23:40"), series(1, [None], "2024-06-01 12:00"))
     states = meters.regular_series(rows).groupBy("fill_state", "energy_kwh").count()

@@ -106,7 +106,8 @@ def train(readings: DataFrame, spec: DetectorSpec = DEFAULT_SPEC) -> DataFrame:
 def apply(readings: DataFrame, models: DataFrame, spec: DetectorSpec = DEFAULT_SPEC) -> DataFrame:
     """Score new readings with the ``models`` of :func:`train`; ``is_scored`` tells which could be."""
     sizes = pin(_sizes(readings, spec))
-    scored = _score_shards(_shards(readings, sizes), models.join(sizes, "building_id"))
+    needed = join_lookup(models, sizes, ["building_id"], spread_by="building_id")
+    scored = _score_shards(_shards(readings, sizes), needed)
     is_scored = F.col("score").isNotNull()
     return scored.select(
         "reading_id",

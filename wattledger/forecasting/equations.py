@@ -114,7 +114,7 @@ def _posterior_mode(products: np.ndarray, bends: slice, spec: ModelSpec) -> tupl
     """
     rows, target, total = products[0, 0], products[:-1, -1], products[-1, -1]
     system, identity = products[:-1, :-1], np.eye(len(target))
-    prior = np.full(len(target), spec.wave_prior)
+    prior = np.full(len(target), spec.wave_prior, float)
     prior[:2], prior[bends], prior[-1] = spec.trend_prior, spec.bend_prior, spec.temperature_prior
     precision = prior**-2
     precision[bends] = 0

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from wattledger.frames import having
 from wattledger.functions import clock, exact
+from wattledger.functions.clock import QUARTER_HOUR
 from wattledger.functions.exact import ratio2, round2
 from wattledger.operators.billing import with_names
+from wattledger.operators.meters import quarter_hours
 from wattledger.scaling.ranking import top_ranked
 from wattledger.sources.schemas import METER
 
@@ -123,30 +125,27 @@ def coincident_peaks(readings: DataFrame) -> DataFrame:
 
     A meter counts with its highest demand in a quarter hour, so repeated readings don't add up.
     """
-    slotted = having(readings, "building_id", "demand_kw").withColumn(
-        "slot", clock.slot_number("reading_ts", clock.QUARTER_HOUR)
-    )
-
-    def demand_by(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        meters = rows.groupBy(*dict.fromkeys([*keys, *METER])).agg(F.max("demand_kw").alias("kw"))
-        return meters.groupBy(*keys).agg(exact.total("kw").alias(name))
-
-    start = clock.slot_start("slot", clock.QUARTER_HOUR)
+    measured, start = having(readings, "building_id", "demand_kw"), clock.slot_start("slot", QUARTER_HOUR)
     peaks = (
-        demand_by(slotted, ["slot"], "portfolio_kw")
+        quarter_hours(measured, lambda in_slot: F.max(F.when(in_slot, F.col("demand_kw"))))
+        .select("first_slot", F.posexplode("values").alias("place", "value"))
+        .where("value IS NOT NULL")
+        .groupBy((F.col("first_slot") + F.col("place")).alias("slot"))
+        .agg(exact.total("value").alias("portfolio_kw"))
         .groupBy(clock.month_of(start).alias("month_start"))
         .agg(
             F.max_by("slot", F.struct("portfolio_kw", -F.col("slot"))).alias("slot"),
             F.max("portfolio_kw").alias("portfolio_kw"),
         )
     )
-    # One row per calendar month, whatever the size of the portfolio.
-    at_peak = slotted.join(F.broadcast(peaks), "slot")
-    return demand_by(at_peak, [*peaks.columns, "building_id"], "building_kw").select(
-        "month_start",
-        "building_id",
-        start.alias("peak_start"),
-        "portfolio_kw",
-        "building_kw",
-        exact.percent("building_kw", "portfolio_kw").alias("share_pct"),
+    # The peaks have one row per calendar month, whatever the size of the portfolio.
+    return (
+        measured.withColumn("slot", clock.slot_number("reading_ts", QUARTER_HOUR))
+        .join(F.broadcast(peaks), "slot")
+        .groupBy(*peaks.columns, *METER)
+        .agg(F.max("demand_kw").alias("meter_kw"))
+        .groupBy(*peaks.columns, "building_id")
+        .agg(exact.total("meter_kw").alias("building_kw"))
+        .select("month_start", "building_id", start.alias("peak_start"), "portfolio_kw", "building_kw")
+        .withColumn("share_pct", exact.percent("building_kw", "portfolio_kw"))
     )

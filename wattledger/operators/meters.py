@@ -4,18 +4,43 @@ Readings are always reduced by an aggregate before they are put in order, so cop
 A meter's whole history only meets in one task as summaries, whose number the calendar bounds.
 """
 
+from collections.abc import Callable
+from decimal import Decimal
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.frames import having, record
+from wattledger.frames import having
 from wattledger.functions import clock, exact
 from wattledger.functions.clock import QUARTER_HOUR
-from wattledger.scaling.ranking import latest_rows
 from wattledger.scaling.spans import Previous, merge_spans
 from wattledger.sources.schemas import METER
 
 SLOTS_PER_DAY = clock.DAY // QUARTER_HOUR
 SLOTS_PER_MASK = 63
+SLOTS_PER_BLOCK = 8
+
+
+def quarter_hours(readings: DataFrame, value_among: Callable[[Column], Column], *keys: Column) -> DataFrame:
+    """One value per meter, quarter hour and further ``keys``, packed into a row per two-hour block.
+
+    ``value_among(condition)`` aggregates the readings that meet a condition. ``values`` has one
+    entry for each slot from ``first_slot`` on. Packing sends an eighth of the rows through the shuffle.
+    """
+    place = F.col("slot") % SLOTS_PER_BLOCK
+    return (
+        having(readings, "building_id")
+        .withColumn("slot", clock.slot_number("reading_ts", QUARTER_HOUR))
+        .groupBy(*METER, *keys, (F.col("slot") - place).alias("first_slot"))
+        .agg(F.array(*[value_among(place == i) for i in range(SLOTS_PER_BLOCK)]).alias("values"))
+    )
+
+
+def _offset() -> Column:
+    """How far into its quarter hour a reading lies. A steady meter's readings all agree on this."""
+    minutes, seconds = F.minute("reading_ts") % 15, F.date_part(F.lit("SECOND"), "reading_ts")
+    return F.make_dt_interval(mins=minutes, secs=seconds).alias("offset")
 
 
 def _unbroken_stretches(readings: DataFrame) -> DataFrame:
@@ -25,11 +50,10 @@ def _unbroken_stretches(readings: DataFrame) -> DataFrame:
     meter sends one row through the shuffle for every 63 readings.
     """
     slot = clock.slot_number("reading_ts", QUARTER_HOUR)
-    offset = [F.minute("reading_ts") % 15, F.date_part(F.lit("SECOND"), "reading_ts")]
     masks = (
         having(readings, "building_id")
         .withColumn("slot", slot)
-        .groupBy(*METER, exact.quotient(F.col("slot"), SLOTS_PER_MASK), *offset)
+        .groupBy(*METER, exact.quotient(F.col("slot"), SLOTS_PER_MASK), _offset())
         .agg(
             F.min("reading_ts").alias("earliest"),
             F.bit_or(F.expr(f"shiftleft(1L, int(slot % {SLOTS_PER_MASK}))")).alias("mask"),
@@ -70,13 +94,42 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
     )
 
 
+def _near_a_repeat(readings: DataFrame) -> DataFrame:
+    """The latest reading per meter and time, wherever it might be in a run of three or more.
+
+    Such a run has two neighbours within one block of :func:`quarter_hours`, and reaches no further
+    than the blocks next to one that does. Missing energy is given as zero: neither makes a run.
+    """
+
+    def latest_energy(in_slot: Column) -> Column:
+        return F.max_by(F.coalesce("energy_kwh", F.lit(Decimal(0))), F.when(in_slot, F.col("reading_id")))
+
+    values = [F.nullifzero(F.col("values")[place]) for place in range(SLOTS_PER_BLOCK)]
+    has_repeat = F.greatest(*[before == after for before, after in pairwise(values)])
+    around = Window.partitionBy(*METER, "day").orderBy("first_slot")
+    slot = F.col("first_slot") + F.col("place")
+    # A day cannot see the blocks of the next, so the slots on either side of midnight always stay.
+    at_midnight = (slot % SLOTS_PER_DAY).isin(0, SLOTS_PER_DAY - 1)
+    return (
+        quarter_hours(readings, latest_energy, _offset())
+        .withColumn("day", exact.quotient(F.col("first_slot"), SLOTS_PER_DAY))
+        .withColumn("near", F.max(has_repeat).over(around.rangeBetween(-SLOTS_PER_BLOCK, SLOTS_PER_BLOCK)))
+        .select("*", F.posexplode("values").alias("place", "energy_kwh"))
+        .where(F.isnotnull("energy_kwh") & (F.col("near") | at_midnight))
+        .withColumn("first_ts", clock.slot_start(slot, QUARTER_HOUR) + F.col("offset"))
+        .select(*METER, "day", "first_ts", "energy_kwh")
+    )
+
+
 def stuck_meter_runs(readings: DataFrame, min_readings: int = 4) -> DataFrame:
     """Runs of readings, 15 minutes apart, that repeat one non-zero energy value.
 
-    A run has at least ``min_readings`` readings, which must be two or more. Of several readings
-    for one meter and time, the one with the highest id counts. Neighbours are compared within
-    each day, and only the two ends of each run and of each day go on to be joined across days.
+    A run has at least ``min_readings`` readings. Of several readings for one meter and time, the
+    one with the highest id counts. Neighbours are compared within each day, and only the two ends
+    of each run and of each day go on to be joined across days.
     """
+    if min_readings < 3:
+        raise ValueError("A run needs at least three readings.")
     step, energy = clock.duration(QUARTER_HOUR), F.col("energy_kwh")
 
     def repeats(neighbour: Previous) -> Column:
@@ -84,17 +137,13 @@ def stuck_meter_runs(readings: DataFrame, min_readings: int = 4) -> DataFrame:
         apart = F.abs(F.col("first_ts") - neighbour("first_ts"))
         return F.when(apart.isNotNull(), (apart == step) & energy.eqNullSafe(neighbour("energy_kwh")))
 
-    rows = having(readings, "building_id").select(
-        *METER, F.col("reading_ts").alias("first_ts"), "reading_id", energy
-    )
     day = Window.partitionBy(*METER, "day").orderBy("first_ts")
     links = {
         "follows": repeats(lambda name: F.lag(name).over(day)),
         "is_followed": repeats(lambda name: F.lead(name).over(day)),
     }
     ends = (
-        latest_rows(rows, [*METER, "first_ts"], "reading_id")
-        .withColumn("day", clock.day_of("first_ts"))
+        _near_a_repeat(readings)
         .withColumns(links)
         .where("(follows = is_followed) IS NOT TRUE")
         .withColumn("last_ts", F.col("first_ts"))
@@ -116,37 +165,41 @@ def regular_series(readings: DataFrame) -> DataFrame:
     ``fill_state`` is 'measured' where a reading has energy (the highest id wins), 'filled' where
     the meter's latest earlier measurement is carried on, and 'empty' before its first one.
     """
-    energy = F.col("energy_kwh")
-    slots = (
-        having(readings, "building_id")
-        .groupBy(*METER, clock.slot_number("reading_ts", QUARTER_HOUR).alias("slot"))
-        .agg(F.max_by(energy, F.when(energy.isNotNull(), F.col("reading_id"))).alias("energy_kwh"))
-    )
-    measurement = record(slot=F.col("slot"), energy_kwh=energy, measured=True)
-    days = slots.groupBy(*METER, exact.quotient(F.col("slot"), SLOTS_PER_DAY).alias("day")).agg(
-        F.sort_array(F.collect_list(F.when(energy.isNotNull(), measurement))).alias("values")
-    )
 
-    # Each day opens with the value carried in, and each value holds until the next one's slot.
-    earlier = Window.partitionBy(*METER).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.last(F.try_element_at("values", F.lit(-1))["energy_kwh"], ignorenulls=True)
-    midnight = F.col("day") * SLOTS_PER_DAY
-    opening = record(slot=midnight, energy_kwh=carried.over(earlier), measured=False)
-    holds = (
-        days.withColumn("until", F.array_append(F.col("values.slot"), midnight + SLOTS_PER_DAY))
-        .withColumn("value", F.array_prepend("values", opening))
-        .select(*METER, F.inline(F.arrays_zip("value", "until")))
-        .select(*METER, "value.*", "until")
-        .where("slot < until")
-    )
-    state = (
-        F.when(F.col("measured") & (F.col("held") == F.col("slot")), "measured")
-        .when(energy.isNotNull(), "filled")
-        .otherwise("empty")
+    def latest_energy(in_slot: Column) -> Column:
+        return F.max_by("energy_kwh", F.when(in_slot & F.isnotnull("energy_kwh"), F.col("reading_id")))
+
+    def block_at(offset: Column) -> Column:
+        block = F.try_element_at("blocks", F.col("midnight") + offset)
+        return F.coalesce(block, F.array_repeat(F.lit(None), SLOTS_PER_BLOCK))
+
+    def quarters(step: int) -> Column:
+        return F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1), F.lit(step))
+
+    midnight = (F.col("first_slot") - F.col("first_slot") % SLOTS_PER_DAY).alias("midnight")
+    earlier = Window.partitionBy(*METER).orderBy("midnight").rowsBetween(Window.unboundedPreceding, -1)
+    closing = F.get("values", F.array_max("measured"))
+    days = (
+        quarter_hours(readings, latest_energy)
+        .groupBy(*METER, midnight)
+        .agg(F.map_from_entries(F.collect_list(F.struct("first_slot", "values"))).alias("blocks"))
+        .withColumn("values", F.flatten(F.transform(quarters(SLOTS_PER_BLOCK), block_at)))
+        .withColumn("measured", F.filter(quarters(1), lambda quarter: F.get("values", quarter).isNotNull()))
+        .withColumn("carried", F.last(closing, ignorenulls=True).over(earlier))
     )
-    return holds.withColumn("held", F.explode(F.sequence("slot", F.col("until") - 1))).select(
-        *METER,
-        clock.slot_start("held", QUARTER_HOUR).alias("slot_start"),
-        energy,
-        state.alias("fill_state"),
+
+    # The value carried in, counted as quarter -1, and each measured one hold until the next.
+    source, until = F.col("from_quarter"), F.coalesce(F.get("measured", "next"), F.lit(SLOTS_PER_DAY))
+    energy = F.coalesce(F.get("values", source), "carried")
+    state = F.when(F.col("quarter") == source, "measured").when(energy.isNotNull(), "filled")
+    return (
+        days.select("*", F.posexplode(F.array_prepend("measured", -1)).alias("next", "from_quarter"))
+        .withColumn("quarter", F.explode(F.sequence(source, until - 1)))
+        .where("quarter >= 0")
+        .select(
+            *METER,
+            clock.slot_start(F.col("midnight") + F.col("quarter"), QUARTER_HOUR).alias("slot_start"),
+            energy.alias("energy_kwh"),
+            state.otherwise("empty").alias("fill_state"),
+        )
     )

@@ -11,7 +11,7 @@ from wattledger.session import broadcast_threshold, shuffle_partitions
 from wattledger.sources.checkpoints import pin_and_measure
 
 # A key is hot when it would fill more than one in this many parts of an average shuffle partition.
-LANES_PER_PARTITION = 4
+LANES_PER_PARTITION = 8
 
 # Keys that are that frequent stand out in a count of this share of the rows.
 COUNTED_SHARE = 0.02

@@ -12,6 +12,8 @@ from wattledger.frames import having, stack
 from wattledger.functions import clock, ratings
 from wattledger.operators import usage
 from wattledger.operators.billing import FLAT_RATES
+from wattledger.scaling.lookup import join_lookup
+from wattledger.sources.checkpoints import pin_and_measure
 from wattledger.sources.commits import AppendTable, BufferedTable, MergeTable
 from wattledger.sources.schemas import METER, READINGS
 from wattledger.streaming.job import StreamJob
@@ -150,11 +152,14 @@ class HourlyEnergy(StreamJob):
         return having(readings, "building_id").select(*self.IDENTITY, day)
 
     def write(self, batch: DataFrame, label: str) -> None:
+        keys = ["building_id", "day"]
+        touched, days = pin_and_measure(batch.select(*keys).distinct(), F.collect_set("day"))
         # The record is sorted by day, so only the row groups of the batch's days are opened.
-        days = [row.day for row in batch.select("day").distinct().collect()]
-        earlier = self.seen.read().where(F.col("day").isin(days)).withColumn("known", F.lit(True))
-        rivals = stack([batch, earlier]).groupBy(*batch.columns).agg(F.max("known").alias("known"))
-        unseen = rivals.where("known IS NULL").drop("known")
+        on_those_days = self.seen.read().where(F.col("day").isin(days))
+        earlier = join_lookup(on_those_days, touched, keys, spread_by="energy_kwh", how="left_semi")
+        rivals = stack([batch, earlier.withColumn("known", F.lit(True))])
+        distinct = rivals.groupBy(*batch.columns).agg(F.max("known").alias("known"))
+        unseen = distinct.where("known IS NULL").drop("known")
         self.seen.append(unseen.sortWithinPartitions("day"), label)
 
         hour = clock.slot_number("reading_ts", clock.HOUR).alias("hour")

@@ -36,4 +36,6 @@ def replay(tables: Tables, table: Table, work_dir: str, batches: int = 3) -> Dat
             writer = marked_writer(rows).option("maxRecordsPerFile", rows_per_file)
             writer.parquet(versions.next_folder(spark, copies.path(table)))
         folder, rows = copies.location(table), copies.read(table)
-    return arriving(spark, table, folder, math.ceil(len(rows.inputFiles()) / batches))
+    per_batch = len(rows.inputFiles()) / batches
+    # With only a few files, rounding up could leave fewer batches than were asked for.
+    return arriving(spark, table, folder, math.ceil(per_batch) if per_batch >= batches else int(per_batch))
