@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 
 from tests.helpers import assert_same_rows, readings, series, tuples
-from wattledger.operators import baseline, estimates, extracts, load_shapes
+from wattledger.operators import baseline, extracts, load_shapes
+from wattledger.plans.catalog import QUERIES
 from wattledger.sources.tables import Tables
 
 
@@ -16,13 +17,17 @@ def tables(request, spark):
     return Tables(spark, request.getfixturevalue(request.param))
 
 
+def rows_of(query: str, tables: Tables) -> list:
+    return QUERIES[query](tables.spark, tables.folder).collect()
+
+
 def has_rank(values: pd.Series, estimate: float, fraction: float, error: float) -> bool:
     below, up_to = (values < estimate).sum(), (values <= estimate).sum()
     return below <= (fraction + error) * len(values) + 1 and up_to >= (fraction - error) * len(values) - 1
 
 
 def test_estimated_quantiles_keep_their_rank_error(tables):
-    rows, found = tables.readings.toPandas(), estimates.measure_quantiles(tables.readings).collect()
+    rows, found = tables.readings.toPandas(), rows_of("approx_reading_quantiles", tables)
     assert len(found) == 20
     for name, percent, count, estimate in found:
         values = rows[name].dropna().astype(float)
@@ -32,7 +37,7 @@ def test_estimated_quantiles_keep_their_rank_error(tables):
 
 def test_outliers_are_counted_exactly_against_the_estimated_fences(tables):
     rows = tables.readings.toPandas().dropna(subset=["building_id", "energy_kwh"])
-    found = estimates.building_outliers(tables.readings).collect()
+    found = rows_of("approx_building_outliers", tables)
     assert sorted(row.building_id for row in found) == sorted(set(rows.building_id))
     for row in found:
         values = rows.energy_kwh[rows.building_id == row.building_id].astype(float)
@@ -50,7 +55,7 @@ def test_estimated_coverage_is_close_to_the_distinct_counts(tables):
         for label in ("%Y-%m-%d", "%Y-%m", "all")
         for period, group in rows.groupby(pd.to_datetime(rows.reading_ts).dt.strftime(label))
     }
-    found = estimates.coverage_by_period(tables.readings).collect()
+    found = rows_of("approx_reading_coverage", tables)
     assert sorted(row.period_label for row in found) == sorted(true)
     for period, count, *distinct in found:
         assert count == true[period][0]

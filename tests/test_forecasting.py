@@ -210,3 +210,6 @@ def test_errors_by_hand(spark):
     assert tuples(accuracy.accuracy_by_position(forecast, actual, points=2), "mae") == [(2,)]
     hourly = accuracy.hourly_comparison(forecast, actual).orderBy("hour_start")
     assert tuples(hourly, "forecasted", "actual") == [(1, 3.5), (6, 4), (0, None)]
+    assert accuracy.buildings_without_actuals(hourly).isEmpty()
+    unchecked = accuracy.hourly_comparison(forecast, actual.limit(0))
+    assert tuples(accuracy.buildings_without_actuals(unchecked)) == [(1, 3)]

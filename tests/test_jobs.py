@@ -41,6 +41,12 @@ WRITTEN = {
 }
 
 
+def exported(spark, refresh_dir, title, arrow_schema):
+    edition = jobs.report_export.current_edition(spark, f"{refresh_dir}/report_export")
+    schema = from_arrow_schema(arrow_schema, prefer_timestamp_ntz=True)
+    return load(spark, f"{edition}/{jobs.report_export.folder_name(title)}", schema, "csv").toArrow()
+
+
 def stop(*_):
     raise InterruptedError
 
@@ -102,12 +108,17 @@ def test_written_tables_hold_the_rows_of_their_queries(spark, refreshed, inputs,
     [title for title in reporting.MANAGEMENT_REPORTS if title.split()[0] not in ("Executive", "Forecast")],
 )
 def test_exported_reports_hold_the_rows_of_their_queries_in_order(spark, refreshed, inputs, title):
-    edition = jobs.report_export.current_edition(spark, f"{refreshed[0]}/report_export")
     expected = run_sql(reporting.MANAGEMENT_REPORTS[title], inputs["after"])
-    path = f"{edition}/{jobs.report_export.folder_name(title)}"
-    schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
-    exported = load(spark, path, schema, "csv")
-    assert_same_rows(exported.toArrow(), expected, in_order=True)
+    assert_same_rows(exported(spark, refreshed[0], title, expected.schema), expected, in_order=True)
+
+
+@pytest.mark.parametrize(
+    ("chart", "query"),
+    [("forecast_chart", "recent_actual_and_forecast"), ("anomaly_chart", "anomaly_overlay")],
+)
+def test_exported_charts_hold_the_rows_of_their_queries(spark, refreshed, inputs, chart, query):
+    expected = run_sql(sql_for(query), inputs["after"])
+    assert_same_rows(exported(spark, refreshed[0], chart, expected.schema), expected)
 
 
 def test_a_new_export_supersedes_the_old_and_omits_empty_reports(spark, refreshed, empty_dir, tmp_path):

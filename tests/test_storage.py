@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, frame, physical_plan, series, tuples, write_tables
 from wattledger import jobs
 from wattledger.forecasting import store
+from wattledger.operators.constraints import as_declared
 from wattledger.sources import folders
 from wattledger.sources.commits import AppendTable, BufferedTable, MergeTable
 from wattledger.sources.database import Database
 from wattledger.sources.reports import load, read_report, save, write_report
-from wattledger.sources.schemas import FINDINGS, FORECASTS, READINGS, WEATHER
+from wattledger.sources.schemas import FINDINGS, FORECASTS, PEAKS, READINGS, WEATHER
 from wattledger.sources.tables import Tables
 
 NOW = datetime(2025, 1, 16)
@@ -152,6 +153,9 @@ def test_tables_and_queries_come_out_of_a_database_unchanged(spark, odd_dir, tmp
         assert_same_rows(Tables(spark, str(tmp_path)).read(declared).toArrow(), rows.toArrow())
     linked = database.read_query(spark, "SELECT reading_id FROM anomalies", "reading_id")
     assert linked.rdd.getNumPartitions() == 3 and linked.count() == source.findings.count()
+    clock_times = "SELECT anomaly_id AS peak_id, TIME('02:15:00') AS peak_start_time FROM anomalies"
+    peaks = as_declared(database.read_query(spark, clock_times, "peak_id"), PEAKS)
+    assert tuples(peaks.select("peak_start_time", "peak_end_time").distinct()) == [("02:15:00", None)]
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):

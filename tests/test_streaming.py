@@ -3,17 +3,19 @@
 import random
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows
+from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, run_sql, series, tuples
 from tests.odd_tables import odd_tables
 from wattledger import cli
 from wattledger.detection import detector
+from wattledger.jobs.upload_ingest import quarantine
 from wattledger.plans.catalog import sql_for
-from wattledger.sources.schemas import READINGS
+from wattledger.sources.schemas import READINGS, UPLOADS
 from wattledger.sources.tables import Tables
-from wattledger.streaming import alerts, monitors
+from wattledger.streaming import alerts, ingest, monitors
 from wattledger.streaming.sources import arriving, replay
 
 
@@ -41,6 +43,32 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, odd_dir, tmp_pa
     assert_matches_sql(result, sql_for(f"stream_{name}"), odd_dir)
 
 
+def test_each_invalid_upload_is_quarantined_once_with_its_reason(spark, odd_dir, tmp_path):
+    tables = Tables(spark, odd_dir)
+    job, stream = ingest.UploadIngest(spark, str(tmp_path), tables), replay(tables, UPLOADS, str(tmp_path))
+    job.catch_up(stream)
+    forget_last_batch(tmp_path)
+    job.catch_up(stream)
+    refused = run_sql(sql_for("upload_ingest"), odd_dir).filter(pc.field("outcome") != "loaded")
+    kept = quarantine(spark, str(tmp_path)).read().selectExpr("upload_id", "reason AS outcome")
+    assert_same_rows(kept.toArrow(), refused.select(kept.columns))
+
+
+def test_a_running_stream_shows_each_batch_in_its_result(spark, tmp_path):
+    landing, job, seen = tmp_path / "landing", monitors.HourlyEnergy(spark, str(tmp_path / "hours")), []
+    landing.mkdir()
+    query = job.start(arriving(spark, READINGS, str(landing)))
+    try:
+        for number, energies in enumerate([[1], [1, 2]]):
+            pq.write_table(arrow_table(READINGS, series(1, energies)), landing / ".partial")
+            (landing / ".partial").rename(landing / f"{number}.parquet")
+            query.processAllAvailable()
+            seen += tuples(job.result(), "readings", "total_kwh")
+    finally:
+        query.stop()
+    assert seen == [(1, 1), (2, 3)]
+
+
 def test_hourly_energy_recovers_from_a_stop_between_its_two_tables(spark, odd_dir, tmp_path):
     job = monitors.HourlyEnergy(spark, str(tmp_path))
     stream = replay(Tables(spark, odd_dir), READINGS, str(tmp_path), batches=2)

@@ -58,7 +58,7 @@ def stream_job(name: str, stored: Tables, output_dir: str) -> StreamJob:
         case "upload_ingest":
             return ingest.UploadIngest(spark, output_dir, stored)
         case "forecast_alerts":
-            return alerts.ForecastAlerts(spark, output_dir, stored.forecasts)
+            return alerts.ForecastAlerts(spark, output_dir, lambda: stored.forecasts)
         case "finding_context":
             return alerts.FindingContext(spark, output_dir)
         case "anomaly_scores":

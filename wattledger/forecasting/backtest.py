@@ -11,6 +11,7 @@ from wattledger.functions import clock
 from wattledger.operators.weather import daily_temperatures
 from wattledger.scaling.lookup import join_lookup
 from wattledger.sources.checkpoints import pin
+from wattledger.sources.schemas import READING_ESSENTIALS
 
 
 def backtest(
@@ -30,8 +31,8 @@ def backtest(
         .groupBy("building_id")
         .agg((F.max("last_ds") - clock.duration(hours * clock.HOUR)).alias("cutoff"))
     )
-    measured = having(readings, "energy_kwh")
-    marked = join_lookup(measured, cutoffs, ["building_id"], spread_by="reading_id")
+    measured = having(readings, "energy_kwh").select(*READING_ESSENTIALS)
+    marked = pin(join_lookup(measured, cutoffs, ["building_id"], spread_by="reading_id"))
     seen, unseen = marked.where("reading_ts <= cutoff"), marked.where("reading_ts > cutoff")
     models = fit_models(seen, pin(training.training_days(seen, temperatures)), spec)
 

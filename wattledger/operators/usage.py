@@ -47,8 +47,3 @@ def combine(totals: DataFrame, *periods: ColumnOrName) -> DataFrame:
     }
     present = [merge.alias(name) for name, merge in merges.items() if name in totals.columns]
     return totals.groupBy("building_id", *periods).agg(*present)
-
-
-def months_to_years(monthly: DataFrame) -> DataFrame:
-    """Turn :func:`by_month` totals into :func:`by_year` totals."""
-    return combine(monthly, F.year("month_start").alias("year"))

@@ -91,8 +91,8 @@ QUALIFY row_number() OVER (
 
 def stream_forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for every arriving reading that is far from its stored forecast."""
-    forecasts = Tables(spark, data_dir).forecasts
-    job = alerts.ForecastAlerts(spark, scratch_folder(spark, "forecast-alerts"), forecasts)
+    tables = Tables(spark, data_dir)
+    job = alerts.ForecastAlerts(spark, scratch_folder(spark, "forecast-alerts"), lambda: tables.forecasts)
     return job.catch_up(_replayed(spark, data_dir))
 
 

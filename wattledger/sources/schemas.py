@@ -10,8 +10,9 @@ class Table:
     """A declared table. Its first column is its key.
 
     ``varchar(n)`` columns are read as plain strings, so that overlong values can be reported
-    instead of failing the scan. ``aliases`` maps a column to a name that older exports give it.
-    Tables with a ``time_column`` are stored for lookup by building and time.
+    instead of failing the scan, and ``time`` columns are text in the form ``HH:mm:ss``. ``aliases``
+    maps a column to a name that older exports give it. Tables with a ``time_column`` are stored
+    for lookup by building and time.
     """
 
     name: str
@@ -31,7 +32,8 @@ class Table:
 
     @property
     def types(self) -> dict[str, str]:
-        return self.columns | dict.fromkeys(self.max_lengths, "string")
+        as_text = [name for name, kind in self.columns.items() if kind == "time" or "varchar" in kind]
+        return self.columns | dict.fromkeys(as_text, "string")
 
     @property
     def schema(self) -> str:
@@ -115,8 +117,8 @@ PEAKS = Table(
         "peak_id": "bigint",
         "building_id": "bigint",
         "peak_date": "date",
-        "peak_start_time": "string",
-        "peak_end_time": "string",
+        "peak_start_time": "time",
+        "peak_end_time": "time",
         "energy_kwh": "decimal(12,3)",
         "demand_kw": "decimal(10,3)",
         "cost_impact_eur": "decimal(12,2)",

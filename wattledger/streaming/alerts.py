@@ -1,5 +1,6 @@
 """Streams that append a verdict for each arriving reading or finding."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -23,10 +24,11 @@ ESSENTIALS_SCHEMA = READINGS.schema_of(READING_ESSENTIALS)
 class ForecastAlerts(StreamJob):
     """An alert for each reading that misses its hour's forecast by ``tolerance`` of itself or more.
 
-    The forecast is the mean of the stored ``forecasts`` for the hour, raised to zero.
+    The forecast is the mean of the stored ones for the hour, raised to zero. ``forecasts`` is asked
+    for them at every batch, so a new forecast run counts without a restart.
     """
 
-    forecasts: DataFrame
+    forecasts: Callable[[], DataFrame]
     tolerance: Decimal = Decimal("0.6")
 
     @property
@@ -41,7 +43,7 @@ class ForecastAlerts(StreamJob):
     def write(self, batch: DataFrame, label: str) -> None:
         hour = clock.slot_number("forecast_timestamp", clock.HOUR).alias("hour")
         expected = (
-            having(self.forecasts, "building_id", "forecast_timestamp", "forecast_energy_kwh")
+            having(self.forecasts(), "building_id", "forecast_timestamp", "forecast_energy_kwh")
             .groupBy("building_id", hour)
             .agg(
                 F.count("*").alias("runs"),
