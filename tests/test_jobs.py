@@ -122,10 +122,10 @@ def test_exported_charts_hold_the_rows_of_their_queries(spark, refreshed, inputs
 
 
 def test_a_new_export_supersedes_the_old_and_omits_empty_reports(spark, refreshed, empty_dir, tmp_path):
-    (tmp_path / "00000007").symlink_to(f"{refreshed[0]}/report_export/00000001")
-    (tmp_path / "00000008").mkdir()
+    (tmp_path / "v00000007").symlink_to(f"{refreshed[0]}/report_export/v00000001")
+    (tmp_path / "v00000008").mkdir()
     assert jobs.report_export.current_edition(spark, str(tmp_path)).endswith("7")
-    assert {"forecast_chart", "anomaly_chart"} < set(os.listdir(tmp_path / "00000007"))
+    assert {"forecast_chart", "anomaly_chart"} < set(os.listdir(tmp_path / "v00000007"))
 
     jobs.report_export.run(spark, empty_dir, str(tmp_path), file_format="parquet")
     edition = jobs.report_export.current_edition(spark, str(tmp_path))

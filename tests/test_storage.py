@@ -104,7 +104,9 @@ def test_clustering_keeps_all_rows_and_lets_lookups_skip(spark, odd_dir, tmp_pat
     jobs.store_load.cluster(spark, raw.folder, stored.folder)
     for declared in jobs.store_load.TIMED_TABLES:
         assert_same_rows(stored.read(declared).toArrow(), raw.read(declared).toArrow())
-    for file in tmp_path.glob("energy_readings.parquet/*/*.parquet"):
+    files = list(Path(stored.location(READINGS)).glob("*/*.parquet"))
+    assert files
+    for file in files:
         rows = pd.read_parquet(file)
         assert rows.equals(rows.sort_values(["building_id", "reading_ts"], na_position="first"))
 
@@ -132,6 +134,12 @@ def test_a_report_is_only_replaced_by_a_finished_one(spark, tmp_path):
     assert read_report(spark, str(tmp_path)).count() == 3
 
 
+def test_a_half_written_store_is_an_error_and_not_an_empty_table(spark, tmp_path):
+    (tmp_path / "buildings.parquet" / "v00000001").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="finished"):
+        Tables(spark, str(tmp_path)).buildings.count()
+
+
 def test_csv_reports_survive_quotes_padding_and_line_breaks(spark, odd_dir, tmp_path):
     log = Tables(spark, odd_dir).findings
     save(log, str(tmp_path / "log"), "csv")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from wattledger.functions import ColumnOrName
 from wattledger.functions.exact import unit_hash
 from wattledger.session import broadcast_threshold, shuffle_partitions
 from wattledger.sources.checkpoints import pin_and_measure
@@ -18,7 +19,7 @@ COUNTED_SHARE = 0.02
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: ColumnOrName, how: str = "inner"
 ) -> DataFrame:
     """Join ``lookup`` to ``rows`` on ``keys``; ``how`` is inner, left, left_semi or left_anti.
 
@@ -45,7 +46,7 @@ def join_lookup(
     return dealt.drop("_lanes").join(copied.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: ColumnOrName) -> DataFrame:
     """The hot keys and the lanes each needs. This decides only where rows go, never which.
 
     Each holds more than one part in ``parts`` of the counted rows, so there are fewer than ``parts``.

@@ -45,9 +45,7 @@ def write_report(report: DataFrame, path: str) -> DataFrame:
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """The current version of a report."""
-    if not (folder := versions.current(spark, path)):
-        raise FileNotFoundError(f"No finished report in {path}")
-    return spark.read.parquet(folder)
+    return spark.read.parquet(versions.resolve(spark, path))
 
 
 def write_reports(

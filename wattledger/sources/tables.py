@@ -32,7 +32,7 @@ class Tables:
 
     def location(self, table: Table) -> str:
         """Where the table's current rows are."""
-        return versions.current(self.spark, self.path(table)) or self.path(table)
+        return versions.resolve(self.spark, self.path(table))
 
     def read(self, table: Table) -> DataFrame:
         """All rows of ``table``, with its declared columns and types."""

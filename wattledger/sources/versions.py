@@ -2,7 +2,7 @@
 
 Every write is an ordinary Spark write into a new folder under its table's path, and counts once
 Spark has marked that folder complete. A stopped job therefore leaves the earlier state readable,
-and no rename has to be atomic. A folder's name is its number, and may end in a label.
+and no rename has to be atomic. Names run from ``v00000001`` on, and may end in a label.
 """
 
 from urllib.parse import quote, unquote
@@ -11,11 +11,11 @@ from pyspark.sql import SparkSession
 
 from wattledger.sources.folders import COMPLETE_MARKER, matching
 
-NUMBERED = "[0-9]" * 8 + "*"
+NUMBERED = "v" + "[0-9]" * 8 + "*"
 
 
 def number_of(name: str) -> int:
-    return int(name.partition("-")[0])
+    return int(name.removeprefix("v").partition("-")[0])
 
 
 def label_of(name: str) -> str:
@@ -37,7 +37,16 @@ def current(spark: SparkSession, path: str, last_written: str = "") -> str | Non
     return f"{path}/{names[-1]}" if names else None
 
 
+def resolve(spark: SparkSession, path: str) -> str:
+    """Where to read ``path``: its :func:`current` version, or itself if it has no versions at all."""
+    if not matching(spark, path, NUMBERED):
+        return path
+    if not (folder := current(spark, path)):
+        raise FileNotFoundError(f"No write to {path} has been finished.")
+    return folder
+
+
 def next_folder(spark: SparkSession, path: str, label: str | None = None) -> str:
     """The folder for the next write under ``path``. Unfinished ones are left as they are."""
     number = max(map(number_of, matching(spark, path, NUMBERED)), default=0) + 1
-    return f"{path}/{number:08d}" + (f"-{quote(label, safe='')}" if label else "")
+    return f"{path}/v{number:08d}" + (f"-{quote(label, safe='')}" if label else "")

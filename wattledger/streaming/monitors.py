@@ -155,8 +155,8 @@ class HourlyEnergy(StreamJob):
         keys = ["building_id", "day"]
         touched, days = pin_and_measure(batch.select(*keys).distinct(), F.collect_set("day"))
         # The record is sorted by day, so only the row groups of the batch's days are opened.
-        on_those_days = self.seen.read().where(F.col("day").isin(days))
-        earlier = join_lookup(on_those_days, touched, keys, spread_by="energy_kwh", how="left_semi")
+        same_days = self.seen.read().where(F.col("day").isin(days))
+        earlier = join_lookup(same_days, touched, keys, spread_by=F.struct(*self.IDENTITY), how="left_semi")
         rivals = stack([batch, earlier.withColumn("known", F.lit(True))])
         distinct = rivals.groupBy(*batch.columns).agg(F.max("known").alias("known"))
         unseen = distinct.where("known IS NULL").drop("known")
