@@ -1,7 +1,8 @@
 """Toxicity of documents, scored on text from which disguises have been removed.
 
-A few words are enough to make a long document toxic, so the model is a noisy OR: each cue, which is
-a word or the stem of one, has its own chance of doing so, and harmless text does not dilute it.
+A cue is a word, or the stem of one, that toxic documents have far more often than clean ones. A
+document is as toxic as its worst passage: cues that stand close together add up, chance matches that
+lie far apart do not, and no amount of harmless text around a passage dilutes it.
 """
 
 import math
@@ -17,53 +18,63 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wattledger.functions import ColumnOrName
-from wattledger.llm.deobfuscation import CharacterModel, fit_character_model
+from wattledger.llm.deobfuscation import fit_character_model
 from wattledger.llm.labelled import training_sample
 from wattledger.llm.minhash import shingles
 from wattledger.llm.workers import column_function, map_rows, share
 from wattledger.sources.checkpoints import pin, pin_and_measure
 
 WORD = re.compile(r"[^\W\d_]+")
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (6, 5, 4)
 
-# The cues that training chooses from.
-MAX_CANDIDATES = 4096
+# A passage loses one unit of evidence over this many characters.
+FADE_CHARACTERS = 400
 
-# A cue whose lean towards toxic documents has this log likelihood ratio is no accident.
-SIGNIFICANT = 15.0
+# Training chooses from this many cues, each of which occurs in at least two toxic examples.
+MAX_CANDIDATES = 4096
 
-# Short of that, it must be the best account of at least this many documents that no other cue explains.
-MIN_UNEXPLAINED = 3
+# The log likelihood ratio from which a cue's lean towards toxic documents is no accident, and the one
+# that is enough for the best account of toxic documents that no other cue explains.
+SIGNIFICANT, SUGGESTIVE = 15.0, 5.0
 
 # Examples that share a quarter of this many smallest shingle hashes are copies, and count once.
 SKETCH_SIZE = 16
 
-# A chosen cue is taken to be this telling, with the weight of this many examples.
-PRIOR_CHANCE, PRIOR_WEIGHT = 0.8, 0.25
-EM_ROUNDS = 200
+NEWTON_STEPS = 50
 
 
 class Lexicon:
-    """Cues with their chances of making a document toxic."""
+    """Cues with their weights: the log of how much likelier each is in toxic text than in clean."""
 
-    def __init__(self, chances: Mapping[str, float]):
-        self.chances = dict(chances)
+    def __init__(self, weights: Mapping[str, float]):
+        self.weights = dict(weights)
         self.search = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for cue in chances:
+        for cue in weights:
             self.search.add_word(cue.rstrip("-"))
         self.search.make_automaton()
 
-    def score(self, restored: str) -> float:
-        starts = {end + 1 - length for end, length in self.search.iter(restored)} if self.chances else ()
-        words = {WORD.match(restored, at)[0] for at in starts if not (at and WORD.match(restored[at - 1]))}
-        found = sorted({cue for word in words for cue in _cues(word)})
-        return 1.0 - math.prod(1 - self.chances.get(cue, 0) for cue in found)
+    def evidence(self, restored: str) -> float:
+        """The weight of the worst passage, in which each word counts once, by its most specific cue."""
+        starts = {end + 1 - length for end, length in self.search.iter(restored)} if self.weights else ()
+        worst, passage, counted, last = 0.0, 0.0, set(), 0
+        for start in sorted(at for at in starts if not (at and WORD.match(restored[at - 1]))):
+            passage, last = passage - (start - last) / FADE_CHARACTERS, start
+            if passage <= 0:
+                passage, counted = 0.0, set()
+            if (word := WORD.match(restored, start)[0]) not in counted:
+                counted.add(word)
+                passage += next((self.weights[cue] for cue in _cues(word) if cue in self.weights), 0)
+            worst = max(worst, passage)
+        return worst
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     characters: Broadcast
     lexicon: Lexicon
+    # The log odds of being toxic, as a line in the evidence.
+    intercept: float
+    slope: float
 
     def restore(self, text: ColumnOrName) -> Column:
         """A text in lower case with its disguised words decoded; null gives an empty text."""
@@ -72,8 +83,12 @@ class ToxicityModel:
 
     def score(self, text: ColumnOrName) -> Column:
         """The chance that a whole text is toxic. It is 0 without a cue, as for null and empty texts."""
-        characters, lexicon = self.characters, self.lexicon
-        return column_function(lambda given: lexicon.score(characters.value.restore(given)), "double")(text)
+
+        def chance(given: str | None) -> float:
+            evidence = self.lexicon.evidence(self.characters.value.restore(given))
+            return evidence and _logistic(self.intercept + self.slope * evidence)
+
+        return column_function(chance, "double")(text)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_examples: int = 8192) -> ToxicityModel:
@@ -86,41 +101,47 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_examples: int = 8192
 
     def described(examples: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, label, text in examples:
-            yield doc_id, label, *_describe(characters.value, text)
+            restored = characters.value.restore(text.decode(errors="replace"))
+            yield doc_id, label, restored, *_describe(restored)
 
-    schema = "doc_id long, label int, cues map<string, int>, sketch array<long>"
+    schema = "doc_id long, label int, restored string, cues map<string, int>, sketch array<long>"
     examples, (toxic_cues, all_cues) = pin_and_measure(
         map_rows(training_sample(docs, labels, max_examples), described, schema),
         F.struct(F.sum(F.col("label") * F.size("cues")), F.sum(F.size("cues"))),
     )
+    lexicon = Lexicon(_cue_weights(*_mentions(examples), ((toxic_cues or 0) + 1) / ((all_cues or 0) + 2)))
+    weighed = examples.select(column_function(lexicon.evidence, "double")("restored"), "label").collect()
+    return ToxicityModel(characters, lexicon, *_calibration(sorted(weighed)))
+
+
+def _cues(word: str) -> list[str]:
+    return [word, *(f"{word[:length]}-" for length in STEM_LENGTHS if length <= len(word))]
+
+
+def _describe(restored: str) -> tuple[list, list[int]]:
+    """How many different words of a text show each cue, and the sketch that its copies would share."""
+    cues = Counter(cue for word in set(WORD.findall(restored)) for cue in _cues(word))
+    return list(cues.items()), shingles(restored.encode(), 5)[:SKETCH_SIZE].view(np.int64).tolist()
+
+
+def _mentions(examples: DataFrame) -> tuple[dict[str, dict[int, int]], dict[str, int]]:
+    """For each candidate cue: its words in each toxic example, and in all clean ones together."""
     mentions = examples.select("doc_id", "label", F.explode("cues").alias("cue", "words"))
+    toxic, clean = (F.sum(F.when(F.col("label") == n, F.col("words")).otherwise(0)) for n in (1, 0))
     candidates = pin(
         mentions.groupBy("cue")
-        .agg(F.sum("label").alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
-        .where((F.col("toxic") >= MIN_UNEXPLAINED) & (F.col("toxic") > F.col("clean")))
-        .orderBy(F.desc(F.col("toxic") / (F.col("clean") + 1)), "cue")
+        .agg(F.sum("label").alias("toxic_examples"), toxic.alias("toxic"), clean.alias("clean"))
+        .where("toxic_examples > 1 AND toxic > clean")
+        .orderBy(F.desc(F.col("toxic") - F.col("clean")), "cue")
         .limit(MAX_CANDIDATES)
     )
     found = mentions.where("label = 1").join(F.broadcast(candidates), "cue").toArrow().to_pylist()
     originals = _originals(examples.where("label = 1").select("doc_id", "sketch").collect())
-    toxic: dict[str, dict[int, int]] = defaultdict(dict)
+    in_toxic = defaultdict(dict)
     for mention in found:
         if mention["doc_id"] in originals:
-            toxic[mention["cue"]][mention["doc_id"]] = mention["words"]
-    clean = {mention["cue"]: mention["clean"] for mention in found}
-    chosen = _choose_cues(toxic, clean, ((toxic_cues or 0) + 1) / ((all_cues or 0) + 2))
-    return ToxicityModel(characters, Lexicon(_noisy_or({cue: list(toxic[cue]) for cue in chosen}, clean)))
-
-
-def _cues(word: str) -> list[str]:
-    return [word, *(f"{word[:length]}-" for length in STEM_LENGTHS if length <= len(word))]
-
-
-def _describe(characters: CharacterModel, text: bytes) -> tuple[list, list[int]]:
-    """How many different words of a text show each cue, and the sketch that its copies would share."""
-    words = set(WORD.findall(characters.restore(text.decode(errors="replace"))))
-    cues = Counter(cue for word in words for cue in _cues(word))
-    return list(cues.items()), shingles(text, 5)[:SKETCH_SIZE].view(np.int64).tolist()
+            in_toxic[mention["cue"]][mention["doc_id"]] = mention["words"]
+    return in_toxic, {mention["cue"]: mention["clean"] for mention in found}
 
 
 def _originals(examples: Sequence[Row]) -> set[int]:
@@ -133,41 +154,40 @@ def _originals(examples: Sequence[Row]) -> set[int]:
     return originals
 
 
-def _choose_cues(toxic: Mapping[str, Mapping[int, int]], clean: Mapping[str, int], share: float) -> list[str]:
-    """The significant cues, then greedily more for what they leave unexplained.
+def _cue_weights(toxic: Mapping[str, dict], clean: Mapping[str, int], by_chance: float) -> dict[str, float]:
+    """Take the significant cues, then greedily more for the examples that those leave unexplained.
 
-    By chance alone, ``share`` of a cue's documents would be toxic.
+    ``by_chance`` is the share of a cue's words that would be in toxic examples if it meant nothing.
     """
 
-    def evidence(hits: int, misses: int) -> float:
-        parts = [(hits, share), (misses, 1 - share)] if hits > share * (hits + misses) else []
-        return sum(count * math.log(count / (hits + misses) / expected) for count, expected in parts if count)
+    def surprise(cue: str, ignoring: set[int]) -> float:
+        found = [words for doc_id, words in toxic[cue].items() if doc_id not in ignoring]
+        hits, total = sum(found), sum(found) + clean[cue]
+        if len(found) < 2 or hits <= by_chance * total:
+            return 0.0
+        sides = [(hits, by_chance), (clean[cue], 1 - by_chance)]
+        return sum(count * math.log(count / total / expected) for count, expected in sides if count)
 
-    chosen = [cue for cue in sorted(toxic) if evidence(len(toxic[cue]), clean[cue]) >= SIGNIFICANT]
-    chances = _noisy_or({cue: list(toxic[cue]) for cue in chosen}, clean)
-    explained = {doc_id for cue in chosen if chances[cue] > 0.5 for doc_id in toxic[cue]}
+    chosen = [cue for cue in toxic if surprise(cue, set()) >= SIGNIFICANT]
+    explained = {doc_id for cue in chosen for doc_id in toxic[cue]}
     left = toxic
-    while True:
-        left = {cue: {doc: n for doc, n in found.items() if doc not in explained} for cue, found in left.items()}
-        left = {cue: found for cue, found in left.items() if len(found) >= MIN_UNEXPLAINED * (clean[cue] + 1)}
-        if not left:
-            return chosen
-        best = max(left, key=lambda cue: (evidence(len(left[cue]), clean[cue]), sum(left[cue].values()), cue))
-        chosen.append(best)
-        explained.update(left[best])
-
-
-def _noisy_or(toxic: Mapping[str, Sequence[int]], clean: Mapping[str, int]) -> dict[str, float]:
-    """Each cue's chance by expectation maximisation, from the toxic documents and clean counts of each."""
-    if not toxic:
-        return {}
-    hits = np.array([len(doc_ids) for doc_ids in toxic.values()])
-    seen = hits + np.array([clean[cue] for cue in toxic])
-    cue = np.repeat(np.arange(len(toxic)), hits)
-    doc = np.unique(np.concatenate([sorted(doc_ids) for doc_ids in toxic.values()]), return_inverse=True)[1]
-    chances = np.full(len(toxic), PRIOR_CHANCE)
-    for _ in range(EM_ROUNDS):
-        doc_chances = -np.expm1(np.bincount(doc, np.log1p(-chances[cue])))
-        blame = np.bincount(cue, chances[cue] / doc_chances[doc])
-        chances = (blame + PRIOR_CHANCE * PRIOR_WEIGHT) / (seen + PRIOR_WEIGHT)
-    return dict(zip(toxic, chances.tolist()))
+    while left := {cue: gain for cue in left if (gain := surprise(cue, explained)) >= SUGGESTIVE}:
+        chosen.append(max(left, key=lambda cue: (left[cue], cue)))
+        explained.update(toxic[chosen[-1]])
+    odds = by_chance / (1 - by_chance)
+    return {cue: math.log(sum(toxic[cue].values()) / (clean[cue] + 1) / odds) for cue in sorted(chosen)}
+
+
+def _calibration(weighed: Sequence[tuple[float, int]]) -> list[float]:
+    """Intercept and slope of a logistic regression of labels on evidence, with a weak normal prior."""
+    evidence, labels = np.array(weighed, float).reshape(-1, 2).T
+    design, line, ridge = np.stack([np.ones(len(labels)), evidence]), np.zeros(2), 0.1 * np.eye(2)
+    for _ in range(NEWTON_STEPS):
+        chances = _logistic(line @ design)
+        curvature = (design * chances * (1 - chances)) @ design.T + ridge
+        line += np.linalg.solve(curvature, design @ (labels - chances) - ridge @ line)
+    return line.tolist()
+
+
+def _logistic(log_odds):
+    return (1 + np.tanh(log_odds / 2)) / 2
