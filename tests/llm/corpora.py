@@ -23,7 +23,8 @@ ODD_TEXTS = [
     "one",
     "One two  THREE\n\n\nfour ",
     "it's 12,5%!  \n  Große Straße İstanbul ΟΔΥΣΣΕΥΣ 漢字かな 🙂🙂",
-    "no\N{NO-BREAK SPACE}break \N{NO-BREAK SPACE} and\N{IDEOGRAPHIC SPACE} wide \N{LOWER ONE EIGHTH BLOCK} mark",
+    "no\N{NO-BREAK SPACE}break \N{NO-BREAK SPACE} and\N{IDEOGRAPHIC SPACE} wide",
+    "the \N{LOWER ONE EIGHTH BLOCK} mark",
     "before<|endoftext|> <s>after</s> <unk> <0x41>",
     "nul \x00 and \x1c controls \x85 ",
     "x" * 5000,
@@ -112,5 +113,7 @@ def plan_nodes(result: DataFrame, pattern: str) -> list[str]:
 
 def held_out_rates(scores: DataFrame, data_dir: str, label: str) -> tuple[float, float]:
     """Among held-out documents, the shares of label 0 and of label 1 that are predicted right."""
-    joined = scores.where("held_out").toPandas().merge(pq.read_table(f"{data_dir}/labels.parquet").to_pandas())
+    joined = scores.where("held_out").toPandas().merge(
+        pq.read_table(f"{data_dir}/labels.parquet").to_pandas()
+    )
     return tuple((joined.predicted == joined[label]).groupby(joined[label]).mean())

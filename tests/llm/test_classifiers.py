@@ -25,7 +25,10 @@ def labels_of(spark, zeros, ones):
 
 
 def applied(spark, column, texts):
-    return [value for _, value in sorted(documents(spark, list(enumerate(texts))).select("doc_id", column).collect())]
+    return [
+        value
+        for _, value in sorted(documents(spark, list(enumerate(texts))).select("doc_id", column).collect())
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +55,9 @@ def test_disguised_words_are_restored_and_caught(spark, toxicity):
         "st*p!d": "stupid",
     }
     texts = [f"the {word} is" for word in disguises]
-    assert applied(spark, toxicity.restore("text"), texts) == [f"the {word} is" for word in disguises.values()]
+    assert applied(spark, toxicity.restore("text"), texts) == [
+        f"the {word} is" for word in disguises.values()
+    ]
     assert min(applied(spark, toxicity.score("text"), texts)) > 0.9
     plain = ["in 2015 kalo, 3.5 and $40!", "kalo!! mine$$$", ""]
     assert applied(spark, toxicity.restore("text"), plain) == plain
@@ -86,7 +91,9 @@ def test_one_insult_counts_in_a_long_text_and_copies_teach_no_cues(spark, toxici
 
 
 def test_votes_equal_a_search_over_all_examples(spark, quality):
-    texts = [prose(500, 80), " | ".join(prose(501, 40).upper().split()), f"{prose(502, 50)} {JUNK[0][1][:200]}"]
+    texts = [
+        prose(500, 80), " | ".join(prose(501, 40).upper().split()), f"{prose(502, 50)} {JUNK[0][1][:200]}"
+    ]
     voters, expected = quality.voters.value, []
     for vector in voters.space.embed([text.encode() for text in texts]):
         nearest = sorted(zip(map(float, voters.vectors @ vector), voters.labels))[-15:]
@@ -123,7 +130,9 @@ def test_the_training_sample_is_bounded_and_repeatable(spark):
     assert len(first) == 25 and sorted(first) == sorted(second)
 
 
-@pytest.mark.parametrize(("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")])
+@pytest.mark.parametrize(
+    ("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
+)
 def test_held_out_labels_are_predicted_but_never_read(spark, medium_dir, tmp_path, query, label):
     scores = query(spark, medium_dir)
     assert plan_nodes(scores, "Exchange|Python") == ["ArrowEvalPython"]

@@ -22,7 +22,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_a_rerun_resumes(spark, t
         (305, ITEM),
     ]
     labels = [(n, int(n < 230), int(200 <= n < 230)) for n in range(260)]
-    folder = write_corpus(tmp_path, documents=CLEAN + TOXIC + JUNK + planted, labels=labels, benchmark=[(1, ITEM)])
+    folder = write_corpus(
+        tmp_path, documents=CLEAN + TOXIC + JUNK + planted, labels=labels, benchmark=[(1, ITEM)]
+    )
     packed = corpus_pipeline.run(spark, folder, f"{tmp_path}/out")
 
     left = {n for n, _ in CLEAN + TOXIC + JUNK + planted}
@@ -37,7 +39,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_a_rerun_resumes(spark, t
     assert sorted(corpus_pipeline.run(spark, folder, f"{tmp_path}/out").collect()) == sorted(packed.collect())
 
 
-@pytest.mark.parametrize(("rows", "expected"), [(odd_rows(), [15, 11, 14, 15]), ([], [0] * 4)], ids=["odd", "empty"])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [(odd_rows(), [16, 12, 15, 16]), ([], [0] * 4)], ids=["odd", "empty"]
+)
 def test_every_stage_takes_odd_and_empty_tables(spark, tmp_path, rows, expected):
     folder, docs = write_corpus(tmp_path, labels=[(8, 1, 0), (9, None, None)]), documents(spark, rows)
     *filtered, packed = (stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES)

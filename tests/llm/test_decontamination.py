@@ -18,7 +18,14 @@ from wattledger.llm.decontamination import find_contamination, remove_contaminat
 from wattledger.llm.suffix_automaton import WindowAutomaton
 
 WORDS = [f"w{n}" for n in range(30)]
-ITEMS = [(2, " ".join(WORDS)), (10, " ".join(WORDS[5:16])), (3, "Short, Ítem!"), (4, None), (5, "?!"), (2, "again x")]
+ITEMS = [
+    (2, " ".join(WORDS)),
+    (10, " ".join(WORDS[5:16])),
+    (3, "Short, Ítem!"),
+    (4, None),
+    (5, "?!"),
+    (2, "again x"),
+]
 DOCS = [
     (100, f"{prose(1, 20)}\n{', '.join(WORDS[3:18]).upper()}. {prose(2, 20)}"),
     (101, " ".join(WORDS[:9])),

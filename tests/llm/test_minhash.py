@@ -80,4 +80,6 @@ def test_an_empty_table_has_no_components(spark):
 
 
 def test_the_query_matches_its_sql(spark, medium_dir):
-    assert_equals_sql(queries.duplicate_components(spark, medium_dir), queries.DUPLICATE_COMPONENTS_SQL, medium_dir)
+    assert_equals_sql(
+        queries.duplicate_components(spark, medium_dir), queries.DUPLICATE_COMPONENTS_SQL, medium_dir
+    )

@@ -40,9 +40,13 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
         ("<header>site</header><main><header><h1>title</h1></header>body</main>end", ["title", "body"]),
         ("<article><p>a<aside>b</aside><form>c</form><div id=comments><p>d</div><p>e", ["a", "e"]),
         ("<article>a</article><section class=comment-list><article>b</article></section>", ["a"]),
-        ('<body class="sidebar"><div class="has-sidebar">a</div><p hidden>b<p class="ad top">c<p>d', ["a", "d"]),
+        (
+            '<body class="sidebar"><div class="has-sidebar">a</div><p hidden>b<p class="ad top">c<p>d',
+            ["a", "d"],
+        ),
         ("<ul><li><a>Home</a><li class=share>x<li>see <a>this</a></ul>", ["see this"]),
         ("</div></p>a < b <![ broken]> c", ["a < b c"]),
+        ("<form><div class=sidebar-layout><main><p>a &#" + "9" * 5000 + ";</main>b", ["a \ufffd"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
     ids=lambda value: str(value)[:20],
@@ -54,7 +58,11 @@ def test_markup_becomes_lines(page, expected):
 def test_each_page_loses_the_template_of_its_own_section(spark):
     sections = ["news", "shop", "sport"]
     rows = [
-        (n, f"https://big.example/{sections[n % 3]}/{n}", unmarked_page(sections[n % 3], prose(n, 12), f"p{n}"))
+        (
+            n,
+            f"https://big.example/{sections[n % 3]}/{n}",
+            unmarked_page(sections[n % 3], prose(n, 12), f"p{n}"),
+        )
         for n in range(600)
     ]
     assert texts(spark, rows) == {n: f"{prose(n, 12)}\np{n}" for n in range(600)}
@@ -91,9 +99,13 @@ def test_odd_rows_each_give_a_row(spark):
 def test_sample_pages_give_their_articles_with_one_shuffle(spark, medium_dir):
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(b.replace("<b>", "")).split()) for b in blocks)))
+        return "\n".join(
+            filter(None, (" ".join(html.unescape(b.replace("<b>", "")).split()) for b in blocks))
+        )
 
     result = queries.page_texts(spark, medium_dir).drop("shared_lines")
     assert plan_nodes(result, "Exchange|Python") == ["ArrowEvalPython", "Exchange", "ArrowEvalPython"]
-    expected = [(n, url, article(page), len(article(page))) for n, url, page in read_rows(medium_dir, "pages")]
+    expected = [
+        (n, url, article(page), len(article(page))) for n, url, page in read_rows(medium_dir, "pages")
+    ]
     assert unordered(result.collect()) == unordered(expected)

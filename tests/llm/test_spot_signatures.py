@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import documents, edited, odd_rows, plan_nodes, prose, unordered
 from wattledger.llm.spot_signatures import ANCHORS, likeness, matching_documents, spot_signatures
 
-FAMILIES = [(100 * f + n, edited(prose(f, 60 + 25 * f + 3 * n), n, n)) for f in range(1, 5) for n in range(14)]
+FAMILIES = [
+    (100 * f + n, edited(prose(f, 60 + 25 * f + 3 * n), n, n)) for f in range(1, 5) for n in range(14)
+]
 
 
 def spots(text: str | None, chain: int = 2, distance: int = 1) -> frozenset:
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
     places = [at for at, word in enumerate(words) if word in ANCHORS] or range(len(words))
     following = ([word for word in words[at + 1 : at + 60] if word not in ANCHORS] for at in places)
-    return frozenset((words[at], *rest[distance - 1 :: distance][:chain]) for at, rest in zip(places, following))
+    return frozenset(
+        (words[at], *rest[distance - 1 :: distance][:chain]) for at, rest in zip(places, following)
+    )
 
 
 @pytest.mark.parametrize(("chain", "distance"), [(2, 1), (3, 2)])

@@ -63,7 +63,9 @@ def test_a_full_memo_forgets_without_changing_ids(monkeypatch):
     assert len(tokenizer.known) < 400 and tokenizer.cuttable and ours(PIECES).cuttable
 
 
-@pytest.mark.parametrize(("name", "max_broadcast"), [(PIECES, 0), (PIECES, 200), (BYTES, 200), (WORDS, 10**5)])
+@pytest.mark.parametrize(
+    ("name", "max_broadcast"), [(PIECES, 0), (PIECES, 200), (BYTES, 200), (WORDS, 10**5)]
+)
 def test_counts_do_not_depend_on_what_is_broadcast(spark, as_if_large, name, max_broadcast):
     rows = [*odd_rows(), (5, "the same id with another text")]
     counted = count_tokens(documents(spark, rows), tokenizer_path(name), max_broadcast=max_broadcast)
@@ -89,11 +91,15 @@ def test_coding_comes_close_to_the_entropy():
 def test_the_store_gives_back_every_id_in_order_and_notices_damage(spark, as_if_large, tmp_path):
     rows = [*[(10**12 - 7 * n, prose(n, 30)) for n in range(200)], *odd_rows()]
     checkpoints = write_token_store(
-        documents(spark, rows), str(tmp_path), tokenizer_path(BYTES), end_id=0, shard_docs=40, block_bytes=2000
+        documents(spark, rows), str(tmp_path), tokenizer_path(
+            BYTES
+        ), end_id=0, shard_docs=40, block_bytes=2000
     ).collect()
     rows.sort(key=lambda row: -math.inf if row[0] is None else row[0])
     ids = [[*library(BYTES)(text or ""), 0] for _, text in rows]
-    expected = zip([n for n, _ in rows], accumulate(map(len, ids), initial=0), map(len, ids), map(as_bytes, ids))
+    expected = zip(
+        [n for n, _ in rows], accumulate(map(len, ids), initial=0), map(len, ids), map(as_bytes, ids)
+    )
     assert unordered(read_token_store(spark, str(tmp_path)).collect()) == unordered(expected)
     assert 1 < len({block.file for block in checkpoints}) < len(checkpoints)
 
@@ -129,7 +135,9 @@ def test_packed_sequences_hold_every_document_whole(spark, as_if_large):
         ends = sorted(range(len(ids), 0, -64))
         expected += [(doc_id, n, max(end - 64, 0), as_bytes(ids[:end][-64:])) for n, end in enumerate(ends)]
     placed = packed.collect()
-    found = [(p.doc_id, p.piece, p.start, sequences[p.sequence_id][4 * p.offset :][: 4 * p.length]) for p in placed]
+    found = [
+        (p.doc_id, p.piece, p.start, sequences[p.sequence_id][4 * p.offset :][: 4 * p.length]) for p in placed
+    ]
     assert unordered(found) == unordered(expected) and {p.row for p in placed} == {"extra"}
     assert max(map(len, sequences.values())) <= 4 * 64
     assert len(sequences) <= 1.01 * sum(piece.length for piece in placed) / 64
@@ -141,7 +149,9 @@ def test_the_queries_agree_with_the_libraries_on_sample_documents(spark, small_d
     assert sorted(queries.document_lengths(spark, small_dir).collect()) == [(*c, c[2] > 4096) for c in counts]
     ids = {n: library(BYTES)(text) for n, text in rows}
     starts = accumulate((len(own) + 1 for own in ids.values()), initial=0)
-    stored = [(n, at, len(own) + 1, zlib.crc32(as_bytes([*own, 0]))) for (n, own), at in zip(ids.items(), starts)]
+    stored = [
+        (n, at, len(own) + 1, zlib.crc32(as_bytes([*own, 0]))) for (n, own), at in zip(ids.items(), starts)
+    ]
     assert sorted(queries.stored_tokens(spark, small_dir).collect()) == stored
     plan = queries.packing_plan(spark, small_dir).collect()
     assert sum(piece.length for piece in plan) == sum(row[2] for row in stored)

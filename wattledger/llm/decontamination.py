@@ -39,12 +39,14 @@ def find_contamination(
     Every row gives one row, and other columns are ignored. Null texts have no words, in either table.
     Items with the same id count as one, and an item without an id goes by the empty string.
     """
-    rows = docs.select("doc_id", utf8("text").alias("text"), F.lit(None).cast(f"struct<{MATCH}>").alias("match"))
+    unmatched = F.lit(None).cast(f"struct<{MATCH}>")
+    rows = docs.select("doc_id", utf8("text").alias("text"), unmatched.alias("match"))
     for part, automaton in enumerate(_automata(benchmark, window, automaton_bytes)):
         rows = materialize(rows, "matches") if part else rows
         rows = rows.withColumn("match", column_function(partial(_match, automaton), MATCH)("text", "match"))
-    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return rows.select("doc_id", "match.*").select("doc_id", "n_words", "spans", hit.alias("n_hit"), "item_ids")
+    lengths = F.transform("match.spans", lambda span: span["end"] - span["start"])
+    n_hit = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
+    return rows.select("doc_id", "match.n_words", "match.spans", n_hit.alias("n_hit"), "match.item_ids")
 
 
 def remove_contamination(
@@ -57,9 +59,9 @@ def remove_contamination(
 ) -> DataFrame:
     """``docs`` with each span of :func:`find_contamination` replaced by a line break.
 
-    A match that forms where the ends of a cut meet is cut too. A document that loses more than
-    ``max_coverage`` of its words is dropped. Clean rows stay as they are, also null, empty and
-    repeated ones, and so do all columns but ``text`` and its length in ``n_chars``.
+    Each automaton cuts until it finds nothing, since a match can form where the ends of a cut meet. A
+    document that loses more than ``max_coverage`` of its words is dropped. Clean rows stay as they are,
+    also null, empty and repeated ones, and so do all columns but ``text`` and its length in ``n_chars``.
     """
     unread = F.struct(F.col("text").cast("binary"), F.lit(None), F.lit(0)).cast(f"struct<{CUT}>")
     rows = docs.select(F.struct("*").withField("text", F.lit("")).alias("given"), unread.alias("cut"))

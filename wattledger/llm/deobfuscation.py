@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.frequencies import most_frequent
-from wattledger.llm.workers import text_portions, tuples_of
+from wattledger.llm.workers import text_portions, tuples_of, utf8
 from wattledger.sources.checkpoints import pin
 
 ORDER = 4
@@ -45,9 +45,8 @@ _LETTER, _SYMBOL, _GLYPH = r"[^\W\d_]", f"[{_STAND_INS}]", rf"[\w{_STAND_INS}]"
 SPACED = re.compile(rf"(?<!{_GLYPH}){_GLYPH}([{SEPARATORS}]){_GLYPH}(?:\1{_GLYPH})+(?!\w)")
 
 # A word with a repeated letter or a stand-in. Exclamation marks and runs of symbols after it are neither.
-DISGUISED = re.compile(
-    rf"(?<!{_GLYPH}){_GLYPH}*?(?:({_LETTER})\1|{_SYMBOL}(?:{_LETTER}|(?<={_LETTER}[^!])(?![^\w\s]{{2}}))){_GLYPH}*"
-)
+_DISGUISE = rf"({_LETTER})\1|{_SYMBOL}(?:{_LETTER}|(?<={_LETTER}[^!])(?![^\w\s]{{2}}))"
+DISGUISED = re.compile(rf"(?<!{_GLYPH}){_GLYPH}*?(?:{_DISGUISE}){_GLYPH}*")
 
 
 class CharacterModel:
@@ -62,9 +61,9 @@ class CharacterModel:
         self.steps: dict[tuple[str, str], tuple[str, float]] = {}
         self.readings: dict[str, str] = {}
 
-    def restore(self, text: str | None) -> str:
-        """``text`` in lower case with its disguised words decoded; null gives an empty text."""
-        return DISGUISED.sub(self._reading, SPACED.sub(self._reading, (text or "").lower()))
+    def restore(self, text: bytes) -> str:
+        """A UTF-8 ``text`` in lower case, with its disguised words decoded."""
+        return DISGUISED.sub(self._reading, SPACED.sub(self._reading, text.decode(errors="replace").lower()))
 
     def decode(self, stretch: str) -> str:
         """The likeliest reading of a lower-case ``stretch`` of text."""
@@ -129,7 +128,7 @@ def _lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
 
 def fit_character_model(docs: DataFrame, max_ngrams: int = 1 << 18) -> CharacterModel:
     """Count the character n-grams of the words in all ``docs``, and keep up to ``max_ngrams`` of them."""
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(utf8("text").alias("text"))
     shares = texts.mapInArrow(_ngram_counts, "ngram long, count long")
     counts = pin(shares.groupBy("ngram").agg(F.sum("count").alias("count")))
     kept = most_frequent(counts, "count", max_ngrams).toArrow()
@@ -143,7 +142,7 @@ def _ngram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     space = np.uint16(ord(" "))
     letter_or_space = np.array([unit if chr(unit).isalpha() else space for unit in range(1 << 16)], "<u2")
     for (texts,) in text_portions(tuples_of(batches)):
-        joined = f"{WORD_START}{' '.join(map(str.lower, texts))} "
+        joined = WORD_START + b" ".join(texts).decode(errors="replace").lower() + " "
         units = letter_or_space[np.frombuffer(joined.encode("utf-16-le"), "<u2")]
         columns = [units[ORDER - 1 :], units[ORDER - 2 : -1]]
         for back in range(2, ORDER):

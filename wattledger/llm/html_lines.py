@@ -64,7 +64,8 @@ def page_lines(html: str) -> list[Line]:
     bare links outside the article, and everything around an article that the page marks as one.
     """
     parser = _LineParser()
-    parser.feed(html)
+    # Python refuses to read a number of thousands of digits, and no character has one.
+    parser.feed(re.sub("&#[0-9]{100,}", "&#xFFFD", html))
     parser.close()
     parser.end_line()
     best = max((context.article for _, context in parser.lines), default=0)
@@ -114,9 +115,12 @@ class _LineParser(HTMLParser):
 
 
 def _enter(parent: _Context, tag: str, attributes: dict[str, str | None]) -> _Context:
+    names, role = [], attributes.get("role")
+    if "main" in (tag, role) and "hidden" not in attributes:
+        # This holds even inside a form or a layout wrapper that spans the whole page.
+        return _Context(tag, article=max(parent.article, 2 if tag == "article" else 1))
     if parent.skipped or tag in OTHER_ELEMENTS:
         return _Context(tag, skipped=True)
-    names, role = [], attributes.get("role")
     if attributes and tag not in ("html", "body"):
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split()
     words = {word for name in names if not DESCRIPTIVE_NAME.match(name) for word in re.split("[^a-z]", name)}
@@ -130,6 +134,6 @@ def _enter(parent: _Context, tag: str, attributes: dict[str, str | None]) -> _Co
     if tag == "article" or attributes.get("itemprop") == "articleBody":
         article = 2
     else:
-        article = int(tag == "main" or role == "main" or any(map(ARTICLE_NAME.fullmatch, names)))
+        article = int(any(map(ARTICLE_NAME.fullmatch, names)))
     prose, link = parent.prose or tag in PROSE, parent.link or tag == "a"
     return _Context(tag, skipped, max(parent.article, article), prose, link)

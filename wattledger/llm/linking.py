@@ -51,7 +51,9 @@ def link_within_groups(members: DataFrame, test: Test, block_places: int) -> Dat
 
     rooted = materialize(with_roots(members.join(large, "group"), roots, "node"), "large-members")
     shares = rooted.groupBy("group", "root").agg(F.sum("places").alias("places"))
-    cores = shares.groupBy("group").agg(F.max(F.struct("places", "root")).alias("core"), F.count("*").alias("n"))
+    cores = shares.groupBy("group").agg(
+        F.max(F.struct("places", "root")).alias("core"), F.count("*").alias("n")
+    )
     cores = materialize(cores.where("n > 1"), "cores")
     if not cores.count():
         return roots
@@ -61,7 +63,9 @@ def link_within_groups(members: DataFrame, test: Test, block_places: int) -> Dat
     return connected_components(roots.union(remaining))
 
 
-def _spanning_edges(members: DataFrame, block: Column, leading: Column, blocks: Column, test: Test) -> DataFrame:
+def _spanning_edges(
+    members: DataFrame, block: Column, leading: Column, blocks: Column, test: Test
+) -> DataFrame:
     """Let each of a group's ``leading`` blocks meet every other of its ``blocks``."""
     partners = F.sequence(F.lit(0), F.when(block < leading, blocks).otherwise(leading) - 1)
     tile = ["group", "first", "second"]

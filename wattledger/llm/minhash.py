@@ -67,7 +67,9 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
     schema = "doc_id long, n_shingles long, digest binary, signature binary"
     signed = materialize(map_rows(texts, partial(_sign, settings), schema), "signatures")
     linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
-    classes = linkable.groupBy("digest", "signature").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
+    classes = linkable.groupBy("digest", "signature").agg(
+        F.min("doc_id").alias("node"), F.count("*").alias("n")
+    )
     classes = materialize(classes, "classes")
 
     agree = partial(_signature_test, settings.required_agreement())
@@ -76,8 +78,8 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
     suspects = suspects.distinct().join(texts.toDF("node", "content"), "node")
     confirmed = link_within_groups(suspects, partial(_exact_test, settings), settings.block_places)
 
-    copies = linkable.select("doc_id", "digest").join(classes.where("n > 1").select("digest", "node"), "digest")
-    roots = connected_components(confirmed.union(copies.select("doc_id", "node")))
+    copies = linkable.join(classes.where("n > 1"), "digest").select("doc_id", "node")
+    roots = connected_components(confirmed.union(copies))
     return with_roots(signed.select("doc_id", "n_shingles"), roots, "doc_id").select(
         "doc_id", "n_shingles", F.col("root").alias("component_id"), F.expr("doc_id <=> root").alias("kept")
     )
@@ -87,7 +89,8 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
     """The rows of ``docs`` that :func:`near_duplicates` keeps, and of repeated rows only one."""
     dropped = near_duplicates(docs, settings).where("NOT kept").select("doc_id")
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("given"))
-    repeat = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy(F.xxhash64("given")))
+    other_columns = F.to_json(F.col("given").dropFields("text"))
+    repeat = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy(other_columns))
     kept = rows.join(dropped, "doc_id", "left_anti").withColumn("repeat", repeat)
     return kept.where("repeat = 1").select("given.*")
 
@@ -124,9 +127,12 @@ def _sign(settings: MinHash, rows: Iterator[tuple]) -> Iterator[tuple]:
 def _buckets(classes: DataFrame, settings: MinHash) -> DataFrame:
     """The classes in buckets of two or more, with their signatures. Of equal buckets one is enough."""
     width = 4 * settings.rows
-    keys = [F.xxhash64(F.lit(n), F.substring("signature", 1 + n * width, width)) for n in range(settings.bands)]
+    bands = [F.substring("signature", 1 + number * width, width) for number in range(settings.bands)]
+    keys = [F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)]
     entries = classes.select(F.explode(F.array(*keys)).alias("group"), "node")
-    sizes = entries.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("who"))
+    sizes = entries.groupBy("group").agg(
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("who")
+    )
     distinct = sizes.where("size > 1").groupBy("size", "who").agg(F.min("group").alias("group"))
     members = entries.join(materialize(distinct.select("group"), "buckets"), "group", "left_semi")
     return members.join(classes.select("node", F.col("signature").alias("content")), "node")
@@ -148,7 +154,8 @@ def _exact_test(settings: MinHash, texts: Sequence[bytes]) -> Callable:
     reach = np.diff(bounds)
 
     def similar(common: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
-        return (common > 0) & (100 * common >= settings.threshold_percent * (sizes[one] + sizes[others] - common))
+        union = sizes[one] + sizes[others] - common
+        return (common > 0) & (100 * common >= settings.threshold_percent * union)
 
     def linked(one: int, others: np.ndarray) -> np.ndarray:
         possible = similar(np.minimum(reach[one], reach[others]), one, others)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.html_lines import page_lines
 from wattledger.llm.ranges import overlapping_ranges
-from wattledger.llm.workers import column_function
+from wattledger.llm.workers import column_function, utf8
 
 URL_PARTS = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:(?=//))?(?://)?(?:[^/?#]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 
@@ -39,7 +39,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host, path = F.lower(F.regexp_extract(url, URL_PARTS, 1)), F.regexp_extract(url, URL_PARTS, 2)
     key = F.struct(host.alias("host"), path.alias("path"), "page_id")
     seated = overlapping_ranges(pages.select(key.alias("key"), "url", "html"), "key")
-    parsed = seated.withColumn("lines", column_function(_marked_lines, "string")("html"))
+    parsed = seated.withColumn("lines", column_function(_marked_lines, "string")(utf8("html")))
     in_order = Window.partitionBy("range").orderBy("guest", "key")
 
     def neighbour(offset: int) -> tuple[Column, Column]:
@@ -92,8 +92,9 @@ def _subsequence_lengths(ours: Sequence[str], theirs: Sequence[str]) -> list[int
     return lengths
 
 
-def _marked_lines(html: str | None) -> str:
-    return "\n".join((DECLARED if declared else UNDECLARED) + text for text, declared in page_lines(html or ""))
+def _marked_lines(html: bytes) -> str:
+    lines = page_lines(html.decode(errors="replace"))
+    return "\n".join((DECLARED if declared else UNDECLARED) + text for text, declared in lines)
 
 
 def _difference(

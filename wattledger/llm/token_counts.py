@@ -48,7 +48,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, *, max_broadcast: int = 1
         texts.mapInArrow(partial(_frequencies, shared), FREQUENCIES)
         .join(vocabulary.select("pre_token", "pieces"), "pre_token", "left")
         .groupBy("doc_id", "text_hash")
-        .agg(F.max("n_bytes").alias("n_bytes"), F.sum(tokens).alias("tokens"), F.sum("copies").alias("copies"))
+        .agg(
+            F.max("n_bytes").alias("n_bytes"), F.sum(tokens).alias("tokens"), F.sum("copies").alias("copies")
+        )
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select("doc_id", "n_bytes", F.expr("tokens DIV copies").alias("n_tokens"))
     )

@@ -117,7 +117,10 @@ def _tokenize_shards(
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for shard, members in groupby(rows, itemgetter(0)):
         counts = np.zeros(symbols, np.int64)
-        with new_file(f"{waiting}/{shard}") as stream, pa.ipc.new_stream(stream, schema, options=options) as out:
+        with (
+            new_file(f"{waiting}/{shard}") as stream,
+            pa.ipc.new_stream(stream, schema, options=options) as out,
+        ):
             for _, doc_ids, texts in text_portions(members, block_bytes):
                 ids, lengths = tokenizer.value.encode(texts, end_id)
                 counts += np.bincount(ids, minlength=symbols)
@@ -126,7 +129,9 @@ def _tokenize_shards(
         yield shard, counts.sum(), counts
 
 
-def _encode_shards(waiting: str, folder: str, table: FrequencyTable, shards: Iterator[tuple]) -> Iterator[tuple]:
+def _encode_shards(
+    waiting: str, folder: str, table: FrequencyTable, shards: Iterator[tuple]
+) -> Iterator[tuple]:
     for shard, start in shards:
         name, offset = f"tokens-{shard:05d}.rans", 0
         with open_file(f"{waiting}/{shard}") as source, new_file(f"{folder}/{name}") as stream:

@@ -21,7 +21,7 @@ from wattledger.functions import ColumnOrName
 from wattledger.llm.deobfuscation import fit_character_model
 from wattledger.llm.labelled import training_sample
 from wattledger.llm.minhash import shingles
-from wattledger.llm.workers import column_function, map_rows, share
+from wattledger.llm.workers import column_function, map_rows, share, utf8
 from wattledger.sources.checkpoints import pin, pin_and_measure
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -79,16 +79,16 @@ class ToxicityModel:
     def restore(self, text: ColumnOrName) -> Column:
         """A text in lower case with its disguised words decoded; null gives an empty text."""
         characters = self.characters
-        return column_function(lambda given: characters.value.restore(given), "string")(text)
+        return column_function(lambda given: characters.value.restore(given), "string")(utf8(text))
 
     def score(self, text: ColumnOrName) -> Column:
         """The chance that a whole text is toxic. It is 0 without a cue, as for null and empty texts."""
 
-        def chance(given: str | None) -> float:
+        def chance(given: bytes) -> float:
             evidence = self.lexicon.evidence(self.characters.value.restore(given))
             return evidence and _logistic(self.intercept + self.slope * evidence)
 
-        return column_function(chance, "double")(text)
+        return column_function(chance, "double")(utf8(text))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_examples: int = 8192) -> ToxicityModel:
@@ -101,7 +101,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_examples: int = 8192
 
     def described(examples: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, label, text in examples:
-            restored = characters.value.restore(text.decode(errors="replace"))
+            restored = characters.value.restore(text)
             yield doc_id, label, restored, *_describe(restored)
 
     schema = "doc_id long, label int, restored string, cues map<string, int>, sketch array<long>"

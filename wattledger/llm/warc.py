@@ -184,7 +184,9 @@ def _page_of(headers: dict[str, str], block: bytes) -> tuple:
     kind, digest = headers["WARC-Type"], headers["WARC-Payload-Digest"]
     if kind == "response" and records.digest(payload) != digest:
         raise ValueError(f"The payload of {headers['WARC-Record-ID']} does not match its digest.")
-    page_id, refers_to = (headers.get(name) and int(headers[name]) for name in ("Page-ID", "Refers-To-Page-ID"))
+    page_id, refers_to = (
+        headers.get(name) and int(headers[name]) for name in ("Page-ID", "Refers-To-Page-ID")
+    )
     return (
         page_id,
         headers["WARC-Target-URI"],
