@@ -18,6 +18,9 @@ from wattledger.sources.versions import NUMBERED, complete, label_of, next_folde
 
 PART = "part"
 
+# Starts the label of a commit that holds a whole table.
+WHOLE = "whole-"
+
 # Gives the new rows of some parts from their stored rows and the changes to them.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -42,6 +45,19 @@ class CommitFolders:
         """The label of the latest commit, if there is one."""
         return next(map(label_of, reversed(self.commits())), None)
 
+    def layout(self) -> str | None:
+        """What the latest :meth:`MergeTable.replace` recorded about how the table is cut up."""
+        labels = [label for label in map(label_of, self.commits()) if label.startswith(WHOLE)]
+        return labels[-1].removeprefix(WHOLE) if labels else None
+
+    def _copies(self, commits: Collection[str], parts: Collection[str] | None = None) -> list[str]:
+        """The folders of all parts, or of those named, that ``commits`` wrote; oldest first."""
+        counted, wanted = set(commits), {f"{PART}={part}" for part in parts or ()}
+        found = (copy.split("/") for copy in matching(self.spark, self.path, f"{NUMBERED}/{PART}=*"))
+        return [
+            f"{name}/{part}" for name, part in found if name in counted and (parts is None or part in wanted)
+        ]
+
     def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
@@ -69,6 +85,22 @@ class AppendTable(CommitFolders):
         self.append(rows.join(recent, key, "left_anti"))
 
 
+@dataclass(frozen=True)
+class PartedLog(CommitFolders):
+    """A table that only grows, cut by the expression ``part`` so that a lookup opens little of it."""
+
+    part: Column
+
+    def read(self, parts: Collection[str] | None = None, commits: Collection[str] | None = None) -> DataFrame:
+        """The rows of all parts or of those named, from all commits or from those named."""
+        return self._scan(self._copies(self.commits() if commits is None else commits, parts))
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        if not self.has(label):
+            laid_out = rows.withColumn(PART, self.part).hint("rebalance", PART)
+            marked_writer(laid_out).partitionBy(PART).parquet(next_folder(self.spark, self.path, label))
+
+
 @dataclass(frozen=True)
 class MergeTable(CommitFolders):
     """A table whose rows can be replaced.
@@ -85,14 +117,17 @@ class MergeTable(CommitFolders):
         self, parts: Collection[str] | None = None, commits: Collection[str] | None = None
     ) -> DataFrame:
         """The current rows of all parts or of those named; with ``commits``, as they left them."""
-        current = {copy.rpartition("=")[2]: copy for copy in self._copies(commits)}
-        return self._scan([copy for part, copy in current.items() if parts is None or part in parts])
+        return self._scan(self._current(self.commits() if commits is None else commits, parts))
 
     def superseded(self) -> list[str]:
         """The folders of outdated copies, which can be deleted once no reader is using them."""
-        copies = self._copies()
-        current = {copy.rpartition("=")[2]: copy for copy in copies}.values()
-        return [f"{self.path}/{copy}" for copy in copies if copy not in current]
+        commits = self.commits()
+        current = set(self._current(commits))
+        return [f"{self.path}/{copy}" for copy in self._copies(commits) if copy not in current]
+
+    def replace(self, rows: DataFrame, layout: str = "") -> None:
+        """Make ``rows`` the whole table. Its parts may be new ones, which ``layout`` can describe."""
+        self._commit(rows, WHOLE + layout)
 
     def load(self, rows: DataFrame, label: str | None = None) -> None:
         """Give the table its first ``rows``, unless it has been written before."""
@@ -117,10 +152,10 @@ class MergeTable(CommitFolders):
 
         self.merge(changes, replace, label)
 
-    def _copies(self, commits: Collection[str] | None = None) -> list[str]:
-        counted = set(self.commits() if commits is None else commits)
-        copies = matching(self.spark, self.path, f"{NUMBERED}/{PART}=*")
-        return [copy for copy in copies if copy.partition("/")[0] in counted]
+    def _current(self, commits: Collection[str], parts: Collection[str] | None = None) -> list[str]:
+        start = max((name for name in commits if label_of(name).startswith(WHOLE)), default="")
+        copies = self._copies([name for name in commits if name >= start], parts)
+        return list({copy.rpartition("=")[2]: copy for copy in copies}.values())
 
     def _commit(self, rows: DataFrame, label: str | None) -> None:
         order = (PART, *self.order)

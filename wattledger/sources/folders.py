@@ -24,6 +24,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in paths)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that marks its folder as complete, even where the cluster's default is not to."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -1,6 +1,6 @@
 """Reading and writing a folder that holds one Parquet table per declared table."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -22,10 +22,13 @@ class Tables:
 
     A table that this class wrote holds numbered versions, of which the newest is read. Every job
     therefore runs on raw deliveries and on the validated store alike.
+
+    With ``building_ids`` only those buildings' rows are read, by a filter that reaches the scan.
     """
 
     spark: SparkSession
     folder: str
+    building_ids: Collection[int] | None = None
 
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
@@ -66,8 +69,14 @@ class Tables:
             writer = marked_writer(clustered).partitionBy(STORED_MONTH)
         writer.parquet(versions.next_folder(self.spark, self.path(table)))
 
+    def chosen(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that belong to the chosen buildings."""
+        if self.building_ids is None:
+            return rows
+        return rows.where(F.col("building_id").isin(list(self.building_ids)))
+
     def _scan(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self.location(table))
+        return self.chosen(self.spark.read.schema(table.schema).parquet(self.location(table)))
 
     @property
     def buildings(self) -> DataFrame:
