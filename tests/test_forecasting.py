@@ -8,10 +8,11 @@ import pytest
 from tests.helpers import START, assert_same_rows, frame, readings, report, series, tuples, write_tables
 from wattledger.forecasting import accuracy, predict, store, training
 from wattledger.forecasting.backtest import backtest
-from wattledger.forecasting.fit import FIT_REPORT, fit_models
+from wattledger.forecasting.fit import fit_models
 from wattledger.forecasting.spec import ModelSpec
-from wattledger.jobs import load_forecast
+from wattledger.jobs import forecast_retraining, load_forecast
 from wattledger.operators.weather import daily_temperatures, weather_join
+from wattledger.sources.checkpoints import pin
 from wattledger.sources.schemas import FORECASTS, WEATHER
 from wattledger.sources.tables import Tables
 
@@ -88,6 +89,17 @@ def written(output_dir, name, building_id=None):
     return rows if building_id is None else rows[rows.building_id == building_id].sort_values("ds")
 
 
+def fit_and_forecast(spark, meters, spec=ModelSpec()):
+    """The model and the forecast of building 1."""
+    rows, temperatures = readings(spark, *meters), daily_temperatures(
+        frame(spark, WEATHER, weather_rows(1, DEGREES))
+    )
+    days = pin(training.training_days(rows, temperatures))
+    model = pin(fit_models(rows, days, spec))
+    forecast = predict.predict(model, training.forecast_hours(rows, days, temperatures))
+    return model.first(), forecast.toPandas().sort_values("ds")
+
+
 def test_every_planted_part_is_recovered(output_dir, models):
     model = models.where(models.building_id == LONG).first()
     assert model.temperature_coef == pytest.approx(-0.3, abs=0.005)
@@ -133,12 +145,41 @@ def test_a_model_ignores_row_order_and_other_buildings(tables, models):
     assert refit.collect() == models.where(models.building_id == MESSY).collect()
 
 
-def test_crowded_blocks_give_the_same_fit_in_shards(tables, models):
-    rows = tables.readings.where(f"building_id IN ({MESSY}, {TWO_TIMES})")
-    days = training.training_days(rows, daily_temperatures(tables.weather))
-    sharded = fit_models(rows, days, ModelSpec(shard_points=100)).select(*FIT_REPORT)
-    whole = models.join(rows, "building_id", "left_semi").select(*FIT_REPORT)
-    assert_same_rows(sharded.toArrow(), whole.toArrow())
+def test_shards_change_neither_the_model_nor_its_band(spark):
+    """Twelve meters with spikes, each on a clock of its own."""
+    rng = np.random.default_rng(2)
+    energies = sum(planted(np.arange(480)).values()) + rng.normal(0, 0.5, (12, 480))
+    energies[rng.random(energies.shape) < 0.01] *= 6
+    meters = [series(1, kwh, START + n * HOUR / 13, HOUR) for n, kwh in enumerate(energies)]
+    (whole, whole_band), (sharded, sharded_band) = (
+        fit_and_forecast(spark, meters, ModelSpec(shard_points=points)) for points in (10**9, 100)
+    )
+    for name, value in whole.asDict().items():
+        numeric = isinstance(value, float | list)
+        assert np.allclose(sharded[name], value, rtol=1e-6, atol=1e-7) if numeric else sharded[name] == value
+    for edge in ("yhat_lower", "yhat_upper"):
+        assert sharded_band[edge].tolist() == pytest.approx(whole_band[edge].tolist())
+
+
+def test_a_ramp_of_thirteen_days_is_continued(spark):
+    _, forecast = fit_and_forecast(spark, [series(1, 10 + np.arange(13 * 24) / 24, step=HOUR)])
+    assert forecast.yhat.to_numpy() == pytest.approx(23 + np.arange(48) / 24, abs=0.1)
+
+
+def test_a_daily_wave_is_learned_from_daytime_alone(spark):
+    wave = 20 + 8 * np.sin(2 * np.pi * np.arange(60 * 24) / 24)
+    daytime = [row for row in series(1, wave, step=HOUR) if 8 <= row["reading_ts"].hour <= 18]
+    model, forecast = fit_and_forecast(spark, [daytime])
+    seen = forecast[forecast.ds.dt.hour.between(8, 18)]
+    assert model.rmse < 0.02 * model.energy_std
+    assert seen.yhat.to_numpy() == pytest.approx(wave[seen.ds.dt.hour], abs=0.2)
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, tables, models, tmp_path, caplog):
+    assert models.where("NOT converged").isEmpty()
+    stopped = load_forecast.fit(spark, tables.folder, str(tmp_path), ModelSpec(max_iterations=2), [LONG])
+    assert tuples(stopped, "building_id", "iterations", "converged") == [(LONG, 2, False)]
+    assert "1 models had not converged" in caplog.text
 
 
 def test_thin_histories_fail_nothing_and_stay_finite(output_dir, models):
@@ -173,6 +214,42 @@ def test_the_job_replaces_only_the_forecast_buildings_and_grades_them(spark, tab
     assert written(output_dir, "forecast_accuracy").dropna().building_id.tolist() == [MESSY]
 
 
+def test_later_runs_take_in_new_forecasts_and_can_be_limited_to_some_buildings(spark, tmp_path):
+    def run(name, kwh, old_buildings, job=load_forecast, **chosen):
+        folder = write_tables(
+            tmp_path / name,
+            energy_readings=series(1, [kwh] * 9) + series(2, [kwh] * 9) + series(3, [1]),
+            weather_data=[row for building_id in (1, 2, 3) for row in weather_rows(building_id, [5])],
+            energy_forecasts=[{"building_id": b, "forecast_energy_kwh": 9} for b in old_buildings],
+        )
+        job.run(spark, folder, str(tmp_path), **chosen)
+        stored = store.stored_forecasts(spark, str(tmp_path)).read().toPandas()
+        assert stored.forecast_id.is_unique
+        return stored.groupby(["building_id", "forecast_energy_kwh"]).size().to_dict()
+
+    assert run("first", 1, [1, 3], building_ids=[1]) == {(1, 1): 48, (3, 9): 1}
+    assert run("grown", 2, [1, 3, 7]) == {(1, 2): 48, (2, 2): 48, (3, 9): 1, (7, 9): 1}
+    some = run("some", 4, [1, 3, 7], forecast_retraining, building_ids=[2, 3])
+    assert some == {(1, 2): 48, (2, 4): 48, (3, 9): 1, (7, 9): 1}
+    assert written(tmp_path, "not_refitted").to_numpy().tolist() == [[3, "requested"]]
+
+
+def test_forecasts_too_large_to_store_are_capped_and_reported(spark):
+    forecast = spark.sql("SELECT 1 AS building_id, NULL AS ds, explode(array(2.5D, 1e12)) AS yhat")
+    records = tuples(store.forecast_records(forecast), "forecast_energy_kwh", "forecast_demand_kw")
+    assert records == [(2.5, 2), (store.MAX_ENERGY, store.MAX_DEMAND)]
+    assert tuples(store.oversized(forecast), "yhat") == [(1e12,)]
+
+
+def test_training_statistics_by_hand(spark):
+    rows = readings(spark, series(1, [1, None]), series(1, [4], START + 24 * HOUR))
+    weather = frame(spark, WEATHER, weather_rows(1, [10, 16]) + weather_rows(1, [None]))
+    assert sorted(tuples(training.training_statistics(rows, weather))) == [
+        (1, "temperature", 3, 2, 12, pytest.approx(12**0.5), 10, 10, 10, 13, 16),
+        (1, "y", 3, 2, 2, pytest.approx(3**0.5), 1, 1, 1, 2.5, 4),
+    ]
+
+
 def test_held_out_hours_are_split_off_and_predicted_to_the_noise(tables):
     scores = backtest(tables.readings, tables.weather).toPandas().set_index("building_id")
     assert sorted(scores.index) == [LONG, MESSY, CONSTANT, DAYTIME]

@@ -5,23 +5,21 @@ temperature, and last the energy that they are to explain.
 """
 
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 
-from wattledger.forecasting.spec import BAND_COVERAGE, SEASON_NAMES, ModelSpec, Season
+from wattledger.forecasting.spec import SEASON_NAMES, ModelSpec, Season
 from wattledger.functions.clock import DAY
 
-MAX_ITERATIONS = 500
 # Refining stops when the log posterior gains less than this.
 TOLERANCE = 1e-4
 # Keeps the equations solvable when the fit is perfect, or a short history makes columns alike.
 JITTER = 1e-10
 
 
-def block_share(points: pa.Table, days: pa.Table, spec: ModelSpec) -> tuple[np.ndarray, float]:
-    """One block's weighted products of all columns with each other, and its :func:`_spike_error`.
+def block_share(points: pa.Table, days: pa.Table, spec: ModelSpec) -> np.ndarray:
+    """One block's weighted products of all columns with each other.
 
     ``points`` has the number and mean energy of the readings at each second. ``days`` has their
     days, each with its weather and the building's training summary.
@@ -32,19 +30,22 @@ def block_share(points: pa.Table, days: pa.Table, spec: ModelSpec) -> tuple[np.n
     day = np.searchsorted(days["day_number"], second // DAY)
     weights = points["readings"].to_numpy() * days["weather_rows"].to_numpy()[day]
 
-    knots = np.array([summary["first_second"], *(DAY * day for day in summary["bend_days"])])
-    per_second = (summary["training_dates"] >= spec.slope_min_dates) / summary["seconds"]
+    progress = (second - summary["first_second"]) / summary["seconds"]
     design = np.vstack(
         [
             np.ones(len(second)),
-            np.maximum(second - knots[:, None], 0) * per_second,
-            *_wave_columns(second, spec.waves(summary["training_dates"], summary["hours_seen"])),
+            np.maximum(progress - _knots(spec)[:, None], 0),
+            *_wave_columns(second, spec.waves(summary["training_dates"])),
             days["temperature_z"].to_numpy()[day],
             (points["energy"].to_numpy() - summary["energy_mean"]) / summary["energy_unit"],
         ]
     )
-    products = (design * weights) @ design.T
-    return products, _spike_error(design, weights, products)
+    return (design * weights) @ design.T
+
+
+def _knots(spec: ModelSpec) -> np.ndarray:
+    """Where the slope starts and where it may change, as shares of the history."""
+    return np.linspace(0, spec.bend_range, spec.bends + 1)
 
 
 def _wave_columns(second: np.ndarray, waves: list[tuple[Season, int]]) -> Iterator[np.ndarray]:
@@ -60,19 +61,7 @@ def _wave_columns(second: np.ndarray, waves: list[tuple[Season, int]]) -> Iterat
         yield powers[harmonic - 1].real
 
 
-def _spike_error(design: np.ndarray, weights: np.ndarray, products: np.ndarray) -> float:
-    """The part of a block's squared error that does not show in the typical size of its errors.
-
-    A few spikes make up most of a meter's squared error, and a band drawn from all of it would be
-    far too wide. The errors here are those of the block's own best fit, which needs no second pass.
-    """
-    system = products[:-1, :-1] + JITTER * weights.sum() * np.eye(len(design) - 1)
-    errors = np.abs(design[-1] - np.linalg.solve(system, products[:-1, -1]) @ design[:-1])
-    reach = np.quantile(errors, BAND_COVERAGE, weights=weights, method="inverted_cdf")
-    return weights @ (errors**2 - (reach / NormalDist().inv_cdf((1 + BAND_COVERAGE) / 2)) ** 2)
-
-
-def solve(products: np.ndarray, spike_error: float, summary: dict, spec: ModelSpec) -> dict:
+def solve(products: np.ndarray, summary: dict, spec: ModelSpec) -> dict:
     """A building's model, in kWh, days and degrees, from the sums of its blocks' shares."""
     rows, unit = summary["training_rows"], summary["energy_unit"]
     # Blocks see a mean where several rows share a time or a day. That is exact for every product
@@ -80,46 +69,52 @@ def solve(products: np.ndarray, spike_error: float, summary: dict, spec: ModelSp
     products[-2, -2] = rows * (summary["temperature_std"] > 0)
     products[-1, -1] = rows * (summary["energy_std"] / unit) ** 2
 
-    bends = slice(2, 2 + len(summary["bend_days"]))
-    coefficients, squared_error, iterations = _posterior_mode(products, bends, spec)
+    bends, history_days = slice(2, 2 + spec.bends), summary["seconds"] / DAY
+    terms = spec.waves(summary["training_dates"])
+    damping = np.zeros(len(products) - 1)
+    damping[1] = spec.slope_damping / history_days**2
+    # A slope must not get cheaper by being spread over all the bends.
+    damping[bends] = spec.bends * damping[1]
+    per_wave = [season.damping + spec.roughness * (k * DAY / season.period) ** 4 for season, k in terms]
+    damping[bends.stop : -1] = np.repeat(per_wave, 2)
+    coefficients, squared_error, iterations, converged = _posterior_mode(
+        products, rows * damping, bends, spec
+    )
     coefficients *= unit
-    history_days = summary["seconds"] / DAY
     slope, changes = coefficients[1] / history_days, coefficients[bends] / history_days
-    bend_days = [(DAY * day - summary["first_second"]) / DAY for day in summary["bend_days"]]
     # Future bends are taken to come at the rate r and with the Laplace scale b of past ones, which
     # gives the trend a variance of 2rb²h³/3 after h days.
     drift = 2 / 3 * np.abs(changes).sum() ** 2 / max(len(changes), 1) / history_days
-    terms = spec.waves(summary["training_dates"], summary["hours_seen"])
     waves = {name: [] for name in SEASON_NAMES}
     for (season, harmonic), pair in zip(terms, coefficients[bends.stop : -1].reshape(-1, 2)):
         waves[season.name].append((season.period, harmonic, np.hypot(*pair), np.arctan2(*pair)))
     return {
         "level": summary["energy_mean"] + coefficients[0],
         "slope": slope,
-        "bends": list(zip(bend_days, changes)),
+        "bends": list(zip(_knots(spec)[1:] * history_days, changes)),
         **waves,
         "temperature_coef": coefficients[-1] / (summary["temperature_std"] or 1.0),
         "rmse": unit * np.sqrt(squared_error / rows),
-        "noise": unit * np.sqrt(max(squared_error - spike_error, 0) / rows),
         "drift": drift,
         "iterations": iterations,
+        "converged": converged,
     }
 
 
-def _posterior_mode(products: np.ndarray, bends: slice, spec: ModelSpec) -> tuple:
-    """Coefficients, their sum of squared errors, and the iterations it took to find them.
+def _posterior_mode(products: np.ndarray, damping: np.ndarray, bends: slice, spec: ModelSpec) -> tuple:
+    """Coefficients, their sum of squared errors, the iterations taken, and whether those sufficed.
 
     Each iteration is a ridge solve in which a bend's Laplace prior is replaced by the normal one
     that touches it at the current estimate, followed by an update of the error variance.
     """
     rows, target, total = products[0, 0], products[:-1, -1], products[-1, -1]
-    system, identity = products[:-1, :-1], np.eye(len(target))
+    system, identity = products[:-1, :-1] + np.diag(damping), np.eye(len(target))
     prior = np.full(len(target), spec.wave_prior, float)
     prior[:2], prior[bends], prior[-1] = spec.trend_prior, spec.bend_prior, spec.temperature_prior
     precision = prior**-2
     precision[bends] = 0
     variance, cost = max(total / rows, JITTER), np.inf
-    for iteration in range(1, MAX_ITERATIONS + 1):
+    for iteration in range(1, spec.max_iterations + 1):
         scaled = np.outer(prior, prior) * system + (variance + JITTER * rows * prior**2) * identity
         coefficients = prior * np.linalg.solve(scaled, prior * target)
         error = max(total - coefficients @ (2 * target - system @ coefficients), 0.0)
@@ -130,6 +125,6 @@ def _posterior_mode(products: np.ndarray, bends: slice, spec: ModelSpec) -> tupl
         misfit = error / variance + rows * np.log(variance) + variance / spec.noise_prior**2
         earlier_cost = cost
         cost = (misfit + precision @ coefficients**2) / 2 + changes.sum() / spec.bend_prior
-        if earlier_cost - cost < TOLERANCE:
+        if converged := bool(earlier_cost - cost < TOLERANCE):
             break
-    return coefficients, error, iteration
+    return coefficients, max(error - damping @ coefficients**2, 0.0), iteration, converged

@@ -27,20 +27,20 @@ from wattledger.scaling import shards
 from wattledger.sources.checkpoints import pin
 
 BLOCK_DAYS = 64
-SHARE_SCHEMA = "building_id bigint, block bigint, shard bigint, products binary, spike_error double"
+SHARE_SCHEMA = "building_id bigint, block bigint, shard bigint, products binary"
 
 _WAVES = "array<struct<period: bigint, harmonic: int, amplitude: double, phase: double>>"
 
 # The trend starts at ``level`` at ``first_ds`` and rises by ``slope`` per day. Each bend adds its
 # ``change`` to that slope from its ``day`` on. A reading h days after ``last_ds`` has the variance
-# noise² + drift * h³. A model needs nothing but its row to be evaluated.
+# rmse² + drift * h³. A model needs nothing but its row to be evaluated.
 MODEL_SCHEMA = f"""
     building_id bigint, status string, training_rows bigint, training_dates bigint,
     first_ds timestamp_ntz, last_ds timestamp_ntz, energy_mean double, energy_std double,
     temperature_mean double, level double, slope double,
     bends array<struct<day: double, change: double>>,
     {", ".join(f"{name} {_WAVES}" for name in SEASON_NAMES)},
-    temperature_coef double, rmse double, noise double, drift double, iterations int
+    temperature_coef double, rmse double, drift double, iterations int, converged boolean
 """
 
 FIT_REPORT = (
@@ -59,17 +59,17 @@ FIT_REPORT = (
 def fit_models(readings: DataFrame, days: DataFrame, spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
     """One model row per building in ``days``, the pinned training days of ``readings``.
 
-    A building with a single training time gets the status 'too_few_rows' and no coefficients.
+    A building with a single training time gets the status 'too_few_rows' and no coefficients. A fit
+    that was still improving at ``max_iterations`` is usable, but is not marked as ``converged``.
     """
     first, last = clock.second_number("first_ds"), clock.second_number("last_ds")
-    most_points = BLOCK_DAYS * F.least("busiest_day", F.lit(DAY))
     scales = {
         "first_second": first,
         "seconds": F.greatest(last - first, F.lit(1)),
         "energy_unit": F.coalesce(F.nullifzero("energy_scale"), F.lit(1.0)),
-        "shards": F.ceil(most_points / spec.shard_points),
+        "shards": F.ceil(BLOCK_DAYS * F.col("most_times") / spec.shard_points),
     }
-    summaries = pin(training_summary(days, spec).withColumns(scales))
+    summaries = pin(training_summary(days).withColumns(scales))
     schema = StructType.fromDDL(MODEL_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
@@ -79,7 +79,7 @@ def fit_models(readings: DataFrame, days: DataFrame, spec: ModelSpec = DEFAULT_S
             shares = blocks.sort_by([("block", "ascending"), ("shard", "ascending")]).to_pydict()
             products = sum(np.frombuffer(share) for share in shares["products"])
             square = products.reshape(math.isqrt(len(products)), -1)
-            model |= {"status": "fitted", **solve(square, sum(shares["spike_error"]), model, spec)}
+            model |= {"status": "fitted", **solve(square, model, spec)}
         return pa.Table.from_pylist([model], arrow_schema)
 
     blocks = _block_shares(readings, days, summaries, spec)
@@ -113,8 +113,8 @@ def _block_shares(readings: DataFrame, days: DataFrame, summaries: DataFrame, sp
         has_weather = np.isin(block_points["second"].to_numpy() // DAY, block_days["day_number"])
         if not has_weather.any():
             return arrow_schema.empty_table()
-        products, spike_error = block_share(block_points.filter(has_weather), block_days, spec)
-        return pa.table([[value] for value in (*keys, products.tobytes(), spike_error)], schema=arrow_schema)
+        products = block_share(block_points.filter(has_weather), block_days, spec)
+        return pa.table([[value] for value in (*keys, products.tobytes())], schema=arrow_schema)
 
     dealt = shards.deal(points, summaries.select("building_id", "shards"), ["building_id"], by="second")
     paired = shards.with_context(dealt.drop("shards"), context, ["building_id", "block"])

@@ -51,7 +51,7 @@ def evaluate(modelled: DataFrame, coverage: float = BAND_COVERAGE) -> DataFrame:
     a band from ``yhat_lower`` to ``yhat_upper``, the last three never below zero.
     """
     expected = sum(F.col(name) for name in COMPONENTS)
-    variance = F.col("noise") ** 2 + F.col("drift") * F.col("_days_ahead") ** 3
+    variance = F.col("rmse") ** 2 + F.col("drift") * F.col("_days_ahead") ** 3
     reach = NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(variance)
     forecast = {
         "yhat_unclipped": expected,

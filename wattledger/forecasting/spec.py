@@ -1,80 +1,68 @@
 """The load model's terms and priors."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
-from wattledger.functions.clock import DAY, HOUR
+from wattledger.functions.clock import DAY
 
 WEEK = 7 * DAY
 
 
 @dataclass(frozen=True)
 class Season:
-    """A wave of ``period`` seconds, as a sine and a cosine for each of its ``harmonics``."""
+    """A wave of ``period`` seconds, as a sine and a cosine for each of its ``harmonics``.
+
+    It is part of the model from ``min_dates`` training dates on. See :class:`ModelSpec` on ``damping``.
+    """
 
     name: str
     period: int
     harmonics: tuple[int, ...]
+    damping: float = 0.0
     min_dates: int = 0
 
-    def learnable(self, training_dates: int, hours_seen: Sequence[int]) -> list[int]:
-        """The harmonics that a building's history can pin down.
-
-        With fewer than ``min_dates`` dates there are none. Nor can a harmonic be learned if half
-        of it fits into a part of the day or week that was never measured: it could swing freely
-        there. ``hours_seen`` has a bit mask of measured hours for each weekday.
-        """
-        if training_dates < self.min_dates:
-            return []
-        if self.period > WEEK:
-            return list(self.harmonics)
-        hours = [hour for hour in range(7 * 24) if hours_seen[hour // 24] >> hour % 24 & 1]
-        phases = sorted(hour * HOUR % self.period for hour in hours)
-        widest_step = max(b - a for a, b in pairwise([*phases, phases[0] + self.period]))
-        return [k for k in self.harmonics if 2 * k * widest_step < self.period]
-
 
 YEARLY = Season("yearly", round(365.25 * DAY), tuple(range(1, 11)), min_dates=365)
 # Weekly harmonics between the daily ones let a weekend have another shape than a working day.
-WEEKLY = Season("weekly", WEEK, tuple(k for k in range(1, 18) if k % 7), min_dates=8)
+WEEKLY = Season("weekly", WEEK, tuple(k for k in range(1, 18) if k % 7), damping=5e-3)
 DAILY = Season("daily", DAY, tuple(range(1, 9)))
 
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """How a building's model is built.
+    """How a building's model is built. Apart from the yearly wave, all buildings get the same terms.
 
-    The trend may bend at up to ``bends`` midnights, spread evenly over the first ``bend_range`` of
-    the training rows. Over a few days a slope cannot be told from a weekend, so no bend lies within
-    ``bend_margin`` days of either end, and with under ``slope_min_dates`` dates the trend is flat.
+    The trend may bend at ``bends`` times, spread evenly over the first ``bend_range`` of the history.
 
     Prior scales refer to energy over its largest absolute value, time over the length of the
     history, and standardized temperature. Changes of slope have a Laplace prior, which keeps most
     of them at zero; all other priors are normal.
 
+    Those priors are too wide to steady a term where nothing was measured, so terms are also damped:
+    a multiple of each squared coefficient counts as mean squared error. For slopes per day that is
+    ``slope_damping``. For waves it is their season's damping, plus ``roughness`` times the fourth
+    power of their cycles per day. A term that the readings show clearly hardly feels it.
+
     ``shard_points`` is about the most distinct reading times that a Python worker holds at once.
+    Results do not depend on it.
     """
 
     seasons: tuple[Season, ...] = (YEARLY, WEEKLY, DAILY)
-    slope_min_dates: int = 14
     bends: int = 25
     bend_range: float = 0.8
-    bend_margin: int = 7
     bend_prior: float = 0.05
     wave_prior: float = 10.0
     temperature_prior: float = 10.0
     trend_prior: float = 5.0
     noise_prior: float = 0.5
+    slope_damping: float = 0.005
+    roughness: float = 2e-5
+    max_iterations: int = 500
     shard_points: int = 60_000
 
-    def waves(self, training_dates: int, hours_seen: Sequence[int]) -> list[tuple[Season, int]]:
-        """Every season and harmonic in the model of a building with that history."""
-        return [
-            (season, harmonic)
-            for season in self.seasons
-            for harmonic in season.learnable(training_dates, hours_seen)
-        ]
+    def waves(self, training_dates: int) -> list[tuple[Season, int]]:
+        """Every season and harmonic in the model of a building with so many training dates."""
+        present = [season for season in self.seasons if training_dates >= season.min_dates]
+        return [(season, harmonic) for season in present for harmonic in season.harmonics]
 
 
 DEFAULT_SPEC = ModelSpec()

@@ -1,16 +1,17 @@
 """The stored forecasts table, in which a new run replaces a building's earlier ones."""
 
+import math
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.forecasting.spec import HORIZON_HOURS
 from wattledger.frames import having
 from wattledger.operators.constraints import conform
 from wattledger.scaling.lookup import join_lookup
-from wattledger.sources.commits import MergeTable
+from wattledger.sources.commits import CommitFolders, MergeTable
 from wattledger.sources.schemas import FORECASTS
 
 MODEL_NAME = "trend_waves_temperature"
@@ -18,28 +19,69 @@ MODEL_NAME = "trend_waves_temperature"
 # Stored demand is this multiple of the forecast energy per reading.
 DEMAND_FACTOR = Decimal("0.8")
 
-# Buildings are spread over this many parts, so a run for a few of them rewrites little.
-PARTS = 16
+# The largest values of two decimals that the table's energy and demand columns hold.
+MAX_ENERGY, MAX_DEMAND = 999_999_999.99, 9_999_999.99
+
+# Buildings are spread over parts of about this size, so a run for a few of them rewrites little.
+ROWS_PER_PART = 500_000
+MAX_PARTS = 16_384
+
+# The parts of a table that does not record their number.
+DEFAULT_PARTS = 16
 
 
 def forecast_records(forecast: DataFrame, model_name: str = MODEL_NAME) -> DataFrame:
-    """A forecast's ``ds`` and ``yhat`` as rows for the stored table, rounded to two decimals."""
+    """A forecast's ``ds`` and ``yhat`` as rows for the stored table, rounded to two decimals.
+
+    A value that is too large for its column becomes the largest that fits; see :func:`oversized`.
+    """
+
+    def stored(name: str, value: Column, largest: float) -> Column:
+        capped = F.when(value > largest, largest).otherwise(F.round(value, 2))
+        return capped.cast(FORECASTS.types[name]).alias(name)
+
     energy = F.col("yhat")
     return forecast.select(
         "building_id",
         F.col("ds").alias("forecast_timestamp"),
         F.lit(f"{HORIZON_HOURS}h").alias("forecast_horizon"),
-        F.round(energy, 2).try_cast("decimal(12,3)").alias("forecast_energy_kwh"),
-        F.round(energy * F.lit(DEMAND_FACTOR), 2).try_cast("decimal(10,3)").alias("forecast_demand_kw"),
+        stored("forecast_energy_kwh", energy, MAX_ENERGY),
+        stored("forecast_demand_kw", energy * F.lit(DEMAND_FACTOR), MAX_DEMAND),
         F.lit(model_name).alias("model_name"),
     )
 
 
-def stored_forecasts(spark: SparkSession, output_dir: str) -> MergeTable:
-    """The forecasts table that is kept in ``output_dir``."""
-    part = F.pmod(F.xxhash64("building_id"), F.lit(PARTS))
+def oversized(forecast: DataFrame) -> DataFrame:
+    """The rows of a forecast that :func:`forecast_records` cannot store at their full value."""
+    return forecast.where(F.col("yhat") * F.lit(DEMAND_FACTOR) > MAX_DEMAND)
+
+
+def stored_forecasts(spark: SparkSession, output_dir: str, parts: int | None = None) -> MergeTable:
+    """The forecasts table that is kept in ``output_dir``, cut into the ``parts`` that it records."""
+    path = f"{output_dir}/{FORECASTS.name}"
+    parts = parts or int(CommitFolders(spark, path, FORECASTS.schema).layout() or DEFAULT_PARTS)
     order = ("building_id", "forecast_timestamp", "forecast_id")
-    return MergeTable(spark, f"{output_dir}/{FORECASTS.name}", FORECASTS.schema, part, order)
+    return MergeTable(spark, path, FORECASTS.schema, F.pmod(F.xxhash64("building_id"), F.lit(parts)), order)
+
+
+def publish_forecasts(
+    source: DataFrame, records: DataFrame, output_dir: str, now: datetime, *, keep_stored: bool = False
+) -> MergeTable:
+    """Make the table in ``output_dir`` a copy of ``source`` with ``records`` for their buildings.
+
+    With ``keep_stored``, a table that exists is not copied again: other buildings keep what it holds.
+    """
+    spark = source.sparkSession
+    if keep_stored and (table := stored_forecasts(spark, output_dir)).commits():
+        replace_forecasts(table, records, now)
+        return table
+    batch = having(records, "building_id")
+    both = source.unionByName(batch, allowMissingColumns=True)
+    last_id, row_count = both.agg(F.max("forecast_id"), F.count("*")).first()
+    parts = min(math.ceil((row_count or 1) / ROWS_PER_PART), MAX_PARTS)
+    table = stored_forecasts(spark, output_dir, parts)
+    table.replace(_swap(source, batch, now, last_id), layout=str(parts))
+    return table
 
 
 def replace_forecasts(table: MergeTable, records: DataFrame, now: datetime) -> None:
@@ -48,11 +90,11 @@ def replace_forecasts(table: MergeTable, records: DataFrame, now: datetime) -> N
     They get ids above all stored ones, and ``now`` as ``created_at``. The swap is one commit, so
     a stop leaves every building with either all of its old rows or all of its new ones.
     """
+    last_id = table.read().agg(F.max("forecast_id")).first()[0]
+    table.merge(having(records, "building_id"), lambda stored, batch: _swap(stored, batch, now, last_id))
 
-    def swap(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        last_id = table.read().agg(F.max("forecast_id")).first()[0]
-        replaced = batch.select("building_id").distinct()
-        kept = join_lookup(stored, replaced, ["building_id"], spread_by="forecast_id", how="left_anti")
-        return kept.unionByName(conform(batch, FORECASTS, now, last_id or 0))
 
-    table.merge(having(records, "building_id"), swap)
+def _swap(stored: DataFrame, batch: DataFrame, now: datetime, last_id: int | None) -> DataFrame:
+    replaced = batch.select("building_id").distinct()
+    kept = join_lookup(stored, replaced, ["building_id"], spread_by="forecast_id", how="left_anti")
+    return kept.unionByName(conform(batch, FORECASTS, now, last_id or 0))

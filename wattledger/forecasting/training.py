@@ -7,43 +7,60 @@ has a temperature. Those pairs are never formed: a day's sums on both sides say
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.forecasting.spec import DEFAULT_SPEC, HORIZON_HOURS, ModelSpec
-from wattledger.frames import having
+from wattledger.forecasting.spec import HORIZON_HOURS
+from wattledger.frames import having, stack
 from wattledger.functions import clock, exact
+from wattledger.operators.distributions import describe_groups
 from wattledger.scaling.lookup import join_lookup
 from wattledger.session import shuffle_partitions
+from wattledger.sources.checkpoints import pin
 
 DAY_KEY = ["building_id", "day"]
 
 
-def training_days(readings: DataFrame, temperatures: DataFrame) -> DataFrame:
-    """Sums of energy and of temperature per building and ``day`` that has both.
+def reading_days(readings: DataFrame, temperatures: DataFrame) -> DataFrame:
+    """Sums of energy and of temperature per building and ``day`` with any reading.
 
     ``temperatures`` is the result of :func:`wattledger.operators.weather.daily_temperatures`.
+    ``readings`` counts those with energy, and ``most_times`` bounds their distinct seconds: however
+    many meters share a clock, they show few different minutes and seconds.
     """
     energy = F.col("energy_kwh")
+    measured_at = F.when(energy.isNotNull(), F.col("reading_ts"))
+
+    def different(length: int) -> Column:
+        on_the_dial = (clock.slot_number("reading_ts", length) % 60).cast("int")
+        return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), on_the_dial)))
+
     return (
-        having(readings, "building_id", "energy_kwh")
+        having(readings, "building_id")
         .groupBy("building_id", clock.day_of("reading_ts").alias("day"))
         .agg(
-            F.count("*").alias("readings"),
-            F.min("reading_ts").alias("first_ds"),
-            F.max("reading_ts").alias("last_ds"),
+            F.count("*").alias("all_readings"),
+            F.count(energy).alias("readings"),
+            F.min(measured_at).alias("first_ds"),
+            F.max(measured_at).alias("last_ds"),
             exact.total(energy).alias("energy_sum"),
             F.sum(energy * energy).alias("energy_squares"),
             F.greatest(F.max(energy), -F.min(energy)).alias("energy_scale"),
-            F.bit_or(F.expr("shiftleft(1, hour(reading_ts))")).alias("hours_seen"),
+            F.least(F.count(energy), 24 * different(60) * different(1)).alias("most_times"),
         )
-        .join(temperatures, DAY_KEY)
+        .join(temperatures, DAY_KEY, "left")
     )
 
 
-def training_summary(days: DataFrame, spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Per building: the size, period, means and deviations of its training rows.
+def usable(days: DataFrame) -> DataFrame:
+    """The :func:`reading_days` that have both energy and a temperature."""
+    return having(days, "weather_rows").where("readings > 0")
 
-    ``bend_days`` numbers the days at whose start its trend may bend. ``hours_seen`` has a bit
-    mask per weekday, of the hours in which it was ever measured.
-    """
+
+def training_days(readings: DataFrame, temperatures: DataFrame) -> DataFrame:
+    """The :func:`usable` days of ``readings``."""
+    return usable(reading_days(having(readings, "energy_kwh"), temperatures))
+
+
+def training_summary(days: DataFrame) -> DataFrame:
+    """Per building: the size, period, means and deviations of its training rows."""
     pairs = F.col("readings") * F.col("weather_rows")
     rows = F.sum(pairs)
 
@@ -55,60 +72,51 @@ def training_summary(days: DataFrame, spec: ModelSpec = DEFAULT_SPEC) -> DataFra
             F.sqrt(exact.squared_deviations(rows, total, squares) / rows).alias(f"{measure}_std"),
         ]
 
-    def clear_of_the_ends(day: Column) -> Column:
-        first, last = (clock.slot_number(end, clock.DAY) for end in ("first_ds", "last_ds"))
-        return day.between(first + spec.bend_margin, last - spec.bend_margin)
-
-    shares = [spec.bend_range * step / max(spec.bends, 1) for step in range(spec.bends + 1)]
-    spread = F.percentile(clock.slot_number("first_ds", clock.DAY), shares, pairs)
-    hours_seen = [
-        F.bit_or(F.when(F.weekday("day") == weekday, F.col("hours_seen")).otherwise(0))
-        for weekday in range(7)
-    ]
-    return (
-        days.groupBy("building_id")
-        .agg(
-            rows.alias("training_rows"),
-            F.count("*").alias("training_dates"),
-            F.max("readings").alias("busiest_day"),
-            F.min("first_ds").alias("first_ds"),
-            F.max("last_ds").alias("last_ds"),
-            *moments("energy", "weather_rows"),
-            F.max("energy_scale").cast("double").alias("energy_scale"),
-            *moments("temperature", "readings"),
-            F.array_distinct(spread.cast("array<bigint>")).alias("bend_days"),
-            F.array(*hours_seen).alias("hours_seen"),
-        )
-        .withColumn("bend_days", F.filter("bend_days", clear_of_the_ends))
+    return days.groupBy("building_id").agg(
+        rows.alias("training_rows"),
+        F.count("*").alias("training_dates"),
+        F.max("most_times").alias("most_times"),
+        F.min("first_ds").alias("first_ds"),
+        F.max("last_ds").alias("last_ds"),
+        *moments("energy", "weather_rows"),
+        F.max("energy_scale").cast("double").alias("energy_scale"),
+        *moments("temperature", "readings"),
     )
 
 
-def training_overview(readings: DataFrame, temperatures: DataFrame) -> DataFrame:
-    """Per building with readings: what its model can learn from, and what is lost to nulls."""
-    energy, weather_rows = F.col("energy_kwh"), F.col("weather_rows")
-    measured_at = F.when(energy.isNotNull(), F.col("reading_ts"))
-    days = (
-        having(readings, "building_id")
-        .groupBy("building_id", clock.day_of("reading_ts").alias("day"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.count(energy).alias("measured"),
-            F.min(measured_at).alias("first_ds"),
-            F.max(measured_at).alias("last_ds"),
-        )
-        .join(temperatures, DAY_KEY, "left")
-    )
-    has_weather = weather_rows.isNotNull()
+def training_overview(days: DataFrame) -> DataFrame:
+    """Per building in :func:`reading_days`: what its model can learn from, and what is lost to nulls."""
+    has_weather = F.isnotnull("weather_rows")
     return days.groupBy("building_id").agg(
-        F.sum("readings").alias("readings"),
-        (F.sum("readings") - F.sum("measured")).alias("missing_energy"),
-        F.sum(F.when(has_weather, 0).otherwise(F.col("readings"))).alias("missing_temperature"),
-        F.zeroifnull(F.sum(F.col("measured") * weather_rows)).alias("training_rows"),
+        F.sum("all_readings").alias("readings"),
+        (F.sum("all_readings") - F.sum("readings")).alias("missing_energy"),
+        F.sum(F.when(has_weather, 0).otherwise(F.col("all_readings"))).alias("missing_temperature"),
+        F.zeroifnull(F.sum(F.col("readings") * F.col("weather_rows"))).alias("training_rows"),
         F.min(F.when(has_weather, F.col("first_ds"))).alias("first_ds"),
         F.max(F.when(has_weather, F.col("last_ds"))).alias("last_ds"),
     )
 
 
+def training_statistics(readings: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per building, exact statistics of energy ``y`` and of ``temperature`` before nulls are dropped.
+
+    They cover every pair of a reading and a weather row of its date. Each side's values are counted
+    as often as the other side has rows that day.
+    """
+    entries = having(weather, "building_id", "weather_date").withColumnRenamed("weather_date", "day")
+    dated = having(readings, "building_id").withColumn("day", clock.day_of("reading_ts"))
+    sides = {
+        "y": join_lookup(dated, entries.groupBy(*DAY_KEY).count(), DAY_KEY, spread_by="reading_id"),
+        "temperature": entries.join(dated.groupBy(*DAY_KEY).count(), DAY_KEY),
+    }
+    values = stack(
+        side.select("building_id", F.lit(name).alias("column_name"), F.col(measure).alias("value"), "count")
+        for (name, side), measure in zip(sides.items(), ("energy_kwh", "temperature_avg"))
+    )
+    keys = ["building_id", "column_name"]
+    return describe_groups(pin(values.groupBy(*keys, "value").agg(F.sum("count").alias("frequency"))), keys)
+
+
 def last_day_temperature(readings: DataFrame, days: DataFrame) -> DataFrame:
     """Each building's last training time, and the mean temperature of the 24 hours up to it."""
     last_ds = F.max("last_ds").over(Window.partitionBy("building_id")).alias("last_ds")

@@ -1,5 +1,7 @@
 """Compare the stored forecasts with what was metered, hour by hour."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.forecasting import accuracy
@@ -8,14 +10,19 @@ from wattledger.sources.tables import Tables
 
 
 def run(
-    spark: SparkSession, input_dir: str, output_dir: str, forecasts: DataFrame | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    forecasts: DataFrame | None = None,
+    building_ids: Collection[int] | None = None,
 ) -> DataFrame:
     """Return the hourly comparison, after writing it with each building's period and errors.
 
     ``forecasts`` stands in for the table in ``input_dir``. Without any, the reports are empty.
+    With ``building_ids`` only those buildings are read.
     """
-    tables = Tables(spark, input_dir)
-    forecast = accuracy.as_forecast(tables.forecasts if forecasts is None else forecasts)
+    tables = Tables(spark, input_dir, building_ids)
+    forecast = accuracy.as_forecast(tables.forecasts if forecasts is None else tables.chosen(forecasts))
     comparison = write_report(
         accuracy.hourly_comparison(forecast, tables.readings), f"{output_dir}/hourly_comparison"
     )

@@ -1,5 +1,7 @@
 """Forecast every building's next 48 hours, store the forecasts, and grade them where possible."""
 
+import logging
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +16,20 @@ from wattledger.sources.checkpoints import pin, pin_and_measure
 from wattledger.sources.reports import read_report, write_report, write_reports
 from wattledger.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
 
 def fit(
-    spark: SparkSession, input_dir: str, output_dir: str, spec: ModelSpec = DEFAULT_SPEC
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    spec: ModelSpec = DEFAULT_SPEC,
+    building_ids: Collection[int] | None = None,
 ) -> DataFrame:
-    """Only fit the models, write them to ``output_dir`` and return them."""
-    tables = Tables(spark, input_dir)
+    """Only fit the models, of all buildings or those named, write them to ``output_dir`` and return them."""
+    tables = Tables(spark, input_dir, building_ids)
     days = pin(training.training_days(tables.readings, daily_temperatures(tables.weather)))
-    return write_report(fit_models(tables.readings, days, spec), f"{output_dir}/models")
+    return _write_models(fit_models(tables.readings, days, spec), output_dir)
 
 
 def stored_models(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -30,38 +38,65 @@ def stored_models(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def run(
-    spark: SparkSession, input_dir: str, output_dir: str, spec: ModelSpec = DEFAULT_SPEC
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    spec: ModelSpec = DEFAULT_SPEC,
+    building_ids: Collection[int] | None = None,
 ) -> DataFrame:
     """Return the forecasts, after writing them with their models, parts, summary and accuracy.
 
-    The stored forecasts are copied to ``output_dir`` on the first run, and in that copy the new
-    ones replace all earlier ones of their buildings. Buildings with too little data are skipped.
+    ``output_dir`` also gets a copy of the input's forecasts table, in which the new forecasts replace
+    all earlier ones of their buildings. Buildings with too little data are skipped.
+
+    With ``building_ids`` only those are read and reported on, and in a copy that is already there
+    only their rows change.
     """
-    tables = Tables(spark, input_dir)
+    tables = Tables(spark, input_dir, building_ids)
     readings, temperatures = tables.readings, daily_temperatures(tables.weather)
-    days = pin(training.training_days(readings, temperatures))
-    table = store.stored_forecasts(spark, output_dir)
-    models, hours, _ = concurrently(
-        spark,
-        lambda: write_report(fit_models(readings, days, spec), f"{output_dir}/models"),
-        lambda: _checked(training.forecast_hours(readings, days, temperatures)),
-        lambda: table.load(tables.forecasts),
-    )
+    days = pin(training.reading_days(readings, temperatures))
+    models, hours = models_and_hours(readings, training.usable(days), temperatures, output_dir, spec)
     forecast = write_report(predict.predict(models, hours), f"{output_dir}/forecast")
     reports = {
-        "training_overview": lambda: training.training_overview(readings, temperatures),
+        "training_overview": lambda: training.training_overview(days),
         "forecast_components": lambda: predict.components(models, hours),
         "forecast_summary": lambda: accuracy.forecast_summary(forecast),
         "forecast_accuracy": lambda: accuracy.forecast_accuracy(forecast, readings),
+        "oversized_forecasts": lambda: store.oversized(forecast),
     }
     concurrently(
-        spark,
-        lambda: store.replace_forecasts(table, store.forecast_records(forecast), datetime.now()),
-        lambda: write_reports(spark, reports, output_dir),
+        spark, lambda: publish(tables, forecast, output_dir), lambda: write_reports(
+            spark, reports, output_dir
+        )
     )
     return forecast
 
 
+def models_and_hours(
+    readings: DataFrame, days: DataFrame, temperatures: DataFrame, output_dir: str, spec: ModelSpec
+) -> list[DataFrame]:
+    """Fit and write the models of the buildings in ``days``, and lay out the hours to forecast."""
+    return concurrently(
+        readings.sparkSession,
+        lambda: _write_models(fit_models(readings, days, spec), output_dir),
+        lambda: _checked(training.forecast_hours(readings, days, temperatures)),
+    )
+
+
+def publish(tables: Tables, forecast: DataFrame, output_dir: str) -> DataFrame:
+    """Store ``forecast`` in the copy of the forecasts table, and return all rows of that copy."""
+    source, records = Tables(tables.spark, tables.folder).forecasts, store.forecast_records(forecast)
+    for_some = tables.building_ids is not None
+    return store.publish_forecasts(source, records, output_dir, datetime.now(), keep_stored=for_some).read()
+
+
+def _write_models(models: DataFrame, output_dir: str) -> DataFrame:
+    written = write_report(models, f"{output_dir}/models")
+    if unsettled := written.where("NOT converged").count():
+        logger.warning("%d models had not converged when their fit was stopped", unsettled)
+    return written
+
+
 def _checked(hours: DataFrame) -> DataFrame:
     hours, missing = pin_and_measure(hours, F.count_if(F.isnull("temperature")))
     if missing:

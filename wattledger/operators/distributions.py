@@ -7,10 +7,10 @@ else is worked out from those.
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.frames import having, labels, no_rows
+from wattledger.frames import having, labels, named, no_rows, record, stack
 from wattledger.functions import exact
 from wattledger.scaling import quantiles
 from wattledger.sources.checkpoints import pin
@@ -32,36 +32,73 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return pin(counts.agg(F.count("*").alias("frequency")))
 
 
+def grid_cell(degrees: Decimal = Decimal(1), kwh: Decimal = Decimal(1)) -> dict[str, Column]:
+    """The edges of a reading's cell of temperature and energy. A cell includes its lower edges."""
+    edges = {}
+    for axis, measure, size, kind in (
+        ("temperature", "temperature_celsius", degrees, "decimal(18,2)"),
+        ("energy", "energy_kwh", kwh, "decimal(18,3)"),
+    ):
+        units, step = exact.thousandths(measure), int(1000 * size)
+        lower = units - F.pmod(units, F.lit(step))
+        edges[f"{axis}_lower"] = exact.from_thousandths(lower).cast(kind)
+        edges[f"{axis}_upper"] = exact.from_thousandths(lower + step).cast(kind)
+    return edges
+
+
+def temperature_energy_grid(
+    readings: DataFrame, degrees: Decimal = Decimal(1), kwh: Decimal = Decimal(1)
+) -> DataFrame:
+    """The number of ``readings`` in each :func:`grid_cell` that has any."""
+    cells = having(readings, "temperature_celsius", "energy_kwh").groupBy(*named(grid_cell(degrees, kwh)))
+    return cells.agg(F.count("*").alias("readings"))
+
+
+def value_counts_and_grid(readings: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """:func:`value_counts` and the :func:`temperature_energy_grid` of whole units, from one scan."""
+    degrees, kwh = (F.floor(name).cast("int") for name in ("temperature_celsius", "energy_kwh"))
+    entries = [record(place=n, value=F.col(name), degrees=None, kwh=None) for n, name in enumerate(columns)]
+    entries.append(record(place=len(columns), value=None, degrees=degrees, kwh=kwh))
+    values = readings.select(F.inline(F.array(*entries)))
+    counts = pin(values.groupBy(*values.columns).count())
+    name = F.get(F.lit(list(columns)), "place").alias("column_name")
+    cells = having(counts, "degrees", "kwh").select("degrees", "kwh", "count")
+    cells = cells.toDF("temperature_celsius", "energy_kwh", "readings")
+    return (
+        having(counts, "value").select(name, "value", F.col("count").alias("frequency")),
+        cells.select(*named(grid_cell()), "readings"),
+    )
+
+
 def _only(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.where(F.col("column_name").isin(*columns))
 
 
 def describe(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and quartiles of each column."""
-    counts = _only(counts, columns)
+    listed = stack([_only(counts, columns), labels(counts.sparkSession, "column_name", columns)])
+    return describe_groups(listed, ["column_name"]).drop("missing_count")
+
+
+def describe_groups(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The statistics of :func:`describe` and the missing values per group of ``value`` and ``frequency``."""
     value, frequency = F.col("value"), F.col("frequency")
-    n, value_sum = F.sum(frequency), F.sum(value * frequency)
+    n, value_sum = F.sum(F.when(value.isNotNull(), frequency)), F.sum(value * frequency)
     deviations = exact.squared_deviations(n, value_sum, F.sum(value * value * frequency))
-    moments = counts.groupBy("column_name").agg(
-        n.alias("value_count"),
+    moments = counts.groupBy(*keys).agg(
+        F.zeroifnull(n).alias("value_count"),
+        F.zeroifnull(F.sum(F.when(value.isNull(), frequency))).alias("missing_count"),
         (value_sum.cast("double") / n).alias("mean_value"),
         F.sqrt(F.try_divide(deviations, n - 1)).alias("std_value"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
     )
     quartiles = quantiles.exact_quantiles(
-        counts, ["column_name"], DESCRIBED_QUANTILES, VALUE_BUCKET_WIDTH
+        having(counts, "value"), keys, DESCRIBED_QUANTILES, VALUE_BUCKET_WIDTH
     )
     statistics = ["mean_value", "std_value", "min_value", *DESCRIBED_QUANTILES, "max_value"]
-    return (
-        labels(counts.sparkSession, "column_name", columns)
-        .join(moments, "column_name", "left")
-        .join(quartiles, "column_name", "left")
-        .select(
-            "column_name",
-            F.zeroifnull("value_count").alias("value_count"),
-            *[F.col(name).cast("double") for name in statistics],
-        )
+    return moments.join(quartiles, list(keys), "left").select(
+        *keys, "value_count", "missing_count", *[F.col(name).cast("double") for name in statistics]
     )
 
 

@@ -46,7 +46,8 @@ TRAINING_ROWS = f"""(
 def training_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each building's model has to learn from, and how many readings lack a value."""
     tables = Tables(spark, data_dir)
-    return training.training_overview(tables.readings, weather.daily_temperatures(tables.weather))
+    temperatures = weather.daily_temperatures(tables.weather)
+    return training.training_overview(training.reading_days(tables.readings, temperatures))
 
 
 TRAINING_OVERVIEW_SQL = f"""
@@ -63,6 +64,25 @@ SELECT * REPLACE (coalesce(training_rows, 0) AS training_rows) FROM (
 """
 
 
+def training_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How energy and temperature are distributed in each building's training set."""
+    tables = Tables(spark, data_dir)
+    return training.training_statistics(tables.readings, tables.weather)
+
+
+TRAINING_STATISTICS_SQL = f"""
+SELECT building_id, column_name, count(v) AS value_count, count(*) - count(v) AS missing_count,
+       avg(v) AS mean_value, stddev_samp(v) AS std_value, min(v) AS min_value,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
+       max(v) AS max_value
+FROM (
+    SELECT building_id, unnest(['y', 'temperature']) AS column_name, unnest([y, temperature])::DOUBLE AS v
+    FROM ({WEATHER_JOIN_SQL})
+)
+GROUP BY ALL
+"""
+
+
 def future_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 48 hourly times that follow each building's training data."""
     days = _training_days(Tables(spark, data_dir))
@@ -135,6 +155,15 @@ def load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_forecast.run(spark, data_dir, scratch_folder(spark, "load-forecast"))
 
 
+def forecast_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored forecasts after refitting only the buildings whose forecasts are missing or poor."""
+    stored = jobs.forecast_retraining.run(spark, data_dir, scratch_folder(spark, "forecast-retraining"))
+    old_id = F.when(F.col("reason") == "kept", F.col("forecast_id")).alias("old_forecast_id")
+    return stored.select(
+        old_id, "building_id", "forecast_timestamp", "forecast_energy_kwh", "forecast_demand_kw", "reason"
+    )
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the model beats a plain mean on each building's last 48 hours, unseen in the fit."""
     tables = Tables(spark, data_dir)
