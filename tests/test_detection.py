@@ -1,10 +1,12 @@
 """The isolation forests: planted faults, exact thresholds, and independence from the layout."""
 
+import io
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import QUARTER, START, frame, readings, report, series, tuples, write_tables
 from wattledger.detection import detector, features, forest
@@ -75,6 +77,40 @@ def test_scores_ignore_order_shards_other_buildings_and_incomplete_rows(as_if_la
     pd.testing.assert_frame_equal(again, detected.loc[again.index], check_exact=True, check_dtype=False)
 
 
+def test_two_years_of_readings_are_all_drawn_from_and_scaled_by(spark):
+    rows = readings(spark, meter(LARGE, 70_081))
+    models = detector.train(rows, replace(detector.DEFAULT_SPEC, shard_rows=20_000))
+    scaler = np.load(io.BytesIO(models.first().forest))
+    points = features.with_calendar(rows).select(*features.FEATURES).toPandas().astype(float)
+    assert scaler["mean"] == pytest.approx(points.mean().to_numpy(), rel=1e-12)
+    assert scaler["std"] == pytest.approx(points.std(ddof=0).to_numpy(), rel=1e-12)
+    assert len(np.unique(detector.DEFAULT_SPEC.draws(70_081))) == pytest.approx(21_470, abs=200)
+    assert detector.detect(rows).where("anomaly = -1").count() == 701
+
+
+def test_chosen_buildings_get_the_labels_of_a_full_run(spark, tables, detected, tmp_path):
+    chosen = anomaly_detection.run(spark, tables.folder, str(tmp_path), building_ids=[SMALL]).toPandas()
+    pd.testing.assert_frame_equal(
+        chosen.set_index("reading_id").sort_index(), detected.query("building_id == @SMALL")
+    )
+
+
+def test_costing_evaluates_the_detector_once(spark, as_if_large, tables, detected, output_dir):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            evaluated.add(len(batch))
+            yield batch
+
+    labels = read_report(spark, f"{output_dir}/labelled_readings")
+    baselines = labels.select(
+        "building_id", F.hour("reading_ts").alias("hour"), F.lit(5).alias("baseline_kwh")
+    )
+    savings.detected_waste(labels.mapInArrow(counted, labels.schema), baselines.distinct()).collect()
+    assert evaluated.value == len(detected)
+
+
 def test_the_jobs_reports_agree_with_its_labels(detected, output_dir):
     flagged = detected[detected.anomaly == -1]
     for name in ("anomalies_by_hour", "anomalies_by_weekday"):

@@ -1,35 +1,37 @@
 """Train and apply the per-building isolation forests across the cluster.
 
-A forest is grown from a random pool about as large as all its trees' samples together, or from the
-whole building if that is smaller. Drawing evenly from an even pool is drawing evenly from all.
+Each tree draws its sample by position from all of a building's complete readings, in the order of
+their tickets, and features are scaled by sums over all of them.
 
-Readings are dealt into shards of bounded size. Most buildings fit into one, and are learned,
-scored and labelled after a single shuffle. For a larger one, only the pool is gathered, each shard
-is scored by a copy of the forest, and the threshold is an exact quantile across the shards.
+Readings are dealt into shards of bounded size. Most buildings fit into one, and are learned, scored
+and labelled in one task. Of a larger one, each shard hands in its sums and the readings at the drawn
+positions, is then scored by a copy of the forest, and the threshold is an exact quantile across them.
 """
 
+import json
 import math
 from dataclasses import dataclass
 from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wattledger.detection import forest
 from wattledger.detection.features import FEATURES, is_complete, with_calendar
-from wattledger.frames import having
-from wattledger.functions import exact
+from wattledger.frames import cogroup, having
 from wattledger.operators.findings import label_logged
+from wattledger.operators.quality import present_counts
 from wattledger.scaling.lookup import join_lookup
 from wattledger.scaling.quantiles import exact_quantiles
-from wattledger.scaling.shards import deal, with_context
-from wattledger.sources.checkpoints import pin
+from wattledger.scaling.shards import deal, ticket, with_context
+from wattledger.sources.checkpoints import pin, pin_and_measure
 from wattledger.sources.schemas import READING_ESSENTIALS, READINGS
 
 INPUTS = tuple(f"_{name}" for name in FEATURES)
 MODEL_SCHEMA = "building_id bigint, forest binary, threshold double"
+DRAWN_SCHEMA = "building_id bigint, shards bigint, shard bigint, points binary, sums string"
 SCORED_SCHEMA = f"{READINGS.schema_of(READING_ESSENTIALS)}, score double, threshold double"
 
 # Scores have single precision, so a bucket this wide holds a bounded number of distinct ones.
@@ -50,32 +52,45 @@ class DetectorSpec:
     seed: int = 42
     shard_rows: int = 80_000
 
-    def in_pool(self, ticket, complete_rows):
-        """Whether a ticket from (0, 1] admits a reading to the pool; takes columns or arrays."""
-        return ticket * complete_rows <= self.trees * self.sample_size
+    def draws(self, complete_rows: int) -> np.ndarray:
+        """The positions of each tree's sample in a building of that size."""
+        return forest.draw_positions(complete_rows, self.trees, self.sample_size, self.seed)
 
 
 DEFAULT_SPEC = DetectorSpec()
 
 
-def detect(readings: DataFrame, spec: DetectorSpec = DEFAULT_SPEC) -> DataFrame:
+def building_sizes(readings: DataFrame, spec: DetectorSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per building, its ``shards`` and ``complete_rows``, and how many of its readings have each feature."""
+    return (
+        with_calendar(readings)
+        .groupBy("building_id")
+        .agg(F.count_if(is_complete()).alias("complete_rows"), *present_counts(FEATURES))
+        .withColumn("shards", F.ceil(F.col("row_count") / spec.shard_rows))
+    )
+
+
+def detect(
+    readings: DataFrame, spec: DetectorSpec = DEFAULT_SPEC, sizes: DataFrame | None = None
+) -> DataFrame:
     """Give each reading with a building a ``score``, and ``anomaly`` -1 if flagged or else 1.
 
-    Readings that lack a feature are not learned from, and get null for both.
+    Readings that lack a feature are not learned from, and get null for both. Passing their
+    :func:`building_sizes` spares a scan.
     """
 
     def learn_and_score(building: pa.Table) -> pa.Table:
         scores = _scores(building, _fit(building, spec))
         return _scored(building, scores, _threshold(scores, spec))
 
-    shards = _shards(readings, _sizes(readings, spec))
-    small, large = shards.where("shards = 1"), shards.where("shards > 1")
-    scored = pin(_score_shards(large, _fit_from_pools(large, spec)).drop("threshold"))
+    shards = _shards(readings, building_sizes(readings, spec) if sizes is None else sizes)
+    small, large = shards.where("shards = 1"), _set_aside(shards.where("shards > 1"))
+    scored = pin(_score_shards(large, _fit_across_shards(large, spec)).drop("threshold"))
     judged = join_lookup(
         scored, _thresholds(scored, spec), ["building_id"], spread_by="reading_id", how="left"
     )
     return (
-        _by_building(small.select(*READING_ESSENTIALS, *INPUTS), spec)
+        _by_building(small.select(*READING_ESSENTIALS, *INPUTS))
         .applyInArrow(learn_and_score, SCORED_SCHEMA)
         .unionByName(judged)
         .select(*READING_ESSENTIALS, "score", _verdict())
@@ -90,13 +105,13 @@ def train(readings: DataFrame, spec: DetectorSpec = DEFAULT_SPEC) -> DataFrame:
         return _model(building, fitted, _threshold(_scores(building, fitted), spec))
 
     complete = readings.where(is_complete())
-    shards = _shards(complete, _sizes(complete, spec))
+    shards = _shards(complete, building_sizes(complete, spec))
     small = shards.where("shards = 1").select("building_id", "reading_id", *INPUTS)
-    large = shards.where(f"shards > 1 AND complete_rows >= {spec.sample_size}")
-    forests = pin(_fit_from_pools(large, spec))
+    large = _set_aside(shards.where(f"shards > 1 AND complete_rows >= {spec.sample_size}"))
+    forests = pin(_fit_across_shards(large, spec))
     thresholds = _thresholds(pin(_score_shards(large, forests)), spec)
     return (
-        _by_building(small, spec)
+        _by_building(small)
         .applyInArrow(learn, MODEL_SCHEMA)
         .where("forest IS NOT NULL")
         .unionByName(forests.select("building_id", "forest").join(thresholds, "building_id"))
@@ -105,7 +120,7 @@ def train(readings: DataFrame, spec: DetectorSpec = DEFAULT_SPEC) -> DataFrame:
 
 def apply(readings: DataFrame, models: DataFrame, spec: DetectorSpec = DEFAULT_SPEC) -> DataFrame:
     """Score new readings with the ``models`` of :func:`train`; ``is_scored`` tells which could be."""
-    sizes = pin(_sizes(readings, spec))
+    sizes = pin(building_sizes(readings, spec))
     needed = join_lookup(models, sizes, ["building_id"], spread_by="building_id")
     scored = _score_shards(_shards(readings, sizes), needed)
     is_scored = F.col("score").isNotNull()
@@ -137,37 +152,53 @@ def agreement(detected: DataFrame, findings: DataFrame) -> DataFrame:
     )
 
 
-def _sizes(readings: DataFrame, spec: DetectorSpec) -> DataFrame:
-    return readings.groupBy("building_id").agg(
-        F.ceil(F.count("*") / spec.shard_rows).alias("shards"),
-        F.count_if(is_complete()).alias("complete_rows"),
-    )
-
-
 def _shards(readings: DataFrame, sizes: DataFrame) -> DataFrame:
     inputs = [F.col(name).cast("double").alias(as_input) for name, as_input in zip(FEATURES, INPUTS)]
     rows = with_calendar(readings).select(*READING_ESSENTIALS, *inputs)
-    return deal(rows, sizes, ["building_id"], by="reading_id")
+    return deal(
+        rows, sizes.select("building_id", "shards", "complete_rows"), ["building_id"], by="reading_id"
+    )
 
 
-def _ticket(spec: DetectorSpec) -> Column:
-    return exact.unit_hash("reading_id", seed=spec.seed)
+def _set_aside(large: DataFrame) -> DataFrame:
+    """Large buildings take three passes, which should not each go through all the other readings."""
+    pinned, row_count = pin_and_measure(large, F.count("*"))
+    return pinned if row_count else pinned.limit(0)
 
 
-def _by_building(rows: DataFrame, spec: DetectorSpec) -> GroupedData:
+def _by_building(rows: DataFrame) -> GroupedData:
     """Tickets are drawn after the shuffle, because random numbers do not compress."""
     gathered = rows.repartition("building_id")
-    return gathered.withColumn("ticket", _ticket(spec)).groupBy("building_id")
+    return gathered.withColumn("ticket", ticket("reading_id")).groupBy("building_id")
 
 
-def _fit_from_pools(shards: DataFrame, spec: DetectorSpec) -> DataFrame:
+def _fit_across_shards(shards: DataFrame, spec: DetectorSpec) -> DataFrame:
     """The forests of large buildings, as yet without thresholds."""
 
-    def fit_one(pool: pa.Table) -> pa.Table:
-        return _model(pool, _fit(pool, spec), None).append_column("shards", pool["shards"][:1])
-
-    pools = shards.where(is_complete(INPUTS) & spec.in_pool(_ticket(spec), F.col("complete_rows")))
-    return _by_building(pools, spec).applyInArrow(fit_one, f"{MODEL_SCHEMA}, shards bigint")
+    def hand_in(shard: pa.Table, place: pa.Table) -> pa.Table:
+        points, counts = _in_ticket_order(shard), place.to_pylist()[0]
+        wanted = np.unique(spec.draws(counts["complete_rows"])) - counts["before"]
+        drawn = points[wanted[(wanted >= 0) & (wanted < len(points))]]
+        result = place.select(["building_id", "shards", "shard"]).append_column("points", [[drawn.tobytes()]])
+        return result.append_column("sums", [[json.dumps(forest.power_sums(points).tolist())]])
+
+    def fit_one(handed_in: pa.Table) -> pa.Table:
+        parts = handed_in.sort_by("shard").to_pydict()
+        sums = sum(np.array(json.loads(text), object) for text in parts["sums"])
+        drawn = np.frombuffer(b"".join(parts["points"])).reshape(-1, len(INPUTS))
+        samples = drawn[np.unique(spec.draws(sums[0, 0]), return_inverse=True)[1]]
+        model = _model(handed_in, forest.fit(samples, sums, spec.seed), None)
+        return model.append_column("shards", handed_in["shards"][:1])
+
+    complete = shards.where(is_complete(INPUTS))
+    before = F.sum("count").over(Window.partitionBy("building_id").orderBy("shard")) - F.col("count")
+    counts = complete.groupBy("building_id", "shards", "complete_rows", "shard").count()
+    places = counts.withColumn("before", before)
+    rows = complete.select(
+        "building_id", "shard", "reading_id", ticket("reading_id").alias("ticket"), *INPUTS
+    )
+    handed_in = cogroup(rows, places, ["building_id", "shard"]).applyInArrow(hand_in, DRAWN_SCHEMA)
+    return handed_in.groupBy("building_id").applyInArrow(fit_one, f"{MODEL_SCHEMA}, shards bigint")
 
 
 def _score_shards(shards: DataFrame, models: DataFrame) -> DataFrame:
@@ -193,7 +224,7 @@ def _verdict() -> Column:
     return F.when(above, -1).when(~above, 1).alias("anomaly")
 
 
-# The functions below run in Python workers, on one shard or pool at a time.
+# The functions below run in Python workers, on one shard at a time.
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -203,11 +234,15 @@ def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return matrix[complete], complete
 
 
-def _fit(rows: pa.Table, spec: DetectorSpec) -> bytes | None:
-    rows = rows.sort_by("reading_id")
-    points, complete = _matrix(rows)
-    pool = points[spec.in_pool(rows["ticket"].to_numpy()[complete], len(points))]
-    return forest.fit(pool, spec.trees, spec.sample_size, spec.seed) if len(pool) else None
+def _in_ticket_order(rows: pa.Table) -> np.ndarray:
+    return _matrix(rows.sort_by([("ticket", "ascending"), ("reading_id", "ascending")]))[0]
+
+
+def _fit(building: pa.Table, spec: DetectorSpec) -> bytes | None:
+    points = _in_ticket_order(building)
+    if not len(points):
+        return None
+    return forest.fit(points[spec.draws(len(points))], forest.power_sums(points), spec.seed)
 
 
 def _scores(rows: pa.Table, fitted: bytes | None) -> pa.Array:

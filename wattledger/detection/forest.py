@@ -13,23 +13,57 @@ import numpy as np
 CHUNK_ROWS = 512
 
 
-def fit(points: np.ndarray, trees: int, sample_size: int, seed: int) -> bytes:
-    """Standardize one building's ``points`` and grow a forest on them, as a NumPy archive."""
+def draw_positions(row_count: int, trees: int, sample_size: int, seed: int) -> np.ndarray:
+    """For each tree, the positions of its sample among all ``row_count`` rows of a building."""
     rng = np.random.default_rng(seed)
-    size = min(sample_size, len(points))
-    draws = [rng.choice(len(points), size, replace=False) for _ in range(trees)]
-    mean, std = points.mean(axis=0), np.where(np.ptp(points, axis=0) > 0, points.std(axis=0), 1)
-    samples = np.float32((points - mean) / std).take(draws, axis=0)
+    return np.array([rng.choice(row_count, min(sample_size, row_count), replace=False) for _ in range(trees)])
+
+
+def power_sums(points: np.ndarray) -> np.ndarray:
+    """Per feature, the count, sum and sum of squares of its thousandths, as Python integers.
+
+    Being exact, they add up to the same totals however a building's rows are divided.
+    """
+    high, low = np.divmod(np.rint(1000 * points.T).astype(np.int64), 1 << 17)
+
+    def total(values: np.ndarray) -> np.ndarray:
+        return values.sum(axis=1).astype(object)
+
+    squares = (total(high * high) << 34) + (total(high * low) << 18) + total(low * low)
+    return np.array([[len(points)] * len(high), (total(high) << 17) + total(low), squares], object)
+
+
+def fit(samples: np.ndarray, sums: np.ndarray, seed: int) -> bytes:
+    """Standardize the trees' ``samples`` by the whole building's :func:`power_sums`, and grow the trees.
+
+    The result is a NumPy archive.
+    """
+    count, total, squares = sums
+    mean = (total / (1000 * count)).astype(float)
+    std = np.sqrt(((count * squares - total**2) / (1000 * count) ** 2).astype(float))
+    std[std == 0] = 1
+    samples = np.float32((samples - mean) / std)
+    trees = grow(samples, np.random.default_rng(seed).spawn(1)[0])
+    extent = [samples.min(axis=1).mean(axis=0), samples.max(axis=1).mean(axis=0)]
     archive = io.BytesIO()
-    np.savez(archive, mean=mean, std=std, **grow(samples, rng))
+    np.savez(archive, mean=mean, std=std, extent=extent, sample_size=samples.shape[1], **trees)
     return archive.getvalue()
 
 
 def score(points: np.ndarray, fitted: bytes) -> np.ndarray:
-    """Scores in (0, 1] under a forest from :func:`fit`: the sooner isolated, the higher."""
+    """Scores in (0, 1] under a forest from :func:`fit`: the sooner isolated, the higher.
+
+    A tree cannot tell a point far beyond its sample from one at the edge, so a lone spike that no tree
+    drew would pass as merely high. Had it been drawn, each split would have had a chance of cutting it
+    off, and its path is shortened to what that chance leads one to expect.
+    """
     model = dict(np.load(io.BytesIO(fitted)))
     standardized = np.float32((points - model.pop("mean")) / model.pop("std"))
-    return np.float32(np.exp2(-walk(standardized, **model)))
+    (low, high), usual = model.pop("extent"), max(expected_depth(model.pop("sample_size")), 1)
+    beyond = np.float64(np.maximum(np.maximum(low - standardized, standardized - high), 0))
+    chance = (beyond / (beyond + (high - low) + 1e-3)).mean(axis=1) + 1e-12
+    splits = -np.expm1(usual * walk(standardized, **model) * np.log1p(-chance)) / chance
+    return np.float32(np.exp2(-splits / usual))
 
 
 def expected_depth(sizes: np.ndarray) -> np.ndarray:

@@ -1,32 +1,44 @@
 """Flag each building's most unusual readings as possible waste, meter errors or faults."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.detection import detector, features
 from wattledger.detection.detector import DEFAULT_SPEC, DetectorSpec
 from wattledger.operators import findings, quality
+from wattledger.sources.checkpoints import pin
 from wattledger.sources.reports import write_report, write_reports
 from wattledger.sources.tables import Tables
 
 
 def run(
-    spark: SparkSession, input_dir: str, output_dir: str, spec: DetectorSpec = DEFAULT_SPEC
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    spec: DetectorSpec = DEFAULT_SPEC,
+    building_ids: Collection[int] | None = None,
 ) -> DataFrame:
     """Return the labelled readings, after writing them with their rates, timing and a sample.
 
-    The staff's own log of anomalies is neither read nor changed.
+    The staff's own log of anomalies is neither read nor changed. With ``building_ids`` only those
+    buildings are read.
     """
-    readings = Tables(spark, input_dir).readings
-    detected = write_report(detector.detect(readings, spec), f"{output_dir}/labelled_readings")
-    labelled = detected.withColumn("is_anomaly", F.col("anomaly") == -1)
+    readings = Tables(spark, input_dir, building_ids).readings
+    sizes = pin(detector.building_sizes(readings, spec))
+    detected = write_report(detector.detect(readings, spec, sizes), f"{output_dir}/labelled_readings")
+    flagged = pin(detected.where("anomaly = -1")).withColumn("is_anomaly", F.lit(True))
     feature_values = features.with_calendar(readings).select(*features.FEATURES)
+    scored = sizes.where("complete_rows > 0").select(
+        "building_id", F.col("complete_rows").alias("total_readings")
+    )
     reports = {
-        "missing_values": lambda: quality.missing_values(feature_values),
-        "anomaly_rate": lambda: findings.anomaly_rate(labelled),
-        "anomalies_by_hour": lambda: findings.anomalies_by(labelled, "hour"),
-        "anomalies_by_weekday": lambda: findings.anomalies_by(labelled, "day_of_week"),
-        "anomaly_sample": lambda: findings.anomaly_sample(labelled),
+        "missing_values": lambda: quality.missing_values(feature_values, sizes),
+        "anomaly_rate": lambda: findings.anomaly_rate_among(flagged, scored),
+        "anomalies_by_hour": lambda: findings.anomalies_by(flagged, "hour"),
+        "anomalies_by_weekday": lambda: findings.anomalies_by(flagged, "day_of_week"),
+        "anomaly_sample": lambda: findings.anomaly_sample(flagged),
     }
     write_reports(spark, reports, output_dir)
     return detected

@@ -32,15 +32,23 @@ def label_logged(readings: DataFrame, findings: DataFrame) -> DataFrame:
 
 def anomaly_rate(labelled: DataFrame) -> DataFrame:
     """Normal and anomalous readings per building. Readings without a label are left out."""
-    return (
-        having(labelled, "building_id", "is_anomaly")
-        .groupBy("building_id")
-        .agg(
-            F.count("*").alias("total_readings"),
-            F.count_if(~F.col("is_anomaly")).alias("normal_readings"),
-            F.count_if("is_anomaly").alias("anomalous_readings"),
-        )
-        .withColumn("anomaly_rate_pct", exact.percent("anomalous_readings", "total_readings"))
+    counts = F.count("*").alias("total_readings"), F.count_if("is_anomaly").alias("count")
+    return _rates(having(labelled, "building_id", "is_anomaly").groupBy("building_id").agg(*counts))
+
+
+def anomaly_rate_among(anomalous: DataFrame, totals: DataFrame) -> DataFrame:
+    """:func:`anomaly_rate` from only the anomalous readings and each building's ``total_readings``."""
+    return _rates(totals.join(anomalous.groupBy("building_id").count(), "building_id", "left"))
+
+
+def _rates(counts: DataFrame) -> DataFrame:
+    total, anomalous = F.col("total_readings"), F.zeroifnull("count")
+    return counts.select(
+        "building_id",
+        total,
+        (total - anomalous).alias("normal_readings"),
+        anomalous.alias("anomalous_readings"),
+        exact.percent(anomalous, total).alias("anomaly_rate_pct"),
     )
 
 

@@ -12,6 +12,7 @@ from wattledger.operators.billing import FLAT_RATES, Rates
 from wattledger.operators.distributions import VALUE_BUCKET_WIDTH
 from wattledger.scaling.lookup import join_lookup
 from wattledger.scaling.quantiles import exact_quantiles
+from wattledger.sources.checkpoints import pin
 
 
 def peak_shaving(
@@ -50,14 +51,15 @@ def detected_waste(detected: DataFrame, baselines: DataFrame, rates: Rates = FLA
 
     ``detected`` is the detector's output and ``baselines`` the robust hourly baseline. A 'high'
     reading costs its excess energy. A 'low' one costs nothing, and points to the meter instead.
+    One with the 'usual' energy was flagged for its other features.
     """
-    flagged = detected.where("anomaly = -1").withColumn("hour", F.hour("reading_ts"))
+    flagged = pin(detected.where("anomaly = -1")).withColumn("hour", F.hour("reading_ts"))
     normal = baselines.select("building_id", "hour", F.col("baseline_kwh").cast("decimal(10,3)"))
     excess = F.col("energy_kwh") - F.col("baseline_kwh")
     return join_lookup(flagged, normal, ["building_id", "hour"], spread_by="reading_id").select(
         *detected.drop("anomaly").columns,
         "baseline_kwh",
         excess.alias("excess_kwh"),
-        F.when(excess > 0, "high").otherwise("low").alias("direction"),
+        F.when(excess > 0, "high").when(excess < 0, "low").otherwise("usual").alias("direction"),
         rates.energy_cost(exact.at_least_zero(excess)).alias("cost_eur"),
     )

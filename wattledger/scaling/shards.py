@@ -2,13 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from wattledger.frames import cogroup
+from wattledger.functions.exact import unit_hash
 from wattledger.scaling.lookup import join_lookup
 
 
+def ticket(by: str) -> Column:
+    """A row's lot in (0, 1]. A group's shards take consecutive ranges of tickets."""
+    return unit_hash(by, seed=1)
+
+
 def deal(rows: DataFrame, sizes: DataFrame, keys: Sequence[str], *, by: str) -> DataFrame:
     """Give each row its group's number of ``shards`` from ``sizes``, and a ``shard`` to be in.
 
@@ -18,7 +24,7 @@ def deal(rows: DataFrame, sizes: DataFrame, keys: Sequence[str], *, by: str) ->
     return (
         join_lookup(rows, sizes.where("shards > 1"), keys, spread_by=by, how="left")
         .fillna({"shards": 1})
-        .withColumn("shard", F.pmod(F.xxhash64(by), "shards"))
+        .withColumn("shard", F.ceil(ticket(by) * F.col("shards")) - 1)
     )
 
 
