@@ -1,19 +1,21 @@
 """Streams give the batch answer however their input is cut up, and survive a stop."""
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, run_sql, series, tuples
+from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, frame, run_sql, series, tuples
 from tests.odd_tables import odd_tables
 from wattledger import cli
 from wattledger.detection import detector
 from wattledger.jobs.upload_ingest import quarantine
 from wattledger.plans.catalog import sql_for
-from wattledger.sources.schemas import READINGS, UPLOADS
+from wattledger.sources.commits import PartedLog
+from wattledger.sources.schemas import FINDINGS, READINGS, UPLOADS
 from wattledger.sources.tables import Tables
 from wattledger.streaming import alerts, ingest, monitors
 from wattledger.streaming.sources import arriving, replay
@@ -92,6 +94,38 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, odd_dir, tmp
     assert_same_rows(spark.read.parquet(str(tmp_path / "copy")).toArrow(), raw.readings.toArrow())
 
 
+def test_a_replay_of_a_larger_table_takes_more_batches(spark, odd_dir, tmp_path):
+    tables = Tables(spark, odd_dir)
+    stream = replay(
+        tables, READINGS, str(tmp_path), batch_bytes=Path(tables.path(READINGS)).stat().st_size // 6
+    )
+    query = stream.writeStream.format("noop").trigger(availableNow=True).start(
+        checkpointLocation=f"{tmp_path}/c"
+    )
+    query.awaitTermination()
+    sizes = [progress.numInputRows for progress in query.recentProgress]
+    assert sum(sizes) == tables.readings.count() and max(sizes) <= sum(sizes) / 6
+
+
+def test_a_small_late_batch_opens_only_the_stored_parts_that_it_touches(spark, tmp_path, monkeypatch):
+    days = series(1, [1] * 9, step=timedelta(days=1))
+    history = frame(spark, READINGS, [{**row, "reading_id": n * 10**6} for n, row in enumerate(days)])
+    late = frame(spark, FINDINGS, [{"reading_id": 0}, {"reading_id": 8 * 10**6}])
+    hourly, context = monitors.HourlyEnergy(spark, f"{tmp_path}/a"), alerts.FindingContext(
+        spark, f"{tmp_path}/b"
+    )
+    hourly.write(hourly.transform(history), "first")
+    context.write(context.transform(late.limit(0), history), "first")
+
+    opened, scan = [], PartedLog._scan
+    monkeypatch.setattr(PartedLog, "_scan", lambda log, folders: opened.extend(folders) or scan(log, folders))
+    hourly.write(hourly.transform(history.where("reading_id = 2000000")), "late")
+    context.write(context.transform(late, history.limit(0)), "late")
+    stored_parts = [folder.rpartition("=")[2] for folder in opened if "first" in folder]
+    assert stored_parts == ["2024-01-03", "0", "60"]
+    assert (hourly.result().count(), context.result().count()) == (9, 2)
+
+
 def test_streamed_scores_equal_those_of_the_batch_detector(spark, small_dir, tmp_path):
     tables, job = Tables(spark, small_dir), alerts.AnomalyScores(spark, str(tmp_path))
     history = tables.readings.where("building_id <> 1 OR reading_id % 50 = 0")

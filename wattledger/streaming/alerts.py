@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.detection import detector
@@ -12,7 +12,7 @@ from wattledger.frames import having, stack
 from wattledger.functions import clock, exact
 from wattledger.scaling.lookup import join_lookup
 from wattledger.sources import versions
-from wattledger.sources.commits import AppendTable
+from wattledger.sources.commits import AppendTable, PartedLog
 from wattledger.sources.reports import read_report, write_report
 from wattledger.sources.schemas import FINDINGS, MEASURES, READING_ESSENTIALS, READINGS
 from wattledger.streaming.job import StreamJob
@@ -25,7 +25,7 @@ class ForecastAlerts(StreamJob):
     """An alert for each reading that misses its hour's forecast by ``tolerance`` of itself or more.
 
     The forecast is the mean of the stored ones for the hour, raised to zero. ``forecasts`` is asked
-    for them at every batch, so a new forecast run counts without a restart.
+    for them at every batch, so a new run counts without a restart; only the batch's days are read.
     """
 
     forecasts: Callable[[], DataFrame]
@@ -42,8 +42,14 @@ class ForecastAlerts(StreamJob):
 
     def write(self, batch: DataFrame, label: str) -> None:
         hour = clock.slot_number("forecast_timestamp", clock.HOUR).alias("hour")
+        days = batch.agg(F.collect_set(clock.slot_number("reading_ts", clock.DAY))).first()[0] or [0]
+        start, end = (
+            clock.slot_start(F.lit(day).cast("long"), clock.DAY) for day in (min(days), max(days) + 1)
+        )
         expected = (
-            having(self.forecasts(), "building_id", "forecast_timestamp", "forecast_energy_kwh")
+            having(self.forecasts(), "building_id", "forecast_energy_kwh")
+            .where(F.col("forecast_timestamp").between(start, end))
+            .where(clock.slot_number("forecast_timestamp", clock.DAY).isin(days))
             .groupBy("building_id", hour)
             .agg(
                 F.count("*").alias("runs"),
@@ -96,11 +102,15 @@ class FindingContext(StreamJob):
     """Each logged finding with its reading, and how long after the reading it was noticed.
 
     Either side may arrive first, by any margin, so a stream-to-stream join would have to keep
-    every reading in executor state for good. The arrivals are kept in Parquet instead.
+    every reading in executor state for good. The arrivals are kept in Parquet instead, by side and
+    range of reading ids, and a batch opens only the ranges of the other side that it names.
     """
 
     LOGGED = ("anomaly_id", "cost_impact_eur", "detected_at")
 
+    # A range has 2^18 ids. Ranges that are this far apart share a part, which bounds the parts.
+    RANGE_BITS, RANGES = 18, 4096
+
     @property
     def table(self) -> AppendTable:
         schema = f"""anomaly_id bigint, {ESSENTIALS_SCHEMA}, cost_impact_eur decimal(12,2),
@@ -108,10 +118,15 @@ class FindingContext(StreamJob):
         return AppendTable(self.spark, f"{self.output_dir}/matches", schema)
 
     @property
-    def arrivals(self) -> AppendTable:
+    def arrivals(self) -> PartedLog:
         """The findings and readings so far; a reading has no ``anomaly_id``."""
         schema = f"{ESSENTIALS_SCHEMA}, {FINDINGS.schema_of(self.LOGGED)}"
-        return AppendTable(self.spark, f"{self.output_dir}/arrivals", schema)
+        part = self._part(F.isnotnull("anomaly_id"))
+        return PartedLog(self.spark, f"{self.output_dir}/arrivals", schema, part)
+
+    def _part(self, is_finding: Column) -> Column:
+        id_range = F.pmod(F.shiftright("reading_id", self.RANGE_BITS), F.lit(self.RANGES))
+        return 2 * id_range + is_finding.cast("int")
 
     def transform(self, findings: DataFrame, readings: DataFrame) -> DataFrame:
         logged = having(findings, "reading_id").select("reading_id", *self.LOGGED)
@@ -120,14 +135,14 @@ class FindingContext(StreamJob):
     def write(self, batch: DataFrame, label: str) -> None:
         self.arrivals.append(batch, label)
         *earlier, latest = self.arrivals.commits()
-        old, new = self.arrivals.read(earlier), self.arrivals.read([latest])
+        new = self.arrivals.read(commits=[latest])
 
-        # Ids rise with time, so the ranges of ids in a batch rule out most of the older files.
         is_finding, reading_id = F.isnotnull("anomaly_id"), F.col("reading_id")
         sides = [F.when(is_finding, reading_id), F.when(~is_finding, reading_id)]
-        limits = new.agg(*[end(ids) for ids in sides for end in (F.min, F.max)]).first()
+        opposite = F.collect_set(self._part(~is_finding).cast("string"))
+        parts, *limits = new.agg(opposite, *[end(ids) for ids in sides for end in (F.min, F.max)]).first()
         named, arrived = reading_id.between(*limits[:2]), reading_id.between(*limits[2:])
-        old = old.where((~is_finding & named) | (is_finding & arrived))
+        old = self.arrivals.read(parts, earlier).where((~is_finding & named) | (is_finding & arrived))
 
         both = stack([old, new.withColumn("is_new", F.lit(True))])
         readings = both.where(~is_finding).select(*READING_ESSENTIALS, "is_new")

@@ -14,7 +14,7 @@ from wattledger.operators import usage
 from wattledger.operators.billing import FLAT_RATES
 from wattledger.scaling.lookup import join_lookup
 from wattledger.sources.checkpoints import pin_and_measure
-from wattledger.sources.commits import AppendTable, BufferedTable, MergeTable
+from wattledger.sources.commits import BufferedTable, MergeTable, PartedLog
 from wattledger.sources.schemas import METER, READINGS
 from wattledger.streaming.job import StreamJob
 
@@ -126,8 +126,9 @@ class SlidingLoadFactor(StreamJob):
 class HourlyEnergy(StreamJob):
     """Each building's energy per clock hour, counting a reading once however often it is sent.
 
-    A second table records each distinct reading under the batch that first brought it. The hours
-    are then added from that record, so a stop between the two writes loses nothing.
+    A second table records each distinct reading under its day and the batch that first brought it, and
+    a batch opens only its own days there. The hours are then added from that record, so a stop between
+    the two writes loses nothing.
     """
 
     KEY = ("building_id", "hour_start")
@@ -143,9 +144,9 @@ class HourlyEnergy(StreamJob):
         )
 
     @property
-    def seen(self) -> AppendTable:
+    def seen(self) -> PartedLog:
         schema = f"{READINGS.schema_of(self.IDENTITY)}, day date"
-        return AppendTable(self.spark, f"{self.output_dir}/distinct_readings", schema)
+        return PartedLog(self.spark, f"{self.output_dir}/distinct_readings", schema, F.col("day"))
 
     def transform(self, readings: DataFrame) -> DataFrame:
         day = clock.day_of("reading_ts").alias("day")
@@ -153,16 +154,16 @@ class HourlyEnergy(StreamJob):
 
     def write(self, batch: DataFrame, label: str) -> None:
         keys = ["building_id", "day"]
-        touched, days = pin_and_measure(batch.select(*keys).distinct(), F.collect_set("day"))
-        # The record is sorted by day, so only the row groups of the batch's days are opened.
-        same_days = self.seen.read().where(F.col("day").isin(days))
+        touched, days = pin_and_measure(
+            batch.select(*keys).distinct(), F.collect_set(F.col("day").cast("string"))
+        )
+        same_days = self.seen.read(days)
         earlier = join_lookup(same_days, touched, keys, spread_by=F.struct(*self.IDENTITY), how="left_semi")
         rivals = stack([batch, earlier.withColumn("known", F.lit(True))])
         distinct = rivals.groupBy(*batch.columns).agg(F.max("known").alias("known"))
-        unseen = distinct.where("known IS NULL").drop("known")
-        self.seen.append(unseen.sortWithinPartitions("day"), label)
+        self.seen.append(distinct.where("known IS NULL").drop("known"), label)
 
         hour = clock.slot_number("reading_ts", clock.HOUR).alias("hour")
-        hours = usage.by_building(self.seen.read(self.seen.commits(label)), hour)
+        hours = usage.by_building(self.seen.read(commits=self.seen.commits(label)), hour)
         start = clock.slot_start("hour", clock.HOUR).alias("hour_start")
         self.table.add(hours.select("building_id", start, *TOTALS), label)

@@ -5,11 +5,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.sources import versions
-from wattledger.sources.folders import marked_writer
+from wattledger.sources.folders import marked_writer, stored_bytes
 from wattledger.sources.schemas import Table
 from wattledger.sources.tables import Tables
 
 FILES_PER_BATCH = 4
+BATCH_BYTES = 16 << 30
 
 
 def arriving(
@@ -22,13 +23,17 @@ def arriving(
     return reader.parquet(folder).select(*table.columns)
 
 
-def replay(tables: Tables, table: Table, work_dir: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to give a job its history.
+def replay(
+    tables: Tables, table: Table, work_dir: str, batches: int = 3, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """A whole stored table as a stream, to give a job its history.
 
+    It takes about ``batches`` batches, or as many more as keep them to about ``batch_bytes`` each.
     The table's own files are streamed if it has enough of them. A file cannot span batches, so
     otherwise its rows are first copied, unchanged, into smaller files under ``work_dir``.
     """
     spark, folder, rows = tables.spark, tables.location(table), tables.read(table)
+    batches = max(batches, math.ceil(stored_bytes(spark, folder) / batch_bytes))
     if len(rows.inputFiles()) < max(batches, 2):
         copies = Tables(spark, work_dir)
         if not versions.current(spark, copies.path(table)):
