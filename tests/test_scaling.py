@@ -93,3 +93,11 @@ def test_quantiles_equal_numpys(as_if_large, skewed, bucket_width):
     for key, group in groups:
         expected = np.percentile(np.repeat(group.value, group.frequency), [0, 25, 50, 99, 100])
         assert found.loc[key].astype(float).tolist() == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("value", ["id % 1000", "if(id < 2900, 0, id)"], ids=["spread", "mostly identical"])
+def test_serial_numbers_are_gapless_and_keep_every_row(spark, as_if_large, value):
+    rows = spark.range(3000).selectExpr(f"{value} AS value")
+    numbered = ranking.serial_numbers(rows, "number").toPandas()
+    assert sorted(numbered.number) == list(range(1, 3001))
+    assert sorted(numbered.value) == sorted(rows.toPandas().value)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ LIMIT_BYTES = 64
 # A search for the n-th key collects the counts of about 2^8 ranges at a time.
 RANGE_BITS = 8
 
+BUCKETS_PER_PARTITION = 8
+
 
 def top_ranked(rows: DataFrame, order: Sequence[ColumnOrName], n: int) -> DataFrame:
     """The first ``n`` rows overall, with their ``rank`` from 1 in front."""
@@ -119,6 +122,25 @@ def number_rows(
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
+def serial_numbers(rows: DataFrame, name: str) -> DataFrame:
+    """Number all rows from 1 in no particular order, without sorting or checkpointing the whole.
+
+    Rows are numbered within hash buckets, on from the rows in lower ones, so they are evaluated twice
+    and must be the same both times. No hash can spread a mass of identical rows; where the counts show
+    one, :func:`number_rows` takes over.
+    """
+    buckets = BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64(*rows.columns), F.lit(buckets)).cast("int"))
+    sizes = np.zeros(buckets, np.int64)
+    for bucket, size in dealt.groupBy("_bucket").count().collect():
+        sizes[bucket] = size
+    if sizes.max() > 2 * BUCKETS_PER_PARTITION * (sizes.mean() + 1):
+        return number_rows(rows, [], rows.columns, name)
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*rows.columns))
+    before = F.get(F.lit(sizes.cumsum() - sizes), "_bucket")
+    return dealt.select(*rows.columns, (before + place).alias(name))
+
+
 def latest_rows(rows: DataFrame, keys: Sequence[str], version: ColumnOrName) -> DataFrame:
     """Each group's row with the highest ``version``, which must be unique within the group.
 
