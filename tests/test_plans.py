@@ -5,7 +5,9 @@ import re
 import pytest
 
 from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan, settings
+from wattledger.jobs.monthly_totals import pending_readings
 from wattledger.plans.catalog import QUERIES, sql_for
+from wattledger.sources.tables import Tables
 
 
 def readings_scans(plan: str) -> list[set[str]]:
@@ -36,6 +38,12 @@ def test_one_narrow_scan_and_no_python_or_nested_loop(spark, small_dir, name, co
     assert not re.search("Python|InArrow|InPandas|NestedLoop|Cartesian", plan)
 
 
+def test_chosen_buildings_and_new_arrivals_are_filtered_at_the_scan(spark, small_dir):
+    assert "In(building_id, [17,31])" in physical_plan(Tables(spark, small_dir, [17, 31]).readings)
+    pending = pending_readings(Tables(spark, small_dir).readings, "2025-01-01T00:00:00_70", None)
+    assert "Or(GreaterThan(reading_id,70),GreaterThanOrEqual(created_at," in physical_plan(pending)
+
+
 def test_first_rows_are_cut_down_before_each_shuffle(spark, small_dir):
     plan = physical_plan(QUERIES["anomaly_overlay"](spark, small_dir))
     assert plan.count("row_number(), 1000, Partial") == 2

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, physical_plan, series, tuples, write_tables
+from tests.odd_tables import odd_tables
 from wattledger import jobs
 from wattledger.forecasting import store
 from wattledger.operators.constraints import as_declared
@@ -98,6 +99,29 @@ def test_each_run_adds_only_what_has_arrived_since_the_last(spark, tmp_path):
     assert seen == [(1, "kept"), (3, "updated"), (7, "updated")]
 
 
+@pytest.mark.parametrize("job", [jobs.readings_upsert, jobs.monthly_totals, jobs.peak_log])
+def test_a_second_run_on_a_grown_input_equals_a_fresh_run(spark, odd_dir, tmp_path, job):
+    """The new readings repeat stored meters and times, and their arrival is null, old or the same."""
+    rows = odd_tables()
+    earlier = write_tables(tmp_path / "earlier", **rows | {"energy_readings": rows["energy_readings"][:400]})
+    job.run(spark, earlier, f"{tmp_path}/twice")
+    again, fresh = (job.run(spark, odd_dir, f"{tmp_path}/{name}") for name in ("twice", "once"))
+    history = ["merge_action"] if job is jobs.monthly_totals else []
+    assert_same_rows(again.drop(*history).toArrow(), fresh.drop(*history).toArrow())
+
+
+def test_a_forecasts_table_records_its_parts_and_a_small_batch_rewrites_one(spark, tmp_path, monkeypatch):
+    source = frame(spark, FORECASTS, [{"building_id": number} for number in range(60)])
+    batch, folder = source.where("building_id = 7").drop("forecast_id"), str(tmp_path)
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "ROWS_PER_PART", 2)
+        store.publish_forecasts(source, batch.limit(0), folder, NOW)
+    table = store.publish_forecasts(source, batch, folder, NOW, keep_stored=True)
+    assert (table.layout(), len(table.superseded()), table.read().count()) == ("30", 1, 60)
+    shrunk = store.publish_forecasts(source.limit(0), batch, folder, NOW)
+    assert (shrunk.layout(), shrunk.read().count()) == ("1", 1)
+
+
 def test_clustering_keeps_all_rows_and_lets_lookups_skip(spark, odd_dir, tmp_path):
     raw, stored = Tables(spark, odd_dir), Tables(spark, str(tmp_path))
     stored.write(WEATHER, frame(spark, WEATHER, [{"weather_date": "1999-01-01"}]))

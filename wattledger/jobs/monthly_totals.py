@@ -43,23 +43,45 @@ def _add(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def pending_readings(readings: DataFrame, reached: str | None, until: datetime | None) -> DataFrame:
+    """The readings due before ``until`` that the commit labelled ``reached`` does not cover.
+
+    A commit covers the readings up to its id that arrived before its time, or have no time of arrival.
+    """
+    arrived = F.col("created_at")
+    if until:
+        readings = readings.where(arrived.isNull() | (arrived < clock.moment(until)))
+    if reached:
+        time, last_id = _progress(reached)
+        readings = readings.where((F.col("reading_id") > last_id) | (arrived >= clock.moment(time)))
+    return readings
+
+
+def _progress(label: str) -> tuple[datetime, int]:
+    time, last_id = label.split("_")
+    return datetime.fromisoformat(time), int(last_id)
+
+
 def run(
     spark: SparkSession, input_dir: str, output_dir: str, until: datetime | None = None
 ) -> DataFrame:
-    """Add the readings that have arrived since the last run, and return the stored totals.
+    """Add the readings that are new since the last run, and return the stored totals.
 
-    Arrival is ``created_at``, and counts up to but excluding ``until``, or else to the newest
-    reading. The first run also takes the readings that have none. Each commit is labelled with
-    the time that it reaches, so no reading is added twice.
+    Those whose ``created_at`` is ``until`` or later wait for another run. Each commit is labelled
+    with the time and the serial id that it reaches, so every reading is added exactly once, even if
+    its ``created_at`` is missing or lies in the past.
     """
-    readings, table = Tables(spark, input_dir).readings, stored_totals(spark, output_dir)
-    arrived = F.coalesce("created_at", clock.moment(clock.ORIGIN))
-    if until is None:
-        until = (readings.agg(F.max("created_at")).first()[0] or clock.ORIGIN) + datetime.resolution
-    due, label = readings.where(arrived < clock.moment(until)), until.isoformat()
-
-    if not (reached := table.last_label()):
+    table = stored_totals(spark, output_dir)
+    reached = table.last_label()
+    time, last_id = _progress(reached) if reached else (clock.ORIGIN, -(2**63))
+    due = pending_readings(Tables(spark, input_dir).readings, reached, until and max(until, time))
+    newest, highest_id = due.agg(F.max("created_at"), F.max("reading_id")).first()
+    if highest_id is not None:
+        time = max(time, (newest or clock.ORIGIN) + datetime.resolution)
+        last_id = max(last_id, highest_id)
+    label = f"{time.isoformat()}_{last_id}"
+    if reached:
+        table.merge(_totals(due, "inserted"), _add, label)
+    else:
         table.load(_totals(due, "kept"), label)
-    elif (since := datetime.fromisoformat(reached)) < until:
-        table.merge(_totals(due.where(arrived >= clock.moment(since)), "inserted"), _add, label)
     return table.read()

@@ -1,6 +1,6 @@
 """Keep one current reading per meter and time while new, late and corrected uploads arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions import clock
@@ -40,26 +40,43 @@ def merge_uploads(stored: DataFrame, uploaded: DataFrame) -> DataFrame:
 
     The highest upload id wins, so applying an upload again, or after a newer one, changes nothing.
     """
-    changes = latest_rows(uploaded.select(*UPLOADED), KEY, "upload_id")
-    is_newer = F.coalesce(changes["upload_id"] > stored["upload_id"], changes["upload_id"].isNotNull())
-    merged = [
-        F.when(is_newer, changes[name]).otherwise(stored[name]).alias(name)
-        if name in UPLOADED
-        else stored[name]
-        for name in stored.columns
-    ]
+    return _take_newer(stored, latest_rows(uploaded.select(*UPLOADED), KEY, "upload_id"), "upload_id")
+
+
+def merge_readings(stored: DataFrame, readings: DataFrame) -> DataFrame:
+    """Apply bulk-loaded readings to rows of :func:`current_readings`. What an upload set stays."""
+    return _take_newer(stored, latest_rows(readings, KEY, "reading_id"), "reading_id")
+
+
+def _take_newer(stored: DataFrame, changes: DataFrame, version: str) -> DataFrame:
+    is_newer = F.coalesce(changes[version] > stored[version], changes[version].isNotNull())
+
+    def merged(name: str) -> Column:
+        if name not in changes.columns:
+            return stored[name]
+        yields_to_upload = version == "reading_id" and name in UPLOADED
+        wins = is_newer & stored["upload_id"].isNull() if yields_to_upload else is_newer
+        return F.when(wins, changes[name]).otherwise(stored[name]).alias(name)
+
     same_key = [stored[name].eqNullSafe(changes[name]) for name in KEY]
-    return stored.join(changes, same_key, "full").select(*merged)
+    return stored.join(changes, same_key, "full").select(*map(merged, stored.columns))
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Merge the uploads into a copy of the readings, made on the first run, and return it.
+    """Merge the uploads into a copy of the readings, and return it.
+
+    The first run makes the copy, and later ones add the readings with ids above all that it has seen.
 
     ``merge_action`` tells whether a row is an upload's ('inserted'), a stored reading's ('kept')
     or a stored reading's that an upload replaced ('updated').
     """
     tables, current = Tables(spark, input_dir), current_readings(spark, output_dir)
-    current.load(latest_rows(tables.readings, KEY, "reading_id"))
+    if current.commits():
+        last_id = current.read().agg(F.max("reading_id")).first()[0]
+        new = tables.readings if last_id is None else tables.readings.where(F.col("reading_id") > last_id)
+        current.merge(new, merge_readings)
+    else:
+        current.load(latest_rows(tables.readings, KEY, "reading_id"))
     current.merge(screen_uploads(tables.uploads, tables.buildings, output_dir), merge_uploads)
     action = (
         F.when(F.isnull("upload_id"), "kept")
