@@ -27,6 +27,9 @@ WRITTEN = {
     "exploration/largest_consumers": "building_energy_stats",
     "exploration/hourly_profile": "hourly_profile",
     "exploration/weekday_profile": "weekday_profile",
+    "exploration/coverage": "reading_coverage",
+    "exploration/temperature_correlation": "temperature_correlation",
+    "exploration/temperature_energy_grid": "temperature_energy_grid",
     "load_forecast/training_overview": "training_overview",
     "kpi_analysis/energy_use_intensity": "energy_use_intensity",
     "kpi_analysis/peak_demand": "peak_demand_by_building",
@@ -148,6 +151,11 @@ def test_the_command_line_lists_shows_and_writes(spark, small_dir, tmp_path, cap
     assert "efficiency_rating" in written and written.building_id.tolist() == [4]
     cli.main(["job", "actual_vs_forecast", small_dir, str(tmp_path / "job")])
     assert "forecasted" in capsys.readouterr().out
+    whole = read_report(spark, f"{tmp_path}/job/hourly_comparison").where("building_id = 1").toArrow()
+    cli.main(["job", "actual_vs_forecast", small_dir, str(tmp_path / "job"), "--buildings", "1"])
+    assert_same_rows(read_report(spark, f"{tmp_path}/job/hourly_comparison").toArrow(), whole)
+    with pytest.raises(SystemExit):
+        cli.main(["job", "store_load", small_dir, str(tmp_path / "job"), "--buildings", "1"])
     Tables(spark, small_dir).readings.write.parquet(str(tmp_path / "energy_readings"))
     cli.main(["stream", "silent_meters", small_dir, str(tmp_path), str(tmp_path / "meters")])
     assert "is_silent" in capsys.readouterr().out

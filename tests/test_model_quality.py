@@ -1,4 +1,4 @@
-"""The registered model queries meet their stated quality bars on the given tables.
+"""The model queries meet their quality bars on the sample tables.
 
 Run with ``-s`` to see the margins. MODEL_CHECK_DATA names the data folders to use.
 """
@@ -9,19 +9,19 @@ import numpy as np
 import pandas as pd
 import pytest
 
-import __spark_entry__ as entry_points
 from tests.helpers import run_sql
+from wattledger.plans.catalog import QUERIES, sql_for
 from wattledger.sources.schemas import MEASURES
 
 
 @pytest.fixture(scope="module", params=os.environ.get("MODEL_CHECK_DATA", "sf0.01").split())
-def folder(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
 
 
 @pytest.fixture(scope="module")
 def run(spark, folder):
-    return lambda name: entry_points.queries()[name](spark, folder).toArrow().to_pandas()
+    return lambda name: QUERIES[name](spark, folder).toArrow().to_pandas()
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +32,7 @@ def readings(folder):
 
 @pytest.fixture(scope="module")
 def training(folder):
-    pairs = run_sql(entry_points.oracle_sql()["weather_join"], folder).to_pandas()
+    pairs = run_sql(sql_for("weather_join"), folder).to_pandas()
     return pairs.dropna().astype({"y": float})
 
 
@@ -95,7 +95,7 @@ def test_forecast_fit(run, training):
 
 def test_load_forecast(run, folder, training, readings):
     forecast = run("load_forecast")
-    expected = run_sql(entry_points.oracle_sql()["future_regressor"], folder).to_pandas()
+    expected = run_sql(sql_for("future_regressor"), folder).to_pandas()
     paired = forecast.merge(expected, on=["building_id", "ds"], validate="1:1")
     assert len(paired) == len(forecast) == 48 * (training.groupby("building_id").ds.nunique() > 1).sum()
     assert paired.temperature_x.to_numpy() == pytest.approx(paired.temperature_y.to_numpy())
@@ -127,3 +127,20 @@ def test_forecast_backtest(run, training):
     long = scores.loc[with_two_weeks(seen)]
     share("backtest beats the baseline", long.mae <= 0.8 * long.baseline_mae, 0.51)
     share("band coverage", long.band_coverage, 0.6, 0.97)
+
+
+def test_forecast_retraining(run, folder, training):
+    stored, old = run("forecast_retraining"), pd.read_parquet(f"{folder}/energy_forecasts.parquet")
+    grades = run_sql(sql_for("forecast_accuracy"), folder).to_pandas().set_index("building_id").grade
+    times = training.groupby("building_id").ds.nunique()
+    due = {b: "missing" for b in times.index[times > 1] if b not in grades}
+    due |= {b: "inaccurate" for b in times.index[times > 1] if grades.get(b) == "Needs improvement"}
+    new = stored[stored.old_forecast_id.isna()]
+    assert new.groupby(["building_id", "reason"]).size().to_dict() == dict.fromkeys(due.items(), 48)
+    assert sorted(stored.old_forecast_id.dropna()) == sorted(old.forecast_id[~old.building_id.isin(due)])
+    energy = new.forecast_energy_kwh.astype(float)
+    hourly = energy.groupby([new.building_id, new.forecast_timestamp.dt.hour]).mean()
+    usual = training.groupby(["building_id", training.ds.dt.hour]).y.mean()
+    varying = [b for b in with_two_weeks(training) if b in due and usual[b].std() > 0]
+    assert (energy >= 0).all()
+    share("new forecasts follow the hours", [hourly[b].corr(usual[b]) > 0 for b in varying], 0.5)

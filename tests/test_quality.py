@@ -16,7 +16,7 @@ from tests.helpers import (
     uploads,
     write_tables,
 )
-from wattledger.operators import constraints, distributions, findings, meters, quality, regression
+from wattledger.operators import constraints, distributions, findings, meters, profile, quality, regression
 from wattledger.operators.uploads import validate
 from wattledger.plans.catalog import QUERIES, sql_for
 from wattledger.sources.schemas import BUILDINGS, FINDINGS, READINGS
@@ -50,7 +50,8 @@ def test_histogram_edges(spark, energies, bins):
 
 def test_coverage_counts_elapsed_days_not_midnights(spark):
     rows = readings(spark, series(1, [1], "2024-01-01 23:00"), series(None, [1], "2024-01-03 01:00"))
-    assert tuples(quality.reading_coverage(rows), "total_days", "total_buildings") == [(1, 1)]
+    coverage = profile.reading_coverage(profile.totals(rows, "building_id"))
+    assert tuples(coverage, "total_days", "total_buildings") == [(1, 1)]
 
 
 def test_each_basis_finds_its_kind_of_repeat(spark):
@@ -66,7 +67,7 @@ def test_each_basis_finds_its_kind_of_repeat(spark):
 def test_correlation_uses_complete_pairs_and_needs_variation(spark, energies, expected):
     pairs = zip([1, 2, 3, None], energies)
     rows = readings(spark, [{"temperature_celsius": x, "energy_kwh": y} for x, y in pairs])
-    assert tuples(regression.temperature_correlation(rows)) == [(pytest.approx(expected), 3)]
+    assert tuples(profile.temperature_correlation(profile.totals(rows))) == [(pytest.approx(expected), 3)]
 
 
 @pytest.fixture(scope="module")

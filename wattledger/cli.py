@@ -1,6 +1,7 @@
 """The command line: list and run queries, batch jobs, streams and database extracts."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Sequence
@@ -25,10 +26,12 @@ JOBS = {
     "upload_ingest": jobs.upload_ingest.run,
     "readings_upsert": jobs.readings_upsert.run,
     "monthly_totals": jobs.monthly_totals.run,
+    "peak_log": jobs.peak_log.run,
     "business_questions": jobs.business_questions.run,
     "exploration": jobs.exploration.run,
     "forecast_fit": jobs.load_forecast.fit,
     "load_forecast": jobs.load_forecast.run,
+    "forecast_retraining": jobs.forecast_retraining.run,
     "anomaly_detection": jobs.anomaly_detection.run,
     "report_export": jobs.report_export.run,
     "kpi_analysis": jobs.kpi_analysis.run,
@@ -36,6 +39,8 @@ JOBS = {
     "portfolio_refresh": jobs.portfolio_refresh.run,
 }
 
+JOBS_BY_BUILDING = [name for name, job in JOBS.items() if "building_ids" in inspect.signature(job).parameters]
+
 READING_MONITORS = {
     "hourly_energy": monitors.HourlyEnergy,
     "demand_charges": monitors.DemandCharges,
@@ -79,7 +84,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return JOBS[args.name](spark, args.input_dir, args.output_dir)
+    chosen = {"building_ids": args.buildings} if args.buildings else {}
+    return JOBS[args.name](spark, args.input_dir, args.output_dir, **chosen)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -117,6 +123,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=JOBS)
     job.add_argument("input_dir", help=tables_help)
     job.add_argument("output_dir")
+    buildings_help = f"read only these buildings; for {', '.join(JOBS_BY_BUILDING)}"
+    job.add_argument("--buildings", type=int, nargs="+", metavar="ID", help=buildings_help)
     job.set_defaults(run=_job)
 
     stream = commands.add_parser("stream", help="process files that have landed since the last run")
@@ -137,7 +145,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "job" and args.buildings and args.name not in JOBS_BY_BUILDING:
+        parser.error(f"{args.name} always covers all buildings")
     if args.command == "list":
         for name, query in QUERIES.items():
             print(f"{name:30} {query.__doc__}")

@@ -10,9 +10,11 @@ from wattledger.jobs import (
     business_questions,
     database_extract,
     exploration,
+    forecast_retraining,
     kpi_analysis,
     load_forecast,
     monthly_totals,
+    peak_log,
     portfolio_refresh,
     readings_upsert,
     report_export,
@@ -26,9 +28,11 @@ __all__ = [
     "business_questions",
     "database_extract",
     "exploration",
+    "forecast_retraining",
     "kpi_analysis",
     "load_forecast",
     "monthly_totals",
+    "peak_log",
     "portfolio_refresh",
     "readings_upsert",
     "report_export",

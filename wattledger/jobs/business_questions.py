@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.operators import billing, consumption, efficiency, findings, quality, usage
+from wattledger.operators import billing, consumption, efficiency, findings, profile, quality, usage
 from wattledger.operators.billing import FLAT_RATES, Rates
 from wattledger.sources.checkpoints import pin
 from wattledger.sources.reports import write_reports
@@ -20,7 +20,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str, rates: Rates = FLA
     reports = {
         "table_row_counts": lambda: quality.table_row_counts(tables.by_name(COUNTED_TABLES)),
         "orphaned_readings": lambda: quality.orphaned_readings(readings, buildings),
-        "reading_coverage": lambda: quality.reading_coverage(readings),
+        "reading_coverage": lambda: profile.reading_coverage(profile.totals(readings, "building_id")),
         "load_factor": lambda: efficiency.load_factor(totals, buildings),
         "peak_demand_by_building": lambda: efficiency.peak_demand_by_building(totals, buildings, rates),
         "waste_events": lambda: findings.waste_events(tables.findings, buildings),

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.frames import side_by_side
-from wattledger.operators import consumption, distributions, quality, regression
+from wattledger.operators import distributions, profile, quality
+from wattledger.session import concurrently
+from wattledger.sources.checkpoints import pin_and_measure
 from wattledger.sources.reports import write_reports
 from wattledger.sources.schemas import MEASURES, READING_CONTENT
 from wattledger.sources.tables import Tables
@@ -13,27 +15,39 @@ from wattledger.sources.tables import Tables
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write the profile's tables, and return their headline findings as one row."""
     readings = Tables(spark, input_dir).readings.select(*READING_CONTENT)
-    counts = distributions.value_counts(readings, MEASURES)
-    reports = {
-        "coverage": lambda: quality.reading_coverage(readings),
-        "missing_values": lambda: quality.missing_values(readings),
-        "duplicate_rows": lambda: quality.duplicate_rows(readings),
-        "statistics": lambda: distributions.describe(counts, MEASURES),
-        "outliers": lambda: distributions.iqr_outliers(counts, distributions.OUTLIER_MEASURES),
-        "quality_flags": lambda: quality.quality_flag_counts(readings),
-        "energy_histogram": lambda: distributions.histogram(counts, "energy_kwh"),
-        "largest_consumers": lambda: consumption.building_energy_stats(readings),
-        "temperature_correlation": lambda: regression.temperature_correlation(readings),
-        "hourly_profile": lambda: consumption.hourly_profile(readings),
-        "weekday_profile": lambda: consumption.weekday_profile(readings),
-    }
-    return _headlines(write_reports(spark, reports, output_dir))
+
+    def distribution_reports() -> dict[str, DataFrame]:
+        counts, grid = distributions.value_counts_and_grid(readings, MEASURES)
+        reports = {
+            "statistics": lambda: distributions.describe(counts, MEASURES),
+            "outliers": lambda: distributions.iqr_outliers(counts, distributions.OUTLIER_MEASURES),
+            "energy_histogram": lambda: distributions.histogram(counts, "energy_kwh"),
+            "temperature_energy_grid": lambda: grid,
+        }
+        return write_reports(spark, reports, output_dir)
+
+    def profile_reports() -> dict[str, DataFrame]:
+        totals, row_count = pin_and_measure(profile.totals(readings, *profile.KEYS), F.sum("row_count"))
+        reports = {
+            "duplicate_rows": lambda: quality.duplicate_rows(readings, row_count=row_count),
+            "coverage": lambda: profile.reading_coverage(totals),
+            "missing_values": lambda: quality.missing_values(readings, totals),
+            "quality_flags": lambda: profile.quality_flag_counts(totals),
+            "largest_consumers": lambda: profile.building_energy_stats(totals),
+            "temperature_correlation": lambda: profile.temperature_correlation(totals),
+            "hourly_profile": lambda: profile.hourly_profile(totals),
+            "weekday_profile": lambda: profile.weekday_profile(totals),
+        }
+        return write_reports(spark, reports, output_dir)
+
+    described, profiled = concurrently(spark, distribution_reports, profile_reports)
+    return _headlines(described | profiled)
 
 
 def _headlines(written: dict[str, DataFrame]) -> DataFrame:
     period = ("first_reading", "last_reading", "total_days")
     energy = written["outliers"].where(F.col("column_name") == "energy_kwh")
-    peak_hour = consumption.peak_hour(written["hourly_profile"])
+    peak_hour = profile.peak_hour(written["hourly_profile"])
     return side_by_side(
         written["coverage"].select("total_readings", "total_buildings", *period),
         written["missing_values"].agg(F.sum("missing_count").alias("missing_cells")),

@@ -6,30 +6,12 @@ from pyspark.sql import functions as F
 from wattledger.frames import having
 from wattledger.functions import clock, exact
 from wattledger.functions.clock import QUARTER_HOUR
-from wattledger.functions.exact import ratio2, round2
+from wattledger.functions.exact import round2
 from wattledger.operators.billing import with_names
 from wattledger.operators.meters import quarter_hours
 from wattledger.scaling.ranking import top_ranked
 from wattledger.sources.schemas import METER
 
-DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
-
-
-def building_energy_stats(readings: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` largest consumers, ranked, with their energy and demand statistics."""
-    stats = (
-        having(readings, "building_id")
-        .groupBy("building_id")
-        .agg(
-            round2(F.zeroifnull(exact.total("energy_kwh"))).alias("total_kwh"),
-            ratio2(exact.total("energy_kwh"), F.count("energy_kwh")).alias("avg_kwh"),
-            round2(F.max("energy_kwh")).alias("max_kwh"),
-            ratio2(exact.total("demand_kw"), F.count("demand_kw")).alias("avg_kw"),
-            round2(F.max("demand_kw")).alias("max_kw"),
-        )
-    )
-    return top_ranked(stats, [F.desc("total_kwh"), "building_id"], n)
-
 
 def top_buildings(usage: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` buildings with the largest unrounded energy total."""
@@ -37,35 +19,6 @@ def top_buildings(usage: DataFrame, n: int = 10) -> DataFrame:
     return totals.orderBy(F.desc("total_kwh"), "building_id").limit(n)
 
 
-def hourly_profile(readings: DataFrame) -> DataFrame:
-    """Mean energy per reading by hour of day. The highest hour, earliest on ties, is the peak."""
-    hours = readings.groupBy(F.hour("reading_ts").alias("hour")).agg(
-        exact.mean("energy_kwh").alias("avg_kwh")
-    )
-    highest_first = F.when(F.col("avg_kwh").isNotNull(), F.struct(-F.col("avg_kwh"), "hour"))
-    day = hours.agg(
-        F.sort_array(F.collect_list(F.struct("hour", "avg_kwh"))).alias("hours"),
-        F.min_by("hour", highest_first).alias("peak_hour"),
-    )
-    return day.select(F.inline("hours"), "peak_hour").select(
-        "hour", "avg_kwh", F.col("hour").eqNullSafe(F.col("peak_hour")).alias("is_peak_hour")
-    )
-
-
-def peak_hour(profile: DataFrame) -> DataFrame:
-    """The peak row of an :func:`hourly_profile`; none if no reading has energy."""
-    return profile.where("is_peak_hour").drop("is_peak_hour")
-
-
-def weekday_profile(readings: DataFrame) -> DataFrame:
-    """Mean energy per reading by day of the week, from 0 for Monday."""
-    return (
-        readings.groupBy(F.weekday("reading_ts").alias("day_of_week"))
-        .agg(exact.mean("energy_kwh").alias("avg_kwh"))
-        .select("day_of_week", F.get(F.lit(DAY_NAMES), "day_of_week").alias("day_name"), "avg_kwh")
-    )
-
-
 def energy_by_building_type(usage: DataFrame, buildings: DataFrame) -> DataFrame:
     """Total energy per type of building, largest first. Types are compared as exact text."""
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.frames import aggregate_to_rows, having, named, record
-from wattledger.functions import ratings
+from wattledger.functions import clock, exact, ratings
 from wattledger.functions.exact import mean2, ratio2, round2
 from wattledger.operators.billing import FLAT_RATES, Rates, all_time_peaks, with_names
 from wattledger.scaling.ranking import latest_rows, number_rows
@@ -100,6 +100,42 @@ def energy_use_intensity(usage: DataFrame, buildings: DataFrame) -> DataFrame:
     )
 
 
+def annual_energy_intensity(readings: DataFrame, buildings: DataFrame) -> DataFrame:
+    """Energy per square metre and year, also scaled from the hours measured to the whole year.
+
+    The quarter hours of each half day are the bits of one number, so meters fold before the shuffle.
+    """
+    quarter = F.when(F.isnotnull("energy_kwh"), clock.slot_number("reading_ts", clock.QUARTER_HOUR))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (quarter % 48).cast("int"))
+    half_day = clock.DAY // 2
+    years = (
+        having(readings, "building_id")
+        .groupBy("building_id", clock.slot_number("reading_ts", half_day).alias("slot"))
+        .agg(exact.total("energy_kwh").alias("kwh"), F.bit_count(F.bit_or(bit)).alias("quarters"))
+        .groupBy("building_id", F.year(clock.slot_start("slot", half_day)).alias("year"))
+        .agg(exact.total("kwh").alias("kwh"), F.zeroifnull(F.sum("quarters")).cast("int").alias("quarters"))
+    )
+    covered = F.col("quarters") * F.lit(ratings.INTERVAL_HOURS)
+    year_hours = 24 * F.dayofyear(F.make_date("year", F.lit(12), F.lit(31)))
+    return (
+        years.join(buildings, "building_id")
+        .select(
+            "building_id",
+            "building_name",
+            "building_type",
+            "year",
+            "floor_area_m2",
+            round2("kwh").alias("total_kwh"),
+            round2(covered).alias("covered_hours"),
+            ratio2("kwh", "floor_area_m2").alias("eui_kwh_per_m2"),
+            ratio2(
+                F.col("kwh") * year_hours, F.col("floor_area_m2") * covered
+            ).alias("annualized_kwh_per_m2"),
+        )
+        .orderBy(F.desc("annualized_kwh_per_m2"), "building_id", "year")
+    )
+
+
 def building_kpis(
     usage: DataFrame, peaks: DataFrame, buildings: DataFrame, rates: Rates = FLAT_RATES
 ) -> DataFrame:

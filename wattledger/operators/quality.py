@@ -1,12 +1,12 @@
-"""Completeness checks: counts, coverage, missing values and repeats."""
+"""Completeness checks: counts, missing values and repeats."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.frames import aggregate_to_rows, having, labels, record, stack
-from wattledger.functions import clock, exact
+from wattledger.frames import aggregate_to_rows, labels, record, stack
+from wattledger.functions import exact
 from wattledger.scaling.lookup import join_lookup
 from wattledger.sources.schemas import METER, READING_CONTENT
 
@@ -43,19 +43,6 @@ def orphaned_readings(readings: DataFrame, buildings: DataFrame) -> DataFrame:
     )
 
 
-def reading_coverage(readings: DataFrame) -> DataFrame:
-    """The period on record, its length in whole days, and how many buildings and readings it has."""
-    first, last = F.min("reading_ts"), F.max("reading_ts")
-    whole_days = exact.quotient(clock.seconds_between(first, last), clock.DAY)
-    return readings.agg(
-        first.alias("first_reading"),
-        last.alias("last_reading"),
-        F.count_distinct("building_id").alias("total_buildings"),
-        F.count("*").alias("total_readings"),
-        whole_days.cast("int").alias("total_days"),
-    )
-
-
 def schema_overview(rows: DataFrame) -> DataFrame:
     """Each column's position and type, with the table's numbers of rows and columns."""
     columns = [
@@ -65,29 +52,40 @@ def schema_overview(rows: DataFrame) -> DataFrame:
     return aggregate_to_rows(rows, columns).withColumn("column_count", F.lit(len(columns)))
 
 
-def missing_values(rows: DataFrame) -> DataFrame:
-    """Each column's type and its number and share of nulls."""
+def present_counts(columns: Sequence[str]) -> list[Column]:
+    """Aggregates: ``row_count``, and as ``<name>_values`` how many rows have each of ``columns``."""
+    return [F.count("*").alias("row_count"), *[F.count(name).alias(f"{name}_values") for name in columns]]
+
+
+def missing_values(rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Each column's type and its number and share of nulls.
+
+    ``counted`` spares the scan, if the :func:`present_counts` of any grouping of the rows are at hand.
+    """
+    row_count = F.zeroifnull(F.sum("row_count"))
     columns = [
         record(
             position=position,
             column_name=name,
             data_type=kind,
-            row_count=F.count("*"),
-            missing_count=F.count("*") - F.count(name),
+            row_count=row_count,
+            missing_count=row_count - F.zeroifnull(F.sum(f"{name}_values")),
         )
         for position, (name, kind) in enumerate(rows.dtypes, start=1)
     ]
+    counted = rows.agg(*present_counts(rows.columns)) if counted is None else counted
     share = exact.percent("missing_count", "row_count")
-    return aggregate_to_rows(rows, columns).withColumn("missing_pct", share)
+    return aggregate_to_rows(counted, columns).withColumn("missing_pct", share)
 
 
 def duplicate_rows(
-    readings: DataFrame, bases: Mapping[str, Sequence[str]] = DUPLICATE_BASES
+    readings: DataFrame, bases: Mapping[str, Sequence[str]] = DUPLICATE_BASES, row_count: int | None = None
 ) -> DataFrame:
     """Per basis of comparison, the number and share of readings beyond the first of their kind.
 
     The bases must have a column in common. Rows can only be equal if a hash of the common columns
     repeats, so just those hashes are shuffled, and the few suspects are then compared in full.
+    The readings are counted unless their ``row_count`` is given.
     """
     compared = [name for name in readings.columns if any(name in basis for basis in bases.values())]
     common = [name for name in compared if all(name in basis for basis in bases.values())]
@@ -99,15 +97,6 @@ def duplicate_rows(
         return F.count("*") - F.count_distinct(F.struct(*columns))
 
     counts = [record(basis=name, duplicate_count=beyond_first(by)) for name, by in bases.items()]
-    share = exact.percent("duplicate_count", readings.agg(F.count("*")).scalar())
+    total = readings.agg(F.count("*")).scalar() if row_count is None else F.lit(row_count)
+    share = exact.percent("duplicate_count", total)
     return aggregate_to_rows(suspects, counts).withColumn("duplicate_pct", share)
-
-
-def quality_flag_counts(readings: DataFrame) -> DataFrame:
-    """The number of readings under each quality flag, as exact text, most frequent first."""
-    return (
-        having(readings, "quality_flag")
-        .groupBy("quality_flag")
-        .agg(F.count("*").alias("readings"))
-        .orderBy(F.desc("readings"), "quality_flag")
-    )

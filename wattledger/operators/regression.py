@@ -20,14 +20,6 @@ def _correlation(x: Column, y: Column) -> Column:
     return F.when(exact.varies(x) & exact.varies(y), F.greatest(F.lit(-1.0), F.least(r, F.lit(1.0))))
 
 
-def temperature_correlation(readings: DataFrame) -> DataFrame:
-    """The correlation of outdoor temperature and energy over all readings that have both."""
-    x, y = F.col("temperature_celsius").cast("double"), F.col("energy_kwh").cast("double")
-    return having(readings, "temperature_celsius", "energy_kwh").agg(
-        _correlation(x, y).alias("correlation"), F.count("*").alias("n_pairs")
-    )
-
-
 def temperature_sensitivity(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """Per building, the straight line of a day's mean energy on that day's temperature."""
     days = (

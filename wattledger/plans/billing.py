@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.operators import billing, savings, tariffs, usage
+from wattledger import jobs
+from wattledger.operators import billing, savings, tariffs, usage, weather_adjustment
 from wattledger.plans import sql
+from wattledger.sources.folders import scratch_folder
 from wattledger.sources.tables import Tables
 
 
@@ -182,3 +184,42 @@ SELECT building_id, month_start, limit_kw, max(demand_kw) AS peak_kw,
        {sql.round2("15 * (max(demand_kw) - limit_kw)")} AS saving_eur
 FROM monthly JOIN limits USING (building_id, month_start) GROUP BY building_id, month_start, limit_kw
 """
+
+
+def peak_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each building's daily peak event as its meters saw it, also written as a peak table."""
+    return jobs.peak_log.run(spark, data_dir, scratch_folder(spark, "peak-log"))
+
+
+PEAK_EVENT_LOG_SQL = f"""
+WITH counted AS (
+    SELECT building_id, {sql.QUARTER_HOUR} AS start, energy_kwh, demand_kw FROM energy_readings
+    WHERE building_id IS NOT NULL AND demand_kw IS NOT NULL
+    QUALIFY reading_id = max(reading_id) OVER (PARTITION BY building_id, source, start)
+), quarters AS (
+    SELECT building_id, start::DATE AS peak_date, start, sum(energy_kwh) AS kwh, sum(demand_kw) AS kw
+    FROM counted GROUP BY ALL
+), peaks AS (
+    SELECT building_id, peak_date, max(kw) AS peak, first(start ORDER BY kw DESC, start) AS reached,
+           max(peak) OVER (
+               PARTITION BY building_id, date_trunc('month', peak_date) ORDER BY peak_date
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           ) AS earlier
+    FROM quarters GROUP BY building_id, peak_date HAVING peak > 0
+), high AS (
+    SELECT *, start - row_number() OVER (PARTITION BY building_id, peak_date ORDER BY start)
+                      * INTERVAL 15 MINUTE AS stretch
+    FROM quarters JOIN peaks USING (building_id, peak_date) WHERE kw >= 0.9 * peak
+)
+SELECT building_id, peak_date, strftime(min(start), '%H:%M:%S') AS peak_start_time,
+       strftime(max(start) + INTERVAL 15 MINUTE, '%H:%M:%S') AS peak_end_time,
+       sum(kwh)::DECIMAL(18,3) AS energy_kwh, peak::DECIMAL(18,3) AS demand_kw,
+       {sql.round2("15 * greatest(peak - coalesce(earlier, 0), 0)")} AS cost_impact_eur
+FROM high GROUP BY building_id, peak_date, peak, earlier, stretch HAVING bool_or(start = reached)
+"""
+
+
+def weather_adjusted_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each building has saved since the start of 2025, once weather and weekends are allowed for."""
+    tables = Tables(spark, data_dir)
+    return weather_adjustment.weather_adjusted_savings(tables.readings, tables.weather)

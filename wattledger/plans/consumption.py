@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.operators import baseline, consumption, load_shapes, regression, usage
+from wattledger.operators import baseline, consumption, distributions, load_shapes, profile, regression, usage
 from wattledger.plans import sql
 from wattledger.sources.tables import Tables
 
@@ -21,7 +21,7 @@ ORDER BY total_kwh DESC, building_id LIMIT 10
 
 def building_energy_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest consumers with their mean and highest energy and demand."""
-    return consumption.building_energy_stats(Tables(spark, data_dir).readings)
+    return profile.building_energy_stats(profile.totals(Tables(spark, data_dir).readings, "building_id"))
 
 
 BUILDING_ENERGY_STATS_SQL = f"""
@@ -40,7 +40,7 @@ ORDER BY rank LIMIT 10
 
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio's mean day, hour by hour, with its peak hour marked."""
-    return consumption.hourly_profile(Tables(spark, data_dir).readings)
+    return profile.hourly_profile(profile.totals(Tables(spark, data_dir).readings, "hour"))
 
 
 HOURLY_PROFILE_SQL = f"""
@@ -54,7 +54,7 @@ FROM (
 
 def peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour of day from which load should be shifted."""
-    return consumption.peak_hour(hourly_profile(spark, data_dir))
+    return profile.peak_hour(hourly_profile(spark, data_dir))
 
 
 PEAK_HOUR_SQL = f"SELECT hour, avg_kwh FROM ({HOURLY_PROFILE_SQL}) WHERE is_peak_hour"
@@ -62,7 +62,7 @@ PEAK_HOUR_SQL = f"SELECT hour, avg_kwh FROM ({HOURLY_PROFILE_SQL}) WHERE is_peak
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio's mean week, day by day."""
-    return consumption.weekday_profile(Tables(spark, data_dir).readings)
+    return profile.weekday_profile(profile.totals(Tables(spark, data_dir).readings, "day_of_week"))
 
 
 WEEKDAY_PROFILE_SQL = f"""
@@ -150,7 +150,7 @@ QUALIFY rank() OVER (PARTITION BY month_start ORDER BY portfolio_kw DESC, peak_s
 
 def temperature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely energy follows the outdoor temperature across the portfolio."""
-    return regression.temperature_correlation(Tables(spark, data_dir).readings)
+    return profile.temperature_correlation(profile.totals(Tables(spark, data_dir).readings))
 
 
 TEMPERATURE_CORRELATION_SQL = """
@@ -159,6 +159,19 @@ FROM energy_readings WHERE temperature_celsius IS NOT NULL AND energy_kwh IS NOT
 """
 
 
+def temperature_energy_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All readings counted in cells of one degree by one kWh, for a chart of energy against temperature."""
+    return distributions.temperature_energy_grid(Tables(spark, data_dir).readings)
+
+
+TEMPERATURE_ENERGY_GRID_SQL = """
+SELECT degrees::DECIMAL(18,2) AS temperature_lower, (degrees + 1)::DECIMAL(18,2) AS temperature_upper,
+       kwh::DECIMAL(18,3) AS energy_lower, (kwh + 1)::DECIMAL(18,3) AS energy_upper, count(*) AS readings
+FROM (SELECT floor(temperature_celsius) AS degrees, floor(energy_kwh) AS kwh FROM energy_readings)
+WHERE degrees IS NOT NULL AND kwh IS NOT NULL GROUP BY degrees, kwh
+"""
+
+
 def temperature_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many kWh per reading each building gains or loses with a degree of warmth."""
     tables = Tables(spark, data_dir)

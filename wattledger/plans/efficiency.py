@@ -76,6 +76,26 @@ ORDER BY eui_kwh_per_m2 DESC, building_id
 """
 
 
+def annual_energy_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy per square metre and year, scaled to a full year so that short and long histories compare."""
+    tables = Tables(spark, data_dir)
+    return efficiency.annual_energy_intensity(tables.readings, tables.buildings)
+
+
+ANNUAL_ENERGY_INTENSITY_SQL = f"""
+SELECT building_id, building_name, building_type, year, floor_area_m2, {sql.round2("kwh")} AS total_kwh,
+       {sql.round2("hours")} AS covered_hours, {sql.ratio2("kwh", "floor_area_m2")} AS eui_kwh_per_m2,
+       {sql.ratio2("kwh * 24 * dayofyear(make_date(year, 12, 31))", "floor_area_m2 * hours")}
+           AS annualized_kwh_per_m2
+FROM buildings JOIN (
+    SELECT building_id, year(reading_ts)::INT AS year, sum(energy_kwh) AS kwh,
+           0.25 * count(DISTINCT {sql.QUARTER_HOUR}) FILTER (energy_kwh IS NOT NULL) AS hours
+    FROM energy_readings GROUP BY ALL
+) USING (building_id)
+ORDER BY annualized_kwh_per_m2 DESC, building_id, year
+"""
+
+
 def composite_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All buildings ranked by a weighted sum of their four KPIs."""
     return efficiency.composite_ranking(_building_kpis(Tables(spark, data_dir)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.operators import constraints, distributions, estimates, meters, quality
+from wattledger.operators import constraints, distributions, estimates, meters, profile, quality
 from wattledger.operators.distributions import OUTLIER_MEASURES
 from wattledger.plans import sql
 from wattledger.sources.schemas import (
@@ -43,7 +43,7 @@ SELECT count(*) AS orphaned_readings FROM energy_readings ANTI JOIN buildings US
 
 def reading_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period, buildings and readings on record."""
-    return quality.reading_coverage(Tables(spark, data_dir).readings)
+    return profile.reading_coverage(profile.totals(Tables(spark, data_dir).readings, "building_id"))
 
 
 READING_COVERAGE_SQL = """
@@ -120,7 +120,7 @@ DUPLICATE_ROWS_SQL = sql.union(
 
 def quality_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the meters themselves rate their readings."""
-    return quality.quality_flag_counts(Tables(spark, data_dir).readings)
+    return profile.quality_flag_counts(profile.totals(Tables(spark, data_dir).readings, "quality_flag"))
 
 
 QUALITY_FLAG_COUNTS_SQL = """
