@@ -21,10 +21,10 @@ BYTE_KINDS = (string.ascii_uppercase, string.digits, " \t", "\r\n", ".,;:?'\"()-
 KIND_OF_BYTE = bytes(sum(n for n, kind in enumerate(BYTE_KINDS, 1) if chr(b) in kind) for b in range(256))
 KINDS = len(BYTE_KINDS) + 1
 
-# A text's terms: hashed words, trigrams of byte kinds, and repeats of word runs of these lengths.
-REPEATED_RUNS = (2, 3, 4, 5)
+# A text's terms: hashed words, doubled words, word pairs seen so many times before, and kind trigrams.
+REPEATS = (1, 2, 3, 4, 6, 8)
 TERMS = 1024
-WORD_TERMS = TERMS - KINDS**3 - len(REPEATED_RUNS)
+WORD_TERMS = TERMS - KINDS**3 - len(REPEATS) - 1
 
 # Documents per matrix product.
 BLOCK = 256
@@ -142,11 +142,10 @@ def term_matrix(texts: Sequence[bytes]) -> np.ndarray:
         if not len(words):
             continue
         row[:WORD_TERMS] = np.bincount((words % WORD_TERMS).view(np.int64), minlength=WORD_TERMS) / len(words)
-        runs = words
-        for place, length in enumerate(REPEATED_RUNS, WORD_TERMS):
-            runs = runs[:-1] * 31 + words[length - 1 :]
-            ordered = np.sort(runs)
-            row[place] = np.count_nonzero(ordered[1:] == ordered[:-1]) / len(words)
+        row[WORD_TERMS] = np.count_nonzero(words[1:] == words[:-1]) / len(words)
+        pairs = np.sort(words[:-1] * 31 + words[1:])
+        for place, times in enumerate(REPEATS, WORD_TERMS + 1):
+            row[place] = np.count_nonzero(pairs[times:] == pairs[:-times]) / len(words)
         kinds = np.frombuffer((b"\n" + text + b"\n").translate(KIND_OF_BYTE), np.uint8).astype(np.uint16)
         shapes = (kinds[:-2] * KINDS + kinds[1:-1]) * KINDS + kinds[2:]
         row[-(KINDS**3) :] = np.bincount(shapes, minlength=KINDS**3) / len(shapes)
