@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.storage import materialize
+from wattledger.llm.storage import materialize_compact
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,10 +16,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.toDF("a", "b").where("a != b")
     edges = ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     while True:
-        edges = materialize(edges.distinct(), "stars")
+        edges = materialize_compact(edges.distinct(), "stars")
         if _is_stars(edges):
             return edges.toDF("node", "root")
-        edges = _small_star(materialize(_large_star(edges), "stars"))
+        edges = _small_star(_large_star(edges))
 
 
 def with_roots(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:

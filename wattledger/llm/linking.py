@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.components import connected_components, with_roots
-from wattledger.llm.storage import materialize
+from wattledger.llm.storage import materialize, materialize_compact
 from wattledger.llm.workers import map_rows
 
 # Given a tile's contents, a test says for one member and an array of others which of them it links.
@@ -35,7 +35,7 @@ def link_within_groups(members: DataFrame, test: Test, block_places: int) -> Dat
     places = 1 + F.floor(F.octet_length("content") / BYTES_PER_PLACE)
     members = materialize(members.withColumn("places", places), "members")
     totals = members.groupBy("group").agg(F.sum("places").alias("total"))
-    large = materialize(totals.where(F.col("total") > 2 * block_places), "large-groups")
+    large = materialize_compact(totals.where(F.col("total") > 2 * block_places), "large-groups")
     if not large.count():
         return connected_components(_spanning_edges(members, F.lit(0), F.lit(1), F.lit(1), test))
 
@@ -54,7 +54,7 @@ def link_within_groups(members: DataFrame, test: Test, block_places: int) -> Dat
     cores = shares.groupBy("group").agg(
         F.max(F.struct("places", "root")).alias("core"), F.count("*").alias("n")
     )
-    cores = materialize(cores.where("n > 1"), "cores")
+    cores = materialize_compact(cores.where("n > 1"), "cores")
     if not cores.count():
         return roots
     outer, inner = blocks_for(F.col("total") - F.col("core.places")), blocks_for(F.col("core.places"))

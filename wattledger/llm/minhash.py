@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from wattledger.llm.components import connected_components, with_roots
 from wattledger.llm.linking import link_within_groups
-from wattledger.llm.storage import materialize
+from wattledger.llm.storage import materialize, materialize_compact
 from wattledger.llm.workers import map_rows, utf8
 
 # An odd 64-bit constant, from the golden ratio, for folding word hashes into a shingle's hash.
@@ -70,7 +70,7 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
     classes = linkable.groupBy("digest", "signature").agg(
         F.min("doc_id").alias("node"), F.count("*").alias("n")
     )
-    classes = materialize(classes, "classes")
+    classes = materialize_compact(classes, "classes")
 
     agree = partial(_signature_test, settings.required_agreement())
     clusters = link_within_groups(_buckets(classes, settings), agree, settings.block_places)
@@ -79,6 +79,8 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
     confirmed = link_within_groups(suspects, partial(_exact_test, settings), settings.block_places)
 
     copies = linkable.join(classes.where("n > 1"), "digest").select("doc_id", "node")
+    copies = with_roots(copies, confirmed, "node").select("doc_id", "root")
+    # These are stars already, unless one id stands for several texts.
     roots = connected_components(confirmed.union(copies))
     return with_roots(signed.select("doc_id", "n_shingles"), roots, "doc_id").select(
         "doc_id", "n_shingles", F.col("root").alias("component_id"), F.expr("doc_id <=> root").alias("kept")
@@ -134,7 +136,7 @@ def _buckets(classes: DataFrame, settings: MinHash) -> DataFrame:
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("who")
     )
     distinct = sizes.where("size > 1").groupBy("size", "who").agg(F.min("group").alias("group"))
-    members = entries.join(materialize(distinct.select("group"), "buckets"), "group", "left_semi")
+    members = entries.join(materialize_compact(distinct.select("group"), "buckets"), "group", "left_semi")
     return members.join(classes.select("node", F.col("signature").alias("content")), "node")
 
 

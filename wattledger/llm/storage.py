@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from wattledger.sources.folders import scratch_folder
 
+FILES_PER_CORE = 2
+
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
@@ -24,6 +26,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_compact(rows: DataFrame, purpose: str) -> DataFrame:
+    """:func:`materialize` a table that is far smaller than the corpus which the shuffles are sized for.
+
+    A file per partition would cost more than its rows, so each task writes several partitions.
+    """
+    files = FILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return materialize(rows.coalesce(files), purpose)
+
+
 def absolute(path: str) -> str:
     """``path`` in a form that does not depend on a process's working folder."""
     return path if re.match(r"\w+:/", path) else os.path.abspath(path)
