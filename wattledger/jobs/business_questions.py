@@ -20,7 +20,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str, rates: Rates = FLA
     reports = {
         "table_row_counts": lambda: quality.table_row_counts(tables.by_name(COUNTED_TABLES)),
         "orphaned_readings": lambda: quality.orphaned_readings(readings, buildings),
-        "reading_coverage": lambda: profile.reading_coverage(profile.totals(readings, "building_id")),
+        "reading_coverage": lambda: profile.reading_coverage(profile.building_periods(readings)),
         "load_factor": lambda: efficiency.load_factor(totals, buildings),
         "peak_demand_by_building": lambda: efficiency.peak_demand_by_building(totals, buildings, rates),
         "waste_events": lambda: findings.waste_events(tables.findings, buildings),

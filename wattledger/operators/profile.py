@@ -22,8 +22,7 @@ def totals(readings: DataFrame, *keys: str) -> DataFrame:
     paired = F.isnotnull("temperature_celsius") & F.isnotnull("energy_kwh")
     x, y = (F.when(paired, F.col(name)) for name in ("temperature_celsius", "energy_kwh"))
     sums = {
-        "first_reading": F.min("reading_ts"),
-        "last_reading": F.max("reading_ts"),
+        **_period(),
         "total_kwh": exact.total("energy_kwh"),
         "max_kwh": F.max("energy_kwh"),
         "demand_sum": exact.total("demand_kw"),
@@ -39,6 +38,15 @@ def totals(readings: DataFrame, *keys: str) -> DataFrame:
     return readings.withColumns(calendar).groupBy(*keys).agg(*present_counts(readings.columns), *named(sums))
 
 
+def building_periods(readings: DataFrame) -> DataFrame:
+    """Only those :func:`totals` per building that :func:`reading_coverage` needs."""
+    return readings.groupBy("building_id").agg(*present_counts([]), *named(_period()))
+
+
+def _period() -> dict[str, Column]:
+    return {"first_reading": F.min("reading_ts"), "last_reading": F.max("reading_ts")}
+
+
 def reading_coverage(by_building: DataFrame) -> DataFrame:
     """The period on record, its length in whole days, and how many buildings and readings it has."""
     first, last = F.min("first_reading"), F.max("last_reading")

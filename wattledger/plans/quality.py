@@ -43,7 +43,7 @@ SELECT count(*) AS orphaned_readings FROM energy_readings ANTI JOIN buildings US
 
 def reading_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period, buildings and readings on record."""
-    return profile.reading_coverage(profile.totals(Tables(spark, data_dir).readings, "building_id"))
+    return profile.reading_coverage(profile.building_periods(Tables(spark, data_dir).readings))
 
 
 READING_COVERAGE_SQL = """
