@@ -44,6 +44,11 @@ def range_number(rows: DataFrame, key: Column, row_count: int, ranges: int) -> C
     return F.aggregate(halves, F.lit(0), bisect)
 
 
+def partition_per_range(rows: DataFrame, column: str, ranges: int) -> DataFrame:
+    """Shuffle by a :func:`range_number`. Hashing would give some tasks several ranges and others none."""
+    return rows.repartitionById(min(max(ranges, 1), MAX_RANGES), column)
+
+
 def overlapping_ranges(rows: DataFrame, key: str) -> DataFrame:
     """Give rows a ``range`` of the struct column ``key``, and copy each range's ends to its neighbours.
 

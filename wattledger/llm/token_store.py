@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattledger.llm.ranges import range_number
+from wattledger.llm.ranges import partition_per_range, range_number
 from wattledger.llm.rans import FrequencyTable
 from wattledger.llm.storage import absolute, materialize, new_file, open_file
 from wattledger.llm.tokenization import JsonTokenizer
@@ -73,8 +73,9 @@ def write_token_store(
 
     texts = docs.select("doc_id", utf8("text").alias("text"))
     doc_count = texts.count()
-    shard = range_number(texts, F.struct("doc_id"), doc_count, math.ceil(doc_count / shard_docs))
-    ordered = texts.select(shard.alias("shard"), "*").repartition("shard")
+    ranges = math.ceil(doc_count / shard_docs)
+    shard = range_number(texts, F.struct("doc_id"), doc_count, ranges)
+    ordered = partition_per_range(texts.select(shard.alias("shard"), "*"), "shard", ranges)
     ordered = ordered.sortWithinPartitions("shard", "doc_id", F.crc32("text"))
     tokenize = partial(_tokenize_shards, waiting, share(spark, tokenizer), end_id, symbols, block_bytes)
     shards = materialize(map_rows(ordered, tokenize, SHARDS), "token-shards")
