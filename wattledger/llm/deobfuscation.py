@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.frequencies import most_frequent
-from wattledger.llm.workers import text_portions, tuples_of, utf8
+from wattledger.llm.workers import map_batches, text_portions, tuples_of, utf8
 from wattledger.sources.checkpoints import pin
 
 ORDER = 4
@@ -38,6 +38,8 @@ BEAM = 12.0
 # Entries that a worker keeps of each kind of remembered result.
 MEMO_ENTRIES = 1 << 18
 
+COUNTED_BYTES_AT_ONCE = 1 << 20
+
 _STAND_INS = re.escape("".join(LEET))
 _LETTER, _SYMBOL, _GLYPH = r"[^\W\d_]", f"[{_STAND_INS}]", rf"[\w{_STAND_INS}]"
 
@@ -129,7 +131,7 @@ def _lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
 def fit_character_model(docs: DataFrame, max_ngrams: int = 1 << 18) -> CharacterModel:
     """Count the character n-grams of the words in all ``docs``, and keep up to ``max_ngrams`` of them."""
     texts = docs.select(utf8("text").alias("text"))
-    shares = texts.mapInArrow(_ngram_counts, "ngram long, count long")
+    shares = map_batches(texts, _ngram_counts, "ngram long, count long")
     counts = pin(shares.groupBy("ngram").agg(F.sum("count").alias("count")))
     kept = most_frequent(counts, "count", max_ngrams).toArrow()
     letters = kept["ngram"].to_numpy().astype("<i8").tobytes().decode("utf-16-le")
@@ -141,7 +143,7 @@ def _ngram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """An n-gram is counted as the 64-bit number that its four UTF-16 code units make."""
     space = np.uint16(ord(" "))
     letter_or_space = np.array([unit if chr(unit).isalpha() else space for unit in range(1 << 16)], "<u2")
-    for (texts,) in text_portions(tuples_of(batches)):
+    for (texts,) in text_portions(tuples_of(batches), COUNTED_BYTES_AT_ONCE):
         joined = WORD_START + b" ".join(texts).decode(errors="replace").lower() + " "
         units = letter_or_space[np.frombuffer(joined.encode("utf-16-le"), "<u2")]
         columns = [units[ORDER - 1 :], units[ORDER - 2 : -1]]

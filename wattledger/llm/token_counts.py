@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wattledger.llm.frequencies import most_frequent
 from wattledger.llm.storage import materialize
 from wattledger.llm.tokenization import load_tokenizer
-from wattledger.llm.workers import share, text_portions, tuples_of, utf8
+from wattledger.llm.workers import map_batches, share, text_portions, tuples_of, utf8
 
 # Longer pre-tokens are never broadcast.
 FREQUENT_MAX_BYTES = 32
@@ -45,7 +45,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, *, max_broadcast: int = 1
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), utf8("text").alias("text"))
     tokens = F.col("n_tokens") + F.col("frequency") * F.zeroifnull("pieces")
     return (
-        texts.mapInArrow(partial(_frequencies, shared), FREQUENCIES)
+        map_batches(texts, partial(_frequencies, shared), FREQUENCIES)
         .join(vocabulary.select("pre_token", "pieces"), "pre_token", "left")
         .groupBy("doc_id", "text_hash")
         .agg(
@@ -71,8 +71,9 @@ def pre_token_vocabulary(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         return tokenizer.value.count(pre_tokens)
 
     return (
-        docs.select(utf8("text").alias("text"))
-        .mapInArrow(occurrences, "pre_token binary, occurrences long")
+        map_batches(
+            docs.select(utf8("text").alias("text")), occurrences, "pre_token binary, occurrences long"
+        )
         .groupBy("pre_token")
         .agg(F.sum("occurrences").alias("occurrences"))
         .withColumn("pieces", F.arrow_udf(pieces, "int")("pre_token"))

@@ -19,6 +19,9 @@ ROWS_AT_ONCE = 512
 # Vectorised work on texts needs some tens of bytes per byte of text, so it gets this much at a time.
 TEXT_BYTES_AT_ONCE = 4 << 20
 
+# A task holds several copies of an Arrow batch outside the heap, and texts fill it to this limit.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def utf8(text: ColumnOrName) -> Column:
     """A text as UTF-8 bytes; null is empty."""
@@ -27,6 +30,7 @@ def utf8(text: ColumnOrName) -> Column:
 
 def column_function(function: Callable, returns: str) -> Callable[..., Column]:
     """Turn a function of one row's values into a function of columns, with the DDL type ``returns``."""
+    _limit_batches(SparkSession.active())
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
@@ -44,7 +48,13 @@ def map_rows(rows: DataFrame, transform: Callable[[Iterator], Iterable], schema:
         for results in batched(transform(tuples_of(batches)), ROWS_AT_ONCE):
             yield pa.record_batch([list(column) for column in zip(*results)], schema=arrow_schema)
 
-    return rows.mapInArrow(apply, schema)
+    return map_batches(rows, apply, schema)
+
+
+def map_batches(rows: DataFrame, transform: Callable[[Iterator], Iterable], schema: str) -> DataFrame:
+    """Stream each partition through ``transform``, which takes and yields Arrow batches."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(transform, schema)
 
 
 def tuples_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -79,6 +89,12 @@ class _WithCode:
         return pickle.loads, (cloudpickle.dumps(self.model),)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Make the session's Arrow batches small, unless it has chosen their size itself."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def _tuples(columns: Iterable[pa.Array]) -> Iterator[tuple]:
     columns = list(columns)
     for start in range(0, len(columns[0]), ROWS_AT_ONCE):
