@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.llm import warc_records as records
-from wattledger.llm.ranges import range_number
+from wattledger.llm.ranges import partition_per_range, range_number
 from wattledger.llm.storage import absolute, new_file, open_file
 from wattledger.llm.workers import map_rows, utf8
 from wattledger.session import shuffle_partitions
@@ -72,10 +72,9 @@ def write_archive(pages: DataFrame, path: str, layout: Layout = Layout()) -> Dat
     page = ["shard", "url", "page_id", "digest"]
     notes_first = Window.partitionBy(*page).orderBy(F.isnotnull("payload"))
     so_far = notes_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    noted = payloads.unionByName(_revisits(catalogue, layout), allowMissingColumns=True)
     ordered = (
-        payloads.unionByName(_revisits(catalogue, layout), allowMissingColumns=True)
-        .withColumn("shard", shard)
-        .repartition("shard")
+        partition_per_range(noted.withColumn("shard", shard), "shard", shards)
         .select(*page, "payload", F.first("original").over(so_far), F.count("payload").over(so_far))
         .toDF(*page, "payload", "original", "repeat")
         .where(F.isnotnull("payload"))
