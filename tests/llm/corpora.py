@@ -99,6 +99,15 @@ def unordered(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
 
 
+def roots_of(edges) -> dict[int, int]:
+    """The smallest node that each end of ``edges`` can reach."""
+    groups: dict[int, set] = {}
+    for a, b in edges:
+        merged = groups.get(a, {a}) | groups.get(b, {b})
+        groups |= dict.fromkeys(merged, merged)
+    return {node: min(group) for node, group in groups.items()}
+
+
 def assert_equals_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

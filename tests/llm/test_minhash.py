@@ -4,20 +4,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.llm.corpora import assert_equals_sql, documents, edited, odd_rows, prose, unordered
-from wattledger.llm import minhash, queries
+from tests.llm.corpora import assert_equals_sql, documents, edited, odd_rows, prose, roots_of, unordered
+from wattledger.llm import linking, minhash, queries
 from wattledger.llm.components import connected_components
 from wattledger.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 
 
-def smallest_reachable(edges) -> dict[int, int]:
-    groups: dict[int, set] = {}
-    for a, b in edges:
-        merged = groups.get(a, {a}) | groups.get(b, {b})
-        groups |= dict.fromkeys(merged, merged)
-    return {node: min(group) for node, group in groups.items()}
-
-
 def shingle_set(text: str | None) -> set:
     words = (text or "").encode().lower().split()
     return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} if words else set()
@@ -26,7 +18,7 @@ def shingle_set(text: str | None) -> set:
 def brute_force(rows: list[tuple]) -> list[tuple]:
     sets = [(doc_id, shingle_set(text)) for doc_id, text in rows]
     pairs = combinations([(doc_id, found) for doc_id, found in sets if found and doc_id is not None], 2)
-    roots = smallest_reachable((x, y) for (x, a), (y, b) in pairs if 100 * len(a & b) >= 75 * len(a | b))
+    roots = roots_of((x, y) for (x, a), (y, b) in pairs if 100 * len(a & b) >= 75 * len(a | b))
     return unordered((n, len(found), roots.get(n, n), roots.get(n, n) == n) for n, found in sets)
 
 
@@ -38,7 +30,7 @@ def test_stars_find_the_components_of_paths_hubs_and_loops(spark, as_if_large):
     path = random.Random(1).sample(range(-30, 30), 40)
     edges = [*zip(path, path[1:]), *[(999, n) for n in range(100, 200)], (500, 500), (600, 601), (601, 600)]
     found = connected_components(spark.createDataFrame([*edges, (None, 7)], "a long, b long")).collect()
-    assert sorted(found) == sorted((n, root) for n, root in smallest_reachable(edges).items() if n != root)
+    assert sorted(found) == sorted((n, root) for n, root in roots_of(edges).items() if n != root)
 
 
 def test_minima_agree_as_often_as_sets_overlap():
@@ -69,6 +61,25 @@ def test_large_families_and_shared_passages_lose_no_link_in_small_blocks(spark,
     assert unordered(result.collect()) == brute_force(rows)
 
 
+def test_documents_that_only_share_a_passage_do_not_all_meet(spark, monkeypatch):
+    tiles_per_member, map_rows = [], linking.map_rows
+
+    def counted(seated, *others):
+        seats = seated.select("group", "node").collect()
+        tiles_per_member.append(len(seats) / len(set(seats)))
+        return map_rows(seated, *others)
+
+    monkeypatch.setattr(linking, "map_rows", counted)
+    passage = numbered("p", 0, 100)
+    unrelated = [(n, f"{passage} {numbered(f'u{n}x', 0, 33)}") for n in range(1, 150)]
+    near_copies = [(200 + n, f"{text} again") for n, text in unrelated[:4]]
+    at_threshold = [(n, f"{passage} {numbered(f'u{n}x', 0, 32)}") for n in range(300, 304)]
+    rows = [(0, passage), *unrelated, *near_copies, *at_threshold]
+    result = near_duplicates(documents(spark, rows), MinHash(block_places=8))
+    assert unordered(result.collect()) == brute_force(rows)
+    assert max(tiles_per_member) < 3
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     rows = [(3, prose(1, 80)), (3, prose(1, 80)), (4, edited(prose(1, 80), 1, 1)), (5, None), (6, None)]
     kept = drop_near_duplicates(documents(spark, rows))

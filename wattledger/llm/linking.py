@@ -4,6 +4,9 @@ No pairs are ever listed. A task takes a tile, which is a small group or two blo
 and returns only a spanning forest of it. A large group takes two passes. First every block meets the
 group's first block, which is linear work and connects the bulk of a family of copies. Then the members
 left outside the largest component meet all the others, so that no link is lost.
+
+A passage that many unrelated documents share fills a group with such outsiders. Where they are many,
+a linear count first sets aside those that share too little with all other components together.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -17,16 +20,22 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.components import connected_components, with_roots
 from wattledger.llm.storage import materialize, materialize_compact
-from wattledger.llm.workers import map_rows
+from wattledger.llm.workers import column_function, map_rows
 
 # Given a tile's contents, a test says for one member and an array of others which of them it links.
 Test = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 
+# Given a content: its distinct features as 64-bit numbers, and how many a link needs to have in common.
+Features = Callable[[bytes], tuple[np.ndarray, int]]
+
 # A member takes one place in a block, and one more for every so many bytes of its content.
 BYTES_PER_PLACE = 4096
 
+# Up to so many blocks of outsiders, meeting them all costs less than counting their features.
+FEW_BLOCKS = 4
+
 
-def link_within_groups(members: DataFrame, test: Test, block_places: int) -> DataFrame:
+def link_within_groups(members: DataFrame, test: Test, features: Features, block_places: int) -> DataFrame:
     """The components of ``members``, which have ``group``, ``node`` and binary ``content``.
 
     Two nodes are linked if they share a group and pass ``test``. The result is that of
@@ -49,20 +58,42 @@ def link_within_groups(members: DataFrame, test: Test, block_places: int) -> Dat
     sized = members.join(large, "group", "left")
     roots = connected_components(_spanning_edges(sized, dealt(blocks), F.lit(1), blocks, test))
 
-    rooted = materialize(with_roots(members.join(large, "group"), roots, "node"), "large-members")
-    shares = rooted.groupBy("group", "root").agg(F.sum("places").alias("places"))
-    cores = shares.groupBy("group").agg(
-        F.max(F.struct("places", "root")).alias("core"), F.count("*").alias("n")
-    )
-    cores = materialize_compact(cores.where("n > 1"), "cores")
-    if not cores.count():
+    rooted = materialize(with_roots(members.join(large, "group", "semi"), roots, "node"), "large-members")
+    cores, most_outside = _cores(rooted)
+    if most_outside > FEW_BLOCKS * block_places:
+        isolated = _isolated(rooted.join(cores, "group"), features)
+        rooted = rooted.join(isolated, "node", "left_anti")
+        cores, most_outside = _cores(rooted)
+    if not most_outside:
         return roots
-    outer, inner = blocks_for(F.col("total") - F.col("core.places")), blocks_for(F.col("core.places"))
+    outer, inner = blocks_for(F.col("outside")), blocks_for(F.col("core.places"))
     block = F.when(F.col("root") == F.col("core.root"), outer + dealt(inner)).otherwise(dealt(outer))
     remaining = _spanning_edges(rooted.join(cores, "group"), block, outer, outer + inner, test)
     return connected_components(roots.union(remaining))
 
 
+def _cores(members: DataFrame) -> tuple[DataFrame, int]:
+    """Each divided group's largest component and the places ``outside`` it, and the most of those."""
+    shares = members.groupBy("group", "root").agg(F.sum("places").alias("places"))
+    cores = shares.groupBy("group").agg(
+        F.max(F.struct("places", "root")).alias("core"), (F.sum("places") - F.max("places")).alias("outside")
+    )
+    cores = materialize_compact(cores.where("outside > 0"), "cores")
+    return cores, cores.agg(F.max("outside")).first()[0] or 0
+
+
+def _isolated(members: DataFrame, features: Features) -> DataFrame:
+    """The outsiders that have fewer features in common with all other components than one link needs."""
+    is_outsider = F.max(F.col("root") != F.col("core.root")).alias("is_outsider")
+    nodes = materialize(members.groupBy("node", "root", "content").agg(is_outsider), "divided-members")
+    nodes = nodes.withColumn("its", column_function(features, "all array<long>, needed int")("content"))
+    held = nodes.select("node", "root", "is_outsider", "its.needed", F.explode("its.all").alias("feature"))
+    bridges = held.groupBy("feature").agg((F.min("root") != F.max("root")).alias("bridges")).where("bridges")
+    marked = held.where("is_outsider").join(materialize(bridges, "bridges"), "feature", "left")
+    verdicts = marked.groupBy("node").agg((F.count("bridges") < F.min("needed")).alias("isolated"))
+    return materialize_compact(verdicts.where("isolated").select("node"), "isolated")
+
+
 def _spanning_edges(
     members: DataFrame, block: Column, leading: Column, blocks: Column, test: Test
 ) -> DataFrame:

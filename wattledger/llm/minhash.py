@@ -72,11 +72,13 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
     )
     classes = materialize_compact(classes, "classes")
 
-    agree = partial(_signature_test, settings.required_agreement())
-    clusters = link_within_groups(_buckets(classes, settings), agree, settings.block_places)
+    required = settings.required_agreement()
+    agree, minima = partial(_signature_test, required), partial(_signature_features, required)
+    clusters = link_within_groups(_buckets(classes, settings), agree, minima, settings.block_places)
     suspects = clusters.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node"))
     suspects = suspects.distinct().join(texts.toDF("node", "content"), "node")
-    confirmed = link_within_groups(suspects, partial(_exact_test, settings), settings.block_places)
+    similar, full_set = partial(_exact_test, settings), partial(_exact_features, settings)
+    confirmed = link_within_groups(suspects, similar, full_set, settings.block_places)
 
     copies = linkable.join(classes.where("n > 1"), "digest").select("doc_id", "node")
     copies = with_roots(copies, confirmed, "node").select("doc_id", "root")
@@ -145,6 +147,17 @@ def _signature_test(required: int, signatures: Sequence[bytes]) -> Callable:
     return lambda one, others: (minima[others] == minima[one]).sum(axis=1, dtype=np.uint16) >= required
 
 
+def _signature_features(required: int, signature: bytes) -> tuple[np.ndarray, int]:
+    minima = np.frombuffer(signature, "<u4")
+    return np.arange(len(minima)) << 32 | minima, required
+
+
+def _exact_features(settings: MinHash, text: bytes) -> tuple[np.ndarray, int]:
+    # A union is never smaller than either of its sets.
+    found = shingles(text, settings.shingle_words)
+    return found.view(np.int64), math.ceil(settings.threshold_percent * len(found) / 100)
+
+
 def _exact_test(settings: MinHash, texts: Sequence[bytes]) -> Callable:
     sets = [shingles(text, settings.shingle_words) for text in texts]
     sizes = np.array([len(found) for found in sets])
