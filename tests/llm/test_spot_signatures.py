@@ -4,8 +4,15 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, edited, odd_rows, plan_nodes, prose, unordered
-from wattledger.llm.spot_signatures import ANCHORS, likeness, matching_documents, spot_signatures
+from tests.llm.corpora import documents, edited, odd_rows, plan_nodes, prose, roots_of, unordered
+from wattledger.llm import spot_signatures as matching
+from wattledger.llm.spot_signatures import (
+    ANCHORS,
+    likeness,
+    matching_documents,
+    matching_groups,
+    spot_signatures,
+)
 
 FAMILIES = [
     (100 * f + n, edited(prose(f, 60 + 25 * f + 3 * n), n, n)) for f in range(1, 5) for n in range(14)
@@ -21,6 +28,15 @@ def spots(text: str | None, chain: int = 2, distance: int = 1) -> frozenset:
     )
 
 
+def brute_force(rows: list[tuple], threshold: float) -> tuple[list[tuple], list[tuple]]:
+    """Each row's class, and the links between classes."""
+    classes = {}
+    for doc_id, text in sorted(row for row in rows if row[0] is not None and spots(row[1])):
+        classes.setdefault(spots(text), doc_id)
+    pairs = [(x, y, len(a & b) / len(a | b)) for (a, x), (b, y) in combinations(classes.items(), 2)]
+    return [(n, classes.get(spots(text), n)) for n, text in rows], [p for p in pairs if p[2] >= threshold]
+
+
 @pytest.mark.parametrize(("chain", "distance"), [(2, 1), (3, 2)])
 def test_signatures_are_the_chains_after_anchors(spark, chain, distance):
     rows = [*odd_rows(), *FAMILIES[:6], (900, "The RALLY, to kick off a weeklong campaign"), (901, "the of")]
@@ -37,18 +53,39 @@ def test_likeness_is_jaccard_unless_sizes_rule_it_out(spark):
     assert list(map(tuple, found)) == [(0.5, 0.5), (1, 1), (0, 0), (0.25, 0)]
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.75])
-def test_matching_finds_exactly_the_pairs_of_brute_force(spark, as_if_large, threshold):
+@pytest.mark.parametrize(("threshold", "block"), [(0.5, 512), (0.75, 512), (0.5, 2)])
+def test_matching_finds_exactly_the_pairs_of_brute_force(spark, as_if_large, threshold, block):
     rows = [*odd_rows(), *FAMILIES, *[(1000 + n, FAMILIES[3][1]) for n in range(40)]]
-    classes = {}
-    for doc_id, text in sorted(row for row in rows if row[0] is not None and spots(row[1])):
-        classes.setdefault(spots(text), doc_id)
-    pairs = [(x, y, len(a & b) / len(a | b)) for (a, x), (b, y) in combinations(classes.items(), 2)]
-    members, links = matching_documents(documents(spark, rows), threshold)
+    expected_members, expected_links = brute_force(rows, threshold)
+    members, links = matching_documents(documents(spark, rows), threshold, block)
     assert not plan_nodes(links, "Python|Arrow|Pandas|Cartesian|NestedLoop")
-    assert unordered(members.collect()) == unordered((n, classes.get(spots(text), n)) for n, text in rows)
-    assert unordered(links.collect()) == unordered(pair for pair in pairs if pair[2] >= threshold) != []
+    assert unordered(members.collect()) == unordered(expected_members)
+    assert unordered(links.collect()) == unordered(expected_links) != []
+
+
+def test_groups_are_the_components_of_all_matches(spark, as_if_large):
+    words = prose(9, 700).split()
+    chain = [(2000 + 7 * n % 30, " ".join(words[15 * n : 15 * n + 200])) for n in range(30)]
+    rows = [*odd_rows(), *FAMILIES, *chain, *[(1000 + n, FAMILIES[3][1]) for n in range(40)]]
+    members, links = brute_force(rows, 0.75)
+    roots = roots_of(link[:2] for link in links)
+    found = matching_groups(documents(spark, rows), block=2).collect()
+    assert unordered(found) == unordered((n, roots.get(class_id, class_id)) for n, class_id in members)
+
+
+def test_a_family_of_near_copies_is_grouped_without_its_pairs(spark, monkeypatch):
+    compared, verified = [], matching._verified
+
+    def counted(pairs, *others):
+        compared.append(pairs.distinct().count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(matching, "_verified", counted)
+    family = [(n, f"{prose(1, 200)} the copy {n}") for n in range(300)]
+    assert {row.group_id for row in matching_groups(documents(spark, family)).collect()} == {0}
+    assert sum(compared) < 2 * len(family)
 
 
 def test_an_empty_table_has_no_matches(spark):
     assert [result.count() for result in matching_documents(documents(spark, []))] == [0, 0]
+    assert matching_groups(documents(spark, [])).isEmpty()

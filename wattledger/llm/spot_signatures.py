@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import ColumnOrName
-from wattledger.llm.storage import materialize
+from wattledger.llm.components import connected_components, with_roots
+from wattledger.llm.storage import materialize, materialize_compact
 
 # Articles, conjunctions, prepositions and auxiliaries of English, German, French and Spanish.
 ANCHORS = (
@@ -24,6 +25,10 @@ ANCHORS = (
 # Keeps a similarity that is exactly at the threshold from being lost to rounding.
 SLACK = 1e-9
 
+# Classes can match only inside a bucket. A crowded one is joined in blocks of about this many.
+BUCKET = ["signature", "partition"]
+BLOCK_CLASSES = 512
+
 
 def spot_signatures(
     text: ColumnOrName, anchors: Sequence[str] = ANCHORS, chain: int = 2, distance: int = 1
@@ -74,17 +79,56 @@ def likeness(left: ColumnOrName, right: ColumnOrName, at_least: float = 0.0) ->
     return F.when(larger == 0, 1.0).when(smaller < at_least * larger - SLACK, 0.0).otherwise(jaccard)
 
 
-def matching_documents(docs: DataFrame, threshold: float = 0.75) -> tuple[DataFrame, DataFrame]:
+def matching_groups(docs: DataFrame, threshold: float = 0.75, block: int = BLOCK_CLASSES) -> DataFrame:
+    """Each row's ``doc_id`` and, as ``group_id``, the smallest id that a chain of matches leads to.
+
+    These are the components of :func:`matching_documents`, found without the pairs inside a family of
+    near copies. Every class first meets the smallest one of its buckets, which connects the bulk of a
+    family. Only the classes left outside a bucket's largest component then meet the others.
+
+    Every row gives one row, and other columns are ignored. A document without signatures is a group
+    of its own. A row without an id links nothing, and joins the group that has its exact signatures.
+    """
+    members, classes = _classes(docs, threshold)
+    seats = _seats(classes, threshold)
+    leaders = materialize(seats.groupBy(BUCKET).agg(F.min("class_id").alias("leader")), "spot-leaders")
+    led = seats.join(leaders, BUCKET).select("class_id", "leader").where("class_id != leader")
+    roots = connected_components(_verified(led, classes, threshold).drop("likeness"))
+
+    rooted = with_roots(seats, roots, "class_id")
+    shares = rooted.groupBy(*BUCKET, "root").count()
+    largest = F.max(F.struct("count", "root"))
+    cores = shares.groupBy(BUCKET).agg(largest.alias("core"), F.count("*").alias("n"))
+    divided = rooted.join(materialize(cores.where("n > 1"), "spot-cores"), BUCKET)
+    divided, in_core = materialize(divided, "spot-divided"), F.col("root") == F.col("core.root")
+    core, outsiders = divided.where(in_core), divided.where(~in_core)
+    pairs = _candidates(outsiders, divided, threshold, block)
+    pairs = pairs.union(_candidates(core, outsiders, threshold, block))
+    roots = connected_components(roots.union(_verified(pairs, classes, threshold).drop("likeness")))
+    return with_roots(members, roots, "class_id").select("doc_id", F.col("root").alias("group_id"))
+
+
+def matching_documents(
+    docs: DataFrame, threshold: float = 0.75, block: int = BLOCK_CLASSES
+) -> tuple[DataFrame, DataFrame]:
     """All documents with a :func:`likeness` of at least ``threshold``, as membership and links.
 
     Membership gives each row's ``doc_id`` the ``class_id`` of the documents with the same signatures,
     which is their smallest id. Links give ``class_id``, a larger ``other_class_id`` and ``likeness``.
     Two classes are compared only if their sizes lie in the same or adjacent partitions and they share
-    one of their rarest signatures; no pair that reaches the threshold fails either test.
+    one of their rarest signatures; no pair that reaches the threshold fails either test. Near copies
+    are all linked with each other, so deduplication is better served by :func:`matching_groups`.
 
     A document without signatures is a class of its own. Repeated rows are repeated in the
     membership, and a row without an id is a member but never names a class.
     """
+    members, classes = _classes(docs, threshold)
+    seats = _seats(classes, threshold).withColumn("root", F.col("class_id"))
+    return members, _verified(_candidates(seats, seats, threshold, block), classes, threshold)
+
+
+def _classes(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``class_id``, and each class's ``signatures``."""
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1.")
     signed = docs.select("doc_id", spot_signatures("text").alias("signatures"))
@@ -93,18 +137,15 @@ def matching_documents(docs: DataFrame, threshold: float = 0.75) -> tuple[DataFr
     classes = usable.groupBy("digest").agg(F.min("doc_id"), F.first("signatures"))
     classes = materialize(classes.toDF("digest", "class_id", "signatures"), "spot-classes")
     members = signed.select("doc_id", "digest").join(classes.drop("signatures"), "digest", "left")
-    others = classes.select(F.col("class_id").alias("other_class_id"), F.col("signatures").alias("theirs"))
-    links = (
-        _candidates(classes, threshold)
-        .join(classes, "class_id")
-        .join(others, "other_class_id")
-        .select("class_id", "other_class_id", likeness("signatures", "theirs", threshold).alias("likeness"))
-        .where(F.col("likeness") >= threshold - SLACK)
-    )
-    return members.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")), links
+    members = members.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    return members, classes.drop("digest")
+
 
+def _seats(classes: DataFrame, threshold: float) -> DataFrame:
+    """A class sits in the buckets of its rarest signatures: at ``home``, and in the next size partition.
 
-def _candidates(classes: DataFrame, threshold: float) -> DataFrame:
+    ``left`` counts its shared signatures from the bucket's own on, which bounds an overlap found there.
+    """
     postings = classes.select("class_id", F.size("signatures").alias("size"), F.explode("signatures"))
     postings = postings.withColumnRenamed("col", "signature")
     shared = materialize(postings.groupBy("signature").count().where("count > 1"), "spot-counts")
@@ -116,21 +157,52 @@ def _candidates(classes: DataFrame, threshold: float) -> DataFrame:
         "class_id",
         "size",
         F.size("shared").alias("shared"),
-        F.floor(F.log("size") / (SLACK - math.log(threshold))).alias("partition"),
+        F.floor(F.log("size") / (SLACK - math.log(threshold))).alias("home"),
         F.posexplode(F.slice("shared", 1, prefix.cast("int"))).alias("place", "signature"),
     )
-    entry = F.struct("size", "class_id", (F.col("shared") - F.col("place")).alias("left"))
-    near = F.explode(F.array("partition", F.col("partition") + 1)).alias("partition")
-    smaller = index.select("signature", near, entry.alias("a"))
+    left = (F.col("shared") - F.col("place")).alias("left")
+    partition = F.explode(F.array("home", F.col("home") + 1)).alias("partition")
+    return materialize(index.select("signature", partition, "home", "class_id", "size", left), "spot-seats")
+
+
+def _candidates(smaller: DataFrame, larger: DataFrame, threshold: float, block: int) -> DataFrame:
+    """Pairs of a seat in ``smaller`` and one of a larger class with another ``root`` that could match."""
     needed = threshold / (1 + threshold)
+    entry = F.struct("size", "class_id", "left", "root")
+    a = smaller.where(F.col("left") >= needed * 2 * F.col("size") - SLACK).select(*BUCKET, entry.alias("a"))
+    b = larger.where("partition = home").select(*BUCKET, entry.alias("b"))
+    blocks = [F.ceil(F.count(side) / block).alias(f"{side}_blocks") for side in "ab"]
+    crowded = a.unionByName(b, allowMissingColumns=True).groupBy(BUCKET).agg(*blocks)
+    crowded = materialize_compact(crowded.where("a_blocks > 1 OR b_blocks > 1"), "spot-crowds")
+
+    def tiled(seats: DataFrame, own: str, other: str) -> DataFrame:
+        own_blocks, other_blocks = (F.greatest(f"{side}_blocks", F.lit(1)) for side in (own, other))
+        return seats.join(crowded, BUCKET, "left").select(
+            *BUCKET,
+            own,
+            F.pmod(F.xxhash64(f"{own}.class_id"), own_blocks).alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(f"{other}_block"),
+        )
+
     return (
-        smaller.where(F.col("a.left") >= needed * 2 * F.col("a.size") - SLACK)
-        .join(index.select("signature", "partition", entry.alias("b")), ["signature", "partition"])
-        .where("a < b")
+        tiled(a, "a", "b")
+        .join(tiled(b, "b", "a"), [*BUCKET, "a_block", "b_block"])
+        .where("a < b AND a.root != b.root")
         .where(F.least("a.left", "b.left") >= needed * (F.col("a.size") + F.col("b.size")) - SLACK)
-        .select(F.least("a.class_id", "b.class_id"), F.greatest("a.class_id", "b.class_id"))
-        .toDF("class_id", "other_class_id")
+        .select(F.col("a.class_id").alias("smaller"), F.col("b.class_id").alias("larger"))
+    )
+
+
+def _verified(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """The links among two columns of class ids, each once."""
+    ordered = pairs.select(F.least(*pairs.columns), F.greatest(*pairs.columns))
+    return (
+        ordered.toDF("class_id", "other_class_id")
         .distinct()
+        .join(classes, "class_id")
+        .join(classes.toDF("other_class_id", "theirs"), "other_class_id")
+        .select("class_id", "other_class_id", likeness("signatures", "theirs", threshold).alias("likeness"))
+        .where(F.col("likeness") >= threshold - SLACK)
     )
 
 
