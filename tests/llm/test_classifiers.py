@@ -63,6 +63,15 @@ def test_disguised_words_are_restored_and_caught(spark, toxicity):
     assert applied(spark, toxicity.restore("text"), plain) == plain
 
 
+def test_a_small_character_model_still_counts_every_character(spark):
+    rows = [*CLEAN[:20], (1, "漢字かな"), (2, None)]
+    model = deobfuscation.fit_character_model(documents(spark, rows), max_ngrams=40)
+    words = [word.strip(".,") for _, text in rows for word in (text or "").split()]
+    assert model.contexts[""][0] == Counter(" ".join(words) + " ")
+    longest = [seen for context, (seen, _) in model.contexts.items() if len(context) == 3]
+    assert 0 < sum(map(len, longest)) <= 40
+
+
 @pytest.mark.parametrize("stretch", ["1d!0t", "l o 5 e r", "kaa1*", "f00l1", "x.y.z"])
 def test_viterbi_finds_the_cheapest_of_all_readings(toxicity, stretch):
     model = toxicity.characters.value

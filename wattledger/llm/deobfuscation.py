@@ -57,7 +57,7 @@ class CharacterModel:
     def __init__(self, ngram_counts: Mapping[str, int]):
         followers = defaultdict(Counter)
         for ngram, count in ngram_counts.items():
-            for start in range(ORDER):
+            for start in range(len(ngram)):
                 followers[ngram[start:-1]][ngram[-1]] += count
         self.contexts = {context: (dict(seen), seen.total()) for context, seen in followers.items()}
         self.steps: dict[tuple[str, str], tuple[str, float]] = {}
@@ -129,14 +129,27 @@ def _lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
 
 
 def fit_character_model(docs: DataFrame, max_ngrams: int = 1 << 18) -> CharacterModel:
-    """Count the character n-grams of the words in all ``docs``, and keep up to ``max_ngrams`` of them."""
+    """Count the character n-grams of the words in all ``docs``. Every occurrence enters the model.
+
+    Of each length above one, the ``max_ngrams`` most frequent at most are kept as they are. The rest
+    lose their first character and count as shorter n-grams, down to single characters, which all fit.
+    """
     texts = docs.select(utf8("text").alias("text"))
-    shares = map_batches(texts, _ngram_counts, "ngram long, count long")
-    counts = pin(shares.groupBy("ngram").agg(F.sum("count").alias("count")))
-    kept = most_frequent(counts, "count", max_ngrams).toArrow()
-    letters = kept["ngram"].to_numpy().astype("<i8").tobytes().decode("utf-16-le")
-    ngrams = (letters[start : start + ORDER] for start in range(0, len(letters), ORDER))
-    return CharacterModel(dict(zip(ngrams, kept["count"].to_pylist())))
+    rest, ngram_counts = map_batches(texts, _ngram_counts, "ngram long, count long"), {}
+    for length in range(ORDER, 0, -1):
+        counts = pin(rest.groupBy("ngram").agg(F.sum("count").alias("count")))
+        kept = most_frequent(counts, "count", max_ngrams) if length > 1 else counts
+        ngram_counts |= _spelled(kept.toArrow(), length)
+        if kept is counts:
+            break
+        rest = counts.join(kept, "ngram", "left_anti").withColumn("ngram", F.shiftrightunsigned("ngram", 16))
+    return CharacterModel(ngram_counts)
+
+
+def _spelled(counts: pa.Table, length: int) -> dict[str, int]:
+    letters = counts["ngram"].to_numpy().astype("<i8").tobytes().decode("utf-16-le")
+    ngrams = (letters[start : start + length] for start in range(0, len(letters), ORDER))
+    return dict(zip(ngrams, counts["count"].to_pylist()))
 
 
 def _ngram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

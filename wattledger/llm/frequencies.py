@@ -7,7 +7,10 @@ LEVELS_PER_DOUBLING = 4
 
 
 def most_frequent(counts: DataFrame, column: str, limit: int) -> DataFrame:
-    """At most ``limit`` rows: whole levels of the positive count in ``column``, from the highest down."""
+    """At most ``limit`` rows: whole levels of the positive count in ``column``, from the highest down.
+
+    If all rows fit, the result is ``counts`` itself.
+    """
     level = F.floor(LEVELS_PER_DOUBLING * F.log2(column))
     for lowest, size in sorted(counts.groupBy(level).agg(F.count("*")).collect(), reverse=True):
         limit -= size
