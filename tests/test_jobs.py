@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tests.helpers import assert_same_rows, run_sql, tuples, write_tables
+from tests.helpers import START, assert_same_rows, run_sql, series, tuples, write_tables
 from wattledger import cli, jobs
 from wattledger.forecasting.store import MODEL_NAME, stored_forecasts
 from wattledger.plans import reporting
@@ -90,6 +90,28 @@ def test_a_finished_refresh_is_followed_by_a_new_one(spark, tmp_path, monkeypatc
     assert logs == [[(1, 1, "only", 3)], [(2, 1, "only", 3)]]
 
 
+def test_a_second_refresh_compares_the_readings_and_forecasts_added_since(spark, tmp_path, monkeypatch):
+    every, chain = jobs.portfolio_refresh._jobs, ("store", "load_forecast", "actual_vs_forecast")
+    monkeypatch.setattr(jobs.portfolio_refresh, "_jobs", lambda *at: {job: every(*at)[job] for job in chain})
+    output = str(tmp_path / "out")
+    # Building 1 gets a model. The others have one reading each, and keep the forecasts they came with.
+    for others in ([2], [2, 3]):
+        data_dir = write_tables(
+            tmp_path / f"input{len(others)}",
+            buildings=[{"building_id": n} for n in [1, *others]],
+            energy_readings=series(1, [1, 2, 3, 4]) + [row for n in others for row in series(n, [n])],
+            weather_data=[{"building_id": 1, "weather_date": START.date(), "temperature_avg": 5}],
+            energy_forecasts=[
+                {"building_id": n, "forecast_timestamp": START, "forecast_energy_kwh": 7} for n in others
+            ],
+        )
+        jobs.portfolio_refresh.run(spark, data_dir, output)
+        stored = stored_forecasts(spark, f"{output}/load_forecast").read().groupBy("building_id").count()
+        assert dict(stored.collect()) == {1: 48} | dict.fromkeys(others, 1)
+        compared = read_report(spark, f"{output}/actual_vs_forecast/hourly_comparison")
+        assert {row.building_id for row in compared.dropna().collect()} == set(others)
+
+
 @pytest.mark.parametrize("table", STORE_TABLES, ids=lambda table: table.name)
 def test_every_raw_row_is_either_stored_or_quarantined(spark, odd_dir, refreshed, table):
     stored = Tables(spark, f"{refreshed[0]}/store").read(table)
