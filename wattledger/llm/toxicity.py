@@ -21,8 +21,8 @@ from wattledger.functions import ColumnOrName
 from wattledger.llm.deobfuscation import fit_character_model
 from wattledger.llm.labelled import training_sample
 from wattledger.llm.minhash import shingles
-from wattledger.llm.workers import column_function, map_rows, share, utf8
-from wattledger.sources.checkpoints import pin, pin_and_measure
+from wattledger.llm.workers import column_function, map_rows, share, tuples_of, utf8
+from wattledger.sources.checkpoints import pin
 
 WORD = re.compile(r"[^\W\d_]+")
 STEM_LENGTHS = (6, 5, 4)
@@ -30,9 +30,6 @@ STEM_LENGTHS = (6, 5, 4)
 # A passage loses one unit of evidence over this many characters.
 FADE_CHARACTERS = 400
 
-# Training chooses from this many cues, each of which occurs in at least two toxic examples.
-MAX_CANDIDATES = 4096
-
 # The log likelihood ratio from which a cue's lean towards toxic documents is no accident, and the one
 # that is enough for the best account of toxic documents that no other cue explains.
 SIGNIFICANT, SUGGESTIVE = 15.0, 5.0
@@ -105,11 +102,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_examples: int = 8192
             yield doc_id, label, restored, *_describe(restored)
 
     schema = "doc_id long, label int, restored string, cues map<string, int>, sketch array<long>"
-    examples, (toxic_cues, all_cues) = pin_and_measure(
-        map_rows(training_sample(docs, labels, max_examples), described, schema),
-        F.struct(F.sum(F.col("label") * F.size("cues")), F.sum(F.size("cues"))),
-    )
-    lexicon = Lexicon(_cue_weights(*_mentions(examples), ((toxic_cues or 0) + 1) / ((all_cues or 0) + 2)))
+    sample = pin(map_rows(training_sample(docs, labels, max_examples), described, schema))
+    examples = _without_toxic_copies(sample)
+    toxic_cues, all_cues = examples.agg(F.sum(F.col("label") * F.size("cues")), F.sum(F.size("cues"))).first()
+    by_chance = ((toxic_cues or 0) + 1) / ((all_cues or 0) + 2)
+    lexicon = Lexicon(_cue_weights(*_mentions(examples, by_chance), by_chance))
     weighed = examples.select(column_function(lexicon.evidence, "double")("restored"), "label").collect()
     return ToxicityModel(characters, lexicon, *_calibration(sorted(weighed)))
 
@@ -124,24 +121,36 @@ def _describe(restored: str) -> tuple[list, list[int]]:
     return list(cues.items()), shingles(restored.encode(), 5)[:SKETCH_SIZE].view(np.int64).tolist()
 
 
-def _mentions(examples: DataFrame) -> tuple[dict[str, dict[int, int]], dict[str, int]]:
-    """For each candidate cue: its words in each toxic example, and in all clean ones together."""
+def _mentions(examples: DataFrame, by_chance: float) -> tuple[dict[str, dict[int, int]], dict[str, int]]:
+    """For each candidate cue: its words in each toxic example, and in all clean ones together.
+
+    Every cue takes the likelihood-ratio test. Setting toxic examples aside only lowers the ratio, so
+    :func:`_cue_weights` could never choose a cue that fails it here.
+    """
     mentions = examples.select("doc_id", "label", F.explode("cues").alias("cue", "words"))
     toxic, clean = (F.sum(F.when(F.col("label") == n, F.col("words")).otherwise(0)) for n in (1, 0))
+
+    def side(count: Column, expected: float) -> Column:
+        total = F.col("toxic") + F.col("clean")
+        return F.when(count > 0, count * F.log(count / total / expected)).otherwise(0.0)
+
     candidates = pin(
         mentions.groupBy("cue")
         .agg(F.sum("label").alias("toxic_examples"), toxic.alias("toxic"), clean.alias("clean"))
         .where("toxic_examples > 1 AND toxic > clean")
-        .orderBy(F.desc(F.col("toxic") - F.col("clean")), "cue")
-        .limit(MAX_CANDIDATES)
+        .where(side(F.col("toxic"), by_chance) + side(F.col("clean"), 1 - by_chance) >= SUGGESTIVE)
     )
-    found = mentions.where("label = 1").join(F.broadcast(candidates), "cue").toArrow().to_pylist()
+    found = mentions.where("label = 1").join(F.broadcast(candidates), "cue")
+    batches = found.select("cue", "doc_id", "words", "clean").toArrow().to_batches()
+    in_toxic, in_clean = defaultdict(dict), {}
+    for cue, doc_id, words, clean_words in tuples_of(batches):
+        in_toxic[cue][doc_id], in_clean[cue] = words, clean_words
+    return in_toxic, in_clean
+
+
+def _without_toxic_copies(examples: DataFrame) -> DataFrame:
     originals = _originals(examples.where("label = 1").select("doc_id", "sketch").collect())
-    in_toxic = defaultdict(dict)
-    for mention in found:
-        if mention["doc_id"] in originals:
-            in_toxic[mention["cue"]][mention["doc_id"]] = mention["words"]
-    return in_toxic, {mention["cue"]: mention["clean"] for mention in found}
+    return examples.where((F.col("label") == 0) | F.col("doc_id").isin(sorted(originals)))
 
 
 def _originals(examples: Sequence[Row]) -> set[int]:
