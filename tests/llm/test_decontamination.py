@@ -80,6 +80,18 @@ def test_removal_cuts_spans_and_leaves_clean_rows_alone(spark):
     assert unordered(cleaned.collect()) == unordered(with_lengths(expected + odd_rows()).collect())
 
 
+@pytest.mark.parametrize("automaton_bytes", [10**6, 100, 60])
+def test_removal_does_not_depend_on_the_parts(spark, automaton_bytes):
+    stem, question = " ".join(WORDS[:10]), " ".join(WORDS[:19])
+    items = [(1, stem), (2, question), (3, "w4 w5"), (4, "a b"), (5, "c d"), (6, "e f"), (7, "w13 w14")]
+    clean = [(4, prose(4, 20)), (4, prose(4, 20)), (5, None), (None, "")]
+    hit = [(1, f"{question} {prose(1, 11)}"), (2, f"{question} {prose(2, 30)}")]
+    docs = documents(spark, [*hit, (3, f"{prose(3, 9)} e c a b d f"), (6, "c a b d and so on"), *clean])
+    cleaned = remove_contamination(docs, table(spark, "benchmark", items), automaton_bytes=automaton_bytes)
+    expected = documents(spark, [(2, prose(2, 30)), (3, prose(3, 9)), *clean])
+    assert unordered(cleaned.collect()) == unordered(expected.collect())
+
+
 @pytest.mark.parametrize(("docs", "items"), [(DOCS + odd_rows()[:-2], ITEMS), (DOCS, []), ([], ITEMS)])
 def test_the_query_matches_its_sql_on_odd_tables(spark, tmp_path, docs, items):
     folder = write_corpus(tmp_path, documents=docs, benchmark=items)

@@ -7,8 +7,8 @@ lie, so the corpus is never shuffled.
 
 import math
 import re
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
 
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -59,17 +59,20 @@ def remove_contamination(
 ) -> DataFrame:
     """``docs`` with each span of :func:`find_contamination` replaced by a line break.
 
-    Each automaton cuts until it finds nothing, since a match can form where the ends of a cut meet. A
+    The spans of the whole benchmark are cut at once, and again until none is left, since a match can
+    form where the ends of a cut meet. So the result does not depend on ``automaton_bytes``. A
     document that loses more than ``max_coverage`` of its words is dropped. Clean rows stay as they are,
     also null, empty and repeated ones, and so do all columns but ``text`` and its length in ``n_chars``.
     """
     unread = F.struct(F.col("text").cast("binary"), F.lit(None), F.lit(0)).cast(f"struct<{CUT}>")
     rows = docs.select(F.struct("*").withField("text", F.lit("")).alias("given"), unread.alias("cut"))
-    for part, automaton in enumerate(_automata(benchmark, window, automaton_bytes)):
-        rows = materialize(rows, "cuts") if part else rows
+    automata = list(_automata(benchmark, window, automaton_bytes))
+    if len(automata) == 1:
         # Were it known to be deterministic, the filter below would get an evaluation of its own.
-        cut = column_function(partial(_cut, automaton), CUT).asNondeterministic()
-        rows = rows.withColumn("cut", cut("cut"))
+        cut = column_function(partial(_cut_until_clean, automata[0]), CUT).asNondeterministic()
+        rows = rows.withColumn("cut", cut("cut.text"))
+    else:
+        rows = _cut_in_sweeps(rows, automata)
     kept = rows.where(F.col("cut.n_removed") <= max_coverage * F.col("cut.n_words"))
     text = F.col("cut.text").cast("string")
     cleaned = F.col("given").withField("text", text)
@@ -105,19 +108,48 @@ def _match(automaton: Broadcast, text: bytes, earlier: dict | None) -> tuple:
     return len(words), _merged(spans), sorted(item_ids)
 
 
-def _cut(automaton: Broadcast, earlier: dict) -> tuple:
-    text, removed = earlier["text"], earlier["n_removed"]
+def _cut_until_clean(automaton: Broadcast, text: bytes | None) -> tuple:
     words = words_of(text or b"")
-    total = len(words) + removed
+    total = len(words)
     while spans := _merged((start, end) for start, end, _ in automaton.value.find(words)):
-        starts = [*(word.start() for word in WORD.finditer(text)), len(text)]
-        bounds = [0, *(starts[place] for span in spans for place in span), len(text)]
-        parts = (text[start:end].strip() for start, end in zip(bounds[::2], bounds[1::2]))
-        text = b"\n".join(filter(None, parts))
+        text = _without(text, spans)
         words = words_of(text)
     return text, total, total - len(words)
 
 
+def _cut_in_sweeps(rows: DataFrame, automata: Sequence[Broadcast]) -> DataFrame:
+    """:func:`_cut_until_clean` for automata of which a worker holds only one at a time.
+
+    In a sweep all of them read the same text. Only the documents that it cuts enter the next one.
+    """
+    text, is_hit = F.coalesce("cut.text", F.lit(b"")), F.size("match.spans") > 0
+    counted = F.col("cut").withField("n_words", F.col("match.n_words") + F.col("cut.n_removed"))
+    clean = []
+    while True:
+        rows = rows.withColumn("match", F.lit(None).cast(f"struct<{MATCH}>"))
+        for automaton in automata:
+            match = column_function(partial(_match, automaton), MATCH)
+            rows = materialize(rows.withColumn("match", match(text, "match")), "cuts")
+        clean.append(rows.where(~is_hit).select("given", counted.alias("cut")))
+        rows = rows.where(is_hit)
+        if rows.isEmpty():
+            return reduce(DataFrame.union, clean)
+        rows = rows.withColumn("cut", column_function(_cut_once, CUT)(counted, "match.spans"))
+
+
+def _cut_once(earlier: dict, found: Sequence[dict]) -> tuple:
+    spans = [(span["start"], span["end"]) for span in found]
+    removed = earlier["n_removed"] + sum(end - start for start, end in spans)
+    return _without(earlier["text"], spans), earlier["n_words"], removed
+
+
+def _without(text: bytes, spans: Sequence[tuple[int, int]]) -> bytes:
+    starts = [*(word.start() for word in WORD.finditer(text)), len(text)]
+    bounds = [0, *(starts[place] for span in spans for place in span), len(text)]
+    parts = (text[start:end].strip() for start, end in zip(bounds[::2], bounds[1::2]))
+    return b"\n".join(filter(None, parts))
+
+
 def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     merged: list[tuple[int, int]] = []
     for start, end in sorted(spans):
