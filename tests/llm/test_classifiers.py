@@ -63,6 +63,23 @@ def test_disguised_words_are_restored_and_caught(spark, toxicity):
     assert applied(spark, toxicity.restore("text"), plain) == plain
 
 
+def test_runs_and_mixes_of_separators_and_split_words_are_restored_and_caught(spark, toxicity):
+    disguises = dict.fromkeys(["i. d. i. o. t", "i  d  i  o  t", "i.d-i.o-t", "i _ d - i.o t"], "idiot")
+    disguises |= dict.fromkeys(["stu-pid", "stu_pid", "st.up--id", "5-7upid"], "stupid")
+    texts = [f"the {word} is" for word in disguises]
+    assert applied(spark, toxicity.restore("text"), texts) == [
+        f"the {word} is" for word in disguises.values()
+    ]
+    assert min(applied(spark, toxicity.score("text"), texts)) > 0.9
+    plain = ["stupid-fool", "the.idiot", "2015-01-31", "1_000", "_" * 5000]
+    assert applied(spark, toxicity.restore("text"), plain) == plain
+
+
+def test_one_letter_words_stay_apart_from_a_spelled_out_word(spark, medium_dir):
+    model = deobfuscation.fit_character_model(queries.read_table(spark, medium_dir, "documents"))
+    assert model.restore(b"what a m-o-r-o-n i think") == "what a moron i think"
+
+
 def test_a_small_character_model_still_counts_every_character(spark):
     rows = [*CLEAN[:20], (1, "漢字かな"), (2, None)]
     model = deobfuscation.fit_character_model(documents(spark, rows), max_ngrams=40)

@@ -32,6 +32,9 @@ SEPARATORS = " ._-"
 # Costs of the channel, as negative log probabilities.
 SUBSTITUTED, DROPPED_SYMBOL, KEPT_SYMBOL, KEPT_SEPARATOR, UNDOUBLED = 1.0, 4.0, 3.0, 1.0, 6.0
 
+# Among gaps that are mostly of another kind, a plain space tends to be a real one, as in "a w.o.r.d".
+DROPPED_ODD_SPACE = 6.0
+
 # Readings that fall this far behind the best one are given up.
 BEAM = 12.0
 
@@ -43,12 +46,17 @@ COUNTED_BYTES_AT_ONCE = 1 << 20
 _STAND_INS = re.escape("".join(LEET))
 _LETTER, _SYMBOL, _GLYPH = r"[^\W\d_]", f"[{_STAND_INS}]", rf"[\w{_STAND_INS}]"
 
-# Three or more lone characters with the same separator between them.
-SPACED = re.compile(rf"(?<!{_GLYPH}){_GLYPH}([{SEPARATORS}]){_GLYPH}(?:\1{_GLYPH})+(?!\w)")
+LETTER, GAP = re.compile(_LETTER), re.compile(f"[{SEPARATORS}]+")
+
+# Three or more lone characters with any separators between them. An underscore is also a glyph, so
+# a run of separators must be taken whole, or the search would try every way of dividing it.
+SPACED = re.compile(rf"(?<!{_GLYPH}){_GLYPH}(?:[{SEPARATORS}]++{_GLYPH}){{2,}}(?!\w)")
 
-# A word with a repeated letter or a stand-in. Exclamation marks and runs of symbols after it are neither.
-_DISGUISE = rf"({_LETTER})\1|{_SYMBOL}(?:{_LETTER}|(?<={_LETTER}[^!])(?![^\w\s]{{2}}))"
-DISGUISED = re.compile(rf"(?<!{_GLYPH}){_GLYPH}*?(?:{_DISGUISE}){_GLYPH}*")
+# A word that dots, hyphens or underscores split, or one with a repeated letter or a stand-in.
+# Exclamation marks and runs of symbols after it are neither.
+_SPLIT = rf"{_GLYPH}++(?:[.-]++{_GLYPH}++)+"
+_DISGUISE = rf"({_LETTER})\1|_{_GLYPH}|{_SYMBOL}(?:{_LETTER}|(?<={_LETTER}[^!])(?![^\w\s]{{2}}))"
+DISGUISED = re.compile(rf"(?<!{_GLYPH})(?:{_SPLIT}|{_GLYPH}*?(?:{_DISGUISE}){_GLYPH}*)")
 
 
 class CharacterModel:
@@ -65,7 +73,8 @@ class CharacterModel:
 
     def restore(self, text: bytes) -> str:
         """A UTF-8 ``text`` in lower case, with its disguised words decoded."""
-        return DISGUISED.sub(self._reading, SPACED.sub(self._reading, text.decode(errors="replace").lower()))
+        unspaced = SPACED.sub(self._reading, text.decode(errors="replace").lower())
+        return DISGUISED.sub(self._word_reading, unspaced)
 
     def decode(self, stretch: str) -> str:
         """The likeliest reading of a lower-case ``stretch`` of text."""
@@ -104,6 +113,10 @@ class CharacterModel:
         stretch = match[0]
         return self.readings.get(stretch) or _remember(self.readings, stretch, self.decode(stretch))
 
+    def _word_reading(self, match: re.Match) -> str:
+        """Numbers such as 3.5 are split too, but are no words."""
+        return self._reading(match) if LETTER.search(match[0]) else match[0]
+
 
 def _remember(memo: dict, key: object, value: object):
     if len(memo) >= MEMO_ENTRIES:
@@ -113,12 +126,14 @@ def _remember(memo: dict, key: object, value: object):
 
 
 def _lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
-    """For each run of one character: what it may stand for, and the channel's cost of that."""
-    for character, repeats in groupby(stretch):
+    """For each run of one character or of separators: what it may stand for, and the cost of that."""
+    gaps = GAP.findall(stretch)
+    dropped_space = DROPPED_ODD_SPACE if 2 * gaps.count(" ") <= len(gaps) else 0.0
+    for character, repeats in groupby(stretch, lambda seen: " " if seen in SEPARATORS else seen):
         run = "".join(repeats)
         lengths = range(1, min(len(run), 2) + 1)
         if character in SEPARATORS:
-            yield [("", 0.0), (run, KEPT_SEPARATOR)]
+            yield [("", dropped_space if run == " " else 0.0), (run, KEPT_SEPARATOR)]
         elif character in LEET:
             letters = [(letter * length, SUBSTITUTED) for letter in LEET[character] for length in lengths]
             yield [*letters, (run, KEPT_SYMBOL), ("", DROPPED_SYMBOL)]
