@@ -86,6 +86,28 @@ def test_copies_other_hosts_and_declared_paragraphs_delete_nothing(spark):
     }
 
 
+@pytest.mark.parametrize(("count", "different"), [(5, 0), (400, 0), (400, 399)])
+def test_a_run_of_copies_is_compared_with_the_page_beyond_it(spark, count, different):
+    articles = {n: prose(int(n == different), 20) for n in range(count)}
+    rows = [(n, f"http://a.example/{n:03}", unmarked_page("a", text)) for n, text in articles.items()]
+    assert texts(spark, rows) == articles
+
+
+def test_near_copies_and_repeated_rows_lose_only_their_template(spark):
+    articles = {n: [prose(1, 100), f"seen {n}"] for n in range(4)} | {4: [prose(2, 100)]}
+    rows = [(n, f"http://a.example/{n}", unmarked_page("a", *articles[n])) for n in [0, 1, 1, 1, 2, 3, 4]]
+    result = extract_main_text(table(spark, "pages", rows)).select("page_id", "text").collect()
+    assert unordered(result) == unordered((n, "\n".join(articles[n])) for n, _, _ in rows)
+    assert all(prose(1, 100) in text for text in texts(spark, rows[:-1]).values())
+
+
+def test_a_short_article_loses_a_long_template(spark):
+    menu = [f"Department {n}" for n in range(300)]
+    articles = {0: prose(0, 8), 1: prose(1, 8), 2: "Closed.", 3: prose(3, 200)}
+    rows = [(n, f"http://{n // 2}.example/{n}", unmarked_page("a", *menu, articles[n])) for n in articles]
+    assert texts(spark, rows) == articles
+
+
 def test_odd_rows_each_give_a_row(spark):
     long = [f"line {n}" for n in range(20_000)]
     rows = [(1, None, "<p>a"), (None, "", "<p>b"), (2, "x", None), (3, "x", ""), (4, "x", "c"), (4, "x", "c")]

@@ -13,46 +13,105 @@ from pyspark.sql import functions as F
 from wattledger.llm.html_lines import page_lines
 from wattledger.llm.ranges import overlapping_ranges
 from wattledger.llm.workers import column_function, utf8
+from wattledger.sources.checkpoints import pin
 
 URL_PARTS = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:(?=//))?(?://)?(?:[^/?#]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 
-# A neighbour that would leave less than this share of a page's characters is a copy of the page.
+# Pages that would leave each other no more than this share of their characters are copies.
 COPY_REMAINDER = 0.05
 
 # Pages travel as one string of lines, each led by a mark.
 DECLARED, UNDECLARED = "+", "?"
 
+# The order in which the pages on each side of a page come before it.
+SIDES = {"earlier": F.asc, "later": F.desc}
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, the article's ``text``, and how many ``shared_lines`` were deleted.
 
     Pages are ordered by host and path, in ranges that split a large host, and each is compared with
-    whichever neighbour shares the longer start of its path. Markup settles what comparing cannot:
+    whichever neighbour shares the longer start of its path. A run of copies or near copies, however
+    long, has the pages before and after it as neighbours. Markup settles what comparing cannot:
     adverts and reader comments differ from page to page yet go, and the paragraphs of a declared
     article stay even if the neighbour has them too.
 
     Every row gives one row, also if repeated. Null or empty html gives an empty text. A page without
-    a host, or whose neighbours are copies of it, is judged by its markup alone. Equal URLs are ordered
-    by ``page_id``. Other columns are ignored.
+    a host, or without a neighbour that differs from it, is judged by its markup alone. Equal URLs are
+    ordered by ``page_id``. Other columns are ignored.
     """
     url = F.coalesce("url", F.lit(""))
     host, path = F.lower(F.regexp_extract(url, URL_PARTS, 1)), F.regexp_extract(url, URL_PARTS, 2)
     key = F.struct(host.alias("host"), path.alias("path"), "page_id")
     seated = overlapping_ranges(pages.select(key.alias("key"), "url", "html"), "key")
-    parsed = seated.withColumn("lines", column_function(_marked_lines, "string")(utf8("html")))
-    in_order = Window.partitionBy("range").orderBy("guest", "key")
+    paired = _follow_runs_across_ranges(seated, _with_neighbours(seated).where("guest = 0"))
+    beyond = (F.when(F.col(f"{side}_is_copy"), F.col(f"{side}_beyond")) for side in SIDES)
+    difference = column_function(_difference, "text string, shared_lines int")
+    main = difference("key.path", "lines", *SIDES, *beyond)
+    return paired.select("key.page_id", "url", main.alias("main")).select("page_id", "url", "main.*")
+
 
-    def neighbour(offset: int) -> tuple[Column, Column]:
-        other = F.lag("key", offset).over(in_order)
+def _with_neighbours(seated: DataFrame) -> DataFrame:
+    """Add ``lines``, and for each side the next page, whether it is a copy, and the page beyond the copies.
+
+    These pages have a ``path`` and ``lines``, which are null if the host ends there or markup leaves
+    nothing to compare. The page beyond is null as a whole if the copies go on in another range.
+    """
+    rows = seated.withColumn("lines", column_function(_marked_lines, "string")(utf8("html"))).drop("html")
+    is_open = F.col("lines").startswith(UNDECLARED) | F.col("lines").contains(f"\n{UNDECLARED}")
+    for side, direction in SIDES.items():
+        in_order = Window.partitionBy("range").orderBy(*map(direction, ["guest", "key", "lines"]))
+        other = F.lag("key").over(in_order)
         same_host = (other["host"] == F.col("key.host")) & (other["host"] != "")
-        unwrapped = other < F.col("key") if offset > 0 else other > F.col("key")
-        return other["path"], F.when(same_host & unwrapped, F.lag("lines", offset).over(in_order))
+        unwrapped = other <= F.col("key") if side == "earlier" else other >= F.col("key")
+        lines = F.when(is_open & same_host & unwrapped, F.lag("lines").over(in_order))
+        rows = rows.withColumn(side, F.struct(other["path"].alias("path"), lines.alias("lines")))
+        rows = rows.withColumn(f"{side}_is_copy", _are_copies(F.col("lines"), F.col(f"{side}.lines")))
+        ends_run = F.col(f"{side}.path").isNotNull() & ~F.col(f"{side}_is_copy")
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        beyond = F.last(F.when(ends_run, F.col(side)), ignorenulls=True).over(so_far)
+        rows = rows.withColumn(f"{side}_beyond", beyond)
+    return rows
+
+
+def _are_copies(lines: Column, other: Column) -> Column:
+    def little_left(ours: Column, theirs: Column) -> Column:
+        own = F.array_except(F.split(ours, "\n"), F.split(theirs, "\n"))
+        characters = F.length(ours) - 2 * F.size(F.split(ours, "\n")) + 1
+        return F.length(F.array_join(own, "")) - F.size(own) <= COPY_REMAINDER * characters
+
+    return other.isNotNull() & little_left(lines, other) & little_left(other, lines)
 
-    names = ["earlier_path", "earlier", "later_path", "later"]
-    paired = parsed.withColumns(dict(zip(names, [*neighbour(1), *neighbour(-1)]))).where("guest = 0")
-    difference = column_function(_difference, "text string, shared_lines int")
-    compared = paired.select("key.page_id", "url", difference("key.path", "lines", *names).alias("main"))
-    return compared.select("page_id", "url", "main.*")
+
+def _follow_runs_across_ranges(seated: DataFrame, paired: DataFrame) -> DataFrame:
+    """Fill in the pages beyond runs of copies that end in another range.
+
+    The two pages at each border show whether a run crosses it. Only ranges at such borders are read a
+    second time, and each hands on one page per side, so a long run never meets in one task.
+    """
+    border = F.col("range") + (F.col("guest") == 1).cast("int")
+    at_borders = _with_neighbours(seated.where("guest != 0").withColumn("range", border))
+    crossed = at_borders.where("earlier_is_copy OR later_is_copy").select("range").distinct().collect()
+    if not crossed:
+        return paired
+    touched = seated.where(F.col("range").isin(sorted({n - step for (n,) in crossed for step in (0, 1)})))
+    place = F.struct("key", "lines")
+    ends = (
+        _with_neighbours(touched)
+        .where("guest = 0")
+        .groupBy("range")
+        .agg(
+            F.max_by("earlier_beyond", place).alias("earlier"), F.min_by("later_beyond", place).alias("later")
+        )
+    )
+
+    def handed_on(side: str) -> Column:
+        before = Window.orderBy(SIDES[side]("range")).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(side, ignorenulls=True).over(before).alias(f"{side}_outside")
+
+    outside = pin(ends.select("range", *map(handed_on, SIDES)))
+    filled = {f"{side}_beyond": F.coalesce(f"{side}_beyond", f"{side}_outside") for side in SIDES}
+    return paired.join(outside, "range", "left").withColumns(filled)
 
 
 def common_subsequence(lines: Sequence[str], other: Sequence[str]) -> set[int]:
@@ -97,16 +156,33 @@ def _marked_lines(html: bytes) -> str:
     return "\n".join((DECLARED if declared else UNDECLARED) + text for text, declared in lines)
 
 
-def _difference(
-    path: str, marked: str, earlier_path: str, earlier: str | None, later_path: str, later: str | None
-) -> tuple[str, int]:
-    lines = [line[1:] for line in marked.split("\n")]
+def _difference(path: str, marked: str, *neighbours: dict | None) -> tuple[str, int]:
+    lines = _unmarked(marked)
     undeclared = {at for at, line in enumerate(marked.split("\n")) if line.startswith(UNDECLARED)}
-    partners = [pair for pair in ((earlier_path, earlier), (later_path, later)) if pair[1] and undeclared]
-    for _, partner in sorted(partners, key=lambda pair: -len(commonprefix([path, pair[0]]))):
-        shared = common_subsequence(lines, [line[1:] for line in partner.split("\n")])
-        own = sum(len(line) for at, line in enumerate(lines) if at not in shared)
-        if own > COPY_REMAINDER * sum(map(len, lines)):
-            deleted = shared & undeclared
-            return "\n".join(line for at, line in enumerate(lines) if at not in deleted), len(deleted)
-    return "\n".join(lines), 0
+    partners = [page for page in neighbours if page and page["lines"]]
+    partners.sort(key=lambda page: -len(commonprefix([path, page["path"]])))
+    deleted = _template(lines, [_unmarked(page["lines"]) for page in partners]) & undeclared
+    return "\n".join(line for at, line in enumerate(lines) if at not in deleted), len(deleted)
+
+
+def _unmarked(marked: str) -> list[str]:
+    return [line[1:] for line in marked.split("\n")]
+
+
+def _template(lines: Sequence[str], partners: Sequence[Sequence[str]]) -> set[int]:
+    """The positions of the lines that the first partner which is no copy has too.
+
+    If all partners leave little, that little is a short article provided that a partner has an article
+    of its own, or that it is longer than any shared line, unlike the date or counter of a near copy.
+    """
+    around_short_article: set[int] = set()
+    for partner in partners:
+        shared = common_subsequence(lines, partner)
+        lengths = [len(lines[at]) for at in shared]
+        ours, theirs = sum(map(len, lines)), sum(map(len, partner))
+        own, their_own = ours - sum(lengths), theirs - sum(lengths)
+        if own > COPY_REMAINDER * ours:
+            return shared
+        if own and (their_own > COPY_REMAINDER * theirs or own > max(lengths)):
+            around_short_article = around_short_article or shared
+    return around_short_article
