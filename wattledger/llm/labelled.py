@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.workers import utf8
 from wattledger.scaling.ranking import lowest_rows
+from wattledger.sources.checkpoints import pin
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -15,12 +16,14 @@ def in_fold(fold: int, folds: int) -> Column:
 def training_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``doc_id``, ``label`` and UTF-8 ``text`` of at most ``max_examples`` labelled documents.
 
-    ``labels`` has ``doc_id`` and a ``label`` of 0 or 1. The sample is drawn by a hash of the id, so
-    it is the same in every run. Null ids and labels are skipped, a document labelled twice takes the
-    higher label, and of rows with one id the greatest text counts.
+    ``labels`` has ``doc_id`` and a ``label`` of 0 or 1. The sample is drawn among the ids in ``docs``
+    by their hash, so it is the same in every run. Null ids and labels are skipped, a document labelled
+    twice takes the higher label, and of rows with one id the greatest text counts.
     """
     known = labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
-    drawn = lowest_rows(known.withColumn("draw", F.xxhash64("doc_id")), "draw", max_examples)
-    chosen = F.broadcast(drawn.groupBy("doc_id").agg(F.max("label").cast("int").alias("label")))
+    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    eligible = pin(present.groupBy("doc_id").agg(F.max("label").cast("int").alias("label")))
+    drawn = lowest_rows(eligible.withColumn("draw", F.xxhash64("doc_id")), "draw", max_examples)
+    chosen = F.broadcast(drawn.drop("draw"))
     examples = docs.select("doc_id", utf8("text").alias("text")).join(chosen, "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
