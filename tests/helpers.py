@@ -1,6 +1,7 @@
 """Builders for small tables, and comparison of results with their SQL statements."""
 
 import math
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
@@ -105,6 +106,26 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """Gives a list that afterwards holds Spark's metrics of each stage that ran within the block."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages += [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+
+
+def shuffled_rows(stages: list) -> int:
+    """How many rows the :func:`stages_run` wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of ``data_dir``."""
     with duckdb.connect() as connection:

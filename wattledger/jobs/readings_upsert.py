@@ -74,10 +74,10 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     if current.commits():
         last_id = current.read().agg(F.max("reading_id")).first()[0]
         new = tables.readings if last_id is None else tables.readings.where(F.col("reading_id") > last_id)
-        current.merge(new, merge_readings)
+        current.merge_by_key(new, merge_readings, KEY)
     else:
-        current.load(latest_rows(tables.readings, KEY, "reading_id"))
-    current.merge(screen_uploads(tables.uploads, tables.buildings, output_dir), merge_uploads)
+        current.load(tables.readings, latest_by="reading_id")
+    current.merge_by_key(screen_uploads(tables.uploads, tables.buildings, output_dir), merge_uploads, KEY)
     action = (
         F.when(F.isnull("upload_id"), "kept")
         .when(F.isnull("reading_id"), "inserted")

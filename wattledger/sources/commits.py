@@ -7,13 +7,17 @@ a time.
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.frames import no_rows
+from wattledger.scaling.ranking import latest_rows
+from wattledger.scaling.sieve import Sieve
+from wattledger.session import concurrently
 from wattledger.sources.checkpoints import pin_and_measure
-from wattledger.sources.folders import marked_writer, matching
+from wattledger.sources.folders import COMPRESSION, marked_writer, matching
 from wattledger.sources.versions import NUMBERED, complete, label_of, next_folder, number_of
 
 PART = "part"
@@ -107,7 +111,8 @@ class MergeTable(CommitFolders):
 
     It is cut into parts by the expression ``part``: a date or number that is never null and takes
     few values, such as a month. A change rewrites only the parts that it touches, sorted by
-    ``order``, and the newest copy of each part is the current one.
+    ``order``, and the newest copy of each part is the current one. After :meth:`merge_by_key` a part
+    consists of several sorted runs.
     """
 
     part: Column
@@ -129,10 +134,14 @@ class MergeTable(CommitFolders):
         """Make ``rows`` the whole table. Its parts may be new ones, which ``layout`` can describe."""
         self._commit(rows, WHOLE + layout)
 
-    def load(self, rows: DataFrame, label: str | None = None) -> None:
-        """Give the table its first ``rows``, unless it has been written before."""
+    def load(self, rows: DataFrame, label: str | None = None, latest_by: str | None = None) -> None:
+        """Give the table its first ``rows``, unless it has been written before.
+
+        With ``latest_by``, of a part's rows that are equal in ``order`` only the one that is highest
+        in that column is stored. It is picked within the shuffle that sorts the table.
+        """
         if not self.commits():
-            self._commit(rows, label)
+            self._commit(rows, label, latest_by)
 
     def merge(self, changes: DataFrame, combine: Combine, label: str | None = None) -> None:
         """Replace the parts that ``changes`` fall into by ``combine(their rows, changes)``.
@@ -143,6 +152,24 @@ class MergeTable(CommitFolders):
             changes, touched = pin_and_measure(changes, F.collect_set(self.part.cast("string")))
             self._commit(combine(self.read(touched), changes), label)
 
+    def merge_by_key(self, changes: DataFrame, combine: Combine, keys: Sequence[str]) -> None:
+        """:meth:`merge`, for a ``combine`` that keeps each row whose ``keys`` no change has.
+
+        Such rows are copied from file to file, without a shuffle or a sort. The combined rows are
+        written last, and only that write completes the commit.
+        """
+        changes, touched = pin_and_measure(changes, F.collect_set(self.part.cast("string")))
+        copies, folder = self._current(self.commits(), touched), next_folder(self.spark, self.path)
+        stored = self._scan(copies)
+        sieve = Sieve(changes.select(*[F.col(key).cast(stored.schema[key].dataType) for key in keys]), keys)
+
+        def carry_over(copy: str) -> None:
+            unchanged = sieve.held_back(self._scan([copy]))
+            unchanged.write.parquet(f"{folder}/{copy.partition('/')[2]}", compression=COMPRESSION)
+
+        concurrently(self.spark, *[partial(carry_over, copy) for copy in copies])
+        self._write(combine(sieve.passed(stored), changes), folder, mode="append")
+
     def upsert(self, changes: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
         """Store ``changes`` in place of all rows that have the same ``keys``; null equals null."""
 
@@ -157,11 +184,15 @@ class MergeTable(CommitFolders):
         copies = self._copies([name for name in commits if name >= start], parts)
         return list({copy.rpartition("=")[2]: copy for copy in copies}.values())
 
-    def _commit(self, rows: DataFrame, label: str | None) -> None:
+    def _commit(self, rows: DataFrame, label: str | None, latest_by: str | None = None) -> None:
+        self._write(rows, next_folder(self.spark, self.path, label), latest_by)
+
+    def _write(self, rows: DataFrame, folder: str, latest_by: str | None = None, mode: str = "error") -> None:
         order = (PART, *self.order)
         laid_out = rows.withColumn(PART, self.part).repartitionByRange(*order)
-        writer = marked_writer(laid_out.sortWithinPartitions(*order))
-        writer.partitionBy(PART).parquet(next_folder(self.spark, self.path, label))
+        if latest_by:
+            laid_out = latest_rows(laid_out, order, latest_by)
+        marked_writer(laid_out.sortWithinPartitions(*order)).parquet(folder, mode, PART, COMPRESSION)
 
 
 @dataclass(frozen=True)

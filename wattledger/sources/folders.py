@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 COMPLETE_MARKER = "_SUCCESS"
 
+# For Parquet tables as long as the readings, which Spark's default codec leaves much larger.
+COMPRESSION = "zstd"
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path's full name in it."""
