@@ -11,6 +11,8 @@ from wattledger.frames import having, named
 from wattledger.functions import clock, exact, ratings
 from wattledger.scaling.lookup import join_lookup
 from wattledger.scaling.ranking import first_rows
+from wattledger.scaling.sieve import sift
+from wattledger.sources.checkpoints import pin
 
 # A forecast is only graded on at least this many points.
 MIN_POINTS = 48
@@ -60,16 +62,10 @@ def _mean_forecast(forecast: DataFrame, time: Column) -> DataFrame:
 
 
 def _with_actuals(expected: DataFrame, readings: DataFrame, time: Column) -> DataFrame:
-    keys = ["building_id", "time"]
-    # When the forecasts are small enough to broadcast, Spark moves the semi-join below the
-    # aggregate, and readings outside them are dropped at the scan.
-    actuals = (
-        having(readings, "building_id", "energy_kwh")
-        .withColumn("time", time)
-        .groupBy(*keys)
-        .agg(exact.mean("energy_kwh").alias("actual"))
-        .join(expected, keys, "left_semi")
-    )
+    keys, expected = ["building_id", "time"], pin(expected)
+    measured = having(readings, "building_id", "energy_kwh").withColumn("time", time)
+    # Readings outside the forecasts are dropped at the scan, even if those are too many to broadcast.
+    actuals = sift(measured, expected, keys).groupBy(*keys).agg(exact.mean("energy_kwh").alias("actual"))
     return expected.join(actuals, keys, "left")
 
 
