@@ -25,3 +25,7 @@ def assert_right_with_little_shuffle(spark, name, folder):
 @pytest.mark.parametrize("name", ["hourly_accuracy", "forecast_accuracy"])
 def test_errors_need_only_the_readings_of_the_forecast_times(spark, as_if_large, long_history, name):
     assert_right_with_little_shuffle(spark, name, long_history)
+
+
+def test_the_written_comparison_needs_only_the_readings_of_its_hours(spark, as_if_large, long_history):
+    assert_right_with_little_shuffle(spark, "actual_vs_forecast", long_history)
