@@ -1,8 +1,8 @@
 """Fit every building's load model in one job, without gathering any building's readings.
 
-1. Readings are summed per building and second, which folds copies and most meters together.
-2. Each block of 64 days, in shards if it is crowded, becomes a small matrix of products: one share
-   of the normal equations.
+1. Readings are shuffled once, by building and block of 64 days, in shards if a block is crowded.
+   There they are summed per second, which folds copies and most meters together.
+2. Each shard becomes a small matrix of products: one share of the normal equations.
 3. A building's matrices are added and solved.
 
 A task therefore holds a bounded number of points or matrices, whatever the building's size.
@@ -24,9 +24,16 @@ from wattledger.frames import cogroup, having
 from wattledger.functions import clock, exact
 from wattledger.functions.clock import DAY
 from wattledger.scaling import shards
-from wattledger.sources.checkpoints import pin
+from wattledger.session import shuffle_partitions
+from wattledger.sources.checkpoints import pin_and_measure
 
 BLOCK_DAYS = 64
+
+# About the most readings that go to one task, and to one of its shards, before they are summed.
+TASK_READINGS = 750_000
+SHARD_READINGS = 250_000
+
+# The matrix of products is symmetric, so a share holds only its upper triangle.
 SHARE_SCHEMA = "building_id bigint, block bigint, shard bigint, products binary"
 
 _WAVES = "array<struct<period: bigint, harmonic: int, amplitude: double, phase: double>>"
@@ -63,13 +70,17 @@ def fit_models(readings: DataFrame, days: DataFrame, spec: ModelSpec = DEFAULT_S
     that was still improving at ``max_iterations`` is usable, but is not marked as ``converged``.
     """
     first, last = clock.second_number("first_ds"), clock.second_number("last_ds")
+    shards_a_day = F.greatest(
+        F.col("most_times") / spec.shard_points, F.col("most_readings") / SHARD_READINGS
+    )
     scales = {
         "first_second": first,
         "seconds": F.greatest(last - first, F.lit(1)),
         "energy_unit": F.coalesce(F.nullifzero("energy_scale"), F.lit(1.0)),
-        "shards": F.ceil(BLOCK_DAYS * F.col("most_times") / spec.shard_points),
+        "shards": F.ceil(BLOCK_DAYS * shards_a_day),
     }
-    summaries = pin(training_summary(days).withColumns(scales))
+    summaries, total = pin_and_measure(training_summary(days).withColumns(scales), F.sum("reading_count"))
+    tasks = max(shuffle_partitions(days.sparkSession), math.ceil((total or 0) / TASK_READINGS))
     schema = StructType.fromDDL(MODEL_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
@@ -78,19 +89,26 @@ def fit_models(readings: DataFrame, days: DataFrame, spec: ModelSpec = DEFAULT_S
         if model["first_ds"] < model["last_ds"]:
             shares = blocks.sort_by([("block", "ascending"), ("shard", "ascending")]).to_pydict()
             products = sum(np.frombuffer(share) for share in shares["products"])
-            square = products.reshape(math.isqrt(len(products)), -1)
-            model |= {"status": "fitted", **solve(square, model, spec)}
+            model |= {"status": "fitted", **solve(_symmetric(products), model, spec)}
         return pa.Table.from_pylist([model], arrow_schema)
 
-    blocks = _block_shares(readings, days, summaries, spec)
+    blocks = _block_shares(readings, days, summaries, spec, tasks)
     return cogroup(blocks, summaries, ["building_id"]).applyInArrow(to_model, schema)
 
 
-def _block_shares(readings: DataFrame, days: DataFrame, summaries: DataFrame, spec: ModelSpec) -> DataFrame:
-    points = (
+def _symmetric(triangle: np.ndarray) -> np.ndarray:
+    upper = ~np.tri(math.isqrt(2 * len(triangle)), k=-1, dtype=bool)
+    square = np.empty(upper.shape)
+    square[upper] = square.T[upper] = triangle
+    return square
+
+
+def _block_shares(
+    readings: DataFrame, days: DataFrame, summaries: DataFrame, spec: ModelSpec, tasks: int
+) -> DataFrame:
+    measured = (
         having(readings, "building_id", "energy_kwh")
-        .groupBy("building_id", clock.second_number("reading_ts").alias("second"))
-        .agg(F.count("*").alias("readings"), exact.mean("energy_kwh").alias("energy"))
+        .select("building_id", clock.second_number("reading_ts").alias("second"), "energy_kwh")
         .withColumn("block", exact.quotient(F.col("second"), BLOCK_DAYS * DAY))
     )
     weather = days.select(
@@ -114,8 +132,16 @@ def _block_shares(readings: DataFrame, days: DataFrame, summaries: DataFrame, sp
         if not has_weather.any():
             return arrow_schema.empty_table()
         products = block_share(block_points.filter(has_weather), block_days, spec)
-        return pa.table([[value] for value in (*keys, products.tobytes())], schema=arrow_schema)
+        triangle = products[~np.tri(len(products), k=-1, dtype=bool)]
+        return pa.table([[value] for value in (*keys, triangle.tobytes())], schema=arrow_schema)
 
-    dealt = shards.deal(points, summaries.select("building_id", "shards"), ["building_id"], by="second")
-    paired = shards.with_context(dealt.drop("shards"), context, ["building_id", "block"])
+    place = ["building_id", "block", "shard"]
+    points = (
+        shards.deal(measured, summaries.select("building_id", "shards"), ["building_id"], by="second")
+        .select(*place, "second", "energy_kwh")
+        .repartition(tasks, *place)
+        .groupBy(*place, "second")
+        .agg(F.count("*").alias("readings"), exact.mean("energy_kwh").alias("energy"))
+    )
+    paired = shards.with_context(points, context, ["building_id", "block"], tasks)
     return paired.applyInArrow(to_share, schema)

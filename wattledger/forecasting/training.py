@@ -75,6 +75,8 @@ def training_summary(days: DataFrame) -> DataFrame:
     return days.groupBy("building_id").agg(
         rows.alias("training_rows"),
         F.count("*").alias("training_dates"),
+        F.sum("readings").alias("reading_count"),
+        F.max("readings").alias("most_readings"),
         F.max("most_times").alias("most_times"),
         F.min("first_ds").alias("first_ds"),
         F.max("last_ds").alias("last_ds"),

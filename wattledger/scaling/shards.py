@@ -28,7 +28,14 @@ def deal(rows: DataFrame, sizes: DataFrame, keys: Sequence[str], *, by: str) ->
     )
 
 
-def with_context(dealt: DataFrame, context: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
-    """Pair each shard with a copy of its group's ``context`` rows, which also carry ``shards``."""
+def with_context(
+    dealt: DataFrame, context: DataFrame, keys: Sequence[str], partitions: int | None = None
+) -> PandasCogroupedOps:
+    """Pair each shard with a copy of its group's ``context`` rows, which also carry ``shards``.
+
+    If ``dealt`` is already hashed into ``partitions`` by its keys and shard, only the copies move.
+    """
     copies = context.withColumn("shard", F.explode(F.expr("sequence(0, shards - 1)")))
+    if partitions:
+        copies = copies.repartition(partitions, *keys, "shard")
     return cogroup(dealt, copies, [*keys, "shard"])
