@@ -27,9 +27,10 @@ from wattledger.scaling.lookup import join_lookup
 from wattledger.scaling.quantiles import exact_quantiles
 from wattledger.scaling.shards import deal, ticket, with_context
 from wattledger.sources.checkpoints import pin, pin_and_measure
-from wattledger.sources.schemas import READING_ESSENTIALS, READINGS
+from wattledger.sources.schemas import MEASURES, READING_ESSENTIALS, READINGS
 
 INPUTS = tuple(f"_{name}" for name in FEATURES)
+CARRIED = ("building_id", "reading_id", "reading_ts", *MEASURES)
 MODEL_SCHEMA = "building_id bigint, forest binary, threshold double"
 DRAWN_SCHEMA = "building_id bigint, shards bigint, shard bigint, points binary, sums string"
 SCORED_SCHEMA = f"{READINGS.schema_of(READING_ESSENTIALS)}, score double, threshold double"
@@ -90,7 +91,7 @@ def detect(
         scored, _thresholds(scored, spec), ["building_id"], spread_by="reading_id", how="left"
     )
     return (
-        _by_building(small.select(*READING_ESSENTIALS, *INPUTS))
+        _by_building(small, *READING_ESSENTIALS)
         .applyInArrow(learn_and_score, SCORED_SCHEMA)
         .unionByName(judged)
         .select(*READING_ESSENTIALS, "score", _verdict())
@@ -106,12 +107,12 @@ def train(readings: DataFrame, spec: DetectorSpec = DEFAULT_SPEC) -> DataFrame:
 
     complete = readings.where(is_complete())
     shards = _shards(complete, building_sizes(complete, spec))
-    small = shards.where("shards = 1").select("building_id", "reading_id", *INPUTS)
+    small = shards.where("shards = 1")
     large = _set_aside(shards.where(f"shards > 1 AND complete_rows >= {spec.sample_size}"))
     forests = pin(_fit_across_shards(large, spec))
     thresholds = _thresholds(pin(_score_shards(large, forests)), spec)
     return (
-        _by_building(small)
+        _by_building(small, "building_id", "reading_id")
         .applyInArrow(learn, MODEL_SCHEMA)
         .where("forest IS NOT NULL")
         .unionByName(forests.select("building_id", "forest").join(thresholds, "building_id"))
@@ -153,8 +154,7 @@ def agreement(detected: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def _shards(readings: DataFrame, sizes: DataFrame) -> DataFrame:
-    inputs = [F.col(name).cast("double").alias(as_input) for name, as_input in zip(FEATURES, INPUTS)]
-    rows = with_calendar(readings).select(*READING_ESSENTIALS, *inputs)
+    rows = having(readings, "building_id").select(*CARRIED)
     return deal(
         rows, sizes.select("building_id", "shards", "complete_rows"), ["building_id"], by="reading_id"
     )
@@ -166,10 +166,17 @@ def _set_aside(large: DataFrame) -> DataFrame:
     return pinned if row_count else pinned.limit(0)
 
 
-def _by_building(rows: DataFrame) -> GroupedData:
+def _gathered(rows: DataFrame, *within: str) -> DataFrame:
+    """Shuffle by building, and only then derive the inputs: doubles compress far worse than decimals."""
+    inputs = {as_input: F.col(name).cast("double") for name, as_input in zip(FEATURES, INPUTS)}
+    gathered = rows.select(*within, *CARRIED).repartition("building_id", *within)
+    return with_calendar(gathered).withColumns(inputs)
+
+
+def _by_building(rows: DataFrame, *columns: str) -> GroupedData:
     """Tickets are drawn after the shuffle, because random numbers do not compress."""
-    gathered = rows.repartition("building_id")
-    return gathered.withColumn("ticket", ticket("reading_id")).groupBy("building_id")
+    tickets = ticket("reading_id").alias("ticket")
+    return _gathered(rows).select(*columns, *INPUTS, tickets).groupBy("building_id")
 
 
 def _fit_across_shards(shards: DataFrame, spec: DetectorSpec) -> DataFrame:
@@ -190,11 +197,11 @@ def _fit_across_shards(shards: DataFrame, spec: DetectorSpec) -> DataFrame:
         model = _model(handed_in, forest.fit(samples, sums, spec.seed), None)
         return model.append_column("shards", handed_in["shards"][:1])
 
-    complete = shards.where(is_complete(INPUTS))
+    complete = shards.where(is_complete())
     before = F.sum("count").over(Window.partitionBy("building_id").orderBy("shard")) - F.col("count")
     counts = complete.groupBy("building_id", "shards", "complete_rows", "shard").count()
     places = counts.withColumn("before", before)
-    rows = complete.select(
+    rows = _gathered(complete, "shard").select(
         "building_id", "shard", "reading_id", ticket("reading_id").alias("ticket"), *INPUTS
     )
     handed_in = cogroup(rows, places, ["building_id", "shard"]).applyInArrow(hand_in, DRAWN_SCHEMA)
@@ -207,7 +214,7 @@ def _score_shards(shards: DataFrame, models: DataFrame) -> DataFrame:
         return _scored(shard, _scores(shard, model.get("forest")), model.get("threshold"))
 
     return with_context(
-        shards.select(*READING_ESSENTIALS, "shard", *INPUTS),
+        _gathered(shards, "shard").select(*READING_ESSENTIALS, "shard", *INPUTS),
         models.select("building_id", "shards", "forest", "threshold"),
         ["building_id"],
     ).applyInArrow(score_one, SCORED_SCHEMA)
@@ -235,14 +242,15 @@ def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _in_ticket_order(rows: pa.Table) -> np.ndarray:
-    return _matrix(rows.sort_by([("ticket", "ascending"), ("reading_id", "ascending")]))[0]
+    points, complete = _matrix(rows)
+    return points[np.lexsort([rows[name].to_numpy()[complete] for name in ("reading_id", "ticket")])]
 
 
 def _fit(building: pa.Table, spec: DetectorSpec) -> bytes | None:
     points = _in_ticket_order(building)
     if not len(points):
         return None
-    return forest.fit(points[spec.draws(len(points))], forest.power_sums(points), spec.seed)
+    return forest.fit(points.take(spec.draws(len(points)), axis=0), forest.power_sums(points), spec.seed)
 
 
 def _scores(rows: pa.Table, fitted: bytes | None) -> pa.Array:

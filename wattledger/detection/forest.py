@@ -12,6 +12,9 @@ import numpy as np
 # Rows walk the trees in chunks that fit into the processor's cache.
 CHUNK_ROWS = 512
 
+# The first levels are crossed in one step, with a bit of a 32-bit word for each node below them.
+TOP_LEVELS = 5
+
 
 def draw_positions(row_count: int, trees: int, sample_size: int, seed: int) -> np.ndarray:
     """For each tree, the positions of its sample among all ``row_count`` rows of a building."""
@@ -44,7 +47,9 @@ def fit(samples: np.ndarray, sums: np.ndarray, seed: int) -> bytes:
     std[std == 0] = 1
     samples = np.float32((samples - mean) / std)
     trees = grow(samples, np.random.default_rng(seed).spawn(1)[0])
-    extent = [samples.min(axis=1).mean(axis=0), samples.max(axis=1).mean(axis=0)]
+    # NumPy reduces the first axis many times faster than a middle one.
+    by_row = np.ascontiguousarray(samples.swapaxes(0, 1))
+    extent = [by_row.min(axis=0).mean(axis=0), by_row.max(axis=0).mean(axis=0)]
     archive = io.BytesIO()
     np.savez(archive, mean=mean, std=std, extent=extent, sample_size=samples.shape[1], **trees)
     return archive.getvalue()
@@ -79,22 +84,22 @@ def grow(samples: np.ndarray, rng: np.random.Generator) -> dict[str, np.ndarray]
     ``depth`` relative to the depth expected of a random point.
     """
     trees, size, width = samples.shape
-    columns, node = samples.reshape(-1, width).T, np.repeat(np.arange(trees), size)
+    rows, node = samples.reshape(-1, width), np.repeat(np.arange(trees), size)
     features, thresholds, depth = [], [], np.zeros(trees)
     for _ in range(max(1, (size - 1).bit_length())):
-        order = np.argsort(node.astype(np.min_scalar_type(len(depth))), kind="stable")
-        columns, node = columns.take(order, axis=1), node[order]
-        starts = np.flatnonzero(np.diff(node, prepend=-1))
-        low, high = (limit.reduceat(columns, starts, axis=1) for limit in (np.minimum, np.maximum))
-        chosen = np.argmax(rng.random((len(starts), width)) * (low < high).T, axis=1)
-        low, high = (limits[chosen, np.arange(len(starts))] for limits in (low, high))
+        sizes = np.bincount(node, minlength=len(depth))
+        filled = np.flatnonzero(sizes > 0)
+        group = np.empty(len(depth), int)
+        group[filled] = np.arange(len(filled))
+        lots = rng.random((len(filled), width))
+        chosen, values, low, high = _choose_features(rows, group.take(node), sizes[filled], lots)
         cut = np.minimum(np.float32(rng.uniform(low, high)), np.nextafter(high, low))
 
         feature, threshold = np.zeros(len(depth), np.int8), np.full(len(depth), np.inf, np.float32)
-        feature[node[starts]], threshold[node[starts]] = chosen, np.where(low < high, cut, np.inf)
+        feature[filled], threshold[filled] = chosen * (low < high), np.where(low < high, cut, np.inf)
         features.append(feature)
         thresholds.append(threshold)
-        node = 2 * node + (columns[feature[node], np.arange(len(node))] > threshold[node])
+        node = 2 * node + (values > threshold.take(node))
         depth = np.repeat(depth + np.isfinite(threshold), 2)
 
     depth += expected_depth(np.bincount(node, minlength=len(depth)))
@@ -106,15 +111,46 @@ def grow(samples: np.ndarray, rng: np.random.Generator) -> dict[str, np.ndarray]
     }
 
 
+def _choose_features(rows: np.ndarray, group: np.ndarray, sizes: np.ndarray, lots: np.ndarray) -> tuple:
+    """Per group of rows, the feature with the highest of its ``lots`` among those that vary in it.
+
+    Also returns each row's value of it, and each group's lowest and highest, which are equal if no
+    feature varies. Features are tried in turn, since the first one mostly does.
+    """
+    width, chosen = rows.shape[1], lots.argmax(axis=1)
+    low, high = (np.full(len(lots), limit, rows.dtype) for limit in (np.inf, -np.inf))
+    values = rows.take(np.arange(0, rows.size, width) + chosen.take(group))
+    members, tried = np.arange(len(rows)), values
+    for untried in reversed(range(width)):
+        np.minimum.at(low, group, tried)
+        np.maximum.at(high, group, tried)
+        is_constant = (low == high) & (sizes > 1)
+        if not untried or not is_constant.any():
+            break
+        again, inside = np.flatnonzero(is_constant), np.flatnonzero(is_constant.take(group))
+        lots[again, chosen[again]] = -1
+        chosen[again], low[again], high[again] = lots[again].argmax(axis=1), np.inf, -np.inf
+        members, group = members[inside], group[inside]
+        values[members] = tried = rows.take(members * width + chosen[group])
+    return chosen, values, low, high
+
+
 def walk(
     points: np.ndarray, feature: np.ndarray, threshold: np.ndarray, depth: np.ndarray
 ) -> np.ndarray:
     """Each point's relative depth in the trees of :func:`grow`, averaged over them."""
     trees, feature, means = len(depth) - len(feature), feature.astype(int), np.empty(len(points))
+    top = min(TOP_LEVELS, (len(depth) // trees).bit_length() - 1)
+    cuts, tables = _open_nodes(feature, threshold, trees, top, points.shape[1])
     for start in range(0, len(points), CHUNK_ROWS):
         chunk = points[start : start + CHUNK_ROWS]
         values, row_start = chunk.ravel(), np.arange(len(chunk)) * chunk.shape[1]
-        node, level = np.repeat(np.arange(trees)[:, None], len(chunk), axis=1), 0
+        still_open = np.full((len(chunk), trees), ~np.uint32(0))
+        for column, ordered, table in zip(chunk.T, cuts, tables):
+            still_open &= table.take(ordered.searchsorted(column), axis=0)
+        up_to_first = np.bitwise_count(still_open ^ (still_open - 1))
+        node, level = np.ascontiguousarray(up_to_first.T, int), trees * (2**top - 1)
+        node += (np.arange(trees)[:, None] << top) - 1
         while level < len(feature):
             # No index is out of range; "wrap" only spares NumPy the check.
             place = feature[level:].take(node, mode="wrap")
@@ -123,5 +159,28 @@ def walk(
             node += node
             node += goes_right
             level = 2 * level + trees
-        means[start : start + CHUNK_ROWS] = depth.take(node).mean(axis=0, dtype=np.float64)
+        means[start : start + CHUNK_ROWS] = depth.take(node, mode="wrap").mean(axis=0, dtype=np.float64)
     return means
+
+
+def _open_nodes(feature: np.ndarray, threshold: np.ndarray, trees: int, levels: int, width: int) -> tuple:
+    """Per feature, its sorted cuts in the first ``levels``, and the nodes below those that stay open.
+
+    A point above a cut cannot end up to the left of it. Row ``n`` of a feature's table has a word per
+    tree, with the bits of the nodes that a point above its lowest ``n`` cuts may still reach. The
+    point's node is the first one that all features leave open (Lucchese et al., "QuickScorer", 2015).
+    """
+    level = np.repeat(np.arange(levels), trees << np.arange(levels))
+    tree, place = np.divmod(np.arange(len(level)) - trees * ((1 << level) - 1), 1 << level)
+    half = 1 << (levels - level - 1)
+    not_left = ~(((1 << half) - 1) << (2 * half * place)).astype(np.uint32)
+    splits = np.flatnonzero(np.isfinite(threshold[: len(level)]))
+    splits = splits[threshold[splits].argsort()]
+    cuts, tables = [], []
+    for column in range(width):
+        own = splits[feature[splits] == column]
+        table = np.full((len(own) + 1, trees), ~np.uint32(0))
+        table[np.arange(1, len(table)), tree[own]] = not_left[own]
+        cuts.append(threshold[own])
+        tables.append(np.bitwise_and.accumulate(table, out=table))
+    return cuts, tables
