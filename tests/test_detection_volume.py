@@ -1,5 +1,7 @@
 """The detector's shortcuts give what the plain way gives."""
 
+import io
+
 import numpy as np
 
 from tests.helpers import physical_plan, readings, series
@@ -31,3 +33,14 @@ def test_points_exactly_on_a_cut_go_left_at_every_level():
     for _ in range(8):
         node, level = 2 * node + (points[:, :1] > trees["threshold"][level + node]), 2 * level + 3
     assert np.array_equal(forest.walk(points, **trees), trees["depth"][node].mean(axis=1, dtype=float))
+
+
+def test_stored_forests_are_small_and_score_like_padded_ones(monkeypatch):
+    points = np.random.default_rng(3).normal(size=(2_000, 6))
+    arguments = points[detector.DEFAULT_SPEC.draws(len(points))], forest.power_sums(points), 42
+    packed = forest.fit(*arguments)
+    assert len(packed) < 100_000
+    monkeypatch.setattr(forest, "_pack", dict)
+    padded = forest.fit(*arguments)
+    assert len(np.load(io.BytesIO(padded))["depth"]) == 100 * 256
+    assert np.array_equal(forest.score(2 * points, packed), forest.score(2 * points, padded))

@@ -39,7 +39,7 @@ def power_sums(points: np.ndarray) -> np.ndarray:
 def fit(samples: np.ndarray, sums: np.ndarray, seed: int) -> bytes:
     """Standardize the trees' ``samples`` by the whole building's :func:`power_sums`, and grow the trees.
 
-    The result is a NumPy archive.
+    The result is a NumPy archive, with only those nodes that a point can reach.
     """
     count, total, squares = sums
     mean = (total / (1000 * count)).astype(float)
@@ -51,7 +51,7 @@ def fit(samples: np.ndarray, sums: np.ndarray, seed: int) -> bytes:
     by_row = np.ascontiguousarray(samples.swapaxes(0, 1))
     extent = [by_row.min(axis=0).mean(axis=0), by_row.max(axis=0).mean(axis=0)]
     archive = io.BytesIO()
-    np.savez(archive, mean=mean, std=std, extent=extent, sample_size=samples.shape[1], **trees)
+    np.savez(archive, mean=mean, std=std, extent=extent, sample_size=samples.shape[1], **_pack(**trees))
     return archive.getvalue()
 
 
@@ -67,10 +67,42 @@ def score(points: np.ndarray, fitted: bytes) -> np.ndarray:
     (low, high), usual = model.pop("extent"), max(expected_depth(model.pop("sample_size")), 1)
     beyond = np.float64(np.maximum(np.maximum(low - standardized, standardized - high), 0))
     chance = (beyond / (beyond + (high - low) + 1e-3)).mean(axis=1) + 1e-12
-    splits = -np.expm1(usual * walk(standardized, **model) * np.log1p(-chance)) / chance
+    trees = _unpack(**model) if "is_split" in model else model
+    splits = -np.expm1(usual * walk(standardized, **trees) * np.log1p(-chance)) / chance
     return np.float32(np.exp2(-splits / usual))
 
 
+def _pack(feature: np.ndarray, threshold: np.ndarray, depth: np.ndarray) -> dict[str, np.ndarray]:
+    """The trees of :func:`grow` without the nodes that only pad them to one shape."""
+    is_split = np.isfinite(threshold)
+    splits, leaves = np.flatnonzero(is_split), _leaves(is_split, len(depth) - len(feature))
+    return {
+        "is_split": np.packbits(is_split),
+        "node_count": np.array(len(feature)),
+        "feature": feature[splits],
+        "values": np.concatenate([threshold[splits], depth[leaves]]),
+    }
+
+
+def _unpack(is_split: np.ndarray, node_count: np.ndarray, feature: np.ndarray, values: np.ndarray) -> dict:
+    """The inverse of :func:`_pack`. Every tree has one leaf more than it has splits."""
+    is_split, trees = np.unpackbits(is_split)[:node_count].view(bool), len(values) - 2 * len(feature)
+    splits, depth = np.flatnonzero(is_split), np.zeros(node_count + trees, np.float32)
+    features, threshold = np.zeros(node_count, np.int8), np.full(node_count, np.inf, np.float32)
+    features[splits] = feature
+    threshold[splits], depth[_leaves(is_split, trees)] = np.split(values, [len(splits)])
+    return {"feature": features, "threshold": threshold, "depth": depth}
+
+
+def _leaves(is_split: np.ndarray, trees: int) -> np.ndarray:
+    """The nodes after the last level in which a walk can end."""
+    reached, level = np.ones(trees, bool), 0
+    while level < len(is_split):
+        reached = np.column_stack([reached, is_split[level : 2 * level + trees]]).ravel()
+        level = 2 * level + trees
+    return np.flatnonzero(reached)
+
+
 def expected_depth(sizes: np.ndarray) -> np.ndarray:
     """The mean number of splits that it takes to isolate one of ``sizes`` random points."""
     n = np.maximum(sizes, 3)
