@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattledger.frames import side_by_side
 from wattledger.operators import distributions, profile, quality
 from wattledger.session import concurrently
-from wattledger.sources.checkpoints import pin_and_measure
+from wattledger.sources.checkpoints import pin, pin_and_measure
 from wattledger.sources.reports import write_reports
 from wattledger.sources.schemas import MEASURES, READING_CONTENT
 from wattledger.sources.tables import Tables
@@ -26,22 +26,30 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
         }
         return write_reports(spark, reports, output_dir)
 
+    def building_reports() -> dict[str, DataFrame]:
+        totals = pin(profile.totals(readings, "building_id").select(*profile.BUILDING_TOTALS))
+        reports = {
+            "coverage": lambda: profile.reading_coverage(totals),
+            "largest_consumers": lambda: profile.building_energy_stats(totals),
+        }
+        return write_reports(spark, reports, output_dir)
+
     def profile_reports() -> dict[str, DataFrame]:
-        totals, row_count = pin_and_measure(profile.totals(readings, *profile.KEYS), F.sum("row_count"))
+        totals, row_count = pin_and_measure(
+            profile.totals(readings, *profile.PORTFOLIO_KEYS), F.sum("row_count")
+        )
         reports = {
             "duplicate_rows": lambda: quality.duplicate_rows(readings, row_count=row_count),
-            "coverage": lambda: profile.reading_coverage(totals),
             "missing_values": lambda: quality.missing_values(readings, totals),
             "quality_flags": lambda: profile.quality_flag_counts(totals),
-            "largest_consumers": lambda: profile.building_energy_stats(totals),
             "temperature_correlation": lambda: profile.temperature_correlation(totals),
             "hourly_profile": lambda: profile.hourly_profile(totals),
             "weekday_profile": lambda: profile.weekday_profile(totals),
         }
         return write_reports(spark, reports, output_dir)
 
-    described, profiled = concurrently(spark, distribution_reports, profile_reports)
-    return _headlines(described | profiled)
+    described, ranked, profiled = concurrently(spark, distribution_reports, building_reports, profile_reports)
+    return _headlines(described | ranked | profiled)
 
 
 def _headlines(written: dict[str, DataFrame]) -> DataFrame:

@@ -1,7 +1,8 @@
 """A profile of the readings: sums from which several reports follow without another scan.
 
 Each report takes :func:`totals` by at least the keys that it names. A single report computes only
-the sums that it uses, and a job keeps one set of totals by all keys for all of them.
+the sums that it uses, and a job keeps two sets of totals for all of them: one by building, and one
+by the other keys. Totals by all keys at once would have hundreds of rows for every building.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,20 @@ from wattledger.functions.exact import ratio2, round2
 from wattledger.operators.quality import present_counts
 from wattledger.scaling.ranking import top_ranked
 
-KEYS = ("building_id", "hour", "day_of_week", "quality_flag")
+PORTFOLIO_KEYS = ("hour", "day_of_week", "quality_flag")
+KEYS = ("building_id", *PORTFOLIO_KEYS)
+BUILDING_TOTALS = (
+    "building_id",
+    "row_count",
+    "first_reading",
+    "last_reading",
+    "energy_kwh_values",
+    "total_kwh",
+    "max_kwh",
+    "demand_kw_values",
+    "demand_sum",
+    "max_kw",
+)
 DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.frames import aggregate_to_rows, labels, record, stack
-from wattledger.functions import exact
+from wattledger.functions import clock, exact
 from wattledger.scaling.lookup import join_lookup
+from wattledger.scaling.sieve import sift
+from wattledger.sources.checkpoints import pin
 from wattledger.sources.schemas import METER, READING_CONTENT
 
 # The columns in which two readings must agree to count as repeats, from strictest to loosest.
@@ -89,7 +91,8 @@ def duplicate_rows(
     """
     compared = [name for name in readings.columns if any(name in basis for basis in bases.values())]
     common = [name for name in compared if all(name in basis for basis in bases.values())]
-    hashed = readings.withColumn("_hash", F.xxhash64(*common))
+    candidates = _in_crowded_stretches(readings, common) if "reading_ts" in common else readings
+    hashed = candidates.withColumn("_hash", F.xxhash64(*common))
     repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
     suspects = join_lookup(hashed, repeated, ["_hash"], spread_by="reading_id", how="left_semi")
 
@@ -100,3 +103,18 @@ def duplicate_rows(
     total = readings.agg(F.count("*")).scalar() if row_count is None else F.lit(row_count)
     share = exact.percent("duplicate_count", total)
     return aggregate_to_rows(suspects, counts).withColumn("duplicate_pct", share)
+
+
+def _in_crowded_stretches(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Leave out the stretches of 64 quarter hours in which no two readings can agree in ``columns``.
+
+    A stretch shuffles as one row with a bit per quarter hour, and is free of repeats if it has as many
+    bits as readings.
+    """
+    quarter = clock.slot_number("reading_ts", clock.QUARTER_HOUR)
+    others = [name for name in columns if name != "reading_ts"]
+    placed = readings.withColumn("_stretch", F.xxhash64(*others, F.shiftright(quarter, 6)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), quarter.bitwiseAND(63).cast("int"))
+    surplus = F.count("*") - F.zeroifnull(F.bit_count(F.bit_or(bit)))
+    crowded = placed.groupBy("_stretch").agg(surplus.alias("surplus")).where("surplus > 0")
+    return sift(placed, pin(crowded.select("_stretch")), ["_stretch"]).drop("_stretch")

@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from wattledger.functions import ColumnOrName
 from wattledger.functions.exact import unit_hash
+from wattledger.scaling.sieve import sift
 from wattledger.session import broadcast_threshold, shuffle_partitions
 from wattledger.sources.checkpoints import pin_and_measure
 
@@ -26,7 +27,8 @@ def join_lookup(
     The lookup is computed once and measured. Within the session's broadcast threshold it is
     broadcast and ``rows`` never move. Beyond it the join shuffles, with each hot key dealt into
     lanes by the column ``spread_by``. Adaptive execution cannot be left to do that, because it
-    does not split a join whose other side comes straight out of an aggregate.
+    does not split a join whose other side comes straight out of an aggregate. Where rows without a
+    match are not wanted, most of them are dropped before that shuffle.
     """
     lookup, size = pin_and_measure(lookup, F.sum(_row_bytes(lookup.schema)))
     if not size:
@@ -35,6 +37,8 @@ def join_lookup(
     if size <= broadcast_threshold(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
+    if how in ("inner", "left_semi"):
+        rows = sift(rows, lookup, keys)
     hot = F.broadcast(_hot_keys(rows, keys, spread_by))
 
     def with_lanes(side: DataFrame) -> DataFrame:

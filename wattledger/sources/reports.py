@@ -8,11 +8,11 @@ from pyspark.sql.types import StructType
 
 from wattledger.session import concurrently
 from wattledger.sources import versions
-from wattledger.sources.folders import marked_writer
+from wattledger.sources.folders import COMPRESSION, marked_writer
 
 # Per file format, the options under which all text survives a write and a read unchanged.
 FORMAT_OPTIONS = {
-    "parquet": {},
+    "parquet": {"compression": COMPRESSION},
     "csv": {
         "header": True,
         "escape": '"',

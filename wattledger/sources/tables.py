@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import clock
 from wattledger.sources import schemas, versions
-from wattledger.sources.folders import marked_writer
+from wattledger.sources.folders import COMPRESSION, marked_writer
 from wattledger.sources.schemas import Table
 
 # The partition column of stored tables that have a time column: the month's first day.
@@ -67,7 +67,7 @@ class Tables:
             order = (STORED_MONTH, "building_id", table.time_column, table.key)
             clustered = by_month.repartitionByRange(*order).sortWithinPartitions(*order)
             writer = marked_writer(clustered).partitionBy(STORED_MONTH)
-        writer.parquet(versions.next_folder(self.spark, self.path(table)))
+        writer.parquet(versions.next_folder(self.spark, self.path(table)), compression=COMPRESSION)
 
     def chosen(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` that belong to the chosen buildings."""
