@@ -7,16 +7,19 @@ stored ones through :func:`as_forecast`. Overlapping runs are averaged, then rai
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.frames import having, named
+from wattledger.frames import having, named, stack
 from wattledger.functions import clock, exact, ratings
 from wattledger.scaling.lookup import join_lookup
 from wattledger.scaling.ranking import first_rows
 from wattledger.scaling.sieve import sift
-from wattledger.sources.checkpoints import pin
+from wattledger.scaling.sums import sum_by_key
+from wattledger.sources.checkpoints import pin_and_measure
 
 # A forecast is only graded on at least this many points.
 MIN_POINTS = 48
 
+POINT_KEY = ("building_id", "time")
+
 
 def as_forecast(stored: DataFrame) -> DataFrame:
     """Rows of the stored forecasts table under the model's column names."""
@@ -53,25 +56,42 @@ def _mean(value: Column) -> Column:
     return F.try_divide(F.sum(value).cast("double"), F.count(value))
 
 
+def _forecast_terms(forecast: DataFrame, time: Column) -> DataFrame:
+    """What each forecast adds to the sum and the count of its point's values."""
+    counted = F.isnotnull("yhat").cast("int").alias("yhat_count")
+    return having(forecast, "ds").select("building_id", time.alias("time"), "yhat", counted)
+
+
+def _forecasted() -> Column:
+    """A point's forecast, from the sums of its :func:`_forecast_terms`."""
+    mean = F.try_divide(F.col("yhat").cast("double"), "yhat_count")
+    return exact.at_least_zero(mean).alias("forecasted")
+
+
 def _mean_forecast(forecast: DataFrame, time: Column) -> DataFrame:
-    return (
-        having(forecast, "ds")
-        .groupBy("building_id", time.alias("time"))
-        .agg(exact.at_least_zero(_mean(F.col("yhat"))).alias("forecasted"))
-    )
+    terms = _forecast_terms(forecast, time)
+    return sum_by_key(terms, POINT_KEY, terms.count()).select(*POINT_KEY, _forecasted())
 
 
 def _with_actuals(expected: DataFrame, readings: DataFrame, time: Column) -> DataFrame:
-    keys, expected = ["building_id", "time"], pin(expected)
+    """The mean forecast and mean reading at each point of the :func:`_forecast_terms` in ``expected``.
+
+    Both sides are summed together, so that no task has to sort them for a join.
+    """
+    expected, row_count = pin_and_measure(expected, F.count("*"))
     measured = having(readings, "building_id", "energy_kwh").withColumn("time", time)
     # Readings outside the forecasts are dropped at the scan, even if those are too many to broadcast.
-    actuals = sift(measured, expected, keys).groupBy(*keys).agg(exact.mean("energy_kwh").alias("actual"))
-    return expected.join(actuals, keys, "left")
+    actuals = sift(measured, expected, POINT_KEY).select(
+        *POINT_KEY, exact.thousandths("energy_kwh").alias("wh"), F.lit(1).alias("wh_count")
+    )
+    sums = sum_by_key(stack([expected, actuals]), POINT_KEY, row_count)
+    actual = F.try_divide("wh", F.col("wh_count") * 1000).alias("actual")
+    return having(sums, "yhat_count").select(*POINT_KEY, _forecasted(), actual)
 
 
 def hourly_comparison(forecast: DataFrame, readings: DataFrame) -> DataFrame:
     """Mean forecast and mean actual energy for each building and clock hour with a forecast."""
-    expected = _mean_forecast(forecast, clock.slot_number("ds", clock.HOUR))
+    expected = _forecast_terms(forecast, clock.slot_number("ds", clock.HOUR))
     return _with_actuals(expected, readings, clock.slot_number("reading_ts", clock.HOUR)).select(
         "building_id",
         clock.slot_start("time", clock.HOUR).alias("hour_start"),
@@ -117,7 +137,7 @@ def forecast_accuracy(
     forecast: DataFrame, readings: DataFrame, min_points: int = MIN_POINTS
 ) -> DataFrame:
     """Each building's errors and grade against the readings taken exactly at its forecast times."""
-    pairs = _with_actuals(_mean_forecast(forecast, F.col("ds")), readings, F.col("reading_ts"))
+    pairs = _with_actuals(_forecast_terms(forecast, F.col("ds")), readings, F.col("reading_ts"))
     return _graded(pairs, forecast, min_points)
 
 
